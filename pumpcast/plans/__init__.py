@@ -4,3 +4,23 @@ Each is a function ``(spark, data_dir) -> DataFrame``. Those that store somethin
 use a new one under ``spark.checkpoint.dir`` without it. The ``*_sql`` module beside each module states the same
 results in DuckDB's SQL, independently of the Spark code; the tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's query modules, by name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in (importlib.import_module(name) for name in names if not name.endswith("_sql"))
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.cluster import output_folder
-from pumpcast.jobs.ingest import ingest_export, read_ingested
+from pumpcast.jobs.ingest import ingest_files, read_ingested
 from pumpcast.operators import cleaning
 from pumpcast.sources.catalog import read_table
-from pumpcast.sources.exports import infer_column_types, read_export_lines, restore_export_files
+from pumpcast.sources.exports import EXPORT_HEADER, infer_column_types, restore_export_files
 from pumpcast.sources.tables import StoredTable
 
 
@@ -18,7 +18,7 @@ def ingest_device_export(spark: SparkSession, data_dir: str, output: str | None
     """Load the archived export files into a typed log, setting malformed lines aside."""
     output = output_folder(spark, output)
     files = restore_export_files(read_table(spark, data_dir, "export_lines"), f"{output}/files")
-    ingest_export(read_export_lines(spark, files), f"{output}/log")
+    ingest_files(spark, files, f"{output}/log", EXPORT_HEADER)
     return read_ingested(spark, f"{output}/log")
 
 

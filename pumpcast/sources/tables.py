@@ -138,3 +138,9 @@ class KeyedTable(StoredTable):
             newest_first = Window.partitionBy(self._key).orderBy([F.desc(name) for name in self._newest_by])
             versions = versions.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return versions.drop(_COMMIT, "_age")
+
+
+def read_any_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a ``StoredTable``, or else the plain Parquet files at ``path``."""
+    is_stored_table = any(name.startswith(f"{_COMMIT}=") for name in Folder(spark, path).names())
+    return StoredTable(spark, path).read() if is_stored_table else spark.read.parquet(path)

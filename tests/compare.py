@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name, tolerance)
 
 
+def assert_matches(actual: DataFrame, expected: list[dict], tolerance: float = 1e-9) -> None:
+    """``assert_same_rows`` against dictionaries, which must have all of the result's columns."""
+    table = actual.toArrow()
+    assert expected and all(row.keys() >= set(table.column_names) for row in expected)
+    assert_same_rows(table, pa.Table.from_pylist(expected, table.schema), tolerance)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     chosen = frame.select(*columns) if columns else frame
