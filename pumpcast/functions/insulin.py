@@ -36,9 +36,15 @@ def padded_doses(steps: Column | str, insulin: InsulinAction) -> Column:
 
 
 def insulin_at(padded: str, step_no: str, insulin: InsulinAction) -> str:
-    """SQL for the insulin on board at one step. The sum is written out so that Spark compiles it."""
+    """SQL for the insulin on board at one step.
+
+    The sum is written out so that Spark compiles it; as a lambda it is ten times slower. Only the current dose
+    goes through a lambda. That keeps the sum out of whole-stage code, where it would form one method too long
+    for the JVM to optimise, and lets Spark divide it among small methods instead.
+    """
     last = insulin.steps - 1
-    terms = [f"{padded}[{step_no} + {last - age}] * {insulin.remaining(age)!r}D" for age in range(insulin.steps)]
+    terms = [f"aggregate(array({padded}[{step_no} + {last}]), 0D, (total, dose) -> total + dose)"]
+    terms += [f"{padded}[{step_no} + {last - age}] * {insulin.remaining(age)!r}D" for age in range(1, insulin.steps)]
     while len(terms) > 1:
         terms = [f"({' + '.join(terms[i : i + 8])})" for i in range(0, len(terms), 8)]
     return terms[0]

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from pumpcast.functions.columns import as_column
 
-# How a pump writes its time, as in "1/5/2024 3:05:00 PM".
-DEVICE_TIME_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AP]M\z"
-DEVICE_TIME_FORMAT = "M/d/yyyy h:mm:ss a"
+# How a pump writes its time, as in "1/5/2024 3:05:00 PM". In Spark's patterns, \d is an ASCII digit.
+DEVICE_TIME_SHAPE = r"\A\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M\z"
 DEVICE_DATE_FORMAT = "M/d/yyyy"
 
+# Month, day, year and clock of such a time, provided that it has a year and that its hour lies in 1..12.
+_DEVICE_TIME_PARTS = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) ((?:1[0-2]|0?[1-9]):\d\d:\d\d) [AP]M\z"
+
 
 def has_device_time_shape(text: Column | str) -> Column:
     """Whether the whole text looks like a device time. It may still name a date that does not exist."""
@@ -19,12 +21,15 @@ def has_device_time_shape(text: Column | str) -> Column:
 
 
 def parse_device_time(text: Column | str) -> Column:
-    """The wall-clock time as ``timestamp_ntz``; null unless it is written exactly so and exists."""
+    """The wall-clock time as ``timestamp_ntz``; null unless it is written exactly so and exists.
+
+    One pattern both checks the text and puts it in ISO order; any other text is wiped out. The cast then consults
+    the calendar. ``try_to_timestamp`` would be slower, more lenient, and tied to the session's zone.
+    """
     text = as_column(text)
-    # Spark's only lenient parser yields zoned times, so the text is read as UTC and counted from the epoch.
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(DEVICE_TIME_FORMAT + "X"))
-    wall_clock = F.expr("timestamp_ntz '1970-01-01'") + F.unix_seconds(instant).cast("interval second")
-    return F.when(has_device_time_shape(text) & ~text.contains("/0000 "), wall_clock)
+    on_the_dial = F.regexp_replace(text, f"{_DEVICE_TIME_PARTS}|(?s).+", "$3-$1-$2 $4").try_cast("timestamp_ntz")
+    half_days = text.endswith("PM").cast("int") - text.contains(" 12:").cast("int")
+    return on_the_dial + F.expr("interval 12 hours") * half_days
 
 
 def device_date_text(text: Column | str) -> Column:
