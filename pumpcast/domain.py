@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 DOSES = ("basal", "meal", "bolus")
 CHANNELS = ("glucose", *DOSES)
 CHANNELS_WITH_IOB = (*CHANNELS, "iob")
@@ -52,3 +54,10 @@ class InsulinAction:
     def remaining(self, age):
         """Active share of a dose given ``age`` readings ago (a number, array or Column below ``steps``)."""
         return 1 - age * self.interval_minutes / self.action_minutes
+
+    def on_board(self, doses: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Active insulin at every reading. ``doses`` holds series of these lengths end to end; none acts on the next."""
+        places = np.arange(len(doses)) + np.repeat(np.arange(len(lengths)) * self.steps, lengths)
+        spaced_out = np.zeros(len(doses) + len(lengths) * self.steps + 1)
+        spaced_out[places] = doses
+        return np.convolve(spaced_out, self.remaining(np.arange(self.steps)))[places]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pumpcast.arrow import to_lists
 from pumpcast.domain import CHANNELS, InsulinAction
 from pumpcast.functions.columns import as_column
 
@@ -30,21 +33,17 @@ def active_insulin(doses: Column | str, insulin: InsulinAction, last_age: int =
     return F.aggregate(left, F.lit(0.0), lambda total, units: total + units)
 
 
-def padded_doses(steps: Column | str, insulin: InsulinAction) -> Column:
-    """A context's doses, after enough zeros for ``insulin_at`` to look back from the first step."""
-    return F.concat(F.array_repeat(F.lit(0.0), insulin.steps - 1), bolus_series(steps))
+def insulin_series(steps: Column | str, insulin: InsulinAction) -> Column:
+    """Insulin on board at every step of a context matrix, as an array.
 
+    This is a convolution, which Spark can only spell as nested lambdas that it interprets at many times the
+    cost. So the doses alone, not the matrix, make a trip through Arrow.
+    """
 
-def insulin_at(padded: str, step_no: str, insulin: InsulinAction) -> str:
-    """SQL for the insulin on board at one step.
+    @F.arrow_udf("array<double>")
+    def decay(doses: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(doses).fill_null(0).to_numpy()
+        on_board = insulin.on_board(doses.flatten().to_numpy(zero_copy_only=False), lengths)
+        return to_lists(on_board, lengths, doses.is_null())
 
-    The sum is written out so that Spark compiles it; as a lambda it is ten times slower. Only the current dose
-    goes through a lambda. That keeps the sum out of whole-stage code, where it would form one method too long
-    for the JVM to optimise, and lets Spark divide it among small methods instead.
-    """
-    last = insulin.steps - 1
-    terms = [f"aggregate(array({padded}[{step_no} + {last}]), 0D, (total, dose) -> total + dose)"]
-    terms += [f"{padded}[{step_no} + {last - age}] * {insulin.remaining(age)!r}D" for age in range(1, insulin.steps)]
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[i : i + 8])})" for i in range(0, len(terms), 8)]
-    return terms[0]
+    return decay(bolus_series(steps))

@@ -14,13 +14,14 @@ def scaled_channels(values: Sequence[str]) -> list[str]:
     return [f"({value} - get(x_mean, {i})) / get(x_scale, {i})" for i, value in enumerate(values)]
 
 
-def principal_components(scaled: Sequence[str], n_components: int) -> list[str]:
-    """The centred step's dot product with each component. Channels that the row's components lack count as 0."""
+def projection(scaled: Sequence[str], loadings: str) -> str:
+    """The centred step's dot product with one component. Channels that the component lacks count as 0."""
+    terms = (f"({value} - get(pca_center, {i})) * get({loadings}, {i})" for i, value in enumerate(scaled))
+    return " + ".join(f"coalesce({term}, 0D)" for term in terms)
 
-    def term(component: int, i: int) -> str:
-        return f"coalesce(({scaled[i]} - get(pca_center, {i})) * get(get(pca_loadings, {component}), {i}), 0D)"
 
-    return [" + ".join(term(component, i) for i in range(len(scaled))) for component in range(n_components)]
+def principal_components(scaled: Sequence[str], n_components: int) -> list[str]:
+    return [projection(scaled, f"pca_loadings[{component}]") for component in range(n_components)]
 
 
 def array_of(values: Sequence[str]) -> str:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.domain import DAY_KEY, WINDOW_KEY, WindowShape
-from pumpcast.functions.timestamps import calendar_month
+from pumpcast.functions.timestamps import calendar_month, is_one_of
 from pumpcast.operators.cleaning import to_readings
-from pumpcast.operators.joins import broadcast_if_small, join_on
+from pumpcast.operators.joins import as_broadcast, fetch_if_small, join_on
 from pumpcast.operators.windows import cut_blocks, number_readings, only_windows
 from pumpcast.sources.tables import KeyedTable, StoredTable
 
@@ -31,8 +33,7 @@ class WindowStore:
             return
         readings = to_readings(log).withColumn("log_month", calendar_month("log_date"))
         self._readings.append(readings.sortWithinPartitions("log_month", "log_date", "ptid"), load_id)
-        blocks = number_readings(self._days_touched_by(load_id), lambda numbered: cut_blocks(numbered, self._shape))
-        full_blocks = blocks.where(F.col("n_readings") == self._shape.length)
+        full_blocks = self._cut_days_touched_by(load_id).where(F.col("n_readings") == self._shape.length)
         self._blocks.upsert(full_blocks.withColumn("last_load", F.lit(load_id)), load_id)
 
     def windows(self) -> DataFrame:
@@ -43,10 +44,16 @@ class WindowStore:
         """Merge the stored versions, after which ``windows`` is a plain scan."""
         self._blocks.compact()
 
-    def _days_touched_by(self, load_id: str) -> DataFrame:
-        """All stored readings of the load's patient-days. Other months and dates are skipped at the scan."""
+    def _cut_days_touched_by(self, load_id: str) -> DataFrame:
+        """The blocks of the load's patient-days, from all their stored readings. Other dates are skipped at the scan."""
         days = self._readings.read_load(load_id).select(*DAY_KEY).distinct()
-        per_date = dict(days.groupBy("log_date").count().collect())
-        months = {date.replace(day=1) for date in per_date}
-        nearby = self._readings.read().where(F.col("log_month").isin(months) & F.col("log_date").isin(set(per_date)))
-        return join_on(nearby, broadcast_if_small(days, sum(per_date.values())), DAY_KEY, "left_semi")
+        fetched = fetch_if_small(days)
+        if fetched is None:
+            fetched = days.select("log_date").distinct().collect()
+        else:
+            days = as_broadcast(fetched, days)
+        dates = {row.log_date for row in fetched}
+        months = {date.replace(day=1) for date in dates}
+        nearby = self._readings.read().where(is_one_of("log_month", months) & is_one_of("log_date", dates))
+        cut = partial(cut_blocks, shape=self._shape)
+        return number_readings(join_on(nearby, days, DAY_KEY, "left_semi"), cut, nearby.groupBy(*DAY_KEY).count())

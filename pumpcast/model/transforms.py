@@ -49,11 +49,9 @@ class Transforms:
     def inputs(self, contexts: np.ndarray) -> np.ndarray:
         """Network inputs for raw contexts ``(windows, steps, channels)``, the same in training and in serving."""
         if self.uses_iob:
-            step = np.arange(contexts.shape[1])
-            age = step - step[:, None]
-            decay = np.where((age >= 0) & (age < self.insulin.steps), self.insulin.remaining(age), 0.0)
             doses = contexts[..., CHANNELS.index("meal")] + contexts[..., CHANNELS.index("bolus")]
-            contexts = np.dstack([contexts, doses @ decay])
+            on_board = self.insulin.on_board(doses.ravel(), np.full(len(doses), doses.shape[1]))
+            contexts = np.dstack([contexts, on_board.reshape(doses.shape)])
         scaled = (contexts - self.x_mean) / self.x_scale
         return scaled if self.pca_loadings is None else (scaled - self.pca_center) @ np.transpose(self.pca_loadings)
 

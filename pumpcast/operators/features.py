@@ -1,4 +1,4 @@
-"""Applying fitted transforms inside the JVM, to whole windows or to a row per step. Nothing here shuffles.
+"""Applying fitted transforms, to whole windows or to a row per step. Nothing here shuffles.
 
 Parameters reach the rows as columns, through ``attach_params``, so one plan serves many datasets or models.
 """
@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpcast.cluster import ship_package
 from pumpcast.domain import CHANNELS, CHANNELS_WITH_IOB, InsulinAction
-from pumpcast.functions.columns import evaluated_once
-from pumpcast.functions.insulin import insulin_at, padded_doses
-from pumpcast.functions.scaling import array_of, principal_components, scaled_channels
+from pumpcast.functions.insulin import insulin_series
+from pumpcast.functions.scaling import array_of, principal_components, projection, scaled_channels
 from pumpcast.model.settings import Variant
 from pumpcast.model.transforms import Transforms
 from pumpcast.operators.joins import broadcast_if_small
@@ -28,7 +28,7 @@ def attach_params(windows: DataFrame, fitted: Mapping[int, Transforms]) -> DataF
     """Give each window the parameters fitted for its ``context_len``. Windows of other lengths are dropped."""
     rows = [{"context_len": length, **transforms.to_row()} for length, transforms in fitted.items()]
     params = small_frame(windows.sparkSession, rows, f"context_len int, {PARAMETER_SCHEMA}")
-    return windows.join(broadcast_if_small(params, len(rows)), "context_len")
+    return windows.join(broadcast_if_small(params), "context_len")
 
 
 def to_float32(windows: DataFrame) -> DataFrame:
@@ -38,9 +38,7 @@ def to_float32(windows: DataFrame) -> DataFrame:
 
 def append_iob(windows: DataFrame, insulin: InsulinAction = InsulinAction()) -> DataFrame:
     """Add insulin on board to every step of unscaled ``x`` as its last channel. It starts at 0 in each window."""
-    with_iob = F.expr(f"transform(x, (step, step_no) -> array_append(step, {insulin_at('_doses', 'step_no', insulin)}))")
-    padded = windows.withColumn("_doses", evaluated_once(padded_doses("x", insulin)))
-    return padded.withColumn("x", with_iob).drop("_doses")
+    return _with_iob(windows, insulin).withColumn("x", F.zip_with("x", "_iob", F.array_append)).drop("_iob")
 
 
 def standardize(windows: DataFrame, n_channels: int = len(CHANNELS)) -> DataFrame:
@@ -75,10 +73,10 @@ def flatten_steps(windows: DataFrame, insulin: InsulinAction | None = None) -> D
     """One row per context step: ``step_no``, a column per channel and, given ``insulin``, also ``iob``."""
     channels = [f"{cell} as {name}" for cell, name in zip(_cells("_step", len(CHANNELS)), CHANNELS)]
     if insulin:
-        windows = windows.withColumn("_doses", padded_doses("x", insulin))
-        channels.append(f"{insulin_at('_doses', 'step_no', insulin)} as iob")
+        windows = _with_iob(windows, insulin)
+        channels.append("_iob[step_no] as iob")
     steps = windows.select("*", F.posexplode("x").alias("step_no", "_step"))
-    return steps.selectExpr("*", *channels).drop("x", "_step", "_doses")
+    return steps.selectExpr("*", *channels).drop("x", "_step", "_iob")
 
 
 def standardize_steps(steps: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
@@ -107,12 +105,16 @@ def input_columns(variant: Variant) -> list[str]:
 
 def model_inputs(windows: DataFrame, models: DataFrame, insulin: InsulinAction = InsulinAction()) -> DataFrame:
     """Per row of a model settings table, window of its context length and step: the network's ``inputs``."""
-    params = broadcast_if_small(models.select("model_id", "context_len", *PARAMETERS), models.count())
+    params = broadcast_if_small(models.select("model_id", "context_len", *PARAMETERS))
     steps = standardize_steps(flatten_steps(windows, insulin).join(params, "context_len"), CHANNELS_WITH_IOB)
-    components = array_of(principal_components(CHANNELS_WITH_IOB, len(CHANNELS_WITH_IOB)))
-    inputs = f"""if(pca_loadings is null, slice({array_of(CHANNELS_WITH_IOB)}, 1, size(x_mean)),
-        slice({components}, 1, size(pca_loadings)))"""
-    return steps.withColumn("inputs", F.expr(inputs)).drop(*PARAMETERS, *CHANNELS_WITH_IOB)
+    projected = f"transform(pca_loadings, loadings -> {projection(CHANNELS_WITH_IOB, 'loadings')})"
+    inputs = F.expr(f"coalesce({projected}, slice({array_of(CHANNELS_WITH_IOB)}, 1, size(x_mean)))")
+    return steps.withColumn("inputs", inputs).drop(*PARAMETERS, *CHANNELS_WITH_IOB)
+
+
+def _with_iob(windows: DataFrame, insulin: InsulinAction) -> DataFrame:
+    ship_package(windows.sparkSession)
+    return windows.withColumn("_iob", insulin_series("x", insulin))
 
 
 def _cells(array: str, n: int) -> list[str]:

@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pumpcast.domain import CHANNELS, CHANNELS_WITH_IOB, InsulinAction
+from pumpcast.domain import CHANNELS, CHANNELS_WITH_IOB, SPLITS, InsulinAction
 from pumpcast.model.transforms import Moments, TrainStatistics
 from pumpcast.operators.features import flatten_steps
+from pumpcast.operators.joins import fetch_if_small
 from pumpcast.sources.literals import small_frame
 
 MAX_DATASETS = 1000
@@ -71,8 +72,8 @@ def _moments(rows: DataFrame, by: Sequence[str], channels: Sequence[str]) -> Dat
 
 
 def _fetch(moments: DataFrame) -> list[Row]:
-    rows = moments.take(3 * MAX_DATASETS + 1)
-    if len(rows) > 3 * MAX_DATASETS:
+    rows = fetch_if_small(moments, len(SPLITS) * MAX_DATASETS)
+    if rows is None:
         raise ValueError(f"more than {MAX_DATASETS} context lengths; each length is meant to be a dataset")
     return rows
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pumpcast.cluster import checkpoint
-from pumpcast.operators.joins import broadcast_if_small, join_on
-from pumpcast.sources.literals import small_frame
+from pumpcast.operators.joins import as_broadcast, broadcast_if_small, fetch_if_small, join_on
 
 MAX_GROUP_ROWS_SETTING = "spark.pumpcast.maxGroupRows"
 MAX_HOT_GROUPS = 10_000
@@ -37,13 +36,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     spark, then = rows.sparkSession, then or (lambda numbered: numbered)
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     hot = sizes.where(F.col("count") > max_group_rows(spark)).select(*keys)
-    found = hot.take(MAX_HOT_GROUPS + 1)
+    found = fetch_if_small(hot, MAX_HOT_GROUPS)
+    if found is None:
+        return then(number_across_tasks(rows, keys, order, name))
     if not found:
         return then(_number_in_one_task(rows, keys, order, name))
-    if len(found) > MAX_HOT_GROUPS:
-        return then(number_across_tasks(rows, keys, order, name))
 
-    hot = F.broadcast(small_frame(spark, (row.asDict() for row in found), hot.schema))
+    hot = as_broadcast(found, hot)
     # Unlike the join, a filter on the leading key reaches the scan.
     candidates = rows.where(F.col(keys[0]).isin({row[0] for row in found} - {None}) | F.isnull(keys[0]))
     ordinary = _number_in_one_task(join_on(rows, hot, keys, "left_anti"), keys, order, name)
