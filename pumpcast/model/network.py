@@ -2,6 +2,9 @@
 
 Every step returns its output together with a function that takes the gradient of that output, records the
 gradients of the step's tensors and returns the gradient of its input. Scoring ignores these functions.
+
+Activations are laid out as ``(features, windows, steps)``, and attention shares with the keys first. Sums and
+broadcasts then run over long contiguous rows, which NumPy handles far faster than many short ones.
 """
 
 from __future__ import annotations
@@ -20,33 +23,28 @@ NORM_EPSILON = 1e-5
 _CHUNK_CELLS = 2**17
 
 
-def sinusoidal_table(n_steps: int, width: int) -> np.ndarray:
-    """What is added to each step: sines at even indexes and cosines at odd ones."""
-    index = np.arange(width)
-    angles = np.arange(n_steps)[:, None] / POSITION_BASE ** ((index - index % 2) / width)
-    return np.where(index % 2, np.cos(angles), np.sin(angles))
+def sinusoidal_table(width: int, n_steps: int) -> np.ndarray:
+    """What is added to each feature and step: sines for even features and cosines for odd ones."""
+    feature = np.arange(width)[:, None, None]
+    angles = np.arange(n_steps) / POSITION_BASE ** ((feature - feature % 2) / width)
+    return np.where(feature % 2, np.cos(angles), np.sin(angles))
 
 
 class Rotation:
-    """Rotary positions (Su et al., arXiv:2104.09864): turns adjacent pairs within every head."""
+    """Rotary positions (Su et al., arXiv:2104.09864): turns adjacent pairs of features within every head."""
 
-    def __init__(self, n_steps: int, width: int, head_width: int, dtype) -> None:
-        slot = np.arange(width) % head_width
+    def __init__(self, width: int, head_width: int, n_steps: int, dtype) -> None:
+        slot = (np.arange(width) % head_width)[:, None, None]
         paired = slot < head_width - head_width % 2
         side = np.where(slot % 2, -1, 1) * paired
-        angles = np.arange(n_steps)[:, None] * paired / POSITION_BASE ** ((slot - slot % 2) / head_width)
-        self._partner = np.arange(width) + side
+        angles = np.arange(n_steps) * paired / POSITION_BASE ** ((slot - slot % 2) / head_width)
+        self._partner = np.arange(width) + side.ravel()
         self._cos, self._sin = np.cos(angles).astype(dtype), (-side * np.sin(angles)).astype(dtype)
 
     def __call__(self, x: np.ndarray, direction: int = 1) -> np.ndarray:
         """Turn ``x``, which holds the final steps of a context; direction -1 turns it back."""
-        n = x.shape[1]
-        return x * self._cos[-n:] + x.take(self._partner, axis=-1) * (direction * self._sin[-n:])
-
-
-def _row_sums(x: np.ndarray) -> np.ndarray:
-    """Sum over the last axis. For short rows a matrix product is several times faster than ``sum``."""
-    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(*x.shape[:-1], 1)
+        n = x.shape[2]
+        return x * self._cos[..., -n:] + x[self._partner] * (direction * self._sin[..., -n:])
 
 
 class Network:
@@ -63,9 +61,9 @@ class Network:
         self._tensors, self._gradients = architecture.unpack(weights), architecture.unpack(self._gradient)
         self._head_width = architecture.d_model // architecture.n_heads
         if architecture.position_kind == "rotary":
-            self._positions, self._turn = 0.0, Rotation(n_steps, architecture.d_model, self._head_width, self._dtype)
+            self._positions, self._turn = 0.0, Rotation(architecture.d_model, self._head_width, n_steps, self._dtype)
         else:
-            self._positions, self._turn = sinusoidal_table(n_steps, architecture.d_model).astype(self._dtype), None
+            self._positions, self._turn = sinusoidal_table(architecture.d_model, n_steps).astype(self._dtype), None
         widest = max(architecture.n_heads * n_steps, architecture.d_ff, 3 * architecture.d_model)
         self.chunk_size = max(8, _CHUNK_CELLS // (n_steps * widest))
 
@@ -82,54 +80,64 @@ class Network:
 
     def _encode(self, inputs):
         gain = math.sqrt(self._size.d_model)
-        h, embed_back = self._linear("embed", inputs.astype(self._dtype, copy=False))
+        h, embed_back = self._linear("embed", np.moveaxis(inputs, 2, 0).astype(self._dtype, order="C"))
         h, drop_back = (h * gain, None) if self._turn else self._drop(h * gain + self._positions)
         chain = [drop_back] if drop_back else []
         for n in range(self._size.n_layers):
             # Only the last outputs are a forecast, so the top layer leaves the other steps out.
-            n_out = self._horizon if n == self._size.n_layers - 1 else h.shape[1]
+            n_out = self._horizon if n == self._size.n_layers - 1 else h.shape[2]
             h, attention_back = self._add_and_norm(f"layers.{n}.norm1", h, *self._attention(f"layers.{n}", h, n_out))
             h, feed_back = self._add_and_norm(f"layers.{n}.norm2", h, *self._feed_forward(f"layers.{n}", h))
             chain += [attention_back, feed_back]
         forecast, head_back = self._linear("head", h)
 
         def back(g):
-            g = head_back(g[..., None])
+            g = head_back(g[None])
             for step_back in reversed(chain):
                 g = step_back(g)
             embed_back(g * gain)
 
-        return forecast[..., 0], back
+        return forecast[0], back
 
     def _attention(self, layer, h, n_out):
-        def split(x):
-            return x.reshape(*x.shape[:2], self._size.n_heads, self._head_width).swapaxes(1, 2)
+        width, n_windows, n_steps = h.shape
+        turn, damping = self._turn or (lambda x, direction=1: x), 1 / math.sqrt(self._head_width)
+
+        def by_head(x):
+            return x.reshape(-1, self._head_width, *x.shape[1:]).swapaxes(1, 2)
+
+        def match(per_key, per_query):
+            """Dot products within each head, as ``(keys, heads, windows, queries)``."""
+            products = np.empty((n_steps, self._size.n_heads, n_windows, n_out), self._dtype)
+            np.matmul(by_head(per_key).swapaxes(2, 3), by_head(per_query), out=products.transpose(1, 2, 0, 3))
+            return products
 
-        def merge(x):
-            return x.swapaxes(1, 2).reshape(len(x), -1, self._size.d_model)
+        def blend(x, pair_weights, over_keys):
+            """Weighted sums of ``x``, over the keys for each query or over the queries for each key."""
+            pair_weights = pair_weights.transpose((1, 2, 0, 3) if over_keys else (1, 2, 3, 0))
+            sums = np.empty((width, n_windows, pair_weights.shape[3]), self._dtype)
+            np.matmul(by_head(x), pair_weights, out=by_head(sums))
+            return sums
 
-        turn = self._turn or (lambda x, direction=1: x)
-        damping = 1 / math.sqrt(self._head_width)
         fused, fused_back = self._linear(f"{layer}.qkv", h)
-        queries, keys, values = np.split(fused, 3, axis=-1)
-        queries, keys, values = split(turn(queries[:, -n_out:]) * damping), split(turn(keys)), split(values)
-        # Keys run along the second-last axis, where NumPy reduces much faster than along the last.
-        shares = keys @ queries.swapaxes(2, 3)
-        shares -= shares.max(axis=2, keepdims=True)
+        queries, keys, values = fused.reshape(3, *h.shape)
+        queries, keys = turn(queries[..., -n_out:] * damping), turn(keys)
+        shares = match(keys, queries)
+        shares -= shares.max(axis=0)
         np.exp(shares, out=shares)
-        shares /= shares.sum(axis=2, keepdims=True)
+        shares *= 1 / shares.sum(axis=0)
         kept, drop_back = self._drop(shares)
-        mixed, out_back = self._linear(f"{layer}.out", merge(kept.swapaxes(2, 3) @ values))
+        mixed, out_back = self._linear(f"{layer}.out", blend(values, kept, over_keys=True))
 
         def back(g):
-            g = split(out_back(g))
-            g_scores = drop_back(values @ g.swapaxes(2, 3)) * shares
-            g_scores -= shares * g_scores.sum(axis=2, keepdims=True)
-            g_fused = np.zeros_like(fused)
-            g_queries, g_keys, g_values = np.split(g_fused, 3, axis=-1)
-            g_queries[:, -n_out:] = turn(merge(g_scores.swapaxes(2, 3) @ keys) * damping, -1)
-            g_keys[:] = turn(merge(g_scores @ queries), -1)
-            g_values[:] = merge(kept @ g)
+            g = out_back(g)
+            g_scores = drop_back(match(values, g))
+            g_scores -= np.einsum("k...,k...->...", g_scores, shares)
+            g_scores *= shares
+            g_fused = np.zeros((3, *h.shape), self._dtype)
+            g_fused[0, ..., -n_out:] = turn(blend(keys, g_scores, over_keys=True) * damping, -1)
+            g_fused[1] = turn(blend(queries, g_scores, over_keys=False), -1)
+            g_fused[2] = blend(g, kept, over_keys=False)
             return fused_back(g_fused)
 
         return mixed, back
@@ -141,39 +149,44 @@ class Network:
         return narrow, lambda g: widen_back(drop_back(narrow_back(g)) * (wide > 0))
 
     def _add_and_norm(self, name, h, branch, branch_back):
-        n_out, width, gain = branch.shape[1], branch.shape[2], self._tensors[f"{name}.weight"]
+        width, _, n_out = branch.shape
+        gain, bias = (self._tensors[f"{name}.{part}"][:, None, None] for part in ("weight", "bias"))
         unit, drop_back = self._drop(branch)
-        unit += h[:, -n_out:]
-        unit -= _row_sums(unit) / width
-        shrink = (_row_sums(unit * unit) / width + NORM_EPSILON) ** -0.5
+        unit += h[..., -n_out:]
+        unit -= unit.sum(axis=0) / width
+        shrink = 1 / np.sqrt(np.einsum("fws,fws->ws", unit, unit) / width + NORM_EPSILON)
         unit *= shrink
 
         def back(g):
-            self._gradients[f"{name}.weight"][:] = np.einsum("nsd,nsd->d", g, unit)
-            self._gradients[f"{name}.bias"][:] = np.einsum("nsd->d", g)
+            self._gradients[f"{name}.weight"][:] = np.einsum("fws,fws->f", g, unit)
+            self._gradients[f"{name}.bias"][:] = np.einsum("fws->f", g)
             g = g * gain
-            g = (g - (_row_sums(g) + unit * _row_sums(g * unit)) / width) * shrink
+            g -= unit * (np.einsum("fws,fws->ws", g, unit) / width) + g.sum(axis=0) / width
+            g *= shrink
             g_input = branch_back(drop_back(g))
-            g_input[:, -n_out:] += g
+            g_input[..., -n_out:] += g
             return g_input
 
-        return unit * gain + self._tensors[f"{name}.bias"], back
+        return unit * gain + bias, back
 
     def _linear(self, name, x):
-        weight, rows = self._tensors[f"{name}.weight"], x.reshape(-1, x.shape[-1])
-        y = rows @ weight.T
-        y += self._tensors[f"{name}.bias"]
+        weight, columns = self._tensors[f"{name}.weight"], x.reshape(len(x), -1)
+        y = weight @ columns
+        y += self._tensors[f"{name}.bias"][:, None]
 
         def back(g):
-            g = g.reshape(len(rows), -1)
-            self._gradients[f"{name}.weight"][:] = g.T @ rows
-            self._gradients[f"{name}.bias"][:] = np.einsum("nd->d", g)
-            return (g @ weight).reshape(x.shape)
+            g = g.reshape(len(weight), -1)
+            np.matmul(g, columns.T, out=self._gradients[f"{name}.weight"])
+            self._gradients[f"{name}.bias"][:] = np.einsum("fn->f", g)
+            return (weight.T @ g).reshape(x.shape)
 
-        return y.reshape(*x.shape[:-1], -1), back
+        return y.reshape(-1, *x.shape[1:]), back
 
     def _drop(self, x):
         if not self._dropout:
             return x, lambda g: g
-        mask = (self._rng.random(x.shape, np.float32) >= self._dropout) * self._dtype.type(1 / (1 - self._dropout))
+        # Sixteen random bits per value are plenty, and cost a fraction of a random float.
+        draws = self._rng.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size].reshape(x.shape)
+        mask = (draws >= int(self._dropout * 2**16)).astype(self._dtype)
+        mask *= 1 / (1 - self._dropout)
         return x * mask, lambda g: g * mask

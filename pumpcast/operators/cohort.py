@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.domain import CHANNELS, DAY_KEY, DOSES
@@ -61,8 +61,10 @@ def channel_percentiles(readings: DataFrame, percentiles: Sequence[int] = (1, 5,
 def active_patients(readings: DataFrame) -> DataFrame:
     """Per month: the exact number of glucose readings, and estimates of the patients and patient-days behind them."""
 
-    def distinct(*columns: str):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
+    def distinct(*columns: str) -> Column:
+        sketch = F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS)
+        # A sketch that has never been merged gives an estimate that depends on the order of its rows.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return readings.where(F.isnotnull("glucose")).groupBy(calendar_month("log_date").alias("log_month")).agg(
         F.count("*").alias("n_readings"),

@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pumpcast.cluster import checkpoint
-from pumpcast.operators.joins import as_broadcast, broadcast_if_small, fetch_if_small, join_on
+from pumpcast.operators.joins import as_broadcast, broadcast_if_small, join_on
 
-MAX_GROUP_ROWS_SETTING = "spark.pumpcast.maxGroupRows"
-MAX_HOT_GROUPS = 10_000
-
-Step = Callable[[DataFrame], DataFrame]
+# No group of up to this many rows is ever divided among tasks.
+SMALL_GROUP_SETTING = "spark.pumpcast.smallGroupRows"
+SMALL_GROUP_ROWS = 100_000
 
+_MAX_LISTED_KEYS = 100
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The size above which a group is too large for one task."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "100000"))
+Step = Callable[[DataFrame], DataFrame]
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
@@ -33,21 +31,33 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     the ordinary ones need no second shuffle. ``sizes`` (``keys`` and ``count``) is for callers who can size the
     groups more cheaply than by computing ``rows``. Both change the plan, never the result.
     """
-    spark, then = rows.sparkSession, then or (lambda numbered: numbered)
+    then = then or (lambda numbered: numbered)
+    ordinary, hot = divide_by_group_size(rows, keys, sizes)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    numbered = then(ordinary.withColumn(name, number))
+    return numbered if hot is None else numbered.unionByName(then(number_across_tasks(hot, keys, order, name)))
+
+
+def divide_by_group_size(rows: DataFrame, keys: Sequence[str],
+                         sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of hot groups or None if there are no hot groups.
+
+    A group is hot if it is not small and would fill more than half of an average shuffle partition. So there are
+    fewer hot groups than twice the number of partitions, and their keys can be broadcast.
+    """
+    spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-    hot = sizes.where(F.col("count") > max_group_rows(spark)).select(*keys)
-    found = fetch_if_small(hot, MAX_HOT_GROUPS)
-    if found is None:
-        return then(number_across_tasks(rows, keys, order, name))
-    if not found:
-        return then(_number_in_one_task(rows, keys, order, name))
+    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    limit = max(int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS))), (n_rows or 0) // (2 * _n_slices(spark)))
+    if (largest or 0) <= limit:
+        return rows, None
 
-    hot = as_broadcast(found, hot)
-    # Unlike the join, a filter on the leading key reaches the scan.
-    candidates = rows.where(F.col(keys[0]).isin({row[0] for row in found} - {None}) | F.isnull(keys[0]))
-    ordinary = _number_in_one_task(join_on(rows, hot, keys, "left_anti"), keys, order, name)
-    crowded = number_across_tasks(join_on(candidates, hot, keys, "left_semi"), keys, order, name)
-    return then(ordinary).unionByName(then(crowded))
+    hot_keys = sizes.where(F.col("count") > limit).select(*keys)
+    found = hot_keys.collect()
+    hot, leading = as_broadcast(found, hot_keys), {row[0] for row in found} - {None}
+    # Unlike the join, a short list of values for the leading key reaches the scan.
+    candidates = rows.where(F.col(keys[0]).isin(leading) | F.isnull(keys[0])) if len(leading) <= _MAX_LISTED_KEYS else rows
+    return join_on(rows, hot, keys, "left_anti"), join_on(candidates, hot, keys, "left_semi")
 
 
 def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -59,7 +69,7 @@ def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     sliced = checkpoint(
         # The source partition lets a flood of identical rows span several slices, and is the same on a retry.
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_source")
+        .repartitionByRange(_n_slices(rows.sparkSession), *keys, *order, "_source")
         .sortWithinPartitions(*keys, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_id"))
     )
@@ -73,5 +83,6 @@ def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
-def _number_in_one_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+def _n_slices(spark: SparkSession) -> int:
+    """Stated explicitly, or Spark would merge slices by their bytes, of which repeated rows have next to none."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pumpcast.cluster import output_folder
 from pumpcast.domain import WindowShape
 from pumpcast.operators.scoring import Scorer
 from pumpcast.operators.serving import DEFAULT_MODEL
-from pumpcast.sources.catalog import read_table
+from pumpcast.sources.catalog import read_table, table_path
 from pumpcast.sources.models import ModelStore
 from pumpcast.streaming.base import StreamJob
 from pumpcast.streaming.monitoring import ErrorMonitor
@@ -50,7 +50,7 @@ def stream_forecast_requests(spark: SparkSession, data_dir: str, output: str | N
     """Answer requests of both kinds as they arrive, once each and all with one model."""
     scorer = Scorer(spark, ModelStore.from_tables(spark, data_dir).load_groups([model_id]))
     job = RequestAnswers(spark, output_folder(spark, output), read_table(spark, data_dir, "context_files"), scorer)
-    requests = _replay(job, read_table(spark, data_dir, "forecast_requests"), "received_at", "request_id")
+    requests = _replay(job, data_dir, "forecast_requests")
     answers = job.catch_up(requests.withColumn("model_id", F.lit(model_id)))
     return answers.select("request_id", "endpoint", "error", "predicted_cgm")
 
@@ -59,20 +59,20 @@ def stream_context_folder(spark: SparkSession, data_dir: str, output: str | None
     """Forecast each arriving context file with the baseline model that fits its length."""
     scorer = Scorer(spark, ModelStore.from_tables(spark, data_dir).load_groups(BASELINE_MODELS))
     job = FolderForecasts(spark, output_folder(spark, output), scorer)
-    return job.catch_up(_replay(job, read_table(spark, data_dir, "context_files"), "modified_at", "file_path"))
+    return job.catch_up(_replay(job, data_dir, "context_files"))
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track the daily forecast error of each variant as scored forecasts come in."""
     windows, runs = read_table(spark, data_dir, "window_archive"), read_table(spark, data_dir, "training_runs")
     job = ErrorMonitor(spark, output_folder(spark, output), windows, runs)
-    return job.catch_up(_replay(job, read_table(spark, data_dir, "forecast_log"), "scored_at", "forecast_id"))
+    return job.catch_up(_replay(job, data_dir, "forecast_log"))
 
 
 def _from_pump_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    log = read_table(job.spark, data_dir, "device_log").drop("pump_serial", "remark")
-    return job.catch_up(_replay(job, log, "received_at", "recid"))
+    return job.catch_up(_replay(job, data_dir, "device_log", "pump_serial", "remark", "received_at"))
 
 
-def _replay(job: StreamJob, rows: DataFrame, *arrival: str) -> DataFrame:
-    return replay(rows, f"{job.output}/landing", arrival)
+def _replay(job: StreamJob, data_dir: str, name: str, *unused: str) -> DataFrame:
+    scan = read_table(job.spark, data_dir, name).drop(*unused)
+    return replay(scan, table_path(data_dir, name), f"{job.output}/landing")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from pumpcast.arrow import to_lists
 from pumpcast.cluster import ship_package
 from pumpcast.domain import CHANNELS
+from pumpcast.sources.files import file_stream
 
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.npy", "recursiveFileLookup": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,8 +26,8 @@ def read_context_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_context_files(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``read_context_files`` as a stream. No file is skipped for its age."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_FOLDER_OPTIONS)
+    """``read_context_files`` as a stream."""
+    reader = file_stream(spark, files_per_batch).options(**_FOLDER_OPTIONS)
     return _as_context_files(reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA))
 
 

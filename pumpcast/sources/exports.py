@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pumpcast.functions.columns import evaluated_once
+from pumpcast.sources.files import file_stream
 from pumpcast.sources.tables import StoredTable
 
 # The first line of a standard export, and what its typed fields must look like when they are filled.
 EXPORT_HEADER = "PtID|DeviceDtTm|CGMVal|BasalDelivPrev|MealBolus|BolusDelivPrev|PumpSerial"
-FIELD_TYPES = {
+REQUIRED_FIELDS = {
     "ptid": "bigint",
     "devicedttm": "string",
     "cgmval": "double",
@@ -19,8 +22,11 @@ FIELD_TYPES = {
     "mealbolus": "double",
     "bolusdelivprev": "double",
 }
+OPTIONAL_FIELDS = {"recid": "bigint"}
 _TYPE_SHAPES = {"bigint": r"\A[0-9]{1,18}\z", "double": r"\A-?[0-9]+(?:\.[0-9]+)?\z"}
-_COLUMN_NAMES = {"pumpserial": "pump_serial"}
+
+# Titles become lower-case column names. These get other names, most because ingestion adds columns so named.
+_RENAMED = {"pumpserial": "pump_serial"} | {name: f"{name}_field" for name in ("line_text", "reason", "status")}
 
 
 def read_device_log(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -37,8 +43,8 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_export_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The lines of export files as they land in a folder. No file is skipped for its age."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").text(path).toDF("line_text")
+    """The lines of export files as they land in a folder."""
+    return file_stream(spark, files_per_batch).text(path).toDF("line_text")
 
 
 def first_header(lines: DataFrame) -> str:
@@ -60,12 +66,13 @@ def parse_export(lines: DataFrame, header: str = EXPORT_HEADER) -> DataFrame:
     drop blank lines unseen. Empty and missing fields are null, surplus ones are ignored, nothing is trimmed.
     """
     names = [_column_name(title) for title in header.split("|")]
-    if missing := FIELD_TYPES.keys() - set(names):
+    if missing := REQUIRED_FIELDS.keys() - set(names):
         raise ValueError(f"the header {header!r} lacks the columns {sorted(missing)}")
     fields = _split_lines(lines.where(is_data_line(header)), len(names)).select(
         *(F.nullif(F.get("fields", i), F.lit("")).alias(name) for i, name in enumerate(names)), "line_text"
     )
-    checked = {name: kind for name, kind in FIELD_TYPES.items() if kind in _TYPE_SHAPES}
+    kinds = REQUIRED_FIELDS | OPTIONAL_FIELDS
+    checked = {name: kinds[name] for name in names if kinds.get(name) in _TYPE_SHAPES}
     faults = [F.when(~F.col(name).rlike(_TYPE_SHAPES[kind]), f"bad_{name}") for name, kind in checked.items()]
     typed = {name: F.col(name).try_cast(kind) for name, kind in checked.items()}
     return fields.withColumn("reason", evaluated_once(F.coalesce(*faults))).withColumns(typed)
@@ -108,4 +115,5 @@ def _split_lines(lines: DataFrame, n_fields: int) -> DataFrame:
 
 
 def _column_name(title: str) -> str:
-    return _COLUMN_NAMES.get(title.lower(), title.lower())
+    name = re.sub(r"\W", "_", title.lower())
+    return _RENAMED.get(name, name)

@@ -1,4 +1,4 @@
-"""Small files on any file system that Spark can reach."""
+"""Folders and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of files as they land. Unlike Spark's default, it skips no file for being over a week old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 class Folder:

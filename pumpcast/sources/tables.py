@@ -40,8 +40,9 @@ class StoredTable:
     """A table that is replaced as a whole, or appended to once per load."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (),
-                 file_format: str = "parquet") -> None:
-        self._spark, self._partition_by, self._format = spark, list(partition_by), file_format
+                 file_format: str = "parquet", options: Mapping | None = None) -> None:
+        self._spark, self._format = spark, file_format
+        self._write_options = {"partitionBy": list(partition_by) or None, **(options or {})}
         self._data, self._markers = Folder(spark, path), Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
@@ -85,7 +86,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str, load_id: str, notes: Mapping | None) -> None:
         commit = _Commit(max(self._numbers_taken(), default=0) + 1, mode, load_id)
-        rows.write.save(self._folder(commit), self._format, partitionBy=self._partition_by or None)
+        rows.write.save(self._folder(commit), self._format, **self._write_options)
         description = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
         self._markers.write(commit.marker, json.dumps(description).encode())
 

@@ -2,35 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame
 
-from pumpcast.sources.exports import stream_export_lines
+from pumpcast.sources.files import file_stream
 from pumpcast.sources.tables import StoredTable
 
 
-def replay(rows: DataFrame, landing: str, arrival: Sequence[str], n_batches: int = 3) -> DataFrame:
-    """Stream ``rows`` as files of neighbouring ``arrival`` values, one file per core and batch.
+def replay(scan: DataFrame, path: str, landing: str, n_batches: int = 3) -> DataFrame:
+    """Stream the columns of ``scan``, which reads the Parquet table at ``path``.
 
-    The files are landed once, so that a stopped backfill finds the same ones again.
+    A table of enough files is streamed where it lies. Only one of too few is first copied to ``landing``.
     """
-    spark = rows.sparkSession
-    per_batch = spark.sparkContext.defaultParallelism
-    folder = _land(rows.repartitionByRange(n_batches * per_batch, *arrival), landing, "parquet")
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    n_files = len(scan.inputFiles())
+    if n_files < n_batches:
+        return _land_and_stream(scan, landing, "parquet", n_batches)
+    return file_stream(scan.sparkSession, math.ceil(n_files / n_batches)).load(path, "parquet", scan.schema)
 
 
 def replay_export(lines: DataFrame, landing: str, n_batches: int = 3) -> DataFrame:
-    """The same for archived export lines, which land as text files."""
-    spark = lines.sparkSession
-    per_batch = spark.sparkContext.defaultParallelism
-    files = lines.repartitionByRange(n_batches * per_batch, "file_id", "line_no").select("line_text")
-    return stream_export_lines(spark, _land(files, landing, "text"), per_batch)
+    """Stream archived export lines, which land as text files."""
+    return _land_and_stream(lines.select("line_text"), landing, "text", n_batches)
 
 
-def _land(rows: DataFrame, landing: str, file_format: str) -> str:
-    files = StoredTable(rows.sparkSession, landing, file_format=file_format)
+def _land_and_stream(rows: DataFrame, landing: str, file_format: str, n_batches: int) -> DataFrame:
+    """Land about one file per core and batch. They are landed once, so a stopped backfill finds the same ones."""
+    spark = rows.sparkSession
+    rows_per_file = math.ceil(rows.count() / (n_batches * spark.sparkContext.defaultParallelism))
+    files = StoredTable(spark, landing, file_format=file_format, options={"maxRecordsPerFile": rows_per_file})
     if not files.exists():
         files.replace(rows)
-    return files.folders()[0]
+    files_per_batch = max(1, math.ceil(len(files.read().inputFiles()) / n_batches))
+    return file_stream(spark, files_per_batch).load(files.folders()[0], file_format, rows.schema)

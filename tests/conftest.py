@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pumpcast.operators.numbering import MAX_GROUP_ROWS_SETTING
+from pumpcast.operators.numbering import SMALL_GROUP_SETTING
 from pumpcast.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -43,9 +43,8 @@ def set_conf(spark):
 
 @pytest.fixture
 def small_tasks(set_conf):
-    """Makes groups of over 300 rows count as hot, and keeps Spark from merging their slices."""
-    set_conf(MAX_GROUP_ROWS_SETTING, "300")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Lets groups of just over 300 rows count as hot."""
+    set_conf(SMALL_GROUP_SETTING, "300")
 
 
 @pytest.fixture(scope="session")
