@@ -1,4 +1,8 @@
-"""Pairing forecasts with the glucose that was measured, and the error reports built on the pairs."""
+"""Pairing forecasts with the glucose that was measured, and the error reports built on the pairs.
+
+Runs and windows both grow with the data, so neither is broadcast by force. Each lookup is a plain equi-join on a
+unique key: Spark broadcasts a side that turns out small, and otherwise splits the partition of a hot key.
+"""
 
 from __future__ import annotations
 
@@ -37,7 +41,7 @@ def latest_forecasts(forecast_log: DataFrame) -> DataFrame:
 def attach_truth(forecasts: DataFrame, windows: DataFrame) -> DataFrame:
     """Add the window's ``ptid``, ``y`` and ``last_glucose``; forecasts of unknown windows are dropped."""
     truth = windows.select("window_id", "ptid", "y", last_glucose("x").alias("last_glucose"))
-    return forecasts.join(truth, "window_id")
+    return truth.join(forecasts, "window_id")
 
 
 def attach_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -82,6 +86,21 @@ def measure_errors(forecasts: DataFrame, by: Sequence[str] = (), *more: Column)
     return align_forecasts(forecasts).groupBy(*by).agg(forecast_count().alias("n_windows"), *error_measures(), *more)
 
 
+def pool_errors(errors: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Combine rows of ``measure_errors`` into what it would give for all their forecasts together."""
+    n = F.col("n_windows")
+
+    def pooled(value: Column) -> Column:
+        return F.sum(n * value) / F.sum(n)
+
+    return errors.groupBy(*by).agg(
+        F.sum(n).alias("n_windows"),
+        pooled(F.col("mae")).alias("mae"),
+        F.sqrt(pooled(F.col("rmse") * F.col("rmse"))).alias("rmse"),
+        pooled(F.col("ape")).alias("ape"),
+    )
+
+
 def with_errors(subjects: DataFrame, forecasts: DataFrame, key: str) -> DataFrame:
     """Add ``measure_errors`` to every run or model; one without forecasts gets 0 windows and null errors."""
     return subjects.join(measure_errors(forecasts, [key]), key, "left").fillna(0, ["n_windows"])

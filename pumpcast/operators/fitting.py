@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pumpcast.domain import CHANNELS, CHANNELS_WITH_IOB, SPLITS, InsulinAction
+from pumpcast.functions.scaling import array_of
 from pumpcast.model.transforms import Moments, TrainStatistics
 from pumpcast.operators.features import flatten_steps
 from pumpcast.operators.joins import fetch_if_small
@@ -23,7 +24,7 @@ MAX_DATASETS = 1000
 
 
 def feature_moments(windows: DataFrame, by: Sequence[str], insulin: InsulinAction | None = None) -> DataFrame:
-    """Per group: ``n``, ``mean`` and ``covariance`` of the channels, pooled over all context steps."""
+    """Per group: ``n``, ``covariance``, ``mean``, ``min`` and ``max`` of the channels, pooled over all context steps."""
     steps = flatten_steps(windows.select(*by, "x"), insulin)
     return _moments(steps, by, CHANNELS_WITH_IOB if insulin else CHANNELS)
 
@@ -61,13 +62,12 @@ def reconstruction_errors(windows: DataFrame, insulin: InsulinAction = InsulinAc
 
 
 def _moments(rows: DataFrame, by: Sequence[str], channels: Sequence[str]) -> DataFrame:
-    # A constant channel's mean is the value itself, free of the rounding that a long sum picks up.
-    means = ", ".join(f"if(min({name}) = max({name}), min({name}), avg({name}))" for name in channels)
-    covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in channels for b in channels)
+    # Naming each pair in one order lets Spark compute the two halves of the matrix once.
+    covariances = [f"covar_pop({min(a, b)}, {max(a, b)})" for a in channels for b in channels]
     return rows.groupBy(*by).agg(
         F.count("*").alias("n"),
-        F.expr(f"array({means})").alias("mean"),
-        F.expr(f"array({covariances})").alias("covariance"),
+        F.expr(array_of(covariances)).alias("covariance"),
+        *(F.expr(array_of([f"{kind}({name})" for name in channels])).alias(kind) for kind in ("mean", "min", "max")),
     )
 
 
@@ -79,4 +79,7 @@ def _fetch(moments: DataFrame) -> list[Row]:
 
 
 def _from_row(row: Row) -> Moments:
-    return Moments(row["n"], np.array(row["mean"]), np.reshape(row["covariance"], (len(row["mean"]), -1)))
+    """Rounding leaves a constant channel a tiny variance, which scaling would blow up, so it is made exactly 0."""
+    varies = np.not_equal(row["min"], row["max"])
+    covariance = np.reshape(row["covariance"], (len(varies), -1)) * np.outer(varies, varies)
+    return Moments(row["n"], np.where(varies, row["mean"], row["min"]), covariance)

@@ -1,26 +1,16 @@
-"""Loss curves of training runs, and the rules that act on them. Repeated log rows always count once."""
+"""Loss curves of training runs. Repeated log rows always count once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
-from functools import partial
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pumpcast.cluster import ship_package
 from pumpcast.functions.columns import is_finite
-from pumpcast.model.optimizer import STOP_PATIENCE, Plateau
 from pumpcast.operators.evaluation import STUDY_CELL, attach_runs
 
 EPOCH_KEY = ("run_id", "epoch_no")
 HISTORY_COLUMNS = (*EPOCH_KEY, "train_mae", "val_mae", "epoch_seconds")
 
-CHUNK_EPOCHS = 16_384
-
 
 def distinct_epochs(epoch_log: DataFrame) -> DataFrame:
     return epoch_log.select(*HISTORY_COLUMNS).dropDuplicates(EPOCH_KEY)
@@ -71,75 +61,3 @@ def mean_loss_curves(epoch_log: DataFrame, runs: DataFrame) -> DataFrame:
         F.min("val_mae").alias("min_val_mae"),
         F.max("val_mae").alias("max_val_mae"),
     )
-
-
-def select_best_epoch(epoch_log: DataFrame, patience: int = STOP_PATIENCE) -> DataFrame:
-    """Per run: where ``patience`` logged epochs in a row first failed to improve, and the best epoch until then.
-
-    An epoch improves if its validation loss is finite and strictly the lowest so far.
-    """
-    epochs = _with_best_so_far(distinct_epochs(epoch_log))
-    stops_here = F.col("place") - F.coalesce("best.place", F.lit(0)) == patience
-    runs = epochs.groupBy("run_id").agg(
-        F.min(F.when(stops_here, F.struct("place", "epoch_no", "best"))).alias("stop"),
-        F.min("best").alias("best_overall"),
-        F.count("*").alias("n_epochs"),
-    )
-    best = F.when(F.isnull("stop"), F.col("best_overall")).otherwise(F.col("stop.best"))
-    return runs.select(
-        "run_id",
-        best["epoch_no"].alias("best_epoch"),
-        best["val_mae"].alias("best_val_mae"),
-        F.col("stop.epoch_no").alias("stop_epoch"),
-        F.coalesce(F.col("n_epochs") - F.col("stop.place"), F.lit(0)).alias("n_epochs_after"),
-    )
-
-
-def _with_best_so_far(epochs: DataFrame) -> DataFrame:
-    """Add each epoch's ``place`` in its run and ``best``, the loss, place and number of the best epoch up to it.
-
-    Counts and minima combine, so a run is scanned in chunks, and each chunk is told what the earlier ones hold.
-    """
-    so_far = Window.partitionBy("run_id", "chunk").orderBy("epoch_no").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("run_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    candidate = F.when(is_finite("val_mae"), F.struct("val_mae", "place", "epoch_no"))
-    local = (
-        epochs.select(*EPOCH_KEY, "val_mae", F.floor(F.col("epoch_no") / CHUNK_EPOCHS).alias("chunk"))
-        .withColumn("place", F.count("*").over(so_far))
-        .withColumn("best", F.min(candidate).over(so_far))
-    )
-    shifted_best = F.col("best").withField("place", F.col("best.place") + F.col("n_before"))
-    carried = (
-        local.groupBy("run_id", "chunk").agg(F.count("*").alias("n"), F.min("best").alias("best"))
-        .withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-        .select("run_id", "chunk", "n_before", F.min(shifted_best).over(before).alias("best_before"))
-    )
-    return local.join(carried, ["run_id", "chunk"]).select(
-        *EPOCH_KEY, (F.col("place") + F.col("n_before")).alias("place"), F.least(shifted_best, "best_before").alias("best")
-    )
-
-
-def replay_plateaus(epoch_log: DataFrame, rule: Plateau | None = None) -> DataFrame:
-    """Per run and logged epoch: the learning rate in force, and whether the epoch completed a plateau.
-
-    Whether an epoch gains enough depends on which earlier ones did, so a run has to be read in order. Its
-    distinct epochs stream through the very rule that training uses, which keeps three numbers of state.
-    """
-    ship_package(epoch_log.sparkSession)
-    epochs = distinct_epochs(epoch_log).select(*EPOCH_KEY, "val_mae")
-    added = StructType.fromDDL("learning_rate double, is_plateau boolean")
-    in_order = epochs.repartition("run_id").sortWithinPartitions(*EPOCH_KEY)
-    return in_order.mapInArrow(partial(_replay, rule or Plateau()), StructType([*epochs.drop("val_mae").schema, *added]))
-
-
-def _replay(rule: Plateau, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current_run, plateau = None, replace(rule)
-    for batch in batches:
-        rates, cuts = [], []
-        for run_id, loss in zip(batch["run_id"].to_pylist(), batch["val_mae"].to_pylist()):
-            if run_id != current_run:
-                current_run, plateau = run_id, replace(rule)
-            rates.append(plateau.rate)
-            cuts.append(plateau.observe(loss))
-        keys = batch.drop_columns("val_mae").append_column("learning_rate", pa.array(rates, pa.float64()))
-        yield keys.append_column("is_plateau", pa.array(cuts, pa.bool_()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.cluster import output_folder
 from pumpcast.jobs.records import RunHistory
-from pumpcast.operators import history
+from pumpcast.operators import history, schedules
 from pumpcast.sources.catalog import read_table
 
 
@@ -25,12 +25,12 @@ def merge_run_history(spark: SparkSession, data_dir: str, output: str | None = N
 
 def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each run's best epoch, and where early stopping with a patience of seven would have ended it."""
-    return history.select_best_epoch(read_table(spark, data_dir, "epoch_log"))
+    return schedules.select_best_epoch(read_table(spark, data_dir, "epoch_log"))
 
 
 def plateau_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reduce-on-plateau rule over each run's validation losses to get every epoch's learning rate."""
-    return history.replay_plateaus(read_table(spark, data_dir, "epoch_log"))
+    return schedules.replay_plateaus(read_table(spark, data_dir, "epoch_log"))
 
 
 def loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:

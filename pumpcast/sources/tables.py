@@ -37,7 +37,7 @@ class _Commit(NamedTuple):
 
 
 class StoredTable:
-    """A table that is replaced as a whole, or appended to once per load."""
+    """A table that is replaced as a whole or appended to. A write that repeats a ``load_id`` is skipped."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (),
                  file_format: str = "parquet", options: Mapping | None = None) -> None:
@@ -51,14 +51,12 @@ class StoredTable:
     def has_load(self, load_id: str) -> bool:
         return any(commit.load_id == load_id for commit in self._commits())
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+    def replace(self, rows: DataFrame, notes: Mapping | None = None, load_id: str | None = None) -> None:
         """Make ``rows`` the whole table. ``notes`` are a few JSON values that change together with it."""
-        self._write(rows, "replace", "", notes)
+        self._write(rows, "replace", load_id, notes)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add ``rows``, unless a load of that id has been added before."""
-        if load_id is None or not self.has_load(load_id):
-            self._write(rows, "append", load_id or "", None)
+        self._write(rows, "append", load_id, None)
 
     def read(self) -> DataFrame:
         return self._scan(self._live()).drop(_COMMIT)
@@ -84,8 +82,10 @@ class StoredTable:
         folders = (f"{self._data.path}/{_COMMIT}={number}" for number in self._numbers_taken())
         return [folder for folder in folders if folder not in live]
 
-    def _write(self, rows: DataFrame, mode: str, load_id: str, notes: Mapping | None) -> None:
-        commit = _Commit(max(self._numbers_taken(), default=0) + 1, mode, load_id)
+    def _write(self, rows: DataFrame, mode: str, load_id: str | None, notes: Mapping | None) -> None:
+        if load_id and self.has_load(load_id):
+            return
+        commit = _Commit(max(self._numbers_taken(), default=0) + 1, mode, load_id or "")
         rows.write.save(self._folder(commit), self._format, **self._write_options)
         description = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
         self._markers.write(commit.marker, json.dumps(description).encode())

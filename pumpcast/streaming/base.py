@@ -5,13 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pumpcast.cluster import cached
-
-# A table that every micro-batch reads is compacted when it has grown to this many folders.
-COMPACT_AFTER = 32
+from pumpcast.cluster import cached, ship_package
 
 
 class StreamJob(ABC):
@@ -37,15 +36,22 @@ class StreamJob(ABC):
         return self.result()
 
 
-def after_stateful(store: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function for the output of a stateful operator. The batch id becomes the load id.
+def for_each_new(stream: DataFrame, id_column: str, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """Call ``store(rows, load_id)`` for each micro-batch, with the rows whose id the stream has never seen.
 
-    The operator has to run exactly once per batch, even if ``store`` skips a replayed batch or reads it twice.
+    Seen ids are kept in Spark's state store for good, as a copy may come at any time.
     """
+    ship_package(stream.sparkSession)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Streaming deduplication has no partial step, and would send a whole storm of retries to one task."""
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The state must be updated exactly once, even if ``store`` skips a replayed batch or reads it twice.
         with cached(batch) as rows:
             rows.count()
             store(rows, str(batch_id))
 
-    return handle
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column]).writeStream.foreachBatch(handle)

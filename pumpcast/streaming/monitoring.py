@@ -6,31 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pumpcast.functions.timestamps import calendar_day
-from pumpcast.operators.evaluation import attach_runs, attach_truth, is_usable, measure_errors
-from pumpcast.sources.tables import KeyedTable
-from pumpcast.streaming.base import COMPACT_AFTER, StreamJob, after_stateful
+from pumpcast.operators.evaluation import attach_runs, attach_truth, is_usable, measure_errors, pool_errors
+from pumpcast.sources.tables import StoredTable
+from pumpcast.streaming.base import StreamJob, for_each_new
 
-_KEY = ("scored_date", "variant_name")
+_KEY = ["scored_date", "variant_name"]
 
 
 class ErrorMonitor(StreamJob):
-    """Daily errors per variant. Every usable forecast of a known run and window counts once."""
+    """Daily errors per variant. Every usable forecast of a known run and window counts once.
+
+    The lookups run as a batch query per micro-batch, where Spark can broadcast the few new forecasts instead of
+    shuffling the archive, and can split a skewed join. Within a stateful stream it does neither.
+    """
 
     def __init__(self, spark: SparkSession, output: str, windows: DataFrame, runs: DataFrame) -> None:
         super().__init__(spark, output)
         self._windows, self._runs = windows, runs
-        self._metrics = KeyedTable(spark, f"{output}/metrics", _KEY)
+        self._metrics = StoredTable(spark, f"{output}/metrics")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        forecasts = stream.where(is_usable()).dropDuplicates(["forecast_id"])
-        matched = attach_runs(attach_truth(forecasts, self._windows), self._runs)
-        errors = measure_errors(matched.withColumn("scored_date", calendar_day("scored_at")), _KEY)
-        changed_days = errors.withColumnRenamed("n_windows", "n_forecasts").writeStream.outputMode("update")
-        return changed_days.foreachBatch(after_stateful(self._store))
+        return for_each_new(stream.where(is_usable()), "forecast_id", self._add)
 
     def result(self) -> DataFrame:
-        return self._metrics.read()
-
-    def _store(self, changed_days: DataFrame, load_id: str) -> None:
-        self._metrics.upsert(changed_days, load_id)
-        self._metrics.compact(when_over=COMPACT_AFTER)
+        return self._metrics.read().withColumnRenamed("n_windows", "n_forecasts")
+
+    def _add(self, forecasts: DataFrame, load_id: str) -> None:
+        """The table has a row per day and variant, so it is simply written anew."""
+        dated = attach_truth(forecasts, self._windows).withColumn("scored_date", calendar_day("scored_at"))
+        errors = attach_runs(measure_errors(dated, ["scored_date", "run_id"]), self._runs)
+        if self._metrics.exists():
+            errors = errors.unionByName(self._metrics.read(), allowMissingColumns=True)
+        self._metrics.replace(pool_errors(errors, _KEY), load_id=load_id)

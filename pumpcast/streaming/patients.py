@@ -21,7 +21,10 @@ from pumpcast.operators.joins import join_on
 from pumpcast.operators.recent import latest_contexts, merge_recent, recent_readings
 from pumpcast.operators.scoring import Scorer
 from pumpcast.sources.tables import KeyedTable
-from pumpcast.streaming.base import COMPACT_AFTER, StreamJob
+from pumpcast.streaming.base import StreamJob
+
+# Every micro-batch reads the patient table, so it is compacted when it has grown to this many folders.
+COMPACT_AFTER = 32
 
 
 class _PatientJob(StreamJob):

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pumpcast.operators.scoring import Scorer
 from pumpcast.operators.serving import answer_requests, forecast_by_length, resolve_requests
 from pumpcast.sources.forecasts import read_forecasts, write_forecasts
-from pumpcast.streaming.base import StreamJob, after_stateful
+from pumpcast.streaming.base import StreamJob, for_each_new
 
 
 class RequestAnswers(StreamJob):
@@ -19,8 +19,7 @@ class RequestAnswers(StreamJob):
         self._files, self._scorer, self._path = files, scorer, f"{output}/answers"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        first_calls = resolve_requests(stream).dropDuplicates(["request_id"])
-        return first_calls.writeStream.foreachBatch(after_stateful(self._answer))
+        return for_each_new(resolve_requests(stream), "request_id", self._answer)
 
     def result(self) -> DataFrame:
         return read_forecasts(self.spark, self._path)

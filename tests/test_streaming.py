@@ -27,8 +27,7 @@ from tests.odd_tables import write_tables
 @pytest.fixture
 def interrupted(spark, odd_dir, tmp_path, monkeypatch):
     """Runs a job on one half of a table, drops its last commit as a crash would, and restarts it on both halves."""
-    for module in ("patients", "monitoring"):
-        monkeypatch.setattr(f"pumpcast.streaming.{module}.COMPACT_AFTER", 1)
+    monkeypatch.setattr("pumpcast.streaming.patients.COMPACT_AFTER", 1)
 
     def run(name, job_class, *arguments):
         source, landing = pq.read_table(table_path(odd_dir, name)), tmp_path / "landing"
