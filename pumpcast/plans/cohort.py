@@ -12,20 +12,25 @@ from pumpcast.operators import cohort
 from pumpcast.operators.cleaning import to_readings
 from pumpcast.operators.insulin import carried_over_insulin, dose_timeline, state_at_forecast_time
 from pumpcast.operators.windows import number_log
-from pumpcast.sources.catalog import read_table
+from pumpcast.sources.catalog import read_log
 from pumpcast.sources.tables import StoredTable
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the patients, and give the fewest, most and mean glucose readings per patient."""
-    return cohort.cohort_summary(cohort.readings_per_patient(_readings(spark, data_dir)))
+    return cohort.cohort_summary(readings_per_patient(spark, data_dir))
+
+
+def readings_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every patient's glucose readings."""
+    return cohort.readings_per_patient(_readings(spark, data_dir))
 
 
 def readings_distribution(spark: SparkSession, data_dir: str, output: str | None = None,
                           bin_width: int = 250) -> DataFrame:
     """Store the number of glucose readings of every patient, and return their histogram."""
     per_patient = StoredTable(spark, output_folder(spark, output))
-    per_patient.replace(cohort.readings_per_patient(_readings(spark, data_dir)))
+    per_patient.replace(readings_per_patient(spark, data_dir))
     return cohort.readings_distribution(per_patient.read(), bin_width)
 
 
@@ -46,18 +51,18 @@ def approx_active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_timeline(spark: SparkSession, data_dir: str, insulin: InsulinAction = InsulinAction()) -> DataFrame:
     """Give every patient-day's glucose with dose markers and insulin on board, ready for plotting."""
-    return number_log(read_table(spark, data_dir, "device_log"), partial(dose_timeline, insulin=insulin))
+    return number_log(read_log(spark, data_dir), partial(dose_timeline, insulin=insulin))
 
 
 def iob_at_forecast_time(spark: SparkSession, data_dir: str, shape: WindowShape = WindowShape(60)) -> DataFrame:
     """List every five-hour window with its insulin on board at forecast time and the next hour's mean glucose."""
-    return number_log(read_table(spark, data_dir, "device_log"), partial(state_at_forecast_time, shape=shape))
+    return number_log(read_log(spark, data_dir), partial(state_at_forecast_time, shape=shape))
 
 
 def iob_carryover(spark: SparkSession, data_dir: str, shape: WindowShape = WindowShape(30)) -> DataFrame:
     """Show how much active insulin a 2.5-hour window misses by knowing nothing of earlier doses."""
-    return carried_over_insulin(read_table(spark, data_dir, "device_log"), shape)
+    return carried_over_insulin(read_log(spark, data_dir), shape)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_readings(read_table(spark, data_dir, "device_log"))
+    return to_readings(read_log(spark, data_dir))

@@ -11,6 +11,8 @@ SELECT count(*) AS n_patients, coalesce(sum(n), 0)::BIGINT AS n_readings, min(n)
     max(n) AS max_readings, avg(n) AS mean_readings
 FROM patients"""
 
+READINGS_PER_PATIENT = f"WITH {_PATIENTS} SELECT ptid, n AS n_readings FROM patients"
+
 READINGS_DISTRIBUTION = f"""
 WITH {_PATIENTS}
 SELECT n // 250 * 250 AS bin_start, count(*) AS n_patients, sum(n)::BIGINT AS n_readings FROM patients GROUP BY 1"""

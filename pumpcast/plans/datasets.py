@@ -13,11 +13,10 @@ from pumpcast.domain import DAY_KEY, WINDOW_KEY, WindowShape
 from pumpcast.jobs import datasets
 from pumpcast.jobs.loads import calendar_loads
 from pumpcast.jobs.window_store import WindowStore
-from pumpcast.operators import batches, windows
+from pumpcast.operators import batches, splits, windows
 from pumpcast.operators.features import to_float32
-from pumpcast.operators.splits import split_summary
 from pumpcast.operators.window_quality import measure_time_gaps, measure_yield
-from pumpcast.sources.catalog import read_table
+from pumpcast.sources.catalog import read_log, read_table
 from pumpcast.sources.datasets import read_dataset, write_dataset
 from pumpcast.sources.exports import EXPORT_HEADER, restore_export_files
 
@@ -30,7 +29,7 @@ def build_dataset(spark: SparkSession, data_dir: str, output: str | None = None,
                   shape: WindowShape = WindowShape(60)) -> DataFrame:
     """Turn the pump log into the stored five-hour dataset, split 80/10/10 by time."""
     output = output_folder(spark, output)
-    datasets.build_dataset(read_table(spark, data_dir, "device_log"), output, shape)
+    datasets.build_dataset(read_log(spark, data_dir), output, shape)
     return read_dataset(spark, output).select(*_DATASET_COLUMNS)
 
 
@@ -45,7 +44,7 @@ def build_dataset_from_export(spark: SparkSession, data_dir: str, output: str |
 
 def build_study_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the 2.5, 5 and 10 hour datasets, and tabulate their splits."""
-    log = read_table(spark, data_dir, "device_log")
+    log = read_log(spark, data_dir)
     return datasets.describe_splits(datasets.build_study_datasets(log, output_folder(spark, output)))
 
 
@@ -64,18 +63,18 @@ def assign_window_steps(spark: SparkSession, data_dir: str, shape: WindowShape =
     def label(numbered: DataFrame) -> DataFrame:
         return windows.label_steps(windows.assign_windows(numbered, shape), shape)
 
-    steps = windows.number_log(read_table(spark, data_dir, "device_log"), label)
+    steps = windows.number_log(read_log(spark, data_dir), label)
     return steps.select(*DAY_KEY, "reading_no", "recid", "ts", "window_no", "step_no", "step_role")
 
 
 def window_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per patient and context length how many windows survive, what is lost, and their share of the dataset."""
-    return measure_yield(read_table(spark, data_dir, "device_log"))
+    return measure_yield(read_log(spark, data_dir))
 
 
 def window_time_gaps(spark: SparkSession, data_dir: str, shape: WindowShape = WindowShape(60)) -> DataFrame:
     """Show how far each five-hour window strays from one reading every five minutes."""
-    return windows.number_log(read_table(spark, data_dir, "device_log"), partial(measure_time_gaps, shape=shape))
+    return windows.number_log(read_log(spark, data_dir), partial(measure_time_gaps, shape=shape))
 
 
 def single_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +84,17 @@ def single_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.keep_single_day_windows(archive).select("window_id", "context_len", "split_name", "ptid", "log_date")
 
 
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the window count and tensor shapes of every split of the archived datasets."""
+    return splits.split_summary(read_table(spark, data_dir, "window_archive"))
+
+
 def store_and_load_split(spark: SparkSession, data_dir: str, output: str | None = None,
                          split: str = "train") -> DataFrame:
     """Store the archived windows as datasets, then load one split in 32-bit floats, as a trainer receives it."""
     output = output_folder(spark, output)
     write_dataset(read_table(spark, data_dir, "window_archive"), output)
-    for stored in sorted(split_summary(read_dataset(spark, output)).collect()):
+    for stored in sorted(splits.split_summary(read_dataset(spark, output)).collect()):
         logger.info("%s: %s", output, stored.asDict())
     return to_float32(read_dataset(spark, output, split)).selectExpr(
         "window_id", "context_len", "size(x) as n_steps", "size(x[0]) as n_channels", "size(y) as n_targets", "x", "y"

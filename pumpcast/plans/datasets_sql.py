@@ -86,6 +86,11 @@ SINGLE_DAY_WINDOWS = """
 SELECT window_id, context_len, split_name, ptid, first_ts::DATE AS log_date
 FROM window_archive WHERE first_ts::DATE = last_ts::DATE"""
 
+SPLIT_SUMMARY = """
+SELECT context_len, split_name, count(*) AS n_windows, max(len(x))::INTEGER AS n_steps,
+    max(len(x[1]))::INTEGER AS n_channels, max(len(y))::INTEGER AS n_targets
+FROM window_archive GROUP BY context_len, split_name"""
+
 STORE_AND_LOAD_SPLIT = """
 SELECT window_id, context_len, len(x)::INTEGER AS n_steps, len(x[1])::INTEGER AS n_channels,
     len(y)::INTEGER AS n_targets, x::FLOAT[][] AS x, y::FLOAT[] AS y

@@ -40,11 +40,15 @@ def upsert_latest_forecasts(spark: SparkSession, data_dir: str, output: str | No
     return forecasts.current.read()
 
 
+def audit_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the logged forecasts that no report can use: malformed ones, and those of unknown runs or windows."""
+    return evaluation.audit_forecasts(*_tables(spark, data_dir))
+
+
 def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every forecast step with the glucose that was measured, and log how many forecasts could not be used."""
-    tables = _tables(spark, data_dir)
-    logger.info("forecast log: %s", evaluation.audit_forecasts(*tables).first().asDict())
-    return evaluation.align_forecasts(evaluation.match_forecasts(*tables)).select(
+    logger.info("forecast log: %s", audit_forecast_log(spark, data_dir).first().asDict())
+    return evaluation.align_forecasts(_matched(spark, data_dir)).select(
         *FORECAST_KEY, "steps_ahead", "forecast_id", "actual_cgm", "predicted_cgm", residual().alias("residual")
     )
 

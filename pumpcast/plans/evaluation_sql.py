@@ -24,6 +24,16 @@ APPEND_SCORED_BATCHES = "SELECT *, date_trunc('month', scored_at)::DATE AS batch
 
 UPSERT_LATEST_FORECASTS = f"WITH {_LATEST} SELECT * FROM latest"
 
+AUDIT_FORECAST_LOG = f"""
+WITH verdicts AS (
+    SELECT DISTINCT forecast_id, CASE WHEN ({IS_USABLE}) IS NOT TRUE THEN 'unusable'
+        WHEN run_id NOT IN (SELECT run_id FROM training_runs) THEN 'run'
+        WHEN window_id NOT IN (SELECT window_id FROM window_archive) THEN 'window' END AS fault
+    FROM forecast_log)
+SELECT count(*) AS n_forecasts, count(*) FILTER (fault = 'unusable') AS n_unusable,
+    count(*) FILTER (fault = 'run') AS n_unknown_run, count(*) FILTER (fault = 'window') AS n_unknown_window
+FROM verdicts"""
+
 ALIGN_FORECASTS = f"""
 WITH {_PAIRS}
 SELECT run_id, window_id, steps_ahead, forecast_id, actual AS actual_cgm, predicted AS predicted_cgm,

@@ -60,6 +60,13 @@ def prepare_features_iob_pca(spark: SparkSession, data_dir: str, output: str | N
     return _prepared_steps(spark, data_dir, output, variant).select(*_STEP, *input_columns(variant))
 
 
+def prepare_training_tensors(spark: SparkSession, data_dir: str, output: str | None = None,
+                             variant: Variant = VARIANTS["iob"]) -> DataFrame:
+    """Store a variant's network inputs and scaled targets, a row per window, for a trainer of one's own choice."""
+    prepared = prepare_dataset(_archive(spark, data_dir), variant, output_folder(spark, output))
+    return prepared.select("window_id", "context_len", "split_name", "x", "y")
+
+
 def pca_information_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each channel loses with one to four components, in every split, to choose their number."""
     return reconstruction_errors(_archive(spark, data_dir))

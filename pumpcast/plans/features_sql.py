@@ -41,6 +41,15 @@ SELECT window_id, step_no, max(amount) FILTER (channel = 'iob') AS iob_units,
     max(z) FILTER (channel = 'glucose') AS glucose, {_DOSE_COLUMNS}, max(z) FILTER (channel = 'iob') AS iob
 FROM scaled WHERE channel <> 'target' GROUP BY window_id, step_no"""
 
+PREPARE_TRAINING_TENSORS = f"""
+WITH inputs AS (
+    SELECT window_id, list([glucose, basal, meal, bolus, iob] ORDER BY step_no) AS x
+    FROM ({PREPARE_FEATURES_IOB}) GROUP BY window_id),
+targets AS (
+    SELECT window_id, context_len, split_name, list(glucose ORDER BY step_no) AS y
+    FROM ({STANDARDIZE_DATASET}) WHERE step_no >= context_len GROUP BY 1, 2, 3)
+SELECT window_id, context_len, split_name, x, y FROM inputs JOIN targets USING (window_id)"""
+
 APPLY_STORED_TRANSFORMS = f"""
 WITH {_STEPS},
 scaled AS (

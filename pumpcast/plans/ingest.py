@@ -7,19 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.cluster import output_folder
-from pumpcast.jobs.ingest import ingest_files, read_ingested
+from pumpcast.domain import CHANNELS
+from pumpcast.jobs.ingest import ingest_files, read_ingested, read_quarantine
 from pumpcast.operators import cleaning
-from pumpcast.sources.catalog import read_table
+from pumpcast.sources.catalog import read_log, read_table
 from pumpcast.sources.exports import EXPORT_HEADER, infer_column_types, restore_export_files
 from pumpcast.sources.tables import StoredTable
 
 
 def ingest_device_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived export files into a typed log, setting malformed lines aside."""
-    output = output_folder(spark, output)
-    files = restore_export_files(read_table(spark, data_dir, "export_lines"), f"{output}/files")
-    ingest_files(spark, files, f"{output}/log", EXPORT_HEADER)
-    return read_ingested(spark, f"{output}/log")
+    return read_ingested(spark, _ingest(spark, data_dir, output))
+
+
+def quarantined_export_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """List the export lines that ingestion sets aside, each with the first field that is at fault."""
+    return read_quarantine(spark, _ingest(spark, data_dir, output))
 
 
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +41,28 @@ def bronze_cleanse(spark: SparkSession, data_dir: str, output: str | None = None
 
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per patient how many log rows have a real time, and why the others are lost."""
-    return cleaning.audit_timestamps(read_table(spark, data_dir, "device_log"))
+    return cleaning.audit_timestamps(read_log(spark, data_dir))
+
+
+def count_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the whole log, and those that have a real time."""
+    return cleaning.count_valid_rows(read_log(spark, data_dir))
+
+
+def preview_readings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Show the earliest readings of the log, which is also where reset pump clocks turn up."""
+    return cleaning.preview(cleaning.to_readings(read_log(spark, data_dir)), ["ts", "recid", "ptid", *CHANNELS], n)
 
 
 def export_ordered_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all readings, numbered by patient and time, in files whose names follow that order."""
     export = StoredTable(spark, output_folder(spark, output))
-    export.replace(cleaning.order_readings(cleaning.to_readings(read_table(spark, data_dir, "device_log"))))
+    export.replace(cleaning.order_readings(cleaning.to_readings(read_log(spark, data_dir))))
     return export.read()
+
+
+def _ingest(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    output = output_folder(spark, output)
+    files = restore_export_files(read_table(spark, data_dir, "export_lines"), f"{output}/files")
+    ingest_files(spark, files, f"{output}/log", EXPORT_HEADER)
+    return f"{output}/log"

@@ -25,7 +25,7 @@ READINGS = readings_of("device_log")
 
 ACCEPTED_LINES = f"""
 split_lines AS (
-    SELECT list_transform(string_split(line_text, '|'), lambda field: nullif(field, '')) AS f
+    SELECT line_text, list_transform(string_split(line_text, '|'), lambda field: nullif(field, '')) AS f
     FROM export_lines WHERE line_text NOT IN ('', '{_HEADER}')),
 accepted AS (
     SELECT TRY_CAST(f[1] AS BIGINT) AS ptid, f[2] AS devicedttm, TRY_CAST(f[3] AS DOUBLE) AS cgmval,
@@ -37,6 +37,14 @@ accepted AS (
 
 INGEST_DEVICE_EXPORT = f"WITH {ACCEPTED_LINES} SELECT * FROM accepted"
 
+QUARANTINED_EXPORT_LINES = f"""
+WITH {ACCEPTED_LINES}
+SELECT line_text, list_filter(
+    ['bad_ptid', NULL, 'bad_cgmval', 'bad_basaldelivprev', 'bad_mealbolus', 'bad_bolusdelivprev'],
+    lambda fault, i: i <> 2 AND NOT regexp_full_match(f[i], if(i = 1, '[0-9]{{1,18}}', '-?[0-9]+([.][0-9]+)?'))
+)[1] AS reason
+FROM split_lines WHERE reason IS NOT NULL"""
+
 INFER_EXPORT_TYPES = f"""
 WITH fields AS (
     SELECT file_id, string_split('{_HEADER}', '|')[i] AS column_name,
@@ -63,6 +71,12 @@ SELECT ptid, count(*) AS n_rows, count(*) FILTER (devicedttm IS NULL) AS n_null,
     count(ts) AS n_valid, min(ts) AS first_ts, max(ts) AS last_ts
 FROM timed GROUP BY ptid"""
 
+COUNT_VALID_ROWS = f"WITH {READINGS} SELECT count(*) AS n_rows, count(ts) AS n_valid FROM timed"
+
+PREVIEW_READINGS = f"""
+WITH {READINGS}
+SELECT ts, recid, ptid, glucose, basal, meal, bolus FROM readings ORDER BY ts, recid LIMIT 5"""
+
 EXPORT_ORDERED_READINGS = f"""
 WITH {READINGS}
 SELECT row_number() OVER (ORDER BY ptid NULLS FIRST, ts, recid) AS row_no,

@@ -10,7 +10,7 @@ from pumpcast.operators.model_checks import check_models, model_checksums
 from pumpcast.operators.model_reports import backtest, evaluate_models, time_inference
 from pumpcast.operators.scoring import Scorer, score_windows
 from pumpcast.operators.windows import cut_windows
-from pumpcast.sources.catalog import read_table, spread
+from pumpcast.sources.catalog import read_log, read_table, spread
 from pumpcast.sources.datasets import select_windows
 from pumpcast.sources.forecasts import read_forecasts, write_forecasts
 from pumpcast.sources.models import ModelStore
@@ -60,7 +60,7 @@ def inference_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_device_log(spark: SparkSession, data_dir: str, model_id: str = "rope_iob_pca_5hr") -> DataFrame:
     """Apply a stored model to all windows of the pump log, and give each patient's errors."""
     model = ModelStore.from_tables(spark, data_dir).load(model_id)
-    return backtest(cut_windows(read_table(spark, data_dir, "device_log"), model.spec.shape), model)
+    return backtest(cut_windows(read_log(spark, data_dir), model.spec.shape), model)
 
 
 def _score_archive(spark: SparkSession, data_dir: str, model_id: str, split: str | None, *keep: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pumpcast.cluster import output_folder
 from pumpcast.operators.cleaning import to_readings
 from pumpcast.operators.recent import latest_contexts, recent_readings
-from pumpcast.operators.scoring import Scorer, score_windows, validate_contexts
+from pumpcast.operators.scoring import Scorer, predict, score_windows, validate_contexts
 from pumpcast.operators.serving import DEFAULT_MODEL, answer_named_files, answer_requests, resolve_requests
-from pumpcast.sources.catalog import read_table
+from pumpcast.sources.catalog import read_log, read_table
 from pumpcast.sources.contexts import decode_contexts
 from pumpcast.sources.forecasts import read_forecasts, write_forecasts
 from pumpcast.sources.models import ModelStore
@@ -22,6 +22,13 @@ def decode_context_files(spark: SparkSession, data_dir: str, context_len: int =
     return validate_contexts(decode_contexts(files), context_len)
 
 
+def predict_context_files(spark: SparkSession, data_dir: str, output: str | None = None,
+                          model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Forecast every stored context file with one model, whether or not a request has named it."""
+    contexts = decode_contexts(read_table(spark, data_dir, "context_files").select("file_path", "npy_bytes"))
+    return _deliver(predict(contexts.drop("dims"), ModelStore.from_tables(spark, data_dir).load(model_id)), output)
+
+
 def serve_path_requests(spark: SparkSession, data_dir: str, output: str | None = None,
                         model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Answer every request that names a context file, all with one model."""
@@ -50,7 +57,7 @@ def forecast_latest_context(spark: SparkSession, data_dir: str, output: str | No
     """Forecast every patient's next hour from their most recent readings in the pump log."""
     model = ModelStore.from_tables(spark, data_dir).load(model_id)
     context_len = model.spec.shape.context_len
-    recent = recent_readings(to_readings(read_table(spark, data_dir, "device_log")), context_len)
+    recent = recent_readings(to_readings(read_log(spark, data_dir)), context_len)
     return _deliver(score_windows(latest_contexts(recent, context_len).drop("recent"), model), output)
 
 

@@ -35,10 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pump log, for jobs that parse all its times."""
+    return spread(read_table(spark, data_dir, "device_log"), "recid")
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan that would leave most cores idle over all of them, ahead of costly work per row.
 
     A scan with enough splits of its own is returned as it is, so a large table is never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pumpcast.arrow import to_lists
 from pumpcast.cluster import ship_package
 from pumpcast.domain import CHANNELS
 from pumpcast.sources.files import file_stream
+from pumpcast.sources.literals import small_frame
 
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.npy", "recursiveFileLookup": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -21,12 +23,15 @@ _MAX_DIM = np.iinfo(np.int32).max
 
 
 def read_context_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path`` and ``npy_bytes`` of the ``.npy`` files below a folder. Spark skips files of zero bytes."""
-    return _as_context_files(spark.read.load(path, "binaryFile", **_FOLDER_OPTIONS))
+    """``file_path`` and ``npy_bytes`` of the ``.npy`` files below a folder."""
+    files = _as_context_files(spark.read.load(path, "binaryFile", **_FOLDER_OPTIONS))
+    # Spark lists files of zero bytes but gives no row for them, and they are owed an error row like any bad file.
+    listing = ({"file_path": unquote(uri).replace(":///", ":/", 1), "npy_bytes": b""} for uri in files.inputFiles())
+    return files.unionByName(small_frame(spark, listing, files.schema).join(files, "file_path", "left_anti"))
 
 
 def stream_context_files(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``read_context_files`` as a stream."""
+    """``read_context_files`` as a stream, which does not see files of zero bytes."""
     reader = file_stream(spark, files_per_batch).options(**_FOLDER_OPTIONS)
     return _as_context_files(reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA))
 

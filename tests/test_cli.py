@@ -38,7 +38,9 @@ def steps(tmp_path):
 
 def test_from_an_export_file_to_served_forecasts(spark, run, steps, tmp_path):
     assert json.loads(run("ingest @/export.txt @/log"))["n_accepted"] == 864
-    built = json.loads(run("build-dataset @/export.txt @/data --context-len 18 --horizon 6"))
+    report = json.loads(run("build-dataset @/export.txt @/data --context-len 18 --horizon 6"))
+    built = report["dataset"]
+    assert report["example_times"] == [f"1/5/2024 12:{minute:02}:00 AM" for minute in range(0, 25, 5)]
     assert (built["n_readings"], built["x_shapes"]["train"], built["y_shapes"]["test"]) == (864, [28, 18, 4], [5, 6])
     assert json.loads(run("build-dataset @/log @/again --parquet --context-len 18 --horizon 6")) == built
     assert "train" in run("prepare-features @/data/windows @/features --variant pca")

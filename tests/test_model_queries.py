@@ -63,13 +63,15 @@ def test_backtest(spark, data_dir):
     assert_matches(models.backtest_device_log(spark, data_dir), expected)
 
 
-def test_decoding_context_files(spark, data_dir):
+def test_decoding_and_forecasting_context_files(spark, data_dir):
     expected = []
     for file in read_rows(data_dir, "context_files"):
         matrix, error = brute_force.decode(file["npy_bytes"]), brute_force.context_error(file["npy_bytes"], 60)
         dims = None if matrix is None else matrix.shape
-        expected.append(file | {"dims": dims, "error": error, "x": None if error else matrix.tolist()})
+        values = None if error else forecast(released_models(data_dir)["baseline_5hr"], matrix)
+        expected.append(file | {"dims": dims, "error": error, "x": values and matrix.tolist(), "predicted_cgm": values})
     assert_matches(serving.decode_context_files(spark, data_dir), expected)
+    assert_matches(serving.predict_context_files(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(

@@ -81,12 +81,15 @@ def test_a_folder_of_files_is_decoded_and_never_executed(spark, tmp_path):
         "objects.npy": npy(np.array([Trap()])),
         "pickle.npy": pickle.dumps(Trap()),
         "boastful.npy": npy(np.zeros(1)).replace(b"(1,), }             ", b"(99999999999999,), }"),
+        "ward b/100% empty.npy": b"",
         "readme.txt": b"not a context",
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    decoded = {row.file_path.split("/")[-1]: (row.error, row.x) for row in read_contexts(spark, str(tmp_path)).collect()}
-    refused = dict.fromkeys(["objects.npy", "pickle.npy", "boastful.npy"], ("unreadable", None))
+    found = read_contexts(spark, str(tmp_path)).collect()
+    decoded = {row.file_path.split("/")[-1]: (row.error, row.x) for row in found}
+    assert len(found) == len(decoded)
+    refused = dict.fromkeys(["objects.npy", "pickle.npy", "boastful.npy", "100% empty.npy"], ("unreadable", None))
     assert decoded == refused | {"good.npy": (None, CONTEXT.tolist())}
     assert not (tmp_path / "executed").exists()
 

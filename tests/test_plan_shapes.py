@@ -16,7 +16,8 @@ from tests.compare import plan_of
 
 
 @pytest.fixture(autouse=True)
-def whole_plans(set_conf):
+def whole_plans_of_wide_scans(set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "8k")
     set_conf("spark.sql.maxMetadataStringLength", "2000")
 
 
