@@ -52,7 +52,7 @@ def refresh_windows(spark: SparkSession, data_dir: str, output: str | None = Non
                     shape: WindowShape = WindowShape(60)) -> DataFrame:
     """Merge the log into a stored window table month by month of arrival, cutting only touched days again."""
     store = WindowStore(spark, output_folder(spark, output), shape)
-    for month, load in calendar_loads(read_table(spark, data_dir, "device_log"), "received_at"):
+    for month, load in calendar_loads(read_log(spark, data_dir), "received_at"):
         store.apply(load, month)
     return store.windows().withColumn("last_load", F.col("last_load").cast("date"))
 

@@ -35,7 +35,7 @@ def bronze_cleanse(spark: SparkSession, data_dir: str, output: str | None = None
                    required: Sequence[str] = cleaning.REQUIRED_COLUMNS) -> DataFrame:
     """Store the log without irrelevant columns and without rows that lack a patient, time or glucose."""
     bronze = StoredTable(spark, output_folder(spark, output))
-    bronze.replace(cleaning.cleanse(read_table(spark, data_dir, "device_log"), keep, required))
+    bronze.replace(cleaning.cleanse(read_log(spark, data_dir), keep, required))
     return bronze.read()
 
 
@@ -57,7 +57,7 @@ def preview_readings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 def export_ordered_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all readings, numbered by patient and time, in files whose names follow that order."""
     export = StoredTable(spark, output_folder(spark, output))
-    export.replace(cleaning.order_readings(cleaning.to_readings(read_log(spark, data_dir))))
+    export.replace(cleaning.order_readings(cleaning.to_readings(spread(read_log(spark, data_dir), "recid"))))
     return export.read()
 
 

@@ -36,8 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pump log, for jobs that parse all its times."""
-    return spread(read_table(spark, data_dir, "device_log"), "recid")
+    return read_table(spark, data_dir, "device_log")
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
