@@ -88,7 +88,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     command("evaluate", _evaluate, "dataset", "models").add_argument("--split", default="test")
     command("predict", _predict, "contexts", "models", "model_id", "output")
     sub = command("watch", _watch, "contexts", "models", "model_id", "output")
-    sub.add_argument("--every", help='an interval such as "10 seconds"; without it, stop after the files that are there')
+    sub.add_argument("--every", help='an interval such as "10 seconds"; without it, stop after the present files')
     command("query", _query, "data_dir").add_argument("query", choices=sorted(named_queries()), metavar="query")
     return parser.parse_args(argv)
 
@@ -165,7 +165,7 @@ def _add_variant(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_settings(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--compact", action="store_true", help="start from a small, quick model instead of the full one")
+    parser.add_argument("--compact", action="store_true", help="start from a small, quick model, not the full one")
     for field in fields(TrainingSettings):
         kind = float if isinstance(field.default, float) else int
         parser.add_argument(f"--{field.name.replace('_', '-')}", type=kind, help=f"default {field.default}")

@@ -56,7 +56,7 @@ class InsulinAction:
         return 1 - age * self.interval_minutes / self.action_minutes
 
     def on_board(self, doses: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Active insulin at every reading. ``doses`` holds series of these lengths end to end; none acts on the next."""
+        """Active insulin at every reading. ``doses`` holds separate series of these lengths, end to end."""
         places = np.arange(len(doses)) + np.repeat(np.arange(len(lengths)) * self.steps, lengths)
         spaced_out = np.zeros(len(doses) + len(lengths) * self.steps + 1)
         spaced_out[places] = doses

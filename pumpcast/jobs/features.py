@@ -25,5 +25,5 @@ def prepare_dataset(windows: DataFrame, variant: Variant, output: str,
                     insulin: InsulinAction = InsulinAction()) -> DataFrame:
     """Write ``<output>/transforms`` and the network-ready ``<output>/windows``, and return the latter."""
     fitted = fit_transforms(windows, variant, f"{output}/transforms", insulin)
-    write_dataset(prepare_features(windows, fitted, variant, insulin), f"{output}/windows")
+    write_dataset(prepare_features(windows, fitted, variant), f"{output}/windows")
     return read_dataset(windows.sparkSession, f"{output}/windows")

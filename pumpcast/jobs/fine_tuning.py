@@ -6,7 +6,6 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pumpcast.cluster import cached
 from pumpcast.model.forecaster import Forecaster
@@ -28,7 +27,7 @@ def fine_tune(windows: DataFrame, model: Forecaster, path: str, model_id: str, n
         raise ValueError(f"the tuned model needs a name of its own, not {model_id!r}")
     spark, spec = windows.sparkSession, replace(model.spec, model_id=model_id)
     state, losses = AdamState.start(model.weights.astype(np.float64)), []
-    fitting = select_windows(windows, context_len=spec.shape.context_len).where(F.col("split_name").isin("train", "val"))
+    fitting = select_windows(windows, context_len=spec.shape.context_len).where("split_name in ('train', 'val')")
     with cached(to_examples(fitting)) as examples:
         for update_no in range(n_updates + 1):
             train_mae, val_mae, gradient = losses_and_gradient(examples, Forecaster(spec, state.weights))

@@ -16,8 +16,8 @@ _PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 def calendar_loads(rows: DataFrame, arrival: str, period: str = "month") -> Iterator[tuple[str, DataFrame]]:
     """Divide rows by the period of their ``arrival`` time, oldest first. A load's id is its first day.
 
-    Each load is a range filter that reaches the scan. Without any rows there is one empty load, so that the
-    table it is meant for still comes into being.
+    A table takes a load of one id only once, so hand in only periods that are over. Each load is a range filter
+    that reaches the scan. Without any rows there is one empty load, so that the table still comes into being.
     """
     months = _PERIOD_MONTHS[period]
     starts = sorted(start for (start,) in rows.select(F.trunc(calendar_day(arrival), period)).distinct().collect())

@@ -41,11 +41,12 @@ class WindowStore:
         return only_windows(self._blocks.read(), keep=["last_load"])
 
     def compact(self) -> None:
-        """Merge the stored versions, after which ``windows`` is a plain scan."""
+        """Merge the folders of all loads, after which ``windows`` is a plain scan."""
+        self._readings.compact()
         self._blocks.compact()
 
     def _cut_days_touched_by(self, load_id: str) -> DataFrame:
-        """The blocks of the load's patient-days, from all their stored readings. Other dates are skipped at the scan."""
+        """The blocks of the load's patient-days, from all their stored readings. The scan skips other dates."""
         days = self._readings.read_load(load_id).select(*DAY_KEY).distinct()
         fetched = fetch_if_small(days)
         if fetched is None:

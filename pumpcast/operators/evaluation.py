@@ -55,7 +55,7 @@ def match_forecasts(forecast_log: DataFrame, windows: DataFrame, runs: DataFrame
 
 
 def audit_forecasts(forecast_log: DataFrame, windows: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row: how many distinct forecasts were logged, and how many are lost for each reason, the first that applies."""
+    """One row: how many distinct forecasts were logged, and how many are lost, by the first reason that applies."""
     logged = forecast_log.select("forecast_id", *FORECAST_KEY, is_usable().alias("usable")).distinct()
     looked_up = logged.join(runs.select("run_id", F.lit(True).alias("has_run")), "run_id", "left")
     looked_up = looked_up.join(windows.select("window_id", F.lit(True).alias("has_window")), "window_id", "left")
@@ -138,7 +138,8 @@ def error_percentiles(matched: DataFrame, percentiles: Sequence[int] = (50, 90,
 
 def rank_variants(results: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Rank the variants per context length on each metric column, smallest first. Ties share a place."""
-    values = results.unpivot(list(STUDY_CELL), list(metrics), "metric", "metric_value").where("metric_value is not null")
+    values = results.unpivot(list(STUDY_CELL), list(metrics), "metric", "metric_value")
+    values = values.where(F.isnotnull("metric_value"))
     place = F.rank().over(Window.partitionBy("context_len", "metric").orderBy("metric_value"))
     return values.select("context_len", "metric", "variant_name", "metric_value", place.alias("place"))
 

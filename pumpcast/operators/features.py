@@ -58,12 +58,11 @@ def project_pca(windows: DataFrame, n_channels: int, n_components: int) -> DataF
     return windows.withColumn("x", F.expr(f"transform(x, step -> {array_of(components)})"))
 
 
-def prepare_features(windows: DataFrame, fitted: Mapping[int, Transforms], variant: Variant,
-                     insulin: InsulinAction = InsulinAction()) -> DataFrame:
+def prepare_features(windows: DataFrame, fitted: Mapping[int, Transforms], variant: Variant) -> DataFrame:
     """Windows whose ``x`` and ``y`` are the variant's network inputs and scaled targets."""
     n_channels = len(CHANNELS) + variant.uses_iob
     prepared = attach_params(windows, fitted)
-    prepared = standardize(append_iob(prepared, insulin) if variant.uses_iob else prepared, n_channels)
+    prepared = standardize(append_iob(prepared, _insulin_of(fitted)) if variant.uses_iob else prepared, n_channels)
     if variant.n_components:
         prepared = project_pca(prepared, n_channels, variant.n_components)
     return prepared.select(*windows.columns)
@@ -84,11 +83,10 @@ def standardize_steps(steps: DataFrame, channels: Sequence[str] = CHANNELS) -> D
     return steps.withColumns({name: F.expr(scaled) for name, scaled in zip(channels, scaled_channels(channels))})
 
 
-def prepare_steps(windows: DataFrame, fitted: Mapping[int, Transforms], variant: Variant,
-                  insulin: InsulinAction = InsulinAction()) -> DataFrame:
+def prepare_steps(windows: DataFrame, fitted: Mapping[int, Transforms], variant: Variant) -> DataFrame:
     """``prepare_features`` as a row per step: the scaled channels, unscaled ``iob_units`` and ``pc1`` onwards."""
     channels = CHANNELS_WITH_IOB if variant.uses_iob else CHANNELS
-    steps = flatten_steps(attach_params(windows, fitted), insulin if variant.uses_iob else None)
+    steps = flatten_steps(attach_params(windows, fitted), _insulin_of(fitted) if variant.uses_iob else None)
     if variant.uses_iob:
         steps = steps.withColumn("iob_units", F.col("iob"))
     components = principal_components(channels, variant.n_components or 0)
@@ -112,6 +110,12 @@ def model_inputs(windows: DataFrame, models: DataFrame, insulin: InsulinAction =
     return steps.withColumn("inputs", inputs).drop(*PARAMETERS, *CHANNELS_WITH_IOB)
 
 
+def _insulin_of(fitted: Mapping[int, Transforms]) -> InsulinAction:
+    """Transforms that were fitted together share one insulin action."""
+    [insulin] = {transforms.insulin for transforms in fitted.values()} or {InsulinAction()}
+    return insulin
+
+
 def _with_iob(windows: DataFrame, insulin: InsulinAction) -> DataFrame:
     ship_package(windows.sparkSession)
     return windows.withColumn("_iob", insulin_series("x", insulin))

@@ -24,7 +24,7 @@ MAX_DATASETS = 1000
 
 
 def feature_moments(windows: DataFrame, by: Sequence[str], insulin: InsulinAction | None = None) -> DataFrame:
-    """Per group: ``n``, ``covariance``, ``mean``, ``min`` and ``max`` of the channels, pooled over all context steps."""
+    """Per group: ``n``, ``covariance``, ``mean``, ``min`` and ``max`` of the channels over all context steps."""
     steps = flatten_steps(windows.select(*by, "x"), insulin)
     return _moments(steps, by, CHANNELS_WITH_IOB if insulin else CHANNELS)
 

@@ -22,10 +22,11 @@ def epoch_loss(batch_losses: DataFrame) -> DataFrame:
     def total(phase: str, value: Column) -> Column:
         return F.sum(F.when(F.col("phase") == phase, value))
 
-    size, phases = F.col("batch_size"), ("train", "val")
-    return batch_losses.dropDuplicates([*EPOCH_KEY, "phase", "batch_no"]).groupBy(*EPOCH_KEY).agg(
-        *(F.coalesce(total(phase, size), F.lit(0)).alias(f"n_{phase}") for phase in phases),
-        *(F.try_divide(total(phase, F.col("loss") * size), total(phase, size)).alias(f"{phase}_mae") for phase in phases),
+    batches = batch_losses.dropDuplicates([*EPOCH_KEY, "phase", "batch_no"])
+    sizes = {phase: total(phase, F.col("batch_size")) for phase in ("train", "val")}
+    return batches.groupBy(*EPOCH_KEY).agg(
+        *(F.coalesce(n, F.lit(0)).alias(f"n_{phase}") for phase, n in sizes.items()),
+        *((total(phase, F.col("loss") * F.col("batch_size")) / n).alias(f"{phase}_mae") for phase, n in sizes.items()),
     )
 
 

@@ -48,15 +48,18 @@ def divide_by_group_size(rows: DataFrame, keys: Sequence[str],
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    limit = max(int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS))), (n_rows or 0) // (2 * _n_slices(spark)))
+    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+    limit = max(small, (n_rows or 0) // (2 * _n_slices(spark)))
     if (largest or 0) <= limit:
         return rows, None
 
     hot_keys = sizes.where(F.col("count") > limit).select(*keys)
     found = hot_keys.collect()
     hot, leading = as_broadcast(found, hot_keys), {row[0] for row in found} - {None}
-    # Unlike the join, a short list of values for the leading key reaches the scan.
-    candidates = rows.where(F.col(keys[0]).isin(leading) | F.isnull(keys[0])) if len(leading) <= _MAX_LISTED_KEYS else rows
+    candidates = rows
+    if len(leading) <= _MAX_LISTED_KEYS:
+        # Unlike the join, a list of values for the leading key reaches the scan.
+        candidates = rows.where(F.col(keys[0]).isin(leading) | F.isnull(keys[0]))
     return join_on(rows, hot, keys, "left_anti"), join_on(candidates, hot, keys, "left_semi")
 
 

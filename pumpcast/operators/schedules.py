@@ -60,7 +60,9 @@ def _with_best_so_far(epochs: DataFrame) -> DataFrame:
         .select("run_id", "chunk", "n_before", F.min(shifted_best).over(before).alias("best_before"))
     )
     return local.join(carried, _CHUNK_KEY).select(
-        *EPOCH_KEY, (F.col("place") + F.col("n_before")).alias("place"), F.least(shifted_best, "best_before").alias("best")
+        *EPOCH_KEY,
+        (F.col("place") + F.col("n_before")).alias("place"),
+        F.least(shifted_best, "best_before").alias("best"),
     )
 
 

@@ -109,7 +109,8 @@ def _score_partition(models: Broadcast, batches: Iterator[pa.RecordBatch]) -> It
             contexts = to_tensor(batch["x"].take(rows), spec.shape.context_len, len(CHANNELS))
             started = time.perf_counter()
             with np.errstate(all="ignore"):
-                parts.append((rows, spec.transforms.unscale_targets(network.forecast(spec.transforms.inputs(contexts)))))
+                forecasts = spec.transforms.unscale_targets(network.forecast(spec.transforms.inputs(contexts)))
+            parts.append((rows, forecasts))
             lengths[rows], seconds[rows] = spec.shape.horizon, (time.perf_counter() - started) / len(rows)
 
         values, starts = np.empty(lengths.sum()), np.cumsum(lengths) - lengths

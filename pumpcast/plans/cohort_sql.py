@@ -3,7 +3,8 @@
 from pumpcast.plans.datasets_sql import steps_of
 from pumpcast.plans.ingest_sql import READINGS
 
-_PATIENTS = f"{READINGS}, patients AS (SELECT ptid, count(*) AS n FROM readings WHERE glucose IS NOT NULL GROUP BY ptid)"
+_PATIENTS = f"""{READINGS},
+patients AS (SELECT ptid, count(*) AS n FROM readings WHERE glucose IS NOT NULL GROUP BY ptid)"""
 
 COHORT_SUMMARY = f"""
 WITH {_PATIENTS}

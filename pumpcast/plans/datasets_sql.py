@@ -65,7 +65,8 @@ FROM steps"""
 WINDOW_YIELD = f"""
 WITH {READINGS}, {steps_of([30, 60, 120])},
 blocks AS (
-    SELECT ptid, context_len, count(*) AS n, count(*) = context_len + 12 AS is_full, count(glucose) = count(*) AS is_whole
+    SELECT ptid, context_len, count(*) AS n, count(*) = context_len + 12 AS is_full,
+        count(glucose) = count(*) AS is_whole
     FROM steps GROUP BY ptid, context_len, log_date, window_no),
 patients AS (
     SELECT ptid, context_len, sum(n)::BIGINT AS n_readings, count(*) FILTER (is_full AND is_whole) AS n_windows,

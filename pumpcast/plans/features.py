@@ -93,4 +93,4 @@ def _prepared_steps(spark: SparkSession, data_dir: str, output: str | None, vari
                     insulin: InsulinAction = InsulinAction()) -> DataFrame:
     archive = _archive(spark, data_dir)
     fitted = fit_transforms(archive, variant, output_folder(spark, output), insulin)
-    return prepare_steps(archive, fitted, variant, insulin)
+    return prepare_steps(archive, fitted, variant)

@@ -11,7 +11,8 @@ MERGE_RUN_HISTORY = f"""
 WITH history AS (
     SELECT DISTINCT run_id, epoch_no, train_mae, val_mae, epoch_seconds FROM epoch_log
     UNION ALL
-    SELECT run_id, epoch_no, train_mae, val_mae, NULL FROM ({EPOCH_LOSSES}) ANTI JOIN epoch_log USING (run_id, epoch_no))
+    SELECT run_id, epoch_no, train_mae, val_mae, NULL
+    FROM ({EPOCH_LOSSES}) ANTI JOIN epoch_log USING (run_id, epoch_no))
 SELECT run_id, count(*) AS n_epochs, max(epoch_no) AS last_epoch, last(train_mae ORDER BY epoch_no) AS last_train_mae,
     last(val_mae ORDER BY epoch_no) AS last_val_mae, avg(epoch_seconds) AS mean_epoch_seconds
 FROM history GROUP BY run_id"""

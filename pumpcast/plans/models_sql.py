@@ -33,5 +33,6 @@ arrays AS (
     UNION ALL SELECT model_id, 'pca_center', [len(pca_center)], pca_center FROM released
     UNION ALL SELECT model_id, 'pca_loadings', [len(pca_loadings), len(pca_loadings[1])], flatten(pca_loadings)
     FROM released)
-SELECT model_id, array_name, dims::INTEGER[] AS dims, list_sum(list_transform(cells, lambda v, i: i * abs(v))) AS checksum
+SELECT model_id, array_name, dims::INTEGER[] AS dims,
+    list_sum(list_transform(cells, lambda v, i: i * abs(v))) AS checksum
 FROM arrays WHERE cells IS NOT NULL"""

@@ -22,11 +22,11 @@ class Folder:
         self._root = self._as_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        if not self._fs.exists(self._root):
-            return []
-        entries = self._fs.listStatus(self._root)
-        return sorted(entries[i].getPath().getName() for i in range(len(entries)))
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """Matching names in descending order. Each costs a few calls into the JVM, so stop early where possible."""
+        entries = self._fs.globStatus(self._child(pattern))
+        for i in reversed(range(0 if entries is None else len(entries))):
+            yield entries[i].getPath().getName()
 
     def read(self, name: str) -> bytes:
         with closing(self._fs.open(self._child(name))) as stream:

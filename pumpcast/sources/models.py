@@ -93,9 +93,9 @@ class ModelStore:
 def save_model(spark: SparkSession, model: Forecaster, path: str) -> None:
     """Save settings, transforms and weights as one unit under the model's id. It is not marked as released."""
     tensors = model.spec.architecture.unpack(model.weights.astype(np.float32))
-    rows = [model.spec.to_row() | {"is_released": False}]
+    model_id, rows = model.spec.model_id, [model.spec.to_row() | {"is_released": False}]
     for name, tensor in tensors.items():
-        rows.append({"model_id": model.spec.model_id, "tensor_name": name, "dims": tensor.shape, "cells": tensor.ravel()})
+        rows.append({"model_id": model_id, "tensor_name": name, "dims": tensor.shape, "cells": tensor.ravel()})
     _saved_table(spark, path).upsert(small_frame(spark, rows, _SAVED_SCHEMA).coalesce(1))
 
 

@@ -8,7 +8,7 @@ in ``<table>/_commits`` names it. Nothing is changed or removed. A table has one
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from pumpcast.sources.files import Folder
 
 _COMMIT = "commit_no"
+_FOLDERS = f"{_COMMIT}=*"
 
 
 class _Commit(NamedTuple):
@@ -46,10 +47,10 @@ class StoredTable:
         self._data, self._markers = Folder(spark, path), Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return any(self._commits())
 
     def has_load(self, load_id: str) -> bool:
-        return any(commit.load_id == load_id for commit in self._commits())
+        return bool(self._commits_of(load_id))
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None, load_id: str | None = None) -> None:
         """Make ``rows`` the whole table. ``notes`` are a few JSON values that change together with it."""
@@ -62,7 +63,7 @@ class StoredTable:
         return self._scan(self._live()).drop(_COMMIT)
 
     def read_load(self, load_id: str) -> DataFrame:
-        return self._scan([commit for commit in self._commits() if commit.load_id == load_id]).drop(_COMMIT)
+        return self._scan(self._commits_of(load_id)).drop(_COMMIT)
 
     def notes(self) -> dict:
         return self._description(self._live()[-1])["notes"]
@@ -78,14 +79,14 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned folders, for a retention job to remove while nothing is writing."""
-        live = set(self.folders())
-        folders = (f"{self._data.path}/{_COMMIT}={number}" for number in self._numbers_taken())
-        return [folder for folder in folders if folder not in live]
+        return sorted({f"{self._data.path}/{name}" for name in self._data.names(_FOLDERS)} - set(self.folders()))
 
     def _write(self, rows: DataFrame, mode: str, load_id: str | None, notes: Mapping | None) -> None:
         if load_id and self.has_load(load_id):
             return
-        commit = _Commit(max(self._numbers_taken(), default=0) + 1, mode, load_id or "")
+        # Counting on from the newest folder, not the newest marker, steps over what a failed write left behind.
+        newest = next(self._data.names(_FOLDERS), "0")
+        commit = _Commit(int(newest.rpartition("=")[2]) + 1, mode, load_id or "")
         rows.write.save(self._folder(commit), self._format, **self._write_options)
         description = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
         self._markers.write(commit.marker, json.dumps(description).encode())
@@ -97,19 +98,24 @@ class StoredTable:
 
     def _live(self) -> list[_Commit]:
         """The latest replacement and everything appended since."""
-        commits = self._commits()
-        if not commits:
+        live = []
+        for commit in self._commits():
+            live.append(commit)
+            if commit.mode == "replace":
+                break
+        if not live:
             raise FileNotFoundError(f"no finished write in {self._data.path}")
-        return commits[max((i for i, commit in enumerate(commits) if commit.mode == "replace"), default=0) :]
+        return live[::-1]
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.from_marker(name) for name in self._markers.names() if name.endswith(".json")]
+    def _commits(self, pattern: str = "*.json") -> Iterator[_Commit]:
+        """Newest first."""
+        return map(_Commit.from_marker, self._markers.names(pattern))
 
-    def _numbers_taken(self) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in self._data.names() if name.startswith(f"{_COMMIT}="))
+    def _commits_of(self, load_id: str) -> list[_Commit]:
+        return [commit for commit in self._commits(f"*-{quote(load_id, safe='')}.json") if commit.load_id == load_id]
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self._data.path}/{_COMMIT}={commit.number}"
+        return f"{self._data.path}/{_COMMIT}={commit.number:010d}"
 
     def _description(self, commit: _Commit) -> dict:
         return json.loads(self._markers.read(commit.marker))
@@ -143,5 +149,5 @@ class KeyedTable(StoredTable):
 
 def read_any_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a ``StoredTable``, or else the plain Parquet files at ``path``."""
-    is_stored_table = any(name.startswith(f"{_COMMIT}=") for name in Folder(spark, path).names())
+    is_stored_table = any(Folder(spark, path).names(_FOLDERS))
     return StoredTable(spark, path).read() if is_stored_table else spark.read.parquet(path)

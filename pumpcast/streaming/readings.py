@@ -48,10 +48,10 @@ class LiveWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, shape: WindowShape = WindowShape()) -> None:
         super().__init__(spark, output)
-        self._store = WindowStore(spark, output, shape)
+        self.store = WindowStore(spark, output, shape)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda log, batch_id: self._store.apply(log, str(batch_id)))
+        return stream.writeStream.foreachBatch(lambda log, batch_id: self.store.apply(log, str(batch_id)))
 
     def result(self) -> DataFrame:
-        return self._store.windows().drop("last_load")
+        return self.store.windows().drop("last_load")

@@ -38,7 +38,7 @@ def forecast(model: dict, x) -> list[float]:
     """The model's twelve values in mg/dL for one raw context."""
     steps = ((with_iob(x) if model["uses_iob"] else np.array(x, float)) - model["x_mean"]) / model["x_scale"]
     if model["pca_loadings"] is not None:
-        steps = np.array([[np.dot(step - model["pca_center"], axis) for axis in model["pca_loadings"]] for step in steps])
+        steps = np.column_stack([np.dot(steps - model["pca_center"], axis) for axis in model["pca_loadings"]])
     return (encode(model, steps)[-12:] * model["y_scale"] + model["y_mean"]).tolist()
 
 
@@ -83,8 +83,9 @@ def _rotate(values: np.ndarray) -> np.ndarray:
 def errors(actual, predicted) -> dict:
     if not len(actual):
         return {"mae": None, "rmse": None, "ape": None}
-    e = np.array(actual) - np.array(predicted)
-    return {"mae": np.abs(e).mean(), "rmse": np.sqrt((e**2).mean()), "ape": 100 * np.abs(e / (np.array(actual) + 1e-8)).mean()}
+    error = np.abs(np.subtract(actual, predicted))
+    shares = error / np.abs(np.add(actual, 1e-8))
+    return {"mae": error.mean(), "rmse": np.sqrt((error**2).mean()), "ape": 100 * shares.mean()}
 
 
 def decode(content: bytes) -> np.ndarray | None:
@@ -92,7 +93,8 @@ def decode(content: bytes) -> np.ndarray | None:
         array = np.load(io.BytesIO(content))
     except (ValueError, EOFError):
         return None
-    return array.astype(float) if np.issubdtype(array.dtype, np.integer) or np.issubdtype(array.dtype, np.floating) else None
+    is_numeric = np.issubdtype(array.dtype, np.integer) or np.issubdtype(array.dtype, np.floating)
+    return array.astype(float) if is_numeric else None
 
 
 def context_error(content: bytes | None, context_len: int) -> str | None:
@@ -130,7 +132,7 @@ def answers(data_dir: str, model_id: str | None = None) -> list[dict]:
 
 def scaled_steps(data_dir: str, context_len: int, iob: bool) -> tuple[dict[int, np.ndarray], np.ndarray]:
     """Every window's standardised steps by id, and all train steps stacked."""
-    raw = {row["window_id"]: with_iob(row["x"]) if iob else np.array(row["x"]) for row in archived(data_dir, context_len)}
+    raw = {row["window_id"]: (with_iob if iob else np.array)(row["x"]) for row in archived(data_dir, context_len)}
     train = np.vstack([raw[row["window_id"]] for row in archived(data_dir, context_len, "train")])
     mean, scale = train.mean(axis=0), np.where(np.ptp(train, axis=0) == 0, 1, train.std(axis=0))
     return {window_id: (steps - mean) / scale for window_id, steps in raw.items()}, (train - mean) / scale

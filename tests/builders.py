@@ -64,7 +64,8 @@ def npy(array, version=None) -> bytes:
     return content.getvalue()
 
 
-def random_model(model_id="made_up", variant_name="baseline", context_len=30, sizes=(8, 2, 2, 12), seed=0) -> Forecaster:
+def random_model(model_id="made_up", variant_name="baseline", context_len=30, sizes=(8, 2, 2, 12),
+                 seed=0) -> Forecaster:
     rng, variant = np.random.default_rng(seed), VARIANTS[variant_name]
     n_channels = 4 + variant.uses_iob
     reduction = ()

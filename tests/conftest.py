@@ -12,11 +12,13 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            # Lets streaming queries reuse Python workers and compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving and tiny Arrow batches, so that any dependence on either shows.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
@@ -30,15 +32,18 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def set_conf(spark):
     """Changes session settings for one test."""
-    changed = []
+    before = {}
 
     def change(key, value):
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -87,7 +87,8 @@ def _export_lines(log: list[dict]) -> list[dict]:
     lines = ["|".join(field(row.get(name)) for name in columns) + "|QX-1" for row in log]
     start = "8|1/5/2024 3:05:00 PM|"
     numbers = ["HIGH", "n/a", "0,08", "1e3", "NaN", " 12", "12.", ".5", "+1", "-7", "１２", '"12"']
-    junk = ["", " ", "|", "8", "P8|x", "-8|x", "9" * 18, "9" * 19, EXPORT_HEADER, EXPORT_HEADER + "|", lines[0] + "|" + lines[1]]
+    junk = ["", " ", "|", "8", "P8|x", "-8|x", "9" * 18, "9" * 19, EXPORT_HEADER, EXPORT_HEADER + "|"]
+    junk.append(lines[0] + "|" + lines[1])
     files = [lines[::2] + junk, lines[1::2] + [start + number for number in numbers], [], ["7||120"]]
     return [
         {"file_id": file_id, "line_no": line_no, "line_text": text}
@@ -186,7 +187,8 @@ def _models() -> dict[str, list[dict]]:
 
 def _training_runs() -> list[dict]:
     """The second sweep has no baseline run."""
-    cells = [(1, name, 30) for name in VARIANTS] + [(1, "baseline", 60), (1, "iob", 60), (2, "rope", 30), (2, "pca", 120)]
+    cells = [(1, name, 30) for name in VARIANTS] + [(1, "baseline", 60), (1, "iob", 60)]
+    cells += [(2, "rope", 30), (2, "pca", 120)]
     return [
         {"run_id": run_id, "sweep_id": sweep, "variant_name": name, "context_len": length, "started_at": MIDNIGHT}
         for run_id, (sweep, name, length) in enumerate(cells, 1)
@@ -203,8 +205,9 @@ def _epoch_log(rng) -> list[dict]:
         77: [math.nan, 0.9, None, 0.8],
     }
     rows = [
-        {"run_id": run_id, "epoch_no": 1 + i * (7000 if run_id in (3, 9) else 1), "val_mae": loss, "logged_at": MIDNIGHT}
-        | {"train_mae": None if i == 3 else 0.6, "epoch_seconds": None if run_id == 4 or i == 1 else 2.5}
+        {"run_id": run_id, "epoch_no": 1 + i * (7000 if run_id in (3, 9) else 1), "logged_at": MIDNIGHT}
+        | {"train_mae": None if i == 3 else 0.6, "val_mae": loss}
+        | {"epoch_seconds": None if run_id == 4 or i == 1 else 2.5}
         for run_id, curve in curves.items()
         for i, loss in enumerate(curve)
     ]
@@ -229,7 +232,8 @@ def _forecast_log(rng, runs: list[dict], archive: list[dict]) -> list[dict]:
             noise = 5 if window["window_id"] == 2 else rng.normal(0, 20, 12)
             values = (np.array(window["y"]) + noise).tolist()
             rows.append({"run_id": run["run_id"], "window_id": window["window_id"], "predicted_cgm": values})
-    unusable = [None, [], [100.0] * 11, [100.0] * 13, *([value] + [100.0] * 11 for value in (None, math.nan, -math.inf))]
+    unusable = [None, [], [100.0] * 11, [100.0] * 13]
+    unusable += [[value] + [100.0] * 11 for value in (None, math.nan, -math.inf)]
     rows += [rows[i] | {"predicted_cgm": values} for i, values in enumerate(unusable)]
     rows += [row | {"predicted_cgm": [120.5] * 12} for row in rows[:90:4]] + [rows[0] | {"window_id": 9999}]
     times = [datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1), datetime(2024, 3, 10, 2, 30)]

@@ -9,7 +9,8 @@ from tests.compare import assert_same_rows, rows
 def orders(batches, size=64):
     """The windows of each context length, split and epoch, in the order of their places."""
     result = defaultdict(list)
-    for *key, batch_no, slot_no, window_id in rows(batches, "context_len", "split_name", "epoch_no", "batch_no", "slot_no", "window_id"):
+    visits = rows(batches, "context_len", "split_name", "epoch_no", "batch_no", "slot_no", "window_id")
+    for *key, batch_no, slot_no, window_id in visits:
         assert (batch_no, slot_no) == divmod(len(result[tuple(key)]), size)
         result[tuple(key)].append(window_id)
     return result
@@ -27,8 +28,11 @@ def test_train_is_reshuffled_and_the_other_splits_keep_their_order(spark, data_d
 
 
 def test_a_large_split_is_dealt_the_same_however_it_is_partitioned(spark, request):
-    windows = spark.range(2000).selectExpr("id as window_id", "30 as context_len", "if(id < 1900, 'train', 'val') as split_name")
+    windows = spark.range(2000).selectExpr(
+        "id as window_id", "30 as context_len", "if(id < 1900, 'train', 'val') as split_name"
+    )
     in_single_tasks = assign_batches(windows, [1, 2], size=10)
     request.getfixturevalue("small_tasks")
     assert_same_rows(assign_batches(windows.repartition(9), [1, 2], size=10), in_single_tasks)
-    assert orders(assign_batches(windows, size=10, seed=7), 10)[30, "train", 1] != orders(in_single_tasks, 10)[30, "train", 1]
+    other_seed = assign_batches(windows, size=10, seed=7)
+    assert orders(other_seed, 10)[30, "train", 1] != orders(in_single_tasks, 10)[30, "train", 1]

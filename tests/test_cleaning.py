@@ -41,7 +41,8 @@ def test_the_shape_filter_does_not_know_the_calendar(times):
     shaped = {row.devicedttm for row in cleaning.filter_timestamp_text(times).collect()}
     assert shaped == {*GOOD_TIMES, *BAD_TIMES[BAD_TIMES.index("2/29/2023 1:00:00 AM") :]}
     assert rows(cleaning.count_valid_rows(times)) == [(len(GOOD_TIMES) + len(BAD_TIMES), len(GOOD_TIMES))]
-    assert [row.ts for row in cleaning.preview(cleaning.to_readings(times), ["ts"]).collect()] == sorted(GOOD_TIMES.values())[:5]
+    earliest = cleaning.preview(cleaning.to_readings(times), ["ts"])
+    assert [row.ts for row in earliest.collect()] == sorted(GOOD_TIMES.values())[:5]
 
 
 def test_each_time_is_parsed_once(spark, odd_dir):
@@ -57,7 +58,8 @@ def test_every_line_is_skipped_quarantined_or_accepted(spark, tmp_path):
         assert ingest_files(spark, f"{tmp_path}/export.txt", f"{tmp_path}/log") == IngestReport(3, 3, 3)
     typed = (7, "1/5/2020 12:00:00 PM", 147.0, 0.08, None, -0.2, "QX")
     assert rows(read_ingested(spark, f"{tmp_path}/log")) == [typed, typed, (8, *[None] * 6)]
-    assert dict(rows(read_quarantine(spark, f"{tmp_path}/log"))) == dict(zip(bad, ["bad_cgmval", "bad_ptid", "bad_basaldelivprev"]))
+    reasons = dict(rows(read_quarantine(spark, f"{tmp_path}/log")))
+    assert reasons == dict(zip(bad, ["bad_cgmval", "bad_ptid", "bad_basaldelivprev"]))
 
 
 def test_columns_are_found_by_their_header_names(spark, tmp_path):
@@ -67,7 +69,7 @@ def test_columns_are_found_by_their_header_names(spark, tmp_path):
     path.write_text("\n".join(lines))
     ingest_files(spark, str(path), f"{tmp_path}/log")
     strict = cleaning.to_readings(read_ingested(spark, f"{tmp_path}/log"))
-    assert rows(strict, "recid", "ptid", "glucose", "basal", "meal", "bolus") == [(n, 7, 100 + n, 0.1, 0, 0.5) for n in (9, 10)]
+    assert rows(strict.drop("ts", "log_date")) == [(n, 7, 100 + n, 0.1, 0, 0.5) for n in (9, 10)]
     assert rows(cleaning.to_readings(read_device_log(spark, str(path)))) == rows(strict)
 
 

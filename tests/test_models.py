@@ -63,7 +63,8 @@ def test_predict_refuses_what_the_model_cannot_take(spark):
     ]
     frame = small_frame(spark, ({"n": n, "x": x} for n, (x, _) in enumerate(contexts)), "n int, x array<array<double>>")
     answers = predict(frame, random_model()).orderBy("n").collect()
-    assert [(row.error, row.predicted_cgm is None) for row in answers] == [(error, bool(error)) for _, error in contexts]
+    assert [row.error for row in answers] == [error for _, error in contexts]
+    assert all((row.predicted_cgm is None) == bool(row.error) for row in answers)
     with pytest.raises(PythonException, match="shape"):
         score_windows(frame, random_model()).collect()
 
@@ -108,10 +109,12 @@ def test_requests_for_one_file_are_spread_over_tasks(spark, set_conf):
 
 def test_answers_are_json_objects_and_refusals_keep_their_reason(spark, odd_dir, tmp_path):
     n_requests = serving.serve_path_requests(spark, odd_dir, str(tmp_path)).count()
-    answered, refused = (
-        [json.loads(line) for file in tmp_path.glob(f"*/outcome={outcome}/*.json") for line in file.read_bytes().splitlines()]
-        for outcome in ("answered", "refused")
-    )
+
+    def objects(outcome):
+        files = tmp_path.glob(f"*/outcome={outcome}/*.json")
+        return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+    answered, refused = objects("answered"), objects("refused")
     assert answered and all(len(answer["predicted_cgm"]) == 12 and "error" not in answer for answer in answered)
     assert {answer["error"] for answer in refused} == {"not_found", "unreadable", "bad_shape", "not_finite"}
     assert len(answered) + len(refused) == n_requests

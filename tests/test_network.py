@@ -55,7 +55,8 @@ def test_gradient_equals_finite_differences(kind, dropout):
     def evaluate(at):
         return Network(architecture, at, 5, 2, dropout, seed=9).loss_and_gradient(inputs, targets)
 
-    slopes = [(evaluate(weights + step)[0] - evaluate(weights - step)[0]) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
+    steps = np.eye(len(weights)) * 1e-6
+    slopes = [(evaluate(weights + step)[0] - evaluate(weights - step)[0]) / 2e-6 for step in steps]
     np.testing.assert_allclose(evaluate(weights)[1], slopes, atol=1e-7)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from pumpcast.domain import WindowShape
 from pumpcast.operators.cleaning import to_readings
+from pumpcast.operators.evaluation import attach_truth, latest_forecasts
 from pumpcast.operators.recent import recent_readings
 from pumpcast.operators.scoring import score_windows
 from pumpcast.operators.windows import cut_windows
@@ -30,7 +31,13 @@ def windows_of_log(spark, data_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [windows_of_log, cohort.iob_at_forecast_time, cohort.patient_timeline, datasets.assign_window_steps, datasets.window_time_gaps],
+    [
+        windows_of_log,
+        cohort.iob_at_forecast_time,
+        cohort.patient_timeline,
+        datasets.assign_window_steps,
+        datasets.window_time_gaps,
+    ],
 )
 def test_work_on_ordinary_days_takes_one_shuffle_and_no_python(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
@@ -62,3 +69,21 @@ def test_error_reports_read_no_contexts_and_force_no_broadcast(spark, odd_dir, s
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     for query in (evaluation.forecast_metrics, evaluation.errors_by_patient, evaluation.compare_with_baseline):
         assert not re.search("x:array|Broadcast|Cartesian|SinglePartition", plan_of(query(spark, odd_dir)))
+
+
+def test_the_join_with_a_hot_window_is_split(spark, odd_dir, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.shuffle.partitions", "20")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = spark.range(30_000).selectExpr(
+        "id as forecast_id",
+        "id as run_id",
+        "if(id % 3 = 0, 1, id) as window_id",
+        "timestamp_ntz '2024-01-01' as scored_at",
+        "array_repeat(100F, 12) as predicted_cgm",
+    )
+    matched = attach_truth(latest_forecasts(log), read_table(spark, odd_dir, "window_archive"))
+    assert len(matched.collect()) > 10_000
+    assert "skew=true" in plan_of(matched)

@@ -28,7 +28,8 @@ def test_long_runs_give_the_same_results_in_chunks(spark, tmp_path, small_tasks,
     rng = np.random.default_rng(0)
     creeping = 1 + rng.normal(-5e-5, 6e-5, 310).cumsum()
     creeping[rng.integers(310, size=15)] = math.nan
-    data_dir = write_tables(tmp_path, {"epoch_log": epochs(1, creeping) + epochs(2, creeping - 3) + epochs(3, [1.0] * 9)})
+    log = epochs(1, creeping) + epochs(2, creeping - 3) + epochs(3, [1.0] * 9)
+    data_dir = write_tables(tmp_path, {"epoch_log": log})
 
     schedule = history.plateau_schedule(spark, data_dir)
     assert "Union" in plan_of(schedule)

@@ -53,7 +53,8 @@ def test_clean_readings(interrupted, odd_dir):
 
 
 def test_live_windows(interrupted, odd_dir):
-    assert_same_rows(interrupted("device_log", LiveWindows, WindowShape(30)), run_sql(streams_sql.STREAM_WINDOWS, odd_dir))
+    result = interrupted("device_log", LiveWindows, WindowShape(30))
+    assert_same_rows(result, run_sql(streams_sql.STREAM_WINDOWS, odd_dir))
 
 
 def test_current_insulin(interrupted, odd_dir):
@@ -79,7 +80,8 @@ def test_folder_forecasts(spark, interrupted, odd_dir, models):
 
 def test_error_monitor(spark, interrupted, odd_dir):
     static = read_table(spark, odd_dir, "window_archive"), read_table(spark, odd_dir, "training_runs")
-    assert_same_rows(interrupted("forecast_log", ErrorMonitor, *static), run_sql(streams_sql.STREAM_ERROR_MONITOR, odd_dir))
+    result = interrupted("forecast_log", ErrorMonitor, *static)
+    assert_same_rows(result, run_sql(streams_sql.STREAM_ERROR_MONITOR, odd_dir))
 
 
 def test_quarantined_lines_keep_their_reason(spark, tmp_path):
@@ -100,7 +102,8 @@ def test_only_changed_contexts_are_forecast_again(spark, tmp_path):
         (tmp_path / f"in/{number}").mkdir(parents=True)
         write_tables(tmp_path / f"in/{number}", {"device_log": batch})
         result = job.catch_up(file_stream(spark, 1).schema(SCHEMAS["device_log"]).parquet(f"{tmp_path}/in/*"))
-    assert rows(result.select("ptid", "error", F.isnull("predicted_cgm"))) == [(1, None, False), (2, "missing_glucose", True)]
+    outcomes = rows(result.select("ptid", "error", F.isnull("predicted_cgm")))
+    assert outcomes == [(1, None, False), (2, "missing_glucose", True)]
     assert rows(StoredTable(spark, f"{tmp_path}/output/patients").read_load("1"), "ptid") == [(2,)]
 
 

@@ -17,7 +17,7 @@ def values(spark, text):
 
 def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
-    failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("broke off")).otherwise(F.col("id")).alias("id"))
+    failing = spark.range(8).selectExpr("if(id = 7, raise_error('broke off'), id) as id")
     with pytest.raises(Exception, match="broke off"):
         stored.replace(failing)
     with pytest.raises(FileNotFoundError):
@@ -26,7 +26,7 @@ def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
     with pytest.raises(Exception, match="broke off"):
         stored.append(failing, "load")
     assert rows(stored.read()) == [(0,), (1,)] and not stored.has_load("load")
-    assert stored.unused_folders() == [f"{tmp_path}/commit_no={n}" for n in (1, 3)]
+    assert stored.unused_folders() == [f"{tmp_path}/commit_no={n:010d}" for n in (1, 3)]
 
 
 def test_replacing_removes_no_files(spark, tmp_path):
@@ -37,7 +37,8 @@ def test_replacing_removes_no_files(spark, tmp_path):
     assert rows(stored.read()) == [("007", 1, "old")]
     stored.replace(values(spark, "('a', 1, 'new')").where("false"), {"why": "emptied"})
     assert before < set(tmp_path.rglob("*"))
-    assert (stored.read().columns, stored.read().count(), stored.notes()) == (["key", "version", "value"], 0, {"why": "emptied"})
+    assert stored.read().columns == ["key", "version", "value"]
+    assert (stored.read().count(), stored.notes()) == (0, {"why": "emptied"})
 
 
 def test_a_load_is_appended_once_even_after_compaction(spark, tmp_path):
@@ -49,6 +50,14 @@ def test_a_load_is_appended_once_even_after_compaction(spark, tmp_path):
     assert (rows(stored.read()), len(stored.folders())) == ([(0,), (0,)], 1)
 
 
+def test_the_newest_of_many_writes_counts_and_load_ids_match_whole(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    for month in range(1, 13):
+        stored.replace(spark.range(month, month + 1, numPartitions=1), load_id=f"2024-{month}")
+    assert rows(stored.read()) == [(12,)]
+    assert stored.has_load("2024-1") and not stored.has_load("1")
+
+
 def test_upserts_follow_load_order_or_a_version_column(spark, tmp_path):
     by_load = KeyedTable(spark, f"{tmp_path}/a", ["key"])
     by_version = KeyedTable(spark, f"{tmp_path}/b", ["key"], newest_by=["version"])

@@ -27,19 +27,17 @@ TINY = replace(COMPACT, d_model=8, d_ff=8, batch_size=8, max_epochs=3)
 BASELINE = VARIANTS["baseline"]
 
 
-@pytest.fixture(scope="module")
-def learnable_dir(spark, tmp_path_factory):
-    sizes = {"train": 520, "val": 30, "test": 100}
-    archive = window_rows(sizes, 30) + window_rows(sizes, 60, first_id=1000) + window_rows(sizes, 120, first_id=2000)
-    return write_tables(tmp_path_factory.mktemp("learnable"), {"window_archive": archive})
-
-
 @pytest.fixture(scope="module")
 def small_data(spark):
     with training_data(table(spark, "window_archive", window_rows({"train": 70, "val": 9, "test": 4}))) as data:
         yield data
 
 
+def errors_of(plain_model, windows):
+    forecasts = [brute_force.forecast(plain_model, window["x"]) for window in windows]
+    return brute_force.errors([window["y"] for window in windows], forecasts)
+
+
 def serial_pass(spec, state, windows, batch_size, rate):
     """Ordinary mini-batch training over the windows in their given order."""
     state, total_loss = state.copy(), 0.0
@@ -57,7 +55,8 @@ def test_an_epoch_averages_ordinary_training_of_each_shard(spark, n_shards):
     windows, model = table(spark, "window_archive", window_rows({"train": 130})), random_model("m", "rope_iob_pca")
     start = AdamState.start(model.weights)
     plan = EpochPlan(n_shards, n_syncs=1, batch_size=16, seed=5)
-    [trained] = train_epoch(to_examples(windows), [Trainee(model.spec, start, dropout=0.0, rate=1e-3)], plan, epoch_no=2)
+    team = [Trainee(model.spec, start, dropout=0.0, rate=1e-3)]
+    [trained] = train_epoch(to_examples(windows), team, plan, epoch_no=2)
 
     dealt = windows.withColumn("draw", shuffle_key(5, 2)).orderBy("draw").collect()
     shards = [[window for window in dealt if window.draw % n_shards == shard] for shard in range(n_shards)]
@@ -76,7 +75,7 @@ def test_a_long_epoch_is_averaged_several_times_whatever_the_partitioning(spark)
     [first], [second] = (train_epoch(layout, team, plan, 1) for layout in (examples, examples.repartition(7)))
     assert first.n_seen == 90
     np.testing.assert_allclose(first.state.weights, second.state.weights, atol=1e-6)
-    assert not [name for name in Folder(spark, shared_folder(spark)).names() if name.startswith("scratch")]
+    assert not any(Folder(spark, shared_folder(spark)).names("scratch-*"))
 
 
 @pytest.mark.parametrize(
@@ -112,15 +111,11 @@ def test_a_run_stores_all_its_parts_and_ignores_test_windows(spark, tmp_path):
 
     model, report, history = models[1], reports[1], rows(run.history.read(), "val_mae", "epoch_no", "epoch_seconds")
     plain = model.spec.to_row() | model.spec.architecture.unpack(model.weights)
-
-    def errors(windows):
-        return brute_force.errors([row["y"] for row in windows], [brute_force.forecast(plain, row["x"]) for row in windows])
-
     assert load_transforms(spark, run.transforms_path, "iob") == {30: model.spec.transforms}
     assert (report.epochs_run, report.best_epoch, report.n_parameters) == (3, history[0][1], len(model.weights))
     assert report.mean_epoch_seconds == pytest.approx(np.mean([seconds for _, _, seconds in history]))
-    assert errors(fitting[40:])["mae"] / plain["y_scale"] == pytest.approx(history[0][0], rel=1e-4)
-    assert {"mae": report.mae, "rmse": report.rmse, "ape": report.ape} == pytest.approx(errors(test))
+    assert errors_of(plain, fitting[40:])["mae"] / plain["y_scale"] == pytest.approx(history[0][0], rel=1e-4)
+    assert {"mae": report.mae, "rmse": report.rmse, "ape": report.ape} == pytest.approx(errors_of(plain, test))
 
 
 def test_validation_loss_cuts_the_rate_stops_the_run_and_picks_the_weights(spark, tmp_path, small_data, monkeypatch):
@@ -144,7 +139,7 @@ def test_sharing_passes_and_restarting_change_no_run(spark, tmp_path, small_data
     expected = fit_forecasters(small_data, {alone: BASELINE}, TINY)[alone]
     paused = fit_forecasters(small_data, {together: BASELINE}, TINY, pause_after=1)[together]
     # Made-up debris of a save that broke off.
-    debris = tmp_path / "together" / "progress" / "commit_no=2"
+    debris = tmp_path / "together" / "progress" / "commit_no=0000000002"
     debris.mkdir()
     (debris / "part-0.parquet").write_bytes(b"PAR1")
 
@@ -156,9 +151,11 @@ def test_sharing_passes_and_restarting_change_no_run(spark, tmp_path, small_data
         fit_forecasters(small_data, {together: BASELINE}, replace(TINY, seed=1))
 
 
-def test_a_resumed_run_ends_like_a_straight_one(spark, learnable_dir):
-    history = rows(queries.resume_training(spark, learnable_dir))
-    assert [row[:4] for row in history] == [(kind, n, 520, 30) for kind in ("resumed", "straight") for n in (1, 2, 3, 4)]
+def test_a_resumed_run_ends_like_a_straight_one(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"window_archive": window_rows({"train": 520, "val": 30, "test": 100}, 60)})
+    history = rows(queries.resume_training(spark, data_dir))
+    expected = [(kind, epoch_no, 520, 30) for kind in ("resumed", "straight") for epoch_no in (1, 2, 3, 4)]
+    assert [row[:4] for row in history] == expected
     resumed, straight = np.array([row[4:] for row in history]).reshape(2, 4, 2)
     np.testing.assert_allclose(resumed, straight, rtol=1e-6)
     assert straight[3, 0] < straight[0, 0]
@@ -166,8 +163,9 @@ def test_a_resumed_run_ends_like_a_straight_one(spark, learnable_dir):
 
 @pytest.mark.parametrize("sizes", [{"train": 5, "test": 1}, {"val": 5}, {}])
 def test_an_empty_train_or_val_split_is_an_error(spark, tmp_path, sizes):
+    windows = table(spark, "window_archive", window_rows(sizes))
     with pytest.raises(ValueError, match="needs train and val"):
-        train_model(table(spark, "window_archive", window_rows(sizes)), BASELINE, RunFolder(spark, str(tmp_path), "run"))
+        train_model(windows, BASELINE, RunFolder(spark, str(tmp_path), "run"))
 
 
 def test_fine_tuning_equals_full_batch_adam_on_one_machine(spark, data_dir, tmp_path):
@@ -179,8 +177,7 @@ def test_fine_tuning_equals_full_batch_adam_on_one_machine(spark, data_dir, tmp_
             state, _ = serial_pass(model.spec, state, splits["train"], len(splits["train"]), 1e-4)
         tuned, losses = plain["baseline_5hr"] | model.spec.architecture.unpack(state.weights), {"update_no": update_no}
         for split, windows in splits.items():
-            forecasts = [brute_force.forecast(tuned, window["x"]) for window in windows]
-            losses[f"{split}_mae"] = brute_force.errors([row["y"] for row in windows], forecasts)["mae"] / tuned["y_scale"]
+            losses[f"{split}_mae"] = errors_of(tuned, windows)["mae"] / tuned["y_scale"]
         expected.append(losses)
     assert_matches(queries.fine_tune_stored_model(spark, data_dir, str(tmp_path)), expected)
     np.testing.assert_allclose(load_model(spark, str(tmp_path), "baseline_5hr_tuned").weights, state.weights, atol=1e-6)
@@ -190,7 +187,8 @@ def test_the_study_lists_every_variant_on_every_dataset(spark, odd_dir):
     results = queries.run_experiments(spark, odd_dir, settings=replace(TINY, max_epochs=2)).collect()
     sizes = {(row["context_len"], row["split_name"]): row for row in run_sql(BUILD_STUDY_DATASETS, odd_dir).to_pylist()}
     inputs = {"baseline": 4, "iob": 5, "pca": 2, "rope": 4, "rope_iob_pca": 3}
-    assert sorted(row[:3] for row in results) == sorted((name, n, c) for name, c in inputs.items() for n in (30, 60, 120))
+    cells = [(name, length, n_inputs) for name, n_inputs in inputs.items() for length in (30, 60, 120)]
+    assert sorted(row[:3] for row in results) == cells
     assert {row.n_val > 0 for row in results} == {True, False}
     for row in results:
         assert row[3:6] == tuple(sizes[row.context_len, split]["n_windows"] for split in ("train", "val", "test"))
@@ -203,7 +201,7 @@ def test_the_study_lists_every_variant_on_every_dataset(spark, odd_dir):
 
 def test_the_study_learns_from_a_log_and_a_restart_redoes_nothing(spark, tmp_path):
     rng = np.random.default_rng(0)
-    days = [log_rows(random_steps(rng, 24)[:, 0], start=MIDNIGHT + timedelta(day), first_recid=24 * day) for day in range(200)]
+    days = [log_rows(random_steps(rng, 24)[:, 0], 7, MIDNIGHT + timedelta(day), 24 * day) for day in range(200)]
     log = table(spark, "device_log", [row for day in days for row in day])
     arguments = log, str(tmp_path), [Variant("plain", dropout=0.0)], [12], TINY
 

@@ -51,14 +51,22 @@ def test_insulin_can_restart_in_every_complete_window(spark):
 
 
 def test_insulin_carries_across_the_stretches_of_a_long_day(spark):
-    day = spark.range(1, 2500).selectExpr("1 as ptid", "1 as log_date", "id as reading_no", "id % 7 / 3 as meal", "0 as bolus")
+    day = spark.range(1, 2500).selectExpr(
+        "1 as ptid", "1 as log_date", "id as reading_no", "id % 7 / 3 as meal", "0 as bolus"
+    )
     expected = [sum((n - j) % 7 / 3 * (1 - j / 48) for j in range(min(n, 48))) for n in range(1, 2500)]
     assert [iob for _, iob in rows(insulin_on_board(day), "reading_no", "iob")] == pytest.approx(expected, abs=1e-10)
 
 
 @pytest.mark.parametrize(
     ("n", "expected"),
-    [(79407, (63525, 7940, 7942)), (35643, (28514, 3564, 3565)), (8637, (6909, 863, 865)), (19, (15, 1, 3)), (0, (0, 0, 0))],
+    [
+        (0, (0, 0, 0)),
+        (19, (15, 1, 3)),
+        (8637, (6909, 863, 865)),
+        (35643, (28514, 3564, 3565)),
+        (79407, (63525, 7940, 7942)),
+    ],
 )
 def test_split_sizes(n, expected):
     assert split_sizes(n) == expected
@@ -67,9 +75,12 @@ def test_split_sizes(n, expected):
 @pytest.mark.parametrize(("n", "per_day"), [(1, 1), (9, 4), (20, 2), (1000, 1000)])
 def test_the_split_is_exact_also_among_windows_that_start_together(spark, small_tasks, n, per_day):
     keys = spark.range(n).selectExpr(
-        "id", f"date_add(date '2024-03-10', int(id div {per_day})) as log_date", f"nullif(id % {per_day} div 2, 0) as ptid"
+        "id",
+        f"date_add(date '2024-03-10', int(id div {per_day})) as log_date",
+        "cast(log_date as timestamp_ntz) + interval 150 minutes as start_ts",
+        f"nullif(id % {per_day} div 2, 0) as ptid",
+        "int(id % 2) as window_no",
     )
-    keys = keys.selectExpr("*", "int(id % 2) as window_no", "cast(log_date as timestamp_ntz) + interval 150 minutes as start_ts")
     n_train, n_val, n_test = split_sizes(n)
     expected = ["train"] * n_train + ["val"] * n_val + ["test"] * n_test
     assert [split for _, split in rows(split_windows(keys), "id", "split_name")] == expected
@@ -97,7 +108,8 @@ def test_a_restart_keeps_finished_study_datasets(spark, tmp_path):
 
 def test_late_readings_shift_and_void_only_their_own_day(spark, tmp_path, monkeypatch):
     store = WindowStore(spark, str(tmp_path), SHORT)
-    store.apply(table(spark, "device_log", log_rows(ONE_TO_TWELVE, None) + log_rows(ONE_TO_TWELVE, 8, first_recid=50)), "a")
+    on_time = log_rows(ONE_TO_TWELVE, None) + log_rows(ONE_TO_TWELVE, 8, first_recid=50)
+    store.apply(table(spark, "device_log", on_time), "a")
     late = table(spark, "device_log", log_rows([None], None, first_recid=0))
 
     def power_cut(*args):
