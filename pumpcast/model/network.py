@@ -19,7 +19,7 @@ from pumpcast.model.architecture import Architecture
 POSITION_BASE = 10000.0
 NORM_EPSILON = 1e-5
 
-# Activations of this many numbers stay in a core's cache.
+# Batches are worked on in chunks with activations of about this many numbers, which stay in a core's cache.
 _CHUNK_CELLS = 2**17
 
 
@@ -64,19 +64,24 @@ class Network:
             self._positions, self._turn = 0.0, Rotation(architecture.d_model, self._head_width, n_steps, self._dtype)
         else:
             self._positions, self._turn = sinusoidal_table(architecture.d_model, n_steps).astype(self._dtype), None
-        widest = max(architecture.n_heads * n_steps, architecture.d_ff, 3 * architecture.d_model)
+        n_queries = n_steps if architecture.n_layers > 1 else horizon
+        widest = max(architecture.n_heads * n_queries, architecture.d_ff, 3 * architecture.d_model)
         self.chunk_size = max(8, _CHUNK_CELLS // (n_steps * widest))
 
     def forecast(self, inputs: np.ndarray) -> np.ndarray:
-        starts = range(0, len(inputs), self.chunk_size)
-        return np.concatenate([self._encode(inputs[i : i + self.chunk_size])[0] for i in starts])
+        return np.concatenate([self._encode(chunk)[0] for chunk in self._in_chunks(inputs)])
 
     def loss_and_gradient(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-        """Mean absolute error of a batch, and its gradient, which the next call overwrites."""
-        forecast, back = self._encode(inputs)
-        error = forecast - targets.astype(self._dtype, copy=False)
-        back(np.sign(error) / error.size)
-        return float(np.abs(error).mean()), self._gradient
+        """Mean absolute error of a batch of any size, and its gradient, which the next call overwrites."""
+        self._gradient[:], loss = 0, 0.0
+        for chunk, wanted in zip(self._in_chunks(inputs), self._in_chunks(targets.astype(self._dtype))):
+            forecast, back = self._encode(chunk)
+            back(np.sign(forecast - wanted) / targets.size)
+            loss += float(np.abs(forecast - wanted).sum()) / targets.size
+        return loss, self._gradient
+
+    def _in_chunks(self, batch):
+        return np.array_split(batch, math.ceil(len(batch) / self.chunk_size))
 
     def _encode(self, inputs):
         gain = math.sqrt(self._size.d_model)
@@ -158,8 +163,8 @@ class Network:
         unit *= shrink
 
         def back(g):
-            self._gradients[f"{name}.weight"][:] = np.einsum("fws,fws->f", g, unit)
-            self._gradients[f"{name}.bias"][:] = np.einsum("fws->f", g)
+            self._gradients[f"{name}.weight"] += np.einsum("fws,fws->f", g, unit)
+            self._gradients[f"{name}.bias"] += np.einsum("fws->f", g)
             g = g * gain
             g -= unit * (np.einsum("fws,fws->ws", g, unit) / width) + g.sum(axis=0) / width
             g *= shrink
@@ -176,8 +181,8 @@ class Network:
 
         def back(g):
             g = g.reshape(len(weight), -1)
-            np.matmul(g, columns.T, out=self._gradients[f"{name}.weight"])
-            self._gradients[f"{name}.bias"][:] = np.einsum("fn->f", g)
+            self._gradients[f"{name}.weight"] += g @ columns.T
+            self._gradients[f"{name}.bias"] += np.einsum("fn->f", g)
             return (weight.T @ g).reshape(x.shape)
 
         return y.reshape(-1, *x.shape[1:]), back

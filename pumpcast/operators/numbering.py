@@ -67,12 +67,12 @@ def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     """Like ``number_rows``, for groups known to be huge. Without ``keys`` the result is sorted by the number.
 
     A range shuffle cuts the sorted rows into even slices. A row's number is its position in its slice plus the
-    rows of its group in earlier slices. The checkpoint pins the slices, so lost tasks cannot renumber anything.
+    rows of its group in earlier slices. Both kinds of id are checkpointed, so a lost task cannot change them.
     """
+    # An id of its own lets a flood of identical rows span many slices. Finding the ranges also reads the rows twice.
+    distinguished = checkpoint(rows.withColumn("_tie_break", F.monotonically_increasing_id()))
     sliced = checkpoint(
-        # The source partition lets a flood of identical rows span several slices, and is the same on a retry.
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(_n_slices(rows.sparkSession), *keys, *order, "_source")
+        distinguished.repartitionByRange(_n_slices(rows.sparkSession), *keys, *order, "_tie_break")
         .sortWithinPartitions(*keys, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_id"))
     )

@@ -53,7 +53,9 @@ def test_gradient_equals_finite_differences(kind, dropout):
     weights, inputs, targets = noisy_weights(architecture), rng.normal(size=(3, 5, 3)), rng.normal(size=(3, 2))
 
     def evaluate(at):
-        return Network(architecture, at, 5, 2, dropout, seed=9).loss_and_gradient(inputs, targets)
+        network = Network(architecture, at, 5, 2, dropout, seed=9)
+        network.chunk_size = 2
+        return network.loss_and_gradient(inputs, targets)
 
     steps = np.eye(len(weights)) * 1e-6
     slopes = [(evaluate(weights + step)[0] - evaluate(weights - step)[0]) / 2e-6 for step in steps]

@@ -31,7 +31,7 @@ def test_hot_groups_get_the_same_numbers(skewed, small_tasks):
 
 
 def test_even_a_flood_of_copies_is_shared_among_tasks(skewed):
-    numbered = number_across_tasks(skewed.where("key = -1"), ["key"], ["value"], "n")
+    numbered = number_across_tasks(skewed.where("key = -1").coalesce(1), ["key"], ["value"], "n")
     per_task = numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert per_task < 500
     assert [row.n for row in numbered.collect()] == list(range(1, 1001))
