@@ -25,10 +25,12 @@ from pumpcast.plans import named_queries
 from pumpcast.session import build_session
 from pumpcast.sources.contexts import read_contexts, stream_context_files
 from pumpcast.sources.datasets import select_windows
+from pumpcast.sources.exports import stream_export_lines
 from pumpcast.sources.forecasts import read_forecasts, write_forecasts
 from pumpcast.sources.models import ModelStore, load_model
 from pumpcast.sources.runs import RunFolder
 from pumpcast.sources.tables import read_any_parquet
+from pumpcast.streaming.readings import CleanReadings
 from pumpcast.streaming.serving import FolderForecasts
 
 _ARGUMENTS = {
@@ -87,8 +89,8 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     sub.add_argument("--learning-rate", type=float, default=1e-4)
     command("evaluate", _evaluate, "dataset", "models").add_argument("--split", default="test")
     command("predict", _predict, "contexts", "models", "model_id", "output")
-    sub = command("watch", _watch, "contexts", "models", "model_id", "output")
-    sub.add_argument("--every", help='an interval such as "10 seconds"; without it, stop after the present files')
+    _add_interval(command("watch", _watch, "contexts", "models", "model_id", "output"))
+    _add_interval(command("follow", _follow, "files", "output"))
     command("query", _query, "data_dir").add_argument("query", choices=sorted(named_queries()), metavar="query")
     return parser.parse_args(argv)
 
@@ -153,11 +155,20 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(stream_context_files(spark, args.contexts), args.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the readings of each standard export file that lands in a folder to <output>/readings."""
+    CleanReadings(spark, args.output).start(stream_export_lines(spark, args.files), args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on the standard tables and show its first rows."""
     _show(named_queries()[args.query](spark, args.data_dir))
 
 
+def _add_interval(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--every", help='an interval such as "10 seconds"; without it, stop after the present files')
+
+
 def _add_variant(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--variant", choices=VARIANTS, default="baseline")
     parser.add_argument("--action-minutes", type=int, default=InsulinAction.action_minutes)

@@ -76,4 +76,8 @@ class Architecture:
                 tensor[:] = rng.uniform(-1, 1, tensor.shape) / math.sqrt(weight.shape[1])
             elif tensor is weight:
                 tensor[:] = 1
+        if self.position_kind == "sinusoidal":
+            # Embeddings are multiplied by sqrt(width), and would otherwise drown the positions added to them.
+            tensors["embed.weight"] /= math.sqrt(self.d_model)
+            tensors["embed.bias"] /= math.sqrt(self.d_model)
         return vector

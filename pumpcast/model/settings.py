@@ -38,7 +38,8 @@ class TrainingSettings:
     """Sizes and schedule of a run. The defaults give the full model of 3.1 million parameters.
 
     ``max_shards`` is how many copies of the model train side by side; by default one per core of the cluster.
-    Their weights are averaged after about ``sync_batches`` mini-batches each, and at the end of every epoch.
+    A small dataset gets fewer, about one per ``shard_windows``. Their weights are averaged after about
+    ``sync_batches`` mini-batches each, and at the end of every epoch.
     """
 
     d_model: int = 256
@@ -51,10 +52,11 @@ class TrainingSettings:
     patience: int = STOP_PATIENCE
     seed: int = 42
     max_shards: int | None = None
+    shard_windows: int = 256
     sync_batches: int = 256
 
     def __post_init__(self) -> None:
-        counts = [self.batch_size, self.max_epochs, self.patience, self.sync_batches]
+        counts = [self.batch_size, self.max_epochs, self.patience, self.shard_windows, self.sync_batches]
         if min(counts) < 1 or self.learning_rate <= 0 or (self.max_shards is not None and self.max_shards < 1):
             raise ValueError(f"counts and the learning rate must be positive: {self}")
 
@@ -64,4 +66,6 @@ class TrainingSettings:
 
 
 # A small model that learns within a few epochs on CPU cores, for comparing variants quickly.
-COMPACT = TrainingSettings(d_model=16, n_heads=2, n_layers=1, d_ff=32, learning_rate=1e-2, max_epochs=5)
+COMPACT = TrainingSettings(
+    d_model=16, n_heads=2, n_layers=1, d_ff=32, batch_size=16, learning_rate=1e-2, max_epochs=5, sync_batches=1024
+)

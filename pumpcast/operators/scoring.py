@@ -19,6 +19,7 @@ from pumpcast.cluster import ship_package
 from pumpcast.domain import CHANNELS
 from pumpcast.functions.arrays import all_finite, has_shape
 from pumpcast.model.forecaster import Forecaster, ModelSpec
+from pumpcast.model.network import Network
 from pumpcast.operators.joins import union_all
 from pumpcast.sources.models import MAX_GROUP_PARAMETERS
 
@@ -37,11 +38,13 @@ class Scorer:
     """Models that were broadcast once, for any number of batch or streaming DataFrames.
 
     Each group of models is one broadcast of checked size. More models than fit in one are served by a branch of
-    the plan per group.
+    the plan per group. A ``precision`` of float32 nearly halves the time of a large model, but then a forecast's
+    last digits depend on the batch that it was computed in.
     """
 
-    def __init__(self, spark: SparkSession, groups: Iterable[Sequence[Forecaster]]) -> None:
+    def __init__(self, spark: SparkSession, groups: Iterable[Sequence[Forecaster]], precision: str = "float64") -> None:
         ship_package(spark)
+        self._precision = np.dtype(precision)
         self.specs: dict[str, ModelSpec] = {}
         self._groups: list[tuple[list[str], Broadcast]] = []
         for group in groups:
@@ -53,8 +56,9 @@ class Scorer:
         if not self._groups:
             self._groups.append(([], spark.sparkContext.broadcast({})))
 
-    def knows(self, model_id: str = "model_id") -> Column:
-        return F.coalesce(F.col(model_id).isin(list(self.specs)), F.lit(False))
+    def knows(self) -> Column:
+        """Whether a row's ``model_id`` is one of these models."""
+        return _names_one_of(self.specs)
 
     def predict(self, contexts: DataFrame) -> DataFrame:
         """``score`` for contexts from outside: a row that its model cannot take gets an ``error`` instead."""
@@ -73,13 +77,16 @@ class Scorer:
         flat = windows.withColumn("x", F.flatten("x"))
         added = StructType.fromDDL("predicted_cgm array<double>, seconds double")
         schema = StructType([*flat.drop("x").schema, *added])
+
+        def branch(rows: DataFrame, models: Broadcast) -> DataFrame:
+            return rows.mapInArrow(partial(_score_partition, models, self._precision), schema)
+
         branches = []
         for model_ids, models in self._groups[:-1]:
-            in_group = F.coalesce(F.col("model_id").isin(model_ids), F.lit(False))
-            branches.append(flat.where(in_group).mapInArrow(partial(_score_partition, models), schema))
-            flat = flat.where(~in_group)
-        branches.append(flat.mapInArrow(partial(_score_partition, self._groups[-1][1]), schema))
-        return union_all(branches) if timed else union_all(branches).drop("seconds")
+            branches.append(branch(flat.where(_names_one_of(model_ids)), models))
+            flat = flat.where(~_names_one_of(model_ids))
+        scored = union_all([*branches, branch(flat, self._groups[-1][1])])
+        return scored if timed else scored.drop("seconds")
 
 
 def score_windows(windows: DataFrame, model: Forecaster) -> DataFrame:
@@ -94,27 +101,29 @@ def predict(contexts: DataFrame, model: Forecaster) -> DataFrame:
     return Scorer(contexts.sparkSession, [[model]]).predict(named).drop("model_id")
 
 
-def _score_partition(models: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _names_one_of(model_ids: Iterable[str]) -> Column:
+    return F.coalesce(F.col("model_id").isin(list(model_ids)), F.lit(False))
+
+
+def _score_partition(models: Broadcast, precision: np.dtype,
+                     batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     @cache
-    def load(model_id: str):
+    def load(model_id: str) -> tuple[ModelSpec, Network]:
         model = models.value[model_id]
-        return model.spec, model.spec.network(model.weights.astype(np.float64))
+        return model.spec, model.spec.network(model.weights.astype(precision))
+
+    def with_forecasts(rows: pa.RecordBatch, forecasts: pa.Array, seconds: float) -> pa.RecordBatch:
+        scored = rows.drop_columns("x").append_column("predicted_cgm", forecasts)
+        return scored.append_column("seconds", pa.repeat(seconds / len(rows), len(rows)))
 
     for batch in batches:
-        wanted = pc.if_else(batch["x"].is_valid(), batch["model_id"], None)
-        lengths, seconds, parts = np.zeros(len(batch), int), np.zeros(len(batch)), []
-        for model_id in wanted.drop_null().unique().to_pylist():
-            spec, network = load(model_id)
-            rows = pc.indices_nonzero(pc.equal(wanted, model_id)).to_numpy()
-            contexts = to_tensor(batch["x"].take(rows), spec.shape.context_len, len(CHANNELS))
-            started = time.perf_counter()
+        if n_refused := batch["x"].null_count:
+            yield with_forecasts(batch.filter(batch["x"].is_null()), pa.nulls(n_refused, pa.list_(pa.float64())), 0.0)
+            batch = batch.filter(batch["x"].is_valid())
+        for model_id in batch["model_id"].unique().to_pylist():
+            (spec, network), rows = load(model_id), batch.filter(pc.equal(batch["model_id"], model_id))
+            contexts, started = to_tensor(rows["x"], spec.shape.context_len, len(CHANNELS)), time.perf_counter()
             with np.errstate(all="ignore"):
-                forecasts = spec.transforms.unscale_targets(network.forecast(spec.transforms.inputs(contexts)))
-            parts.append((rows, forecasts))
-            lengths[rows], seconds[rows] = spec.shape.horizon, (time.perf_counter() - started) / len(rows)
-
-        values, starts = np.empty(lengths.sum()), np.cumsum(lengths) - lengths
-        for rows, forecasts in parts:
-            values[starts[rows, None] + np.arange(forecasts.shape[1])] = forecasts
-        scored = batch.drop_columns("x").append_column("predicted_cgm", to_lists(values, lengths, lengths == 0))
-        yield scored.append_column("seconds", pa.array(seconds))
+                values = spec.transforms.unscale_targets(network.forecast(spec.transforms.inputs(contexts)))
+            forecasts = to_lists(values.astype(np.float64).ravel(), np.full(len(rows), spec.shape.horizon))
+            yield with_forecasts(rows, forecasts, time.perf_counter() - started)

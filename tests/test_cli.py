@@ -66,6 +66,12 @@ def test_a_study_of_chosen_variants(run, steps):
     assert "iob" in printed and "rope" in printed and "baseline" not in printed
 
 
+def test_following_a_folder_of_exports(spark, run, steps, tmp_path):
+    for _ in range(2):
+        run("follow @/*.txt @/followed")
+    assert spark.read.parquet(f"{tmp_path}/followed/readings").count() == len(steps)
+
+
 def test_a_named_query(run, odd_dir):
     assert "n_patients" in run(f"query {odd_dir} cohort_summary")
 

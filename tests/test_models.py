@@ -69,6 +69,14 @@ def test_predict_refuses_what_the_model_cannot_take(spark):
         score_windows(frame, random_model()).collect()
 
 
+def test_single_precision_gives_nearly_the_same_forecast(spark):
+    model = random_model(variant_name="rope_iob_pca")
+    context = {"model_id": "made_up", "x": CONTEXT.tolist()}
+    frame = small_frame(spark, [context], "model_id string, x array<array<double>>")
+    single, double = (Scorer(spark, [[model]], kind).score(frame).first() for kind in ("float32", "float64"))
+    assert single.predicted_cgm == pytest.approx(double.predicted_cgm, abs=1e-3)
+
+
 def test_a_folder_of_files_is_decoded_and_never_executed(spark, tmp_path):
     class Trap:
         """A made-up hostile upload: unpickling it would create a file."""

@@ -23,7 +23,7 @@ from tests.builders import MIDNIGHT, log_rows, random_model, random_steps, table
 from tests.compare import assert_matches, rows, run_sql
 from tests.odd_tables import write_tables
 
-TINY = replace(COMPACT, d_model=8, d_ff=8, batch_size=8, max_epochs=3)
+TINY = replace(COMPACT, d_model=8, d_ff=8, batch_size=8, max_epochs=3, shard_windows=32)
 BASELINE = VARIANTS["baseline"]
 
 
