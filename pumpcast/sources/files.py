@@ -9,6 +9,8 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_WRITE_BYTES = 2**22
+
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of files as they land. Unlike Spark's default, it skips no file for being over a week old."""
@@ -36,7 +38,8 @@ class Folder:
         """Create a file that is either complete or absent."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(content)
+            for start in range(0, len(content), _WRITE_BYTES):
+                stream.write(content[start : start + _WRITE_BYTES])
         if not self._fs.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 

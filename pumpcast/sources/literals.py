@@ -1,4 +1,4 @@
-"""DataFrames of a few parameter rows."""
+"""Tables of a few parameter rows."""
 
 from __future__ import annotations
 
@@ -10,7 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def small_table(rows: Iterable[Mapping], schema: str | StructType) -> pa.Table:
+    """Rows as an Arrow table of a Spark schema. Missing fields become null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(_parsed(schema)))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str | StructType) -> DataFrame:
-    """Missing fields become null. The rows travel as Arrow, so reading them starts no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    """The same as a DataFrame. The rows travel as Arrow, so reading them starts no Python worker."""
+    schema = _parsed(schema)
+    return spark.createDataFrame(small_table(rows, schema), schema)
+
+
+def _parsed(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -14,8 +14,9 @@ from pumpcast.sources.catalog import SCHEMAS, read_table
 from pumpcast.sources.literals import small_frame
 from pumpcast.sources.tables import KeyedTable
 
-# The most weights that are fetched or broadcast together (256 MB), and the most models that one job may load.
-MAX_GROUP_PARAMETERS = 64_000_000
+# The most weights that are fetched or broadcast together: 100 MB, which stays within Spark's default limits on
+# messages and results even when training adds two moments to each.
+MAX_GROUP_PARAMETERS = 25_000_000
 MAX_MODELS = 10_000
 
 _SAVED_SCHEMA = f"""{SCHEMAS["stored_models"]}, horizon int, action_minutes int, interval_minutes int,

@@ -7,13 +7,17 @@ in ``<table>/_commits`` names it. Nothing is changed or removed. A table has one
 
 from __future__ import annotations
 
+import io
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from pumpcast.sources.files import Folder
@@ -52,8 +56,11 @@ class StoredTable:
     def has_load(self, load_id: str) -> bool:
         return bool(self._commits_of(load_id))
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None, load_id: str | None = None) -> None:
-        """Make ``rows`` the whole table. ``notes`` are a few JSON values that change together with it."""
+    def replace(self, rows: DataFrame | pa.Table, notes: Mapping | None = None, load_id: str | None = None) -> None:
+        """Make ``rows`` the whole table. ``notes`` are a few JSON values that change together with it.
+
+        Parameters that are at hand as an Arrow table become one Parquet file, without the detour through a job.
+        """
         self._write(rows, "replace", load_id, notes)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
@@ -81,14 +88,20 @@ class StoredTable:
         """Replaced and abandoned folders, for a retention job to remove while nothing is writing."""
         return sorted({f"{self._data.path}/{name}" for name in self._data.names(_FOLDERS)} - set(self.folders()))
 
-    def _write(self, rows: DataFrame, mode: str, load_id: str | None, notes: Mapping | None) -> None:
+    def _write(self, rows: DataFrame | pa.Table, mode: str, load_id: str | None, notes: Mapping | None) -> None:
         if load_id and self.has_load(load_id):
             return
         # Counting on from the newest folder, not the newest marker, steps over what a failed write left behind.
         newest = next(self._data.names(_FOLDERS), "0")
         commit = _Commit(int(newest.rpartition("=")[2]) + 1, mode, load_id or "")
-        rows.write.save(self._folder(commit), self._format, **self._write_options)
-        description = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
+        if isinstance(rows, pa.Table):
+            content, schema = io.BytesIO(), from_arrow_schema(rows.schema, prefer_timestamp_ntz=True)
+            pq.write_table(rows, content)
+            Folder(self._spark, self._folder(commit)).write("part-00000.parquet", content.getvalue())
+        else:
+            schema = rows.schema
+            rows.write.save(self._folder(commit), self._format, **self._write_options)
+        description = {"schema": schema.jsonValue(), "notes": dict(notes or {})}
         self._markers.write(commit.marker, json.dumps(description).encode())
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pumpcast.domain import CHANNELS_WITH_IOB
 from pumpcast.model.settings import Variant
 from pumpcast.model.transforms import TrainStatistics, Transforms
-from pumpcast.sources.literals import small_frame
+from pumpcast.sources.literals import small_table
 from pumpcast.sources.tables import StoredTable
 
 SCHEMA = """context_len int, variant_name string, n_steps bigint, n_targets bigint, uses_iob boolean,
@@ -29,7 +29,7 @@ def save_transforms(spark: SparkSession, statistics: Mapping[int, TrainStatistic
             if variant.n_components:
                 row["pca_variances"] = train.steps.first(len(transforms.x_mean)).principal_components()[0].tolist()
             rows.append(row | {"n_steps": train.steps.n, "n_targets": train.targets.n})
-    StoredTable(spark, path).replace(small_frame(spark, rows, SCHEMA).coalesce(1))
+    StoredTable(spark, path).replace(small_table(rows, SCHEMA))
 
 
 def read_transforms(spark: SparkSession, path: str) -> DataFrame:

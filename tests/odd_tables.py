@@ -9,14 +9,12 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from pumpcast.model.settings import VARIANTS
 from pumpcast.sources.catalog import SCHEMAS, table_path
 from pumpcast.sources.exports import EXPORT_HEADER
+from pumpcast.sources.literals import small_table
 from tests.builders import MIDNIGHT, log_rows, npy, random_model, random_steps, tensor_rows, window_rows
 
 BAD_TIMES = [
@@ -29,8 +27,7 @@ BAD_TIMES = [
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name))
+        pq.write_table(small_table(rows, SCHEMAS[name]), table_path(str(folder), name))
     return str(folder)
 
 

@@ -151,6 +151,12 @@ def test_sharing_passes_and_restarting_change_no_run(spark, tmp_path, small_data
         fit_forecasters(small_data, {together: BASELINE}, replace(TINY, seed=1))
 
 
+def test_runs_that_do_not_fit_one_broadcast_take_turns(spark, tmp_path, small_data, monkeypatch):
+    monkeypatch.setattr("pumpcast.operators.training.MAX_GROUP_PARAMETERS", 600)
+    runs = {RunFolder(spark, str(tmp_path), name): VARIANTS[name] for name in ("pca", "iob")}
+    assert [len(progress.epochs) for progress in fit_forecasters(small_data, runs, TINY, 2).values()] == [2, 2]
+
+
 def test_a_resumed_run_ends_like_a_straight_one(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"window_archive": window_rows({"train": 520, "val": 30, "test": 100}, 60)})
     history = rows(queries.resume_training(spark, data_dir))
