@@ -64,6 +64,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's partition count, for shuffles that Spark must not merge by bytes, which misjudge their work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, unless it already came as an archive."""
     package, context = Path(__file__).parent, spark.sparkContext

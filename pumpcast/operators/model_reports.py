@@ -48,5 +48,5 @@ def _score_with_each(windows: DataFrame, scorer: Scorer) -> tuple[DataFrame, Dat
     rows = [spec.to_row() | {"n_parameters": spec.architecture.n_parameters} for spec in scorer.specs.values()]
     schema = "model_id string, variant_name string, context_len int, n_parameters bigint, y_scale double"
     models = small_frame(windows.sparkSession, rows, schema)
-    pairs = windows.join(broadcast_if_small(models.select("model_id", "context_len")), "context_len")
+    pairs = scorer.balance(windows).join(broadcast_if_small(models.select("model_id", "context_len")), "context_len")
     return models, scorer.score(pairs.drop("context_len"), timed=True)

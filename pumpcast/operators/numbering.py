@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pumpcast.cluster import checkpoint
+from pumpcast.cluster import checkpoint, shuffle_partitions
 from pumpcast.operators.joins import as_broadcast, broadcast_if_small, join_on
 
 # No group of up to this many rows is ever divided among tasks.
@@ -49,7 +49,7 @@ def divide_by_group_size(rows: DataFrame, keys: Sequence[str],
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    limit = max(small, (n_rows or 0) // (2 * _n_slices(spark)))
+    limit = max(small, (n_rows or 0) // (2 * shuffle_partitions(spark)))
     if (largest or 0) <= limit:
         return rows, None
 
@@ -72,7 +72,7 @@ def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     # An id of its own lets a flood of identical rows span many slices. Finding the ranges also reads the rows twice.
     distinguished = checkpoint(rows.withColumn("_tie_break", F.monotonically_increasing_id()))
     sliced = checkpoint(
-        distinguished.repartitionByRange(_n_slices(rows.sparkSession), *keys, *order, "_tie_break")
+        distinguished.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_tie_break")
         .sortWithinPartitions(*keys, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_id"))
     )
@@ -84,8 +84,3 @@ def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     )
     shifted = join_on(sliced, broadcast_if_small(shifts), [*keys, "_slice"])
     return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
-
-
-def _n_slices(spark: SparkSession) -> int:
-    """Stated explicitly, or Spark would merge slices by their bytes, of which repeated rows have next to none."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

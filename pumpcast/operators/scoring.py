@@ -1,4 +1,4 @@
-"""Forecasting as a narrow stage: the models go to the data, and contexts are never shuffled for it."""
+"""Forecasting as a narrow stage: the models go to the data."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pumpcast.arrow import to_lists, to_tensor
-from pumpcast.cluster import ship_package
+from pumpcast.cluster import ship_package, shuffle_partitions
 from pumpcast.domain import CHANNELS
 from pumpcast.functions.arrays import all_finite, has_shape
 from pumpcast.model.forecaster import Forecaster, ModelSpec
@@ -23,6 +23,9 @@ from pumpcast.model.network import Network
 from pumpcast.operators.joins import union_all
 from pumpcast.sources.models import MAX_GROUP_PARAMETERS
 
+# From this size on, a forecast costs hundreds of times as much as shuffling its context.
+COSTLY_PARAMETERS = 500_000
+
 
 def validate_contexts(contexts: DataFrame, context_len: Column | int) -> DataFrame:
     """Set ``error`` to 'bad_shape' or 'not_finite' where it is not set yet, and clear ``x`` on any error."""
@@ -60,6 +63,12 @@ class Scorer:
         """Whether a row's ``model_id`` is one of these models."""
         return _names_one_of(self.specs)
 
+    def balance(self, windows: DataFrame) -> DataFrame:
+        """Deal windows evenly over the tasks if a model is costly, since a filter may have left them all in a few."""
+        if all(spec.architecture.n_parameters < COSTLY_PARAMETERS for spec in self.specs.values()):
+            return windows
+        return windows.repartition(shuffle_partitions(windows.sparkSession))
+
     def predict(self, contexts: DataFrame) -> DataFrame:
         """``score`` for contexts from outside: a row that its model cannot take gets an ``error`` instead."""
         lengths = {model_id: spec.shape.context_len for model_id, spec in self.specs.items()}
@@ -91,8 +100,8 @@ class Scorer:
 
 def score_windows(windows: DataFrame, model: Forecaster) -> DataFrame:
     """``Scorer.score`` with one model, of either position kind."""
-    named = windows.withColumn("model_id", F.lit(model.spec.model_id))
-    return Scorer(windows.sparkSession, [[model]]).score(named).drop("model_id")
+    scorer = Scorer(windows.sparkSession, [[model]])
+    return scorer.score(scorer.balance(windows).withColumn("model_id", F.lit(model.spec.model_id))).drop("model_id")
 
 
 def predict(contexts: DataFrame, model: Forecaster) -> DataFrame:

@@ -75,4 +75,4 @@ def _by_step(forecasts: DataFrame, *more: str) -> DataFrame:
 
 def _test_windows_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scorer]:
     windows = select_windows(read_table(spark, data_dir, "window_archive"), "test")
-    return spread(windows), Scorer(spark, ModelStore.from_tables(spark, data_dir).released().load_groups())
+    return windows, Scorer(spark, ModelStore.from_tables(spark, data_dir).released().load_groups())

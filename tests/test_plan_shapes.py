@@ -54,10 +54,12 @@ def test_recent_readings_are_limited_before_the_shuffle(spark, odd_dir):
     assert re.search(r"WindowGroupLimit .* 60, Partial", plan.rpartition("Exchange")[2])
 
 
-def test_scoring_adds_no_shuffle(spark, odd_dir):
+def test_scoring_shuffles_only_for_a_costly_model(spark, odd_dir):
     windows = read_table(spark, odd_dir, "window_archive").where("context_len = 30").select("window_id", "x")
     plan = plan_of(score_windows(windows, random_model()))
     assert shuffles(plan) == [] and "EqualTo(context_len,30)" in plan
+    costly = random_model(sizes=(256, 8, 1, 1024))
+    assert shuffles(plan_of(score_windows(spread(windows), costly))) == ["RoundRobinPartitioning"]
 
 
 def test_only_narrow_scans_are_spread(spark):
