@@ -25,7 +25,7 @@ class WindowStore:
     def __init__(self, spark: SparkSession, path: str, shape: WindowShape = WindowShape()) -> None:
         self._shape = shape
         self._readings = StoredTable(spark, f"{path}/readings", partition_by=["log_month"])
-        self._blocks = KeyedTable(spark, f"{path}/blocks", key=WINDOW_KEY)
+        self._blocks = KeyedTable(spark, f"{path}/blocks", key=WINDOW_KEY, wide_rows=True)
 
     def apply(self, log: DataFrame, load_id: str) -> None:
         """Merge a load of raw log rows. A finished load is skipped, and an interrupted one is completed."""

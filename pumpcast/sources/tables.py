@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from pumpcast.operators.joins import broadcast_if_small, join_on
 from pumpcast.sources.files import Folder
 
 _COMMIT = "commit_no"
@@ -139,13 +140,14 @@ class KeyedTable(StoredTable):
 
     An upsert writes only its own rows, however large the table is. Versions are merged on reading, which costs
     one shuffle until the table is compacted. With ``newest_by``, the version that is greatest in those columns
-    wins, whichever load brought it.
+    wins, whichever load brought it. With ``wide_rows``, only the keys are shuffled to find outdated versions, and
+    as long as those are few the rows themselves stay where they are.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], newest_by: Sequence[str] = (),
-                 partition_by: Sequence[str] = ()) -> None:
+                 partition_by: Sequence[str] = (), wide_rows: bool = False) -> None:
         super().__init__(spark, path, partition_by)
-        self._key, self._newest_by = list(key), [*newest_by, _COMMIT]
+        self._key, self._newest_by, self._wide_rows = list(key), [*newest_by, _COMMIT], wide_rows
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Merge ``rows``, which hold one version per key, unless a load of that id has been merged before."""
@@ -154,10 +156,14 @@ class KeyedTable(StoredTable):
     def read(self) -> DataFrame:
         commits = self._live()
         versions = self._scan(commits)
-        if len(commits) > 1:
-            newest_first = Window.partitionBy(self._key).orderBy([F.desc(name) for name in self._newest_by])
-            versions = versions.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return versions.drop(_COMMIT, "_age")
+        if len(commits) == 1:
+            return versions.drop(_COMMIT)
+        newest_first = Window.partitionBy(self._key).orderBy([F.desc(name) for name in self._newest_by])
+        aged = versions.withColumn("_age", F.rank().over(newest_first))
+        if not self._wide_rows:
+            return aged.where("_age = 1").drop(_COMMIT, "_age")
+        outdated = aged.where("_age > 1").select(*self._key, _COMMIT)
+        return join_on(versions, broadcast_if_small(outdated), outdated.columns, "left_anti").drop(_COMMIT)
 
 
 def read_any_parquet(spark: SparkSession, path: str) -> DataFrame:

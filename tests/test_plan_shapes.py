@@ -49,6 +49,10 @@ def test_a_crowded_day_gets_a_branch_of_its_own(spark, odd_dir, small_tasks):
     assert "Union" in plan_of(windows_of_log(spark, odd_dir))
 
 
+def test_reading_a_refreshed_window_table_shuffles_no_windows(spark, odd_dir):
+    assert shuffles(plan_of(datasets.refresh_windows(spark, odd_dir))) == []
+
+
 def test_recent_readings_are_limited_before_the_shuffle(spark, odd_dir):
     plan = plan_of(recent_readings(to_readings(read_table(spark, odd_dir, "device_log")), 60))
     assert re.search(r"WindowGroupLimit .* 60, Partial", plan.rpartition("Exchange")[2])
