@@ -12,7 +12,6 @@ from pumpcast.functions.columns import as_column
 
 # How a pump writes its time, as in "1/5/2024 3:05:00 PM". In Spark's patterns, \d is an ASCII digit.
 DEVICE_TIME_SHAPE = r"\A\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M\z"
-DEVICE_DATE_FORMAT = "M/d/yyyy"
 
 # Month, day, year and clock of such a time, provided that it has a year and that its hour lies in 1..12.
 _DEVICE_TIME_PARTS = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) ((?:1[0-2]|0?[1-9]):\d\d:\d\d) [AP]M\z"
@@ -36,12 +35,8 @@ def parse_device_time(text: Column | str) -> Column:
 
 
 def device_date_text(text: Column | str) -> Column:
-    """The date part of a device time, unparsed."""
-    return F.substring_index(text, " ", 1)
-
-
-def parse_device_date(date_text: Column | str) -> Column:
-    return F.try_to_date(date_text, DEVICE_DATE_FORMAT)
+    """The date part of a device time without leading zeros, so that it is the same for all times of a day."""
+    return F.replace(F.ltrim(F.substring_index(text, " ", 1), F.lit("0")), F.lit("/0"), F.lit("/"))
 
 
 def calendar_day(time: Column | str) -> Column:

@@ -31,8 +31,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     the ordinary ones need no second shuffle. ``sizes`` (``keys`` and ``count``) is for callers who can size the
     groups more cheaply than by computing ``rows``. Both change the plan, never the result.
     """
+    return number_divided(*divide_by_group_size(rows, keys, sizes), keys, order, name, then)
+
+
+def number_divided(ordinary: DataFrame, hot: DataFrame | None, keys: Sequence[str], order: Sequence[str], name: str,
+                   then: Step | None = None) -> DataFrame:
+    """``number_rows`` for rows that ``divide_by_group_size`` has already divided."""
     then = then or (lambda numbered: numbered)
-    ordinary, hot = divide_by_group_size(rows, keys, sizes)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
     numbered = then(ordinary.withColumn(name, number))
     return numbered if hot is None else numbered.unionByName(then(number_across_tasks(hot, keys, order, name)))

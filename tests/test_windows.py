@@ -38,6 +38,13 @@ def test_cutting(spark, log, expected):
     assert outline(windows.cut_windows(table(spark, "device_log", log), SHORT)) == expected
 
 
+def test_a_crowded_day_stays_one_day_however_its_date_is_spelled(spark, small_tasks):
+    spellings = ["1/5/2024"] * 400 + ["01/5/2024", "1/05/2024", "01/05/2024"]
+    log = [{"recid": n, "ptid": None, "devicedttm": f"{date} 1:00:00 AM"} for n, date in enumerate(spellings, 1)]
+    numbered = windows.number_log(table(spark, "device_log", log))
+    assert rows(numbered, "recid", "reading_no") == [(n, n) for n in range(1, 404)]
+
+
 def test_channel_order_and_filled_doses(spark):
     log = table(spark, "device_log", log_rows(ONE_TO_TWELVE[:5], basaldelivprev=0.1, bolusdelivprev=-0.3))
     assert windows.cut_windows(log, SHORT).first().x == [[n, 0.1, 0.0, -0.3] for n in (1, 2, 3)]
