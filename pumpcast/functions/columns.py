@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +21,9 @@ def evaluated_once(value: Column) -> Column:
 def is_finite(value: Column | str) -> Column:
     """Null for null; false for infinity and for NaN, which Spark sorts above it."""
     return F.abs(value) < math.inf
+
+
+def is_one_of(column: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for integers, built in one call into the JVM however many there are."""
+    listed = ", ".join(map(str, sorted(numbers)))
+    return F.expr(f"{column} in ({listed})") if listed else F.lit(False)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,10 +45,9 @@ def calendar_month(time: Column | str) -> Column:
     return F.trunc(calendar_day(time), "month")
 
 
-def is_one_of(column: str, dates: Iterable[datetime.date]) -> Column:
-    """``isin`` for dates, built in one call into the JVM however many there are."""
-    listed = ", ".join(f"date '{date.isoformat()}'" for date in sorted(dates))
-    return F.expr(f"{column} in ({listed})") if listed else F.lit(False)
+def day_number(date: Column | str) -> Column:
+    """Days since 1970. Filter by these: Spark converts a pushed-down date to a calendar that lacks ten days."""
+    return F.unix_date(date)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

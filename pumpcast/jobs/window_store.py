@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.domain import DAY_KEY, WINDOW_KEY, WindowShape
-from pumpcast.functions.timestamps import calendar_month, is_one_of
+from pumpcast.functions.columns import is_one_of
+from pumpcast.functions.timestamps import day_number
 from pumpcast.operators.cleaning import to_readings
 from pumpcast.operators.joins import as_broadcast, fetch_if_small, join_on
 from pumpcast.operators.windows import cut_blocks, number_readings, only_windows
 from pumpcast.sources.tables import KeyedTable, StoredTable
 
+# Stored readings get a folder per period of this many days, and are sorted by day within its files.
+PERIOD_DAYS = 28
+
 
 class WindowStore:
     """Keeps all readings, and cuts again just the patient-days that a load touches.
@@ -24,15 +28,16 @@ class WindowStore:
 
     def __init__(self, spark: SparkSession, path: str, shape: WindowShape = WindowShape()) -> None:
         self._shape = shape
-        self._readings = StoredTable(spark, f"{path}/readings", partition_by=["log_month"])
+        self._readings = StoredTable(spark, f"{path}/readings", partition_by=["period_no"])
         self._blocks = KeyedTable(spark, f"{path}/blocks", key=WINDOW_KEY, wide_rows=True)
 
     def apply(self, log: DataFrame, load_id: str) -> None:
         """Merge a load of raw log rows. A finished load is skipped, and an interrupted one is completed."""
         if self._blocks.has_load(load_id):
             return
-        readings = to_readings(log).withColumn("log_month", calendar_month("log_date"))
-        self._readings.append(readings.sortWithinPartitions("log_month", "log_date", "ptid"), load_id)
+        readings = to_readings(log).withColumn("day_no", day_number("log_date"))
+        readings = readings.withColumn("period_no", F.floor(F.col("day_no") / PERIOD_DAYS))
+        self._readings.append(readings.sortWithinPartitions("period_no", "day_no", "ptid"), load_id)
         full_blocks = self._cut_days_touched_by(load_id).where(F.col("n_readings") == self._shape.length)
         self._blocks.upsert(full_blocks.withColumn("last_load", F.lit(load_id)), load_id)
 
@@ -47,14 +52,14 @@ class WindowStore:
 
     def _cut_days_touched_by(self, load_id: str) -> DataFrame:
         """The blocks of the load's patient-days, from all their stored readings. The scan skips other dates."""
-        days = self._readings.read_load(load_id).select(*DAY_KEY).distinct()
+        days = self._readings.read_load(load_id).select("ptid", "day_no").distinct()
         fetched = fetch_if_small(days)
         if fetched is None:
-            fetched = days.select("log_date").distinct().collect()
+            fetched = days.select("day_no").distinct().collect()
         else:
             days = as_broadcast(fetched, days)
-        dates = {row.log_date for row in fetched}
-        months = {date.replace(day=1) for date in dates}
-        nearby = self._readings.read().where(is_one_of("log_month", months) & is_one_of("log_date", dates))
-        cut = partial(cut_blocks, shape=self._shape)
-        return number_readings(join_on(nearby, days, DAY_KEY, "left_semi"), cut, nearby.groupBy(*DAY_KEY).count())
+        day_nos = {row.day_no for row in fetched}
+        in_periods = is_one_of("period_no", {day_no // PERIOD_DAYS for day_no in day_nos})
+        nearby = self._readings.read().where(in_periods & is_one_of("day_no", day_nos))
+        touched = join_on(nearby, days, days.columns, "left_semi")
+        return number_readings(touched, partial(cut_blocks, shape=self._shape), nearby.groupBy(*DAY_KEY).count())

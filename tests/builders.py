@@ -25,7 +25,7 @@ def table(spark, name, rows):
 
 def device_time(time: datetime) -> str:
     half = "AM" if time.hour < 12 else "PM"
-    return f"{time.month}/{time.day}/{time.year} {time.hour % 12 or 12}:{time:%M:%S} {half}"
+    return f"{time.month}/{time.day}/{time.year:04} {time.hour % 12 or 12}:{time:%M:%S} {half}"
 
 
 def log_rows(glucose, ptid=7, start=MIDNIGHT, first_recid=1, minutes=5, **fields) -> list[dict]:

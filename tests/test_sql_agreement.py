@@ -2,11 +2,14 @@
 
 import importlib
 import importlib.util
+from datetime import datetime
 
 import pytest
 
 from pumpcast.plans import named_queries
+from tests.builders import MIDNIGHT, log_rows
 from tests.compare import assert_same_rows, run_sql
+from tests.odd_tables import write_tables
 
 
 def queries_with_sql():
@@ -21,3 +24,19 @@ def test_query_agrees_with_its_sql(spark, data_dir, query, sql):
     expected = run_sql(sql, data_dir)
     assert len(expected) > 0
     assert_same_rows(query(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [case for case in queries_with_sql() if case.id in ("build_dataset", "refresh_windows", "stream_current_iob")],
+)
+def test_clocks_that_were_reset_to_the_ends_of_the_calendar(spark, tmp_path, query, sql):
+    """The cut between train and val falls on a date that the old Julian and Gregorian hybrid calendar skips."""
+    days = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]
+    log = [
+        row
+        for day, n_windows in zip(days, (4, 4, 2))
+        for row in log_rows([100.0] * 72 * n_windows, start=day, first_recid=1000 * day.year, received_at=MIDNIGHT)
+    ]
+    data_dir = write_tables(tmp_path, {"device_log": log})
+    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
