@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pumpcast.cluster import cached, ship_package
+from pumpcast.cluster import scratch_folder, ship_package
 
 
 class StreamJob(ABC):
@@ -41,7 +41,8 @@ def for_each_new(stream: DataFrame, id_column: str, store: Callable[[DataFrame,
 
     Seen ids are kept in Spark's state store for good, as a copy may come at any time.
     """
-    ship_package(stream.sparkSession)
+    spark = stream.sparkSession
+    ship_package(spark)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Streaming deduplication has no partial step, and would send a whole storm of retries to one task."""
@@ -49,9 +50,10 @@ def for_each_new(stream: DataFrame, id_column: str, store: Callable[[DataFrame,
             yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The state must be updated exactly once, even if ``store`` skips a replayed batch or reads it twice.
-        with cached(batch) as rows:
-            rows.count()
-            store(rows, str(batch_id))
+        # Writing the batch out updates the state exactly once, whether ``store`` reads it twice or skips it. It also
+        # moves the rows to the job's own session; a stateful stream turns adaptive execution off in its copy.
+        with scratch_folder(spark) as folder:
+            batch.write.parquet(f"{folder}/new")
+            store(spark.read.schema(batch.schema).parquet(f"{folder}/new"), str(batch_id))
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column]).writeStream.foreachBatch(handle)
