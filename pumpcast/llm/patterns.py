@@ -6,7 +6,7 @@ The work depends on the sequence length alone, not on the number of pieces.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right, insort
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
@@ -28,9 +28,9 @@ class Layout(NamedTuple):
 
 def plan_layouts(histogram: Mapping[int, int], capacity: int, n_classes: int = 64, depth: int = 6) -> list[Layout]:
     """Layouts with exactly one place for every piece: fitted patterns first, and best fit for what they leave."""
-    stock = Counter({length: count for length, count in histogram.items() if count})
-    layouts = list(fill_patterns(fit_patterns(stock, capacity, n_classes, depth), stock, capacity))
-    return pack_residuals(layouts, stock, capacity)
+    stock = np.array([histogram.get(length, 0) for length in range(capacity + 1)], np.int64)
+    layouts = list(fill_patterns(fit_patterns(histogram, capacity, n_classes, depth), stock))
+    return pack_residuals(layouts, dict(enumerate(stock.tolist())), capacity)
 
 
 def fit_patterns(histogram: Mapping[int, int], capacity: int, n_classes: int, depth: int) -> dict[tuple[int, ...], int]:
@@ -70,48 +70,40 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x / norms
 
 
-def fill_patterns(repeats: Mapping[tuple[int, ...], int], stock: Counter, capacity: int) -> Iterator[Layout]:
-    """Give the patterns' classes real lengths, which are taken out of ``stock``.
+def fill_patterns(repeats: Mapping[tuple[int, ...], int], stock: np.ndarray) -> Iterator[Layout]:
+    """Give the patterns' classes real lengths, which are taken out of ``stock``, the count of pieces by length.
 
-    Each place takes the length of its class that best makes up for the rounding so far, and the last takes the longest
-    that fits, so classes cost next to no padding. A pattern stops early if its classes run out.
+    The lengths are chosen to add up to the capacity exactly, so classes cost no padding. A pattern stops early when
+    its classes no longer allow that.
     """
-    lengths = sorted(stock)
-
-    def take(length: int, n: int) -> None:
-        if stock[length] == 0:
-            insort(lengths, length)
-        stock[length] -= n
-        if stock[length] == 0:
-            del lengths[bisect_left(lengths, length)]
-
-    def nearest(target: float, low: float, high: float) -> int | None:
-        first, last = bisect_left(lengths, low), bisect_right(lengths, high)
-        at = bisect_left(lengths, target, first, max(first, last))
-        return min(lengths[max(at - 1, first) : min(at + 1, last)], key=lambda n: abs(n - target), default=None)
-
     for pattern, wanted in repeats.items():
-        width = capacity / sum(pattern)
-        while wanted:
-            chosen, room = Counter(), capacity
-            for place, size in enumerate(pattern, 1):
-                target = room - width * sum(pattern[place:])
-                low, high = width * (size - 0.5), min(width * (size + 0.5), room)
-                length = nearest(target, low, high) if place < len(pattern) else nearest(room, room - width / 8, room)
-                if length is None:
-                    break
-                take(length, 1)
-                chosen[length] += 1
-                room -= length
-            n = 0 if length is None else min(wanted, *(1 + stock[own] // copies for own, copies in chosen.items()))
-            for own, copies in chosen.items():
-                take(own, (n - 1) * copies)
-            if not n:
-                break
+        while wanted and (chosen := Counter(_exact_lengths(pattern, stock.copy()))):
+            n = min(wanted, *(int(stock[length]) // copies for length, copies in chosen.items()))
+            stock[list(chosen)] -= n * np.array(list(chosen.values()))
             wanted -= n
             yield Layout(tuple(chosen.items()), n)
 
 
+def _exact_lengths(pattern: tuple[int, ...], stock: np.ndarray) -> list[int]:
+    """The most plentiful lengths that keep the sum near the pattern's, and a last pair that makes it exact."""
+    room, chosen = len(stock) - 1, []
+    width = room / sum(pattern)
+    for place, size in enumerate(pattern, 1):
+        later = pattern[place:]
+        targets = [room - width * sum(later)] + [width * size] * bool(later)
+        low, high = math.ceil(max(targets) - width / 2), math.floor(min(targets) + width / 2)
+        lengths = np.arange(max(low, 1), min(high, room) + 1) if later or not chosen else np.array([room])
+        plenty = stock[lengths]
+        if len(later) == 1:
+            plenty = np.minimum(plenty, stock[room - lengths]) // (1 + (2 * lengths == room))
+        if not plenty.any():
+            return []
+        chosen.append(int(lengths[plenty.argmax()]))
+        stock[chosen[-1]] -= 1
+        room -= chosen[-1]
+    return chosen
+
+
 def pack_residuals(layouts: list[Layout], stock: Mapping[int, int], capacity: int) -> list[Layout]:
     """Best fit decreasing on counts: the longest piece goes where it leaves least room, in a new sequence if none has."""
     by_room: dict[int, list[Layout]] = {}

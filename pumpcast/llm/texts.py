@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_PORTION_BYTES = 2**20
 _BYTES_PER_ROW = 256
 _SPANS_AT_ONCE = 2**15
 
@@ -22,13 +21,18 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about a megabyte, which bound the working memory. No text is ever cut."""
+def portions(texts: pa.Array, n_bytes: int = 2**20) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``n_bytes``, which bound the working memory. No text is ever cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PORTION_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // n_bytes)) + 1
     return (texts[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def bounds(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where each of consecutive runs of the given sizes begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -49,7 +53,7 @@ class Words:
     def __init__(self, texts: list[bytes]) -> None:
         self.data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
         self.text_starts = bounds([len(text) + 1 for text in texts])
-        self._blank = (self.data == 0x20) | ((self.data >= 0x09) & (self.data <= 0x0D))
+        self._blank = is_blank(self.data)
         edges = np.flatnonzero(np.diff(self._blank, prepend=True))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.starts, self.text_starts)

@@ -4,22 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pumpcast.arrow import to_lists
 from pumpcast.cluster import ship_package
-from pumpcast.llm.texts import as_bytes, portions, ranges
+from pumpcast.llm.texts import as_bytes, bounds, is_blank, portions, ranges
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
-_PROBE = "It's  12.5%\tof\n\nthe Ünits , é ́x"
+_LOAD_BYTES = 2**23
+_REMEMBERED_WORDS = 600_000
+_WORDS_PER_CALL = 256
+_PUNCTUATION = b"!#$%&)*,.:;?"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION))
+# In UTF-8, no combining mark begins with a smaller byte.
+_FIRST_MARK_BYTE = 0xCC
+_PROBE = "It's  12.5%\tOF\n\nthe Ünits , J̌ ́x " + " ".join(f"We'll{chr(c)}'s a{chr(c)}b" for c in _PUNCTUATION)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -32,63 +40,100 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
     spark = docs.sparkSession
     ship_package(spark)
     vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    end, step = _as_bytes([end_id]), ID_BYTES * max_tokens
+    end, step = end_id.to_bytes(ID_BYTES, "little"), ID_BYTES * max_tokens
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
         for batch in batches:
             done = 0
-            for portion in portions(batch["text"]):
-                encoded = [encoder.encode(text) + end for text in as_bytes(portion)]
+            for load in portions(batch["text"], _LOAD_BYTES):
+                encoded = [ids + end for ids in encoder.encode(load)]
                 pieces = [ids[at : at + step] for ids in encoded for at in range(0, len(ids), step)]
                 counts = np.array([-(-len(ids) // step) for ids in encoded], np.int64)
                 numbers = ranges(np.zeros_like(counts), counts)
                 yield pa.record_batch({
-                    "doc_id": batch["doc_id"].take(np.repeat(done + np.arange(len(portion)), counts)),
+                    "doc_id": batch["doc_id"].take(np.repeat(done + np.arange(len(load)), counts)),
                     "piece": numbers.astype(np.int32),
                     "start": numbers * max_tokens,
                     "length": pa.array([len(piece) // ID_BYTES for piece in pieces], pa.int64()),
                     "ids": pa.array(pieces, pa.binary()),
                 })
-                done += len(portion)
+                done += len(load)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
     return texts.mapInArrow(tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-class _Encoder(dict):
-    """A tokenizer that remembers words, if it is of the kind that drops white space and never looks across it."""
+class Encoder:
+    """Gives the ids that a tokenizer gives, as bytes.
+
+    Some tokenizers ignore case and white space, and never join a letter to the punctuation after it. If a probe shows
+    this one to be such, it sees each distinct word only once, and the ids of the most frequent words are remembered.
+    """
 
     def __init__(self, vocabulary: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = _PROBE.encode()
-        self._by_word = self._encode_whole(probe) == b"".join(map(self._encode_whole, probe.split()))
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) if self._by_word else self._encode_whole(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode_whole(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            # The words that came first are the frequent ones, so the newer half makes room.
-            for _ in range(_REMEMBERED_WORDS // 2):
-                self.popitem()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        return _as_bytes(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+        self._added = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._memory = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32())), np.empty(0, np.int64)
+        self.goes_by_word = self._by_word(pa.array([_PROBE])) == [self._whole(_PROBE.encode())]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if not self.goes_by_word:
+            return [self._whole(text) for text in as_bytes(texts)]
+        # Special tokens are matched before case and punctuation are dealt with.
+        return [
+            self._whole(text) if any(map(text.lower().__contains__, self._added)) else ids
+            for text, ids in zip(as_bytes(texts), self._by_word(texts))
+        ]
+
+    def _whole(self, text: bytes) -> bytes:
+        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
+        known, ids, uses = self._memory
+        words, firsts = zip(*map(_plain_words, portions(texts)))
+        coded = pc.dictionary_encode(pa.concat_arrays([known, *words]))
+        codes = coded.indices.to_numpy()[len(known) :]
+        known = coded.dictionary
+        new = (known[at : at + _WORDS_PER_CALL] for at in range(len(ids), len(known), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([ids, *map(self._each_word, new)])
+
+        uses = np.pad(uses, (0, len(known) - len(uses))) + np.bincount(codes, minlength=len(known))
+        kept = np.sort(np.argsort(-uses)[:_REMEMBERED_WORDS])
+        self._memory = known.take(kept), ids.take(kept), uses[kept]
+
+        def gather(own: np.ndarray, first: np.ndarray) -> Iterator[bytes]:
+            found = ids.take(own)
+            values = found.values.to_numpy().astype("<u4", copy=False)
+            return (values[start:stop].tobytes() for start, stop in pairwise(found.offsets.to_numpy()[first]))
+
+        return list(chain.from_iterable(map(gather, np.split(codes, bounds(list(map(len, words)))[1:-1]), firsts)))
+
+    def _each_word(self, words: pa.Array) -> pa.ListArray:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
+        return to_lists(np.array(encoding.ids, np.uint32), counts)
+
+
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words with A-Z lower-cased and punctuation split off, and the number of each text's first word."""
+    texts = as_bytes(texts)
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    lowered, blank = data | 0x20, is_blank(data)
+    letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    # A letter before a combining mark keeps its case, as the two may be composed in one case only.
+    plain = np.where(letter & (np.roll(data, -1) < _FIRST_MARK_BYTE), lowered, data)[~blank]
+    begins = ~blank & (np.roll(blank, 1) | (np.roll(letter, 1) & _IS_PUNCTUATION[data]))
+    offsets = np.append(np.flatnonzero(begins[~blank]), len(plain)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(plain)])
+    return words, np.searchsorted(np.flatnonzero(begins), bounds([len(text) + 1 for text in texts]))
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> _Encoder:
+def _encoder(vocabulary: str) -> Encoder:
     """One for all the tasks of a worker process."""
-    return _Encoder(vocabulary)
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return Encoder(vocabulary)
