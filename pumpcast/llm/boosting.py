@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,15 +10,20 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """``min_child_weight`` is the least sum of second derivatives in a leaf; a row adds a quarter at most."""
+    """Each tree sees a seeded ``feature_share`` of the features, so that the forest does not lean on a few.
+
+    ``min_child_weight`` is the least sum of second derivatives in a leaf; a row adds a quarter at most.
+    """
 
     n_trees: int = 60
     depth: int = 4
     n_bins: int = 64
     learning_rate: float = 0.15
     l2: float = 1.0
-    min_child_weight: float = 0.25
-    min_gain: float = 1.0
+    min_child_weight: float = 0.1
+    min_gain: float = 0.2
+    feature_share: float = 0.4
+    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -51,12 +57,15 @@ def fit_forest(x: np.ndarray, y: np.ndarray, settings: Boosting = Boosting()) ->
     edges = np.array([_bin_edges(column, settings.n_bins) for column in x.T])
     bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, x.T)])
     margin, rows = np.full(len(y), base), np.arange(len(y))
+    rng, n_seen = np.random.default_rng(settings.seed), math.ceil(settings.feature_share * len(bins))
 
     for tree in range(shape[0]):
+        seen = rng.permutation(len(bins))[:n_seen]
         p = _sigmoid(margin)
         gradient, curvature, node = p - y, p * (1 - p), np.zeros(len(y), np.intp)
         for width in 2 ** np.arange(settings.depth):
-            by, after, splits = _best_splits(bins, node, width, gradient, curvature, settings)
+            by, after, splits = _best_splits(bins[seen], node, width, gradient, curvature, settings)
+            by = seen[by]
             limit = np.where(splits, edges[by, after], np.inf)
             feature[tree, width - 1 : 2 * width - 1], threshold[tree, width - 1 : 2 * width - 1] = by, limit
             node = 2 * node + (x[rows, by[node]] > limit[node])
