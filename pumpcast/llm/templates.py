@@ -34,7 +34,7 @@ _PLACEMENT_TYPE = pa.list_(
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.3) -> DataFrame:
     """A row for each ``host`` of ``pages`` (``url``, ``html``) that has a template, with its valid ``classes``.
 
-    A class lists its ``tokens`` in order, and lies after token ``position`` of the class ``parent_id``, if any. It
+    A class lists its ``tokens`` in order, and lies after tag number ``position`` of the class ``parent_id``, if any. It
     must hold a tag, and occur on at least ``min_pages`` and the share ``min_share`` of the host's pages. That share
     also bounds a template by a few times the host's average page. Pages without a host or any text are left out.
     """
@@ -96,10 +96,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def place_classes(tokens: list[int], classes: list[list[int]]) -> list[tuple]:
-    """How one page uses each class it has: (class, parent class, tokens of the parent before it, order of tokens).
+    """How one page uses each class it has: (class, parent class, tags of the parent before it, order of tokens).
 
-    A class is named by its smallest token. Its order is None if the page has it in two orders, or if it crosses a
-    class that began earlier.
+    A class is named by its smallest token. Its order is None if the page has it in two orders, or if its tags cross
+    those of a class that began earlier.
     """
     class_of = dict(chain.from_iterable(dict.fromkeys(members, min(members)).items() for members in classes))
     sizes = {min(members): len(members) for members in classes}
@@ -109,9 +109,10 @@ def place_classes(tokens: list[int], classes: list[list[int]]) -> list[tuple]:
             uses.setdefault(class_of[token], []).append(token)
     orders = {own: seen[: sizes[own]] for own, seen in uses.items()}
     orders = {own: order for own, order in orders.items() if uses[own] == order * (len(uses[own]) // sizes[own])}
+    n_tags = {own: sum(token % 2 == 0 for token in order) for own, order in orders.items()}
 
     places, unfinished, progress = {}, [], dict.fromkeys(orders, 0)
-    for own in map(class_of.get, tokens):
+    for own in [class_of.get(token) for token in tokens if token % 2 == 0]:
         if own not in orders:
             continue
         if progress[own] == 0:
@@ -119,7 +120,7 @@ def place_classes(tokens: list[int], classes: list[list[int]]) -> list[tuple]:
             unfinished.append(own)
         while unfinished[-1] != own:
             del orders[unfinished.pop()]
-        progress[own] = (progress[own] + 1) % sizes[own]
+        progress[own] = (progress[own] + 1) % n_tags[own]
         if progress[own] == 0:
             unfinished.pop()
     return [(own, *places[own], orders[own]) if own in orders else (own, None, None, None) for own in uses]
