@@ -1,26 +1,42 @@
-"""Backfilling an incrementally kept table from history."""
+"""Bringing an incrementally kept table up to date with its source, one calendar period at a time."""
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpcast.cluster import scratch_folder
+from pumpcast.functions.digests import content_digest
 from pumpcast.functions.timestamps import calendar_day
+from pumpcast.sources.tables import Revision
 
-_PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
+def apply_calendar_loads(rows: DataFrame, arrival: str, applied: list[Revision],
+                         apply: Callable[[DataFrame, str], None], period: str = "month") -> None:
+    """Call ``apply(load, load_id)`` for each period of the ``arrival`` time that is new or has changed, oldest first.
 
-def calendar_loads(rows: DataFrame, arrival: str, period: str = "month") -> Iterator[tuple[str, DataFrame]]:
-    """Divide rows by the period of their ``arrival`` time, oldest first. A load's id is its first day.
-
-    A table takes a load of one id only once, so hand in only periods that are over. Each load is a range filter
-    that reaches the scan. Without any rows there is one empty load, so that the table still comes into being.
+    A load holds its whole period, and its id is a ``Revision`` of the period's first day. ``applied`` are those that
+    the table has taken. So a period that is still open can be handed in again as it grows. The source is read twice
+    however many periods there are: once to find the changes, and once to set the changed periods apart. Without any
+    rows there is one empty load, so that the table still comes into being.
     """
-    months = _PERIOD_MONTHS[period]
-    starts = sorted(start for (start,) in rows.select(F.trunc(calendar_day(arrival), period)).distinct().collect())
-    for start in starts or [datetime.date(1970, 1, 1)]:
-        first, end = F.lit(start).cast("timestamp_ntz"), F.add_months(F.lit(start), months).cast("timestamp_ntz")
-        yield start.isoformat(), rows.where((F.col(arrival) >= first) & (F.col(arrival) < end))
+    dated = rows.withColumn("_period", F.trunc(calendar_day(arrival), period).cast("string"))
+    found = dict(dated.groupBy("_period").agg(content_digest(*rows.columns)).collect())
+    latest = {revision.batch: revision for revision in sorted(applied)}
+    due = [
+        Revision(start, latest[start].number + 1 if start in latest else 0, content)
+        for start, content in sorted(found.items())
+        if start not in latest or latest[start].content != content
+    ]
+    if not found and not applied:
+        apply(rows, str(Revision("0001-01-01", 0, "0")))
+    if not due:
+        return
+    with scratch_folder(rows.sparkSession) as folder:
+        changed = dated.where(F.col("_period").isin([revision.batch for revision in due]))
+        changed.write.parquet(f"{folder}/loads", partitionBy="_period")
+        for revision in due:
+            reader = rows.sparkSession.read.schema(rows.schema)
+            apply(reader.parquet(f"{folder}/loads/_period={revision.batch}"), str(revision))

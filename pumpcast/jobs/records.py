@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.operators.evaluation import FORECAST_KEY, NEWEST_FORECAST, is_usable, latest_forecasts
 from pumpcast.operators.history import EPOCH_KEY, HISTORY_COLUMNS, distinct_epochs, epoch_loss
-from pumpcast.sources.tables import KeyedTable, StoredTable
+from pumpcast.sources.tables import KeyedTable, RevisedTable
 
 
 class CurrentForecasts:
@@ -15,7 +15,7 @@ class CurrentForecasts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.current = KeyedTable(spark, f"{path}/current", FORECAST_KEY, newest_by=NEWEST_FORECAST)
-        self.quarantine = StoredTable(spark, f"{path}/quarantine")
+        self.quarantine = RevisedTable(spark, f"{path}/quarantine")
 
     def merge(self, forecasts: DataFrame, load_id: str) -> None:
         """Upsert the usable forecasts and set the others aside. A replayed load changes nothing."""

@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpcast.cluster import checkpoint
 from pumpcast.domain import DAY_KEY, WINDOW_KEY, WindowShape
 from pumpcast.functions.columns import is_one_of
 from pumpcast.functions.timestamps import day_number
 from pumpcast.operators.cleaning import to_readings
-from pumpcast.operators.joins import as_broadcast, fetch_if_small, join_on
+from pumpcast.operators.joins import broadcast_if_few, join_on, union_all
 from pumpcast.operators.windows import cut_blocks, number_readings, only_windows
-from pumpcast.sources.tables import KeyedTable, StoredTable
+from pumpcast.sources.tables import KeyedTable, RevisedTable, batch_of
 
 # Stored readings get a folder per period of this many days, and are sorted by day within its files.
 PERIOD_DAYS = 28
@@ -22,44 +23,57 @@ PERIOD_DAYS = 28
 class WindowStore:
     """Keeps all readings, and cuts again just the patient-days that a load touches.
 
-    A late reading may shift, add or void its day's windows. Days only grow, so a block that was full stays full;
-    storing voided blocks as well is therefore all it takes to retire the windows that they replace.
+    A late reading may shift, add or void its day's windows. While days only grow, a block that was full stays full;
+    storing voided blocks as well is then all it takes to retire the windows that they replace.
     """
 
     def __init__(self, spark: SparkSession, path: str, shape: WindowShape = WindowShape()) -> None:
         self._shape = shape
-        self._readings = StoredTable(spark, f"{path}/readings", partition_by=["period_no"])
-        self._blocks = KeyedTable(spark, f"{path}/blocks", key=WINDOW_KEY, wide_rows=True)
+        self._readings = RevisedTable(spark, f"{path}/readings", partition_by=["period_no"])
+        self.blocks = KeyedTable(spark, f"{path}/blocks", key=WINDOW_KEY, wide_rows=True)
 
     def apply(self, log: DataFrame, load_id: str) -> None:
-        """Merge a load of raw log rows. A finished load is skipped, and an interrupted one is completed."""
-        if self._blocks.has_load(load_id):
+        """Merge a load of raw log rows. A finished load is skipped, and an interrupted one is completed.
+
+        If the id is a ``Revision``, the load replaces the earlier ones of its batch.
+        """
+        if self.blocks.has_load(load_id):
             return
-        readings = to_readings(log).withColumn("day_no", day_number("log_date"))
+        batch = batch_of(load_id)
+        readings = to_readings(log).withColumns({"day_no": day_number("log_date"), "batch": F.lit(batch)})
         readings = readings.withColumn("period_no", F.floor(F.col("day_no") / PERIOD_DAYS))
         self._readings.append(readings.sortWithinPartitions("period_no", "day_no", "ptid"), load_id)
-        full_blocks = self._cut_days_touched_by(load_id).where(F.col("n_readings") == self._shape.length)
-        self._blocks.upsert(full_blocks.withColumn("last_load", F.lit(load_id)), load_id)
 
-    def windows(self) -> DataFrame:
-        """The current windows; ``last_load`` names the latest load that touched their patient-day."""
-        return only_windows(self._blocks.read(), keep=["last_load"])
-
-    def compact(self) -> None:
-        """Merge the folders of all loads, after which ``windows`` is a plain scan."""
-        self._readings.compact()
-        self._blocks.compact()
-
-    def _cut_days_touched_by(self, load_id: str) -> DataFrame:
-        """The blocks of the load's patient-days, from all their stored readings. The scan skips other dates."""
-        days = self._readings.read_load(load_id).select("ptid", "day_no").distinct()
-        fetched = fetch_if_small(days)
-        if fetched is None:
-            fetched = days.select("day_no").distinct().collect()
-        else:
-            days = as_broadcast(fetched, days)
-        day_nos = {row.day_no for row in fetched}
-        in_periods = is_one_of("period_no", {day_no // PERIOD_DAYS for day_no in day_nos})
-        nearby = self._readings.read().where(in_periods & is_one_of("day_no", day_nos))
+        others = [revision for revision in self._readings.revisions() if str(revision) != load_id]
+        versions = [load_id, *(str(revision) for revision in others if revision.batch == batch)]
+        days = checkpoint(union_all(map(self._readings.read_load, versions)).select(*DAY_KEY, "day_no").distinct())
+        per_day = dict(days.groupBy("day_no").count().collect())
+        days = broadcast_if_few(days, sum(per_day.values()))
+        in_periods = is_one_of("period_no", {day_no // PERIOD_DAYS for day_no in per_day})
+        nearby = self._readings.read().where(in_periods & is_one_of("day_no", per_day))
         touched = join_on(nearby, days, days.columns, "left_semi")
-        return number_readings(touched, partial(cut_blocks, shape=self._shape), nearby.groupBy(*DAY_KEY).count())
+
+        blocks = number_readings(touched, partial(cut_blocks, shape=self._shape), nearby.groupBy(*DAY_KEY).count())
+        blocks = blocks.where(F.col("n_readings") == self._shape.length)
+        if any(revision.batch >= batch for revision in others):
+            self.blocks.upsert(self._out_of_turn(checkpoint(blocks), touched, days), load_id)
+        else:
+            self.blocks.upsert(blocks.withColumn("last_load", F.lit(batch)), load_id)
+
+    def windows(self) -> DataFrame:
+        """The current windows; ``last_load`` names the latest batch with a reading of their patient-day."""
+        return only_windows(self.blocks.read(), keep=["last_load"])
+
+    def compact(self, when_over: int = 1) -> None:
+        """Merge the folders of all loads if there are more than ``when_over``. ``windows`` is then a plain scan."""
+        self._readings.compact(when_over)
+        self.blocks.compact(when_over)
+
+    def _out_of_turn(self, blocks: DataFrame, touched: DataFrame, days: DataFrame) -> DataFrame:
+        """A load that replaces or precedes others need not be its days' latest, and may take readings away."""
+        dated = join_on(blocks, touched.groupBy(*DAY_KEY).agg(F.max("batch").alias("last_load")), DAY_KEY)
+        if not self.blocks.exists():
+            return dated
+        stored = join_on(self.blocks.read().select(*WINDOW_KEY), days, DAY_KEY, "left_semi")
+        vanished = join_on(stored, blocks, WINDOW_KEY, "left_anti").withColumn("is_window", F.lit(False))
+        return dated.unionByName(vanished, allowMissingColumns=True)

@@ -17,7 +17,6 @@ from pumpcast.domain import CHANNELS, CHANNELS_WITH_IOB, SPLITS, InsulinAction
 from pumpcast.functions.scaling import array_of
 from pumpcast.model.transforms import Moments, TrainStatistics
 from pumpcast.operators.features import flatten_steps
-from pumpcast.operators.joins import fetch_if_small
 from pumpcast.sources.literals import small_frame
 
 MAX_DATASETS = 1000
@@ -72,8 +71,8 @@ def _moments(rows: DataFrame, by: Sequence[str], channels: Sequence[str]) -> Dat
 
 
 def _fetch(moments: DataFrame) -> list[Row]:
-    rows = fetch_if_small(moments, len(SPLITS) * MAX_DATASETS)
-    if rows is None:
+    rows = moments.take(len(SPLITS) * MAX_DATASETS + 1)
+    if len(rows) > len(SPLITS) * MAX_DATASETS:
         raise ValueError(f"more than {MAX_DATASETS} context lengths; each length is meant to be a dataset")
     return rows
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.sources.literals import small_frame
+from pumpcast.cluster import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -20,22 +20,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def fetch_if_small(rows: DataFrame, max_rows: int | None = None) -> list[Row] | None:
-    """All of ``rows``, or None if there are more than ``max_rows`` (by default, too many to broadcast)."""
-    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    fetched = rows.take(max_rows + 1)
-    return fetched if len(fetched) <= max_rows else None
-
-
-def as_broadcast(fetched: Iterable[Row], like: DataFrame) -> DataFrame:
-    """What ``fetch_if_small(like)`` gave, as the broadcast side of a join."""
-    return F.broadcast(small_frame(like.sparkSession, (row.asDict() for row in fetched), like.schema))
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast narrow rows that have been counted, if there are few; otherwise leave them to a shuffle join."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast narrow rows if there prove to be few of them; otherwise leave them to a shuffle join."""
-    fetched = fetch_if_small(rows)
-    return rows if fetched is None else as_broadcast(fetched, rows)
+    """``broadcast_if_few`` for rows of unknown number. They are computed once, whichever way the join goes."""
+    stored = checkpoint(rows)
+    return broadcast_if_few(stored, stored.count())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

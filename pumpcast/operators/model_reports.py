@@ -9,7 +9,7 @@ from pumpcast.functions.arrays import last_glucose
 from pumpcast.functions.metrics import persistence_mae
 from pumpcast.model.forecaster import Forecaster
 from pumpcast.operators.evaluation import measure_errors, with_errors
-from pumpcast.operators.joins import broadcast_if_small
+from pumpcast.operators.joins import broadcast_if_few
 from pumpcast.operators.scoring import Scorer, score_windows
 from pumpcast.sources.literals import small_frame
 
@@ -48,5 +48,6 @@ def _score_with_each(windows: DataFrame, scorer: Scorer) -> tuple[DataFrame, Dat
     rows = [spec.to_row() | {"n_parameters": spec.architecture.n_parameters} for spec in scorer.specs.values()]
     schema = "model_id string, variant_name string, context_len int, n_parameters bigint, y_scale double"
     models = small_frame(windows.sparkSession, rows, schema)
-    pairs = scorer.balance(windows).join(broadcast_if_small(models.select("model_id", "context_len")), "context_len")
+    lengths = broadcast_if_few(models.select("model_id", "context_len"), len(rows))
+    pairs = scorer.balance(windows).join(lengths, "context_len")
     return models, scorer.score(pairs.drop("context_len"), timed=True)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pumpcast.cluster import checkpoint, shuffle_partitions
-from pumpcast.operators.joins import as_broadcast, broadcast_if_small, join_on
+from pumpcast.operators.joins import broadcast_if_small, join_on
+from pumpcast.sources.literals import small_frame
 
 # No group of up to this many rows is ever divided among tasks.
 SMALL_GROUP_SETTING = "spark.pumpcast.smallGroupRows"
@@ -43,24 +44,23 @@ def number_divided(ordinary: DataFrame, hot: DataFrame | None, keys: Sequence[st
     return numbered if hot is None else numbered.unionByName(then(number_across_tasks(hot, keys, order, name)))
 
 
-def divide_by_group_size(rows: DataFrame, keys: Sequence[str],
-                         sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+def divide_by_group_size(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None,
+                         small_rows: int = SMALL_GROUP_ROWS) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups or None if there are no hot groups.
 
     A group is hot if it is not small and would fill more than half of an average shuffle partition. So there are
     fewer hot groups than twice the number of partitions, and their keys can be broadcast.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    limit = max(small, (n_rows or 0) // (2 * shuffle_partitions(spark)))
-    if (largest or 0) <= limit:
+    spark, whole = rows.sparkSession, Observation()
+    most_groups, small = 2 * shuffle_partitions(spark), int(spark.conf.get(SMALL_GROUP_SETTING, str(small_rows)))
+    sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).observe(whole, F.sum("count").alias("n_rows"))
+    largest = sizes.where(F.col("count") > small).orderBy(F.desc("count")).limit(most_groups).collect()
+    found = [group.asDict() for group in largest if group["count"] > whole.get["n_rows"] // most_groups]
+    if not found:
         return rows, None
 
-    hot_keys = sizes.where(F.col("count") > limit).select(*keys)
-    found = hot_keys.collect()
-    hot, leading = as_broadcast(found, hot_keys), {row[0] for row in found} - {None}
+    hot = F.broadcast(small_frame(spark, found, sizes.select(*keys).schema))
+    leading = {group[keys[0]] for group in found} - {None}
     candidates = rows
     if len(leading) <= _MAX_LISTED_KEYS:
         # Unlike the join, a list of values for the leading key reaches the scan.

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.cluster import output_folder
 from pumpcast.domain import DAY_KEY, WINDOW_KEY, WindowShape
 from pumpcast.jobs import datasets
-from pumpcast.jobs.loads import calendar_loads
+from pumpcast.jobs.loads import apply_calendar_loads
 from pumpcast.jobs.window_store import WindowStore
 from pumpcast.operators import batches, splits, windows
 from pumpcast.operators.features import to_float32
@@ -19,10 +18,11 @@ from pumpcast.operators.window_quality import measure_time_gaps, measure_yield
 from pumpcast.sources.catalog import read_log, read_table
 from pumpcast.sources.datasets import read_dataset, write_dataset
 from pumpcast.sources.exports import EXPORT_HEADER, restore_export_files
-
-logger = logging.getLogger(__name__)
+from pumpcast.sources.literals import small_frame
+from pumpcast.sources.reports import store_report
 
 _DATASET_COLUMNS = (*WINDOW_KEY, "start_ts", "split_name", "x", "y")
+_SHAPE_SCHEMA = "context_len int, n_steps int, n_channels int, n_targets int"
 
 
 def build_dataset(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -52,8 +52,8 @@ def refresh_windows(spark: SparkSession, data_dir: str, output: str | None = Non
                     shape: WindowShape = WindowShape(60)) -> DataFrame:
     """Merge the log into a stored window table month by month of arrival, cutting only touched days again."""
     store = WindowStore(spark, output_folder(spark, output), shape)
-    for month, load in calendar_loads(read_log(spark, data_dir), "received_at"):
-        store.apply(load, month)
+    apply_calendar_loads(read_log(spark, data_dir).drop("pump_serial", "remark"), "received_at",
+                         store.blocks.revisions(), store.apply)
     return store.windows().withColumn("last_load", F.col("last_load").cast("date"))
 
 
@@ -77,10 +77,11 @@ def window_time_gaps(spark: SparkSession, data_dir: str, shape: WindowShape = Wi
     return windows.number_log(read_log(spark, data_dir), partial(measure_time_gaps, shape=shape))
 
 
-def single_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the archived windows that lie within one calendar day, and log how many do not."""
+def single_day_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the archived windows that lie within one calendar day, and report how many do not."""
     archive = read_table(spark, data_dir, "window_archive")
-    logger.info("%d windows cross midnight and are dropped", archive.where(~windows.lies_within_one_day()).count())
+    counts = F.count("*").alias("n_windows"), F.count_if(~windows.lies_within_one_day()).alias("n_dropped")
+    store_report(archive.agg(*counts), output_folder(spark, output))
     return windows.keep_single_day_windows(archive).select("window_id", "context_len", "split_name", "ptid", "log_date")
 
 
@@ -91,11 +92,15 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_and_load_split(spark: SparkSession, data_dir: str, output: str | None = None,
                          split: str = "train") -> DataFrame:
-    """Store the archived windows as datasets, then load one split in 32-bit floats, as a trainer receives it."""
-    output = output_folder(spark, output)
-    write_dataset(read_table(spark, data_dir, "window_archive"), output)
-    for stored in sorted(splits.split_summary(read_dataset(spark, output)).collect()):
-        logger.info("%s: %s", output, stored.asDict())
+    """Store the archived windows as datasets and report their splits, then load one in 32-bit floats for a trainer."""
+    output, written = output_folder(spark, output), Observation()
+    shape = "context_len, size(x) as n_steps, size(get(x, 0)) as n_channels, size(y) as n_targets"
+    archive = read_table(spark, data_dir, "window_archive")
+    write_dataset(archive.observe(written, F.expr(f"collect_set(struct({shape})) as shapes")), output)
+    # The shapes were seen on the way and the counts come from the files' footers, so no tensor is read again.
+    shapes = small_frame(spark, (row.asDict() for row in written.get["shapes"]), _SHAPE_SCHEMA)
+    sizes = read_dataset(spark, output).groupBy("context_len", "split_name").agg(F.count("*").alias("n_windows"))
+    store_report(sizes.join(shapes, "context_len"), output)
     return to_float32(read_dataset(spark, output, split)).selectExpr(
         "window_id", "context_len", "size(x) as n_steps", "size(x[0]) as n_channels", "size(y) as n_targets", "x", "y"
     )

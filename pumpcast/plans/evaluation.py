@@ -6,37 +6,36 @@ runs or windows are left out.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.cluster import output_folder
 from pumpcast.functions.metrics import residual
-from pumpcast.jobs.loads import calendar_loads
+from pumpcast.jobs.loads import apply_calendar_loads
 from pumpcast.jobs.records import CurrentForecasts
 from pumpcast.operators import evaluation
 from pumpcast.operators.evaluation import FORECAST_KEY, STUDY_CELL
 from pumpcast.operators.history import epoch_times
 from pumpcast.sources.catalog import read_table
-from pumpcast.sources.tables import StoredTable
-
-logger = logging.getLogger(__name__)
+from pumpcast.sources.reports import store_report
+from pumpcast.sources.tables import RevisedTable, batch_of
 
 
 def append_scored_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the forecast log to a stored table month by month, keeping every row and no month twice."""
-    table = StoredTable(spark, output_folder(spark, output))
-    for month, batch in calendar_loads(read_table(spark, data_dir, "forecast_log"), "scored_at"):
-        table.append(batch.withColumn("batch_month", F.lit(month).cast("date")), month)
+    """Append the forecast log to a stored table month by month, keeping every row. A grown month is replaced."""
+    table = RevisedTable(spark, output_folder(spark, output))
+
+    def append(batch: DataFrame, load_id: str) -> None:
+        table.append(batch.withColumn("batch_month", F.lit(batch_of(load_id)).cast("date")), load_id)
+
+    apply_calendar_loads(read_table(spark, data_dir, "forecast_log"), "scored_at", table.revisions(), append)
     return table.read()
 
 
 def upsert_latest_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the forecast log quarter by quarter into a table of the current forecast per run and window."""
-    forecasts = CurrentForecasts(spark, output_folder(spark, output))
-    for quarter, load in calendar_loads(read_table(spark, data_dir, "forecast_log"), "scored_at", "quarter"):
-        forecasts.merge(load, quarter)
+    log, forecasts = read_table(spark, data_dir, "forecast_log"), CurrentForecasts(spark, output_folder(spark, output))
+    apply_calendar_loads(log, "scored_at", forecasts.current.revisions(), forecasts.merge, "quarter")
     return forecasts.current.read()
 
 
@@ -45,9 +44,9 @@ def audit_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.audit_forecasts(*_tables(spark, data_dir))
 
 
-def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every forecast step with the glucose that was measured, and log how many forecasts could not be used."""
-    logger.info("forecast log: %s", audit_forecast_log(spark, data_dir).first().asDict())
+def align_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pair every forecast step with the glucose that was measured, and report how many forecasts could not be used."""
+    store_report(audit_forecast_log(spark, data_dir), output_folder(spark, output))
     return evaluation.align_forecasts(_matched(spark, data_dir)).select(
         *FORECAST_KEY, "steps_ahead", "forecast_id", "actual_cgm", "predicted_cgm", residual().alias("residual")
     )

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 _WRITE_BYTES = 2**22
@@ -17,6 +18,25 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
+def file_version() -> Column:
+    """For a row of a file scan: the path, size and modification time of its file."""
+    return F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def count_files(scan: DataFrame) -> int:
+    """The number of files that Spark has listed for a scan. Their paths stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Spark's listing for a scan, a ``uri`` per file, also for files of zero bytes. It does not pass through Python."""
+    spark = scan.sparkSession
+    to_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = spark._jsparkSession.createDataset(to_sequence(scan._jdf.inputFiles()), as_text)
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
@@ -36,11 +56,15 @@ class Folder:
 
     def write(self, name: str, content: bytes) -> None:
         """Create a file that is either complete or absent."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft, False)) as stream:
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._child(draft), False)) as stream:
             for start in range(0, len(content), _WRITE_BYTES):
                 stream.write(content[start : start + _WRITE_BYTES])
-        if not self._fs.rename(draft, self._child(name)):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Publish a finished file or folder under a name that is not yet taken."""
+        if not self._fs.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
     @contextmanager

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import io
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -25,6 +25,22 @@ from pumpcast.sources.files import Folder
 
 _COMMIT = "commit_no"
 _FOLDERS = f"{_COMMIT}=*"
+_LOAD = "load_id"
+
+
+class Revision(NamedTuple):
+    """As a load id: one version of a batch that may be handed in again with other rows, such as an open month."""
+
+    batch: str
+    number: int
+    content: str
+
+    def __str__(self) -> str:
+        return f"{self.batch}@{self.number}@{self.content}"
+
+
+def batch_of(load_id: str) -> str:
+    return load_id.partition("@")[0]
 
 
 class _Commit(NamedTuple):
@@ -57,6 +73,11 @@ class StoredTable:
     def has_load(self, load_id: str) -> bool:
         return bool(self._commits_of(load_id))
 
+    def revisions(self) -> list[Revision]:
+        """The revisions among the loads that the table has taken, newest first."""
+        parts = (commit.load_id.split("@") for commit in self._commits(quote("*@*@*.json", safe="*")))
+        return [Revision(batch, int(number), content) for batch, number, content in parts]
+
     def replace(self, rows: DataFrame | pa.Table, notes: Mapping | None = None, load_id: str | None = None) -> None:
         """Make ``rows`` the whole table. ``notes`` are a few JSON values that change together with it.
 
@@ -68,7 +89,7 @@ class StoredTable:
         self._write(rows, "append", load_id, None)
 
     def read(self) -> DataFrame:
-        return self._scan(self._live()).drop(_COMMIT)
+        return self._current()
 
     def read_load(self, load_id: str) -> DataFrame:
         return self._scan(self._commits_of(load_id)).drop(_COMMIT)
@@ -79,7 +100,7 @@ class StoredTable:
     def compact(self, when_over: int = 1) -> None:
         """Rewrite the table as one folder if reading it takes more than ``when_over`` folders."""
         if len(self._live()) > when_over:
-            self.replace(self.read(), self.notes())
+            self.replace(self._current(), self.notes())
 
     def folders(self) -> list[str]:
         """The plain Spark output folders that make up the table, for tools that read files themselves."""
@@ -89,6 +110,10 @@ class StoredTable:
         """Replaced and abandoned folders, for a retention job to remove while nothing is writing."""
         return sorted({f"{self._data.path}/{name}" for name in self._data.names(_FOLDERS)} - set(self.folders()))
 
+    def _current(self) -> DataFrame:
+        """The rows that count, as they are stored."""
+        return self._scan(self._live()).drop(_COMMIT)
+
     def _write(self, rows: DataFrame | pa.Table, mode: str, load_id: str | None, notes: Mapping | None) -> None:
         if load_id and self.has_load(load_id):
             return
@@ -135,6 +160,21 @@ class StoredTable:
         return json.loads(self._markers.read(commit.marker))
 
 
+class RevisedTable(StoredTable):
+    """A table of appended loads, in which a ``Revision`` replaces the earlier ones of its batch."""
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        super().append(rows.withColumn(_LOAD, F.lit(load_id or "")), load_id)
+
+    def read(self) -> DataFrame:
+        return self._current().drop(_LOAD)
+
+    def _current(self) -> DataFrame:
+        newest = {}
+        replaced = [str(own) for own in self.revisions() if newest.setdefault(own.batch, own) != own]
+        return super()._current().where(~F.col(_LOAD).isin(replaced))
+
+
 class KeyedTable(StoredTable):
     """A table in which the rows that a load brings for a key replace that key's earlier rows.
 
@@ -153,9 +193,10 @@ class KeyedTable(StoredTable):
         """Merge ``rows``, which hold one version per key, unless a load of that id has been merged before."""
         self.append(rows, load_id)
 
-    def read(self) -> DataFrame:
+    def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of some keys. ``narrow`` picks all stored versions of those keys, before any are merged."""
         commits = self._live()
-        versions = self._scan(commits)
+        versions = narrow(self._scan(commits))
         if len(commits) == 1:
             return versions.drop(_COMMIT)
         newest_first = Window.partitionBy(self._key).orderBy([F.desc(name) for name in self._newest_by])
@@ -165,6 +206,9 @@ class KeyedTable(StoredTable):
         outdated = aged.where("_age > 1").select(*self._key, _COMMIT)
         return join_on(versions, broadcast_if_small(outdated), outdated.columns, "left_anti").drop(_COMMIT)
 
+    def _current(self) -> DataFrame:
+        return self.read_part(lambda versions: versions)
+
 
 def read_any_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a ``StoredTable``, or else the plain Parquet files at ``path``."""

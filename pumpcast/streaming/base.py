@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pumpcast.cluster import scratch_folder, ship_package
 
+# Tables that every micro-batch reads are compacted when they have grown to this many folders.
+COMPACT_AFTER = 32
+
 
 class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -44,10 +49,10 @@ def for_each_new(stream: DataFrame, id_column: str, store: Callable[[DataFrame,
     spark = stream.sparkSession
     ship_package(spark)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
         """Streaming deduplication has no partial step, and would send a whole storm of retries to one task."""
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out updates the state exactly once, whether ``store`` reads it twice or skips it. It also
@@ -56,4 +61,4 @@ def for_each_new(stream: DataFrame, id_column: str, store: Callable[[DataFrame,
             batch.write.parquet(f"{folder}/new")
             store(spark.read.schema(batch.schema).parquet(f"{folder}/new"), str(batch_id))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column]).writeStream.foreachBatch(handle)
+    return stream.where(is_first(id_column)).dropDuplicates([id_column]).writeStream.foreachBatch(handle)

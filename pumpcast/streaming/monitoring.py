@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pumpcast.functions.timestamps import calendar_day
-from pumpcast.operators.evaluation import attach_runs, attach_truth, is_usable, measure_errors, pool_errors
+from pumpcast.operators.evaluation import attach_runs, is_usable, measure_errors, pool_errors
 from pumpcast.sources.tables import StoredTable
 from pumpcast.streaming.base import StreamJob, for_each_new
+from pumpcast.streaming.lookups import BucketedLookup
 
 _KEY = ["scored_date", "variant_name"]
 
@@ -22,7 +23,8 @@ class ErrorMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, windows: DataFrame, runs: DataFrame) -> None:
         super().__init__(spark, output)
-        self._windows, self._runs = windows, runs
+        self._runs = runs
+        self._targets = BucketedLookup(windows.select("window_id", "y"), "window_id", f"{output}/targets")
         self._metrics = StoredTable(spark, f"{output}/metrics")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -33,7 +35,8 @@ class ErrorMonitor(StreamJob):
 
     def _add(self, forecasts: DataFrame, load_id: str) -> None:
         """The table has a row per day and variant, so it is simply written anew."""
-        dated = attach_truth(forecasts, self._windows).withColumn("scored_date", calendar_day("scored_at"))
+        matched = forecasts.join(self._targets.rows_for(forecasts, "window_id"), "window_id")
+        dated = matched.withColumn("scored_date", calendar_day("scored_at"))
         errors = attach_runs(measure_errors(dated, ["scored_date", "run_id"]), self._runs)
         if self._metrics.exists():
             errors = errors.unionByName(self._metrics.read(), allowMissingColumns=True)

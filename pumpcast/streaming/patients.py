@@ -12,25 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pumpcast.cluster import cached
+from pumpcast.cluster import cached, checkpoint, shuffle_partitions
 from pumpcast.domain import InsulinAction
+from pumpcast.functions.columns import is_one_of
 from pumpcast.functions.insulin import active_insulin, bolus_series
 from pumpcast.model.forecaster import Forecaster
 from pumpcast.operators.cleaning import reading_order, to_readings
-from pumpcast.operators.joins import join_on
+from pumpcast.operators.joins import broadcast_if_few, join_on
 from pumpcast.operators.recent import latest_contexts, merge_recent, recent_readings
 from pumpcast.operators.scoring import Scorer
+from pumpcast.sources.files import Folder
 from pumpcast.sources.tables import KeyedTable
-from pumpcast.streaming.base import StreamJob
+from pumpcast.streaming.base import COMPACT_AFTER, StreamJob
 
-# Every micro-batch reads the patient table, so it is compacted when it has grown to this many folders.
-COMPACT_AFTER = 32
+_BUCKET = "bucket_no"
 
 
 class _PatientJob(StreamJob):
+    """The patients are stored in hash buckets, as many as the first run has shuffle partitions."""
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._patients = KeyedTable(spark, f"{output}/patients", key=["ptid"])
+        self._patients = KeyedTable(spark, f"{output}/patients", key=["ptid"], partition_by=[_BUCKET])
+        folder = Folder(spark, output)
+        if not any(folder.names("n_buckets")):
+            folder.write("n_buckets", str(shuffle_partitions(spark)).encode())
+        self._bucket = F.pmod(F.xxhash64("ptid"), F.lit(int(folder.read("n_buckets"))))
 
     @abstractmethod
     def _update(self, readings: DataFrame, load_id: str) -> None:
@@ -45,9 +52,19 @@ class _PatientJob(StreamJob):
 
     def _with_stored(self, fresh: DataFrame) -> DataFrame:
         """Add the struct ``stored``: the same columns as they stand in the table, or null for a new patient."""
-        stored = self._patients.read() if self._patients.exists() else fresh.limit(0)
+        stored = fresh.limit(0)
+        if self._patients.exists():
+            fresh = checkpoint(fresh)
+            n_patients, buckets = fresh.agg(F.count("*"), F.collect_set(self._bucket)).first()
+            touched = broadcast_if_few(fresh.select("ptid"), n_patients)
+            stored = self._patients.read_part(
+                lambda versions: join_on(versions.where(is_one_of(_BUCKET, buckets)), touched, ["ptid"], "left_semi")
+            )
         return join_on(fresh, stored.select("ptid", F.struct(*fresh.columns).alias("stored")), ["ptid"], "left")
 
+    def _store(self, patients: DataFrame, load_id: str) -> None:
+        self._patients.upsert(patients.withColumn(_BUCKET, self._bucket).repartition(_BUCKET), load_id)
+
 
 class CurrentInsulin(_PatientJob):
     """Each patient's number of readings, latest time, latest glucose and insulin on board."""
@@ -75,7 +92,7 @@ class CurrentInsulin(_PatientJob):
                 "last_glucose": F.col("measured.value"),
                 "iob": active_insulin(bolus_series("recent.step"), self._insulin),
             }
-            self._patients.upsert(merged.withColumns(current), load_id)
+            self._store(merged.withColumns(current), load_id)
 
 
 class LiveForecasts(_PatientJob):
@@ -94,4 +111,4 @@ class LiveForecasts(_PatientJob):
         merged = merged.withColumn("recent", merge_recent("recent", "stored.recent", depth))
         changed = merged.where("recent is distinct from stored.recent").select("ptid", "recent")
         contexts = latest_contexts(changed, depth).withColumn("model_id", F.lit(self._spec.model_id))
-        self._patients.upsert(self._scorer.score(contexts), load_id)
+        self._store(self._scorer.score(contexts), load_id)

@@ -11,7 +11,7 @@ from pumpcast.jobs.ingest import accepted, quarantined, with_status
 from pumpcast.jobs.window_store import WindowStore
 from pumpcast.operators.cleaning import as_readings, with_device_time
 from pumpcast.sources.exports import EXPORT_HEADER, parse_export
-from pumpcast.streaming.base import StreamJob
+from pumpcast.streaming.base import COMPACT_AFTER, StreamJob
 
 _LINE_SCHEMA = """line_text string, reason string, ptid bigint, ts timestamp_ntz, log_date date, glucose double,
     basal double, meal double, bolus double, status string"""
@@ -51,7 +51,11 @@ class LiveWindows(StreamJob):
         self.store = WindowStore(spark, output, shape)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda log, batch_id: self.store.apply(log, str(batch_id)))
+        def handle(log: DataFrame, batch_id: int) -> None:
+            self.store.apply(log, str(batch_id))
+            self.store.compact(when_over=COMPACT_AFTER)
+
+        return stream.writeStream.foreachBatch(handle)
 
     def result(self) -> DataFrame:
         return self.store.windows().drop("last_load")

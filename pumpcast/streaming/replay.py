@@ -1,37 +1,72 @@
-"""Backfilling a streaming job from a stored table, in several micro-batches. The rows are not altered."""
+"""Feeding a streaming job from a stored table, in several micro-batches. The rows are not altered.
+
+The table may grow between runs; each run delivers just the rows that are new.
+"""
 
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pumpcast.sources.files import Folder, count_files, file_stream, file_version
 
-from pumpcast.sources.files import file_stream
-from pumpcast.sources.tables import StoredTable
+_IN_PLACE = "streamed-in-place"
 
 
 def replay(scan: DataFrame, path: str, landing: str, n_batches: int = 3) -> DataFrame:
     """Stream the columns of ``scan``, which reads the Parquet table at ``path``.
 
-    A table of enough files is streamed where it lies. Only one of too few is first copied to ``landing``.
+    A table of enough files is streamed where it lies, and must then grow by new files. Any other is copied to
+    ``landing`` in smaller files. The first run's choice is recorded there and kept, as the checkpoint depends on it.
     """
-    n_files = len(scan.inputFiles())
-    if n_files < n_batches:
-        return _land_and_stream(scan, landing, "parquet", n_batches)
-    return file_stream(scan.sparkSession, math.ceil(n_files / n_batches)).load(path, "parquet", scan.schema)
+    folder, n_files = Folder(scan.sparkSession, landing), count_files(scan)
+    if n_files >= n_batches and not any(folder.names("sources")):
+        folder.write(_IN_PLACE, path.encode())
+    if not any(folder.names(_IN_PLACE)):
+        return _land_and_stream(scan, folder, "parquet", n_batches)
+    if (recorded := folder.read(_IN_PLACE).decode()) != path:
+        raise ValueError(f"this output follows the table {recorded}, not {path}")
+    return file_stream(scan.sparkSession, max(1, math.ceil(n_files / n_batches))).load(path, "parquet", scan.schema)
 
 
 def replay_export(lines: DataFrame, landing: str, n_batches: int = 3) -> DataFrame:
     """Stream archived export lines, which land as text files."""
-    return _land_and_stream(lines.select("line_text"), landing, "text", n_batches)
-
-
-def _land_and_stream(rows: DataFrame, landing: str, file_format: str, n_batches: int) -> DataFrame:
-    """Land about one file per core and batch. They are landed once, so a stopped backfill finds the same ones."""
-    spark = rows.sparkSession
-    rows_per_file = math.ceil(rows.count() / (n_batches * spark.sparkContext.defaultParallelism))
-    files = StoredTable(spark, landing, file_format=file_format, options={"maxRecordsPerFile": rows_per_file})
-    if not files.exists():
-        files.replace(rows)
-    files_per_batch = max(1, math.ceil(len(files.read().inputFiles()) / n_batches))
-    return file_stream(spark, files_per_batch).load(files.folders()[0], file_format, rows.schema)
+    return _land_and_stream(lines.select("line_text"), Folder(lines.sparkSession, landing), "text", n_batches)
+
+
+def _land_and_stream(scan: DataFrame, landing: Folder, file_format: str, n_batches: int) -> DataFrame:
+    """Land the new rows as one more load, of about a file per core and batch, and stream all loads.
+
+    A load appears in one step, by a rename. Its name leads to the list of source files that are landed with it.
+    """
+    spark, token, loads = scan.sparkSession, uuid.uuid4().hex, f"{landing.path}/load-*"
+    tagged = scan.select("*", file_version().alias("_file"))
+    sizes = tagged.groupBy("_file").count()
+
+    def listed(name: str) -> DataFrame:
+        return spark.read.schema(sizes.schema).parquet(f"{landing.path}/sources/{name}")
+
+    sizes.write.parquet(f"{landing.path}/sources/{token}")
+    number, new, arrived = 0, scan, listed(token)
+    if newest := next(landing.names("load-*"), None):
+        _, number, last_token = newest.split("-")
+        arrived = arrived.exceptAll(listed(last_token))
+    n_rows, since = arrived.agg(F.sum("count"), F.min(F.unix_micros("_file.file_modification_time"))).first()
+    if newest and n_rows:
+        if listed(last_token).exceptAll(listed(token)).count():
+            # A file was rewritten, so only the rows themselves can tell what is new.
+            new = scan.exceptAll(spark.read.load(loads, file_format, scan.schema))
+        else:
+            recent = tagged.where(F.col("_file.file_modification_time") >= F.timestamp_micros(F.lit(since)))
+            new = recent.join(arrived, "_file", "left_semi").drop("_file")
+
+    n_files = n_batches * spark.sparkContext.defaultParallelism
+    if n_rows or not newest:
+        rows_per_file = math.ceil((n_rows or 1) / n_files)
+        n_files = math.ceil((n_rows or 1) / rows_per_file)
+        new.write.save(f"{landing.path}/draft-{token}", file_format, maxRecordsPerFile=rows_per_file)
+        landing.rename(f"draft-{token}", f"load-{int(number) + 1:010d}-{token}")
+    return file_stream(spark, math.ceil(n_files / n_batches)).load(loads, file_format, scan.schema)

@@ -28,6 +28,7 @@ from tests.odd_tables import write_tables
 def interrupted(spark, odd_dir, tmp_path, monkeypatch):
     """Runs a job on one half of a table, drops its last commit as a crash would, and restarts it on both halves."""
     monkeypatch.setattr("pumpcast.streaming.patients.COMPACT_AFTER", 1)
+    monkeypatch.setattr("pumpcast.streaming.readings.COMPACT_AFTER", 1)
 
     def run(name, job_class, *arguments):
         source, landing = pq.read_table(table_path(odd_dir, name)), tmp_path / "landing"
@@ -52,9 +53,10 @@ def test_clean_readings(interrupted, odd_dir):
     assert_same_rows(interrupted("export_lines", CleanReadings), run_sql(streams_sql.STREAM_CLEAN_READINGS, odd_dir))
 
 
-def test_live_windows(interrupted, odd_dir):
+def test_live_windows(spark, interrupted, odd_dir, tmp_path):
     result = interrupted("device_log", LiveWindows, WindowShape(30))
     assert_same_rows(result, run_sql(streams_sql.STREAM_WINDOWS, odd_dir))
+    assert len(StoredTable(spark, f"{tmp_path}/output/readings").folders()) == 1
 
 
 def test_current_insulin(interrupted, odd_dir):
@@ -113,4 +115,4 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, odd_dir, tmp_path):
         result = streams.stream_current_iob(spark, str(tmp_path), f"{tmp_path}/output")
     assert_same_rows(result, run_sql(streams_sql.STREAM_CURRENT_IOB, odd_dir))
     assert len(list(tmp_path.glob("output/checkpoint/commits/[0-9]"))) == 3
-    assert not (tmp_path / "output/landing").exists()
+    assert not list(tmp_path.glob("output/landing/**/*.parquet"))
