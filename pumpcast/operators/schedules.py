@@ -1,6 +1,6 @@
 """Replaying early stopping and learning-rate cuts over logged validation losses.
 
-Both rules read a run in order. So that no run has to fit one task, it is divided into chunks of epochs, and each
+Both rules read a run in order. A run that is too long for one task is divided into chunks of epochs, and each
 chunk is told the little that it needs to know about the earlier ones. Epochs without a log row are not counted.
 """
 
@@ -30,7 +30,12 @@ def select_best_epoch(epoch_log: DataFrame, patience: int = STOP_PATIENCE) -> Da
 
     An epoch improves if its validation loss is finite and strictly the lowest so far.
     """
-    epochs = _with_best_so_far(_in_chunks(epoch_log))
+    ordinary, long = divide_by_group_size(epoch_log, ["run_id"])
+    runs = _stop_and_best(_with_best_so_far(distinct_epochs(ordinary.repartition("run_id")), ["run_id"]), patience)
+    return runs if long is None else runs.unionByName(_stop_and_best(_across_chunks(_in_chunks(long)), patience))
+
+
+def _stop_and_best(epochs: DataFrame, patience: int) -> DataFrame:
     stops_here = F.col("place") - F.coalesce("best.place", F.lit(0)) == patience
     runs = epochs.groupBy("run_id").agg(
         F.min(F.when(stops_here, F.struct("place", "epoch_no", "best"))).alias("stop"),
@@ -47,12 +52,17 @@ def select_best_epoch(epoch_log: DataFrame, patience: int = STOP_PATIENCE) -> Da
     )
 
 
-def _with_best_so_far(epochs: DataFrame) -> DataFrame:
-    """Add each epoch's ``place`` in its run and ``best``, the loss, place and number of the best epoch up to it."""
-    before = Window.partitionBy("run_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+def _with_best_so_far(epochs: DataFrame, key: list[str]) -> DataFrame:
+    """Add each epoch's ``place`` within ``key`` and ``best``, the loss, place and number of the best epoch up to it."""
     candidate = F.when(is_finite("val_mae"), F.struct("val_mae", "place", "epoch_no"))
-    local = epochs.withColumn("place", F.count("*").over(_chunk_so_far()))
-    local = local.withColumn("best", F.min(candidate).over(_chunk_so_far()))
+    placed = epochs.withColumn("place", F.count("*").over(_so_far(key)))
+    return placed.withColumn("best", F.min(candidate).over(_so_far(key)))
+
+
+def _across_chunks(epochs: DataFrame) -> DataFrame:
+    """``_with_best_so_far`` for whole runs, from that for each of their chunks."""
+    before = Window.partitionBy("run_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    local = _with_best_so_far(epochs, _CHUNK_KEY)
     shifted_best = F.col("best").withField("place", F.col("best.place") + F.col("n_before"))
     carried = (
         local.groupBy(_CHUNK_KEY).agg(F.count("*").alias("n"), F.min("best").alias("best"))
@@ -89,8 +99,8 @@ def _states_at_chunk_starts(epochs: DataFrame, rule: Plateau) -> DataFrame:
     A loss that is not negative can only gain if it is the lowest so far; all other epochs need only be counted.
     """
     finite = F.when(is_finite("val_mae"), F.struct("val_mae", "epoch_no"))
-    may_gain = (finite == F.min(finite).over(_chunk_so_far())) | (F.col("val_mae") < 0)
-    marked = epochs.withColumns({"place": F.count("*").over(_chunk_so_far()), "may_gain": may_gain})
+    may_gain = (finite == F.min(finite).over(_so_far(_CHUNK_KEY))) | (F.col("val_mae") < 0)
+    marked = epochs.withColumns({"place": F.count("*").over(_so_far(_CHUNK_KEY)), "may_gain": may_gain})
     lows = F.sort_array(F.collect_list(F.when(F.col("may_gain"), F.struct("place", "val_mae"))))
     chunks = marked.groupBy(_CHUNK_KEY).agg(F.count("*").alias("n_epochs"), lows.alias("lows"))
     schema = StructType([*chunks.select(_CHUNK_KEY).schema, *StructType.fromDDL("start array<double>")])
@@ -133,5 +143,5 @@ def _in_chunks(epoch_log: DataFrame) -> DataFrame:
     return distinct_epochs(epoch_log).select(*EPOCH_KEY, "val_mae", chunk)
 
 
-def _chunk_so_far() -> WindowSpec:
-    return Window.partitionBy(_CHUNK_KEY).orderBy("epoch_no").rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(key: list[str]) -> WindowSpec:
+    return Window.partitionBy(key).orderBy("epoch_no").rowsBetween(Window.unboundedPreceding, 0)
