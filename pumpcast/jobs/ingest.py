@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.sources.exports import first_header, parse_export, read_export_lines
+from pumpcast.sources.exports import parse_export, parse_exports, read_export_lines
 from pumpcast.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -24,14 +24,14 @@ class IngestReport:
 def ingest_files(spark: SparkSession, path: str, output: str, header: str | None = None) -> IngestReport:
     """Replace the typed log at ``output``. Accepted and quarantined lines are written in one pass, side by side.
 
-    Columns are found by their names in ``header``, or else in the first header that the files hold.
+    Each file's columns are found by their names in its own header, unless ``header`` is given for all.
     """
     lines, seen, parsed = read_export_lines(spark, path), Observation(), Observation()
-    rows = parse_export(lines.observe(seen, F.count("*").alias("n")), header or first_header(lines))
+    rows = parse_export(lines.observe(seen, F.count("*").alias("n")), header) if header else parse_exports(lines)
     rows = rows.observe(parsed, F.count("*").alias("n"), F.count("reason").alias("n_bad"))
     StoredTable(spark, output, partition_by=["status"]).replace(with_status(rows))
     n_data, n_bad = parsed.get["n"], parsed.get["n_bad"]
-    report = IngestReport(seen.get["n"] - n_data, n_bad, n_data - n_bad)
+    report = IngestReport((seen.get["n"] if header else lines.count()) - n_data, n_bad, n_data - n_bad)
     logger.info("%s: %s", output, report)
     return report
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pumpcast.cluster import checkpoint
 from pumpcast.functions.columns import evaluated_once
+from pumpcast.operators.joins import broadcast_if_few
 from pumpcast.sources.files import file_stream
 from pumpcast.sources.tables import StoredTable
 
@@ -23,6 +26,7 @@ REQUIRED_FIELDS = {
     "bolusdelivprev": "double",
 }
 OPTIONAL_FIELDS = {"recid": "bigint"}
+MAX_HEADERS = 100
 _TYPE_SHAPES = {"bigint": r"\A[0-9]{1,18}\z", "double": r"\A-?[0-9]+(?:\.[0-9]+)?\z"}
 
 # Titles become lower-case column names. These get other names, most because ingestion adds columns so named.
@@ -32,9 +36,10 @@ _RENAMED = {"pumpserial": "pump_serial"} | {name: f"{name}_field" for name in ("
 def read_device_log(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan well-formed exports with Spark's CSV reader, inferring the types unless a schema is given.
 
-    Files that may hold malformed lines belong with ``read_export_lines`` and ``parse_export``.
+    All files must have the same header, and a schema must name its titles in their order; anything else is an error.
+    Files that differ, or that may hold malformed lines, belong with ``read_export_lines`` and ``parse_exports``.
     """
-    log = spark.read.csv(path, schema, sep="|", header=True, inferSchema=schema is None)
+    log = spark.read.csv(path, schema, sep="|", header=True, inferSchema=schema is None, enforceSchema=False)
     return log.toDF(*map(_column_name, log.columns))
 
 
@@ -42,16 +47,30 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
-def stream_export_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The lines of export files as they land in a folder."""
-    return file_stream(spark, files_per_batch).text(path).toDF("line_text")
+def stream_export_lines(spark: SparkSession, path: str, header: str = EXPORT_HEADER,
+                        files_per_batch: int = 1000) -> DataFrame:
+    """The lines of export files as they land in a folder. A file with another header stops the stream."""
+    return _refuse_other_headers(file_stream(spark, files_per_batch).text(path).toDF("line_text"), header)
 
 
-def first_header(lines: DataFrame) -> str:
-    """The header of exports whose columns are not the standard ones. All files must share it."""
-    names_a_patient_column = F.col("line_text").rlike(r"(?i)(\A|\|)PtID(\||\z)")
-    found = lines.where(names_a_patient_column).first()
-    return found.line_text if found else EXPORT_HEADER
+def parse_exports(lines: DataFrame) -> DataFrame:
+    """``parse_export`` for ``read_export_lines``, with each file parsed by its own header.
+
+    A file without a header takes the one that all others share, or else the standard one. A column that only some
+    files have is null in the rest. A file that holds two conflicting headers is an error.
+    """
+    tagged = lines.select("line_text", F.col("_metadata.file_path").alias("file"))
+    own = checkpoint(tagged.where(_is_header()).groupBy("file").agg(F.min("line_text").alias("header")))
+    headers = sorted(header for (header,) in own.select("header").distinct().take(MAX_HEADERS + 1))
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"the files have more than {MAX_HEADERS} different headers; load them in groups")
+    if len(headers) <= 1:
+        parts = {headers[0] if headers else EXPORT_HEADER: lines}
+    else:
+        headed = tagged.join(broadcast_if_few(own, own.count()), "file", "left").fillna(EXPORT_HEADER, "header")
+        parts = {header: headed.where(F.col("header") == header) for header in [*headers, EXPORT_HEADER]}
+    parsed = (parse_export(_refuse_other_headers(part, header), header) for header, part in parts.items())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parsed)
 
 
 def is_data_line(header: str = EXPORT_HEADER) -> Column:
@@ -110,6 +129,20 @@ def restore_export_files(lines: DataFrame, path: str) -> str:
     return files.folders()[0]
 
 
+def _is_header() -> Column:
+    """Whether a line consists of titles, of which one names the patient."""
+    return F.col("line_text").rlike(r"(?i)\A(?=[a-z])(?!.*\|[0-9|-])(?:.*\|)?PtID(?:\||\z)")
+
+
+def _refuse_other_headers(lines: DataFrame, header: str) -> DataFrame:
+    """Fail on a header that names another column in some place, whose lines would be parsed into the wrong channels."""
+    line, expected = F.lower("line_text"), F.lit(header.lower())
+    conflicts = _is_header() & ~F.startswith(line, expected) & ~F.startswith(expected, line)
+    message = F.concat(F.lit(f"expected the export header {header} but found "), "line_text")
+    checked = F.when(conflicts, F.raise_error(message)).otherwise(F.col("line_text"))
+    return lines.select(evaluated_once(checked).alias("line_text"))
+
+
 def _split_lines(lines: DataFrame, n_fields: int) -> DataFrame:
     return lines.withColumn("fields", F.split("line_text", r"\|", n_fields + 1))
 

@@ -73,6 +73,20 @@ def test_columns_are_found_by_their_header_names(spark, tmp_path):
     assert rows(cleaning.to_readings(read_device_log(spark, str(path)))) == rows(strict)
 
 
+def test_each_file_is_parsed_by_its_own_header(spark, tmp_path):
+    standard = f"{EXPORT_HEADER}\n7|1/5/2020 1:00:00 PM|150|0.1|2|3|QX\n"
+    swapped = "BasalDelivPrev|CGMVal|DeviceDtTm|BolusDelivPrev|MealBolus|ptid\n0.1|150|1/5/2020 1:00:00 PM|3|2|8\n"
+    for name, text in {"a.txt": standard, "b.txt": swapped, "glued.log": standard + swapped}.items():
+        (tmp_path / name).write_text(text)
+    assert ingest_files(spark, f"{tmp_path}/*.txt", f"{tmp_path}/log") == IngestReport(2, 0, 2)
+    readings = cleaning.to_readings(read_ingested(spark, f"{tmp_path}/log")).drop("ts", "log_date")
+    assert rows(readings) == [(ptid, 150, 0.1, 2, 3) for ptid in (7, 8)]
+    with pytest.raises(Exception, match="expected the export header"):
+        ingest_files(spark, f"{tmp_path}/glued.log", f"{tmp_path}/log")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_device_log(spark, f"{tmp_path}/*.txt").collect()
+
+
 def test_a_header_without_glucose_is_an_error(spark, tmp_path):
     (tmp_path / "export.txt").write_text("PtID|DeviceDtTm\n7|x")
     with pytest.raises(ValueError, match="cgmval"):
