@@ -23,7 +23,7 @@ def replay(scan: DataFrame, path: str, landing: str, n_batches: int = 3) -> Data
     ``landing`` in smaller files. The first run's choice is recorded there and kept, as the checkpoint depends on it.
     """
     folder, n_files = Folder(scan.sparkSession, landing), count_files(scan)
-    if n_files >= n_batches and not any(folder.names("sources")):
+    if n_files >= n_batches and not any(folder.names(f"{{sources,{_IN_PLACE}}}")):
         folder.write(_IN_PLACE, path.encode())
     if not any(folder.names(_IN_PLACE)):
         return _land_and_stream(scan, folder, "parquet", n_batches)
