@@ -20,24 +20,27 @@ from pumpcast.jobs.training import train_model
 from pumpcast.model.settings import COMPACT, VARIANTS, TrainingSettings
 from pumpcast.operators.model_reports import evaluate_models
 from pumpcast.operators.scoring import Scorer, predict
+from pumpcast.operators.serving import answer_requests, resolve_requests
 from pumpcast.operators.splits import split_summary
 from pumpcast.plans import named_queries
 from pumpcast.session import build_session
-from pumpcast.sources.contexts import read_contexts, stream_context_files
+from pumpcast.sources.contexts import read_context_files, stream_context_files
 from pumpcast.sources.datasets import select_windows
-from pumpcast.sources.exports import stream_export_lines
+from pumpcast.sources.exports import EXPORT_HEADER, stream_export_lines
 from pumpcast.sources.forecasts import read_forecasts, write_forecasts
-from pumpcast.sources.models import ModelStore, load_model
+from pumpcast.sources.models import ModelStore, load_model, release_model
 from pumpcast.sources.runs import RunFolder
 from pumpcast.sources.tables import read_any_parquet
 from pumpcast.streaming.readings import CleanReadings
-from pumpcast.streaming.serving import FolderForecasts
+from pumpcast.streaming.serving import WatchedFolder
 
 _ARGUMENTS = {
     "log": "pump log: pipe-delimited export files or, with --parquet, a typed table",
     "files": "pipe-delimited export files",
     "dataset": "windows with context_len, split_name, x and y",
     "contexts": "a .npy file or a folder of them",
+    "requests": "Parquet table of forecast requests",
+    "context_files": "Parquet table of the files that requests name",
     "models": "folder of saved models, such as <runs>/<name>/model",
     "model_id": "name of a saved model",
     "tuned_id": "name under which the tuned model is saved beside it",
@@ -88,9 +91,15 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     sub.add_argument("--updates", type=int, default=10)
     sub.add_argument("--learning-rate", type=float, default=1e-4)
     command("evaluate", _evaluate, "dataset", "models").add_argument("--split", default="test")
-    command("predict", _predict, "contexts", "models", "model_id", "output")
-    _add_interval(command("watch", _watch, "contexts", "models", "model_id", "output"))
-    _add_interval(command("follow", _follow, "files", "output"))
+    command("release", _release, "models", "model_id").add_argument("--to", help="folder of releases, if not models")
+    _add_precision(command("serve", _serve, "requests", "context_files", "models", "model_id", "output"))
+    _add_precision(command("predict", _predict, "contexts", "models", "model_id", "output"))
+    sub = command("watch", _watch, "contexts", "models", "model_id", "output")
+    _add_precision(sub)
+    _add_interval(sub)
+    sub = command("follow", _follow, "files", "output")
+    sub.add_argument("--header", default=EXPORT_HEADER, help="the header of all files; another one stops the job")
+    _add_interval(sub)
     command("query", _query, "data_dir").add_argument("query", choices=sorted(named_queries()), metavar="query")
     return parser.parse_args(argv)
 
@@ -142,22 +151,37 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(evaluate_models(windows, Scorer(spark, ModelStore.open(spark, args.models).load_groups())))
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Verify a saved model and mark it as fit for answering requests."""
+    release_model(spark, args.models, args.model_id, args.to)
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer each request with the released model that it names, or else with model_id, and store the answers."""
+    scorer = Scorer(spark, ModelStore.open(spark, args.models).released().load_groups(), args.precision)
+    requests = resolve_requests(read_any_parquet(spark, args.requests), default_model=args.model_id)
+    write_forecasts(answer_requests(requests, read_any_parquet(spark, args.context_files), scorer), args.output)
+    _show(read_forecasts(spark, args.output))
+
+
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast the next hour for .npy context files, and store the answers as JSON."""
-    contexts = read_contexts(spark, args.contexts).drop("dims")
-    write_forecasts(predict(contexts, load_model(spark, args.models, args.model_id)), args.output)
+    files, model = read_context_files(spark, args.contexts), load_model(spark, args.models, args.model_id)
+    write_forecasts(predict(files, model, args.precision), args.output)
     _show(read_forecasts(spark, args.output))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast each .npy file that lands in a folder, exactly once."""
-    job = FolderForecasts(spark, args.output, Scorer(spark, [[load_model(spark, args.models, args.model_id)]]))
+    scorer = Scorer(spark, [[load_model(spark, args.models, args.model_id)]], args.precision)
+    job = WatchedFolder(spark, args.output, scorer)
     job.start(stream_context_files(spark, args.contexts), args.every).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the readings of each standard export file that lands in a folder to <output>/readings."""
-    CleanReadings(spark, args.output).start(stream_export_lines(spark, args.files), args.every).awaitTermination()
+    """Append the readings of each export file that lands in a folder to <output>/readings."""
+    lines = stream_export_lines(spark, args.files, args.header)
+    CleanReadings(spark, args.output, args.header).start(lines, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,6 +193,10 @@ def _add_interval(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help='an interval such as "10 seconds"; without it, stop after the present files')
 
 
+def _add_precision(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--precision", choices=["float64", "float32"], default="float64")
+
+
 def _add_variant(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--variant", choices=VARIANTS, default="baseline")
     parser.add_argument("--action-minutes", type=int, default=InsulinAction.action_minutes)

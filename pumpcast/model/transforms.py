@@ -42,6 +42,13 @@ class Transforms:
     def insulin(self) -> InsulinAction:
         return InsulinAction(self.action_minutes, self.interval_minutes)
 
+    @property
+    def is_sound(self) -> bool:
+        """Whether all values are finite and all scales positive."""
+        scales = np.array([*self.x_scale, self.y_scale], float)
+        others = [*self.x_mean, self.y_mean, *(self.pca_center or ()), *np.ravel(self.pca_loadings or ())]
+        return bool(np.isfinite(np.append(scales, np.array(others, float))).all() and (scales > 0).all())
+
     @property
     def n_inputs(self) -> int:
         return len(self.x_mean if self.pca_loadings is None else self.pca_loadings)
@@ -75,6 +82,10 @@ class Moments:
             raise ValueError(f"{n_channels} channels are needed, but only {len(self.mean)} were measured")
         return Moments(self.n, self.mean[:n_channels], self.covariance[:n_channels, :n_channels])
 
+    def rounded(self) -> Moments:
+        """In single precision, which drops the last digits: those depend on how Spark divided the sums."""
+        return Moments(self.n, *(values.astype(np.float32).astype(float) for values in (self.mean, self.covariance)))
+
     @property
     def scale(self) -> np.ndarray:
         """The population deviation, or 1 for a constant channel."""

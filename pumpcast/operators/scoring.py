@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, partial
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,15 @@ from pumpcast.functions.arrays import all_finite, has_shape
 from pumpcast.model.forecaster import Forecaster, ModelSpec
 from pumpcast.model.network import Network
 from pumpcast.operators.joins import union_all
+from pumpcast.sources.contexts import read_array
 from pumpcast.sources.models import MAX_GROUP_PARAMETERS
 
 # From this size on, a forecast costs hundreds of times as much as shuffling its context.
 COSTLY_PARAMETERS = 500_000
+UNKNOWN_MODEL = "unknown_model"
+
+_ANSWER = "error string, predicted_cgm array<double>"
+_FORECAST = pa.list_(pa.float64())
 
 
 def validate_contexts(contexts: DataFrame, context_len: Column | int) -> DataFrame:
@@ -74,7 +80,7 @@ class Scorer:
         lengths = {model_id: spec.shape.context_len for model_id, spec in self.specs.items()}
         by_model = F.create_map([F.lit(item) for pair in lengths.items() for item in pair]).cast("map<string, int>")
         earlier = F.col("error") if "error" in contexts.columns else None
-        contexts = contexts.withColumn("error", F.when(self.knows(), earlier).otherwise("unknown_model"))
+        contexts = contexts.withColumn("error", F.when(self.knows(), earlier).otherwise(UNKNOWN_MODEL))
         return self.score(validate_contexts(contexts, F.try_element_at(by_model, "model_id")))
 
     def score(self, windows: DataFrame, timed: bool = False) -> DataFrame:
@@ -85,54 +91,112 @@ class Scorer:
         """
         flat = windows.withColumn("x", F.flatten("x"))
         added = StructType.fromDDL("predicted_cgm array<double>, seconds double")
-        schema = StructType([*flat.drop("x").schema, *added])
-
-        def branch(rows: DataFrame, models: Broadcast) -> DataFrame:
-            return rows.mapInArrow(partial(_score_partition, models, self._precision), schema)
+        scored = self._map(flat, _score_partition, StructType([*flat.drop("x").schema, *added]))
+        return scored if timed else scored.drop("seconds")
 
+    def answer(self, files: DataFrame, column: str = "npy_bytes") -> DataFrame:
+        """Replace a column of ``.npy`` bytes by ``error`` and ``predicted_cgm``, all in one Python stage."""
+        schema = StructType([*files.drop(column).schema, *StructType.fromDDL(_ANSWER)])
+        return self._map(files, partial(_answer_partition, column, None), schema)
+
+    def answer_by_length(self, files: DataFrame, column: str = "npy_bytes") -> DataFrame:
+        """``answer`` with the model that fits each matrix; its ``model_id`` is added, or null if none fits."""
+        by_length = {spec.shape.context_len: model_id for model_id, spec in self.specs.items()}
+        if not by_length or len(by_length) < len(self.specs) or len(self._groups) > 1:
+            raise ValueError(f"one group with one model per context length is needed, not {sorted(self.specs)}")
+        schema = StructType([*files.drop(column).schema, *StructType.fromDDL(f"model_id string, {_ANSWER}")])
+        return self._map(files, partial(_answer_partition, column, by_length), schema)
+
+    def _map(self, rows: DataFrame, work: Callable, schema: StructType) -> DataFrame:
+        """Send each row to ``work`` with its model's group. Rows of unknown models go with the last."""
         branches = []
-        for model_ids, models in self._groups[:-1]:
-            branches.append(branch(flat.where(_names_one_of(model_ids)), models))
-            flat = flat.where(~_names_one_of(model_ids))
-        scored = union_all([*branches, branch(flat, self._groups[-1][1])])
-        return scored if timed else scored.drop("seconds")
+        for number, (model_ids, models) in enumerate(self._groups, 1):
+            own = rows
+            if number < len(self._groups):
+                own, rows = rows.where(_names_one_of(model_ids)), rows.where(~_names_one_of(model_ids))
+            branches.append(own.mapInArrow(partial(work, _TaskModels(models, self._precision)), schema))
+        return union_all(branches)
 
 
-def score_windows(windows: DataFrame, model: Forecaster) -> DataFrame:
+def score_windows(windows: DataFrame, model: Forecaster, precision: str = "float64") -> DataFrame:
     """``Scorer.score`` with one model, of either position kind."""
-    scorer = Scorer(windows.sparkSession, [[model]])
+    scorer = Scorer(windows.sparkSession, [[model]], precision)
     return scorer.score(scorer.balance(windows).withColumn("model_id", F.lit(model.spec.model_id))).drop("model_id")
 
 
-def predict(contexts: DataFrame, model: Forecaster) -> DataFrame:
-    """``Scorer.predict`` with one model."""
+def predict(contexts: DataFrame, model: Forecaster, precision: str = "float64") -> DataFrame:
+    """With one model: ``Scorer.answer`` for rows with ``npy_bytes``, or else ``Scorer.predict``."""
+    scorer = Scorer(contexts.sparkSession, [[model]], precision)
     named = contexts.withColumn("model_id", F.lit(model.spec.model_id))
-    return Scorer(contexts.sparkSession, [[model]]).predict(named).drop("model_id")
+    return (scorer.answer(named) if "npy_bytes" in contexts.columns else scorer.predict(named)).drop("model_id")
+
+
+class _TaskModels:
+    """A broadcast group of models inside a task. A network is set up when it is first needed."""
+
+    def __init__(self, models: Broadcast, precision: np.dtype) -> None:
+        self._models, self._precision, self._networks = models, precision, {}
+
+    def shape_of(self, model_id: str | None) -> tuple[int, int] | None:
+        model = self._models.value.get(model_id)
+        return None if model is None else (model.spec.shape.context_len, len(CHANNELS))
+
+    def prepare(self, model_id: str) -> tuple[ModelSpec, Network]:
+        model = self._models.value[model_id]
+        if model_id not in self._networks:
+            self._networks[model_id] = model.spec.network(model.weights.astype(self._precision, copy=False))
+        return model.spec, self._networks[model_id]
+
+    def forecast(self, model_id: str, contexts: np.ndarray) -> pa.ListArray:
+        spec, network = self.prepare(model_id)
+        with np.errstate(all="ignore"):
+            values = spec.transforms.unscale_targets(network.forecast(spec.transforms.inputs(contexts)))
+        return to_lists(values.astype(np.float64).ravel(), np.full(len(contexts), spec.shape.horizon))
 
 
 def _names_one_of(model_ids: Iterable[str]) -> Column:
     return F.coalesce(F.col("model_id").isin(list(model_ids)), F.lit(False))
 
 
-def _score_partition(models: Broadcast, precision: np.dtype,
-                     batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    @cache
-    def load(model_id: str) -> tuple[ModelSpec, Network]:
-        model = models.value[model_id]
-        return model.spec, model.spec.network(model.weights.astype(precision))
-
+def _score_partition(models: _TaskModels, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def with_forecasts(rows: pa.RecordBatch, forecasts: pa.Array, seconds: float) -> pa.RecordBatch:
         scored = rows.drop_columns("x").append_column("predicted_cgm", forecasts)
         return scored.append_column("seconds", pa.repeat(seconds / len(rows), len(rows)))
 
     for batch in batches:
         if n_refused := batch["x"].null_count:
-            yield with_forecasts(batch.filter(batch["x"].is_null()), pa.nulls(n_refused, pa.list_(pa.float64())), 0.0)
+            yield with_forecasts(batch.filter(batch["x"].is_null()), pa.nulls(n_refused, _FORECAST), 0.0)
             batch = batch.filter(batch["x"].is_valid())
         for model_id in batch["model_id"].unique().to_pylist():
-            (spec, network), rows = load(model_id), batch.filter(pc.equal(batch["model_id"], model_id))
-            contexts, started = to_tensor(rows["x"], spec.shape.context_len, len(CHANNELS)), time.perf_counter()
-            with np.errstate(all="ignore"):
-                values = spec.transforms.unscale_targets(network.forecast(spec.transforms.inputs(contexts)))
-            forecasts = to_lists(values.astype(np.float64).ravel(), np.full(len(rows), spec.shape.horizon))
-            yield with_forecasts(rows, forecasts, time.perf_counter() - started)
+            models.prepare(model_id)
+            rows = batch.filter(pc.equal(batch["model_id"], model_id))
+            contexts, started = to_tensor(rows["x"], *models.shape_of(model_id)), time.perf_counter()
+            yield with_forecasts(rows, models.forecast(model_id, contexts), time.perf_counter() - started)
+
+
+def _answer_partition(column: str, by_length: dict[int, str] | None, models: _TaskModels,
+                      batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    fitting = {(length, len(CHANNELS)): model_id for length, model_id in (by_length or {}).items()}
+
+    def error_of(array: np.ndarray | None, model_id: str | None) -> str | None:
+        if not fitting and models.shape_of(model_id) is None:
+            return UNKNOWN_MODEL
+        if array is None:
+            return "unreadable"
+        if array.shape != models.shape_of(model_id):
+            return "bad_shape"
+        return None if np.isfinite(array.astype(np.float64)).all() else "not_finite"
+
+    for batch in batches:
+        arrays, rows = list(map(read_array, batch[column].to_pylist())), batch.drop_columns(column)
+        if fitting:
+            chosen = [None if array is None else fitting.get(array.shape) for array in arrays]
+            rows = rows.append_column("model_id", pa.array(chosen, pa.string()))
+        alike = defaultdict(list)
+        for i, (array, model_id) in enumerate(zip(arrays, rows["model_id"].to_pylist())):
+            alike[model_id, error_of(array, model_id)].append(i)
+        for (model_id, error), own in alike.items():
+            contexts = None if error else np.stack([arrays[i] for i in own], dtype=np.float64)
+            forecasts = pa.nulls(len(own), _FORECAST) if error else models.forecast(model_id, contexts)
+            judged = rows.take(own).append_column("error", pa.array([error] * len(own), pa.string()))
+            yield judged.append_column("predicted_cgm", forecasts)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.operators.scoring import Scorer, validate_contexts
-from pumpcast.sources.contexts import decode_contexts
+from pumpcast.operators.joins import broadcast_if_few
+from pumpcast.operators.scoring import UNKNOWN_MODEL, Scorer
 
 # What a request gets when it names no context or no model.
 DEFAULT_CONTEXT = "one_sequence.npy"
@@ -40,30 +40,27 @@ def resolve_requests(requests: DataFrame, default_context: str = DEFAULT_CONTEXT
 def answer_requests(requests: DataFrame, files: DataFrame, scorer: Scorer) -> DataFrame:
     """One row per resolved request, retries counted once, with ``predicted_cgm`` or the first ``error``."""
     uploads = requests.where(F.isnull("resolved_path")).dropDuplicates(["request_id"])
-    answers = scorer.predict(decode_contexts(uploads, "upload_bytes").drop("dims"))
-    return answer_named_files(requests, files, scorer).unionByName(answers)
+    return answer_named_files(requests, files, scorer).unionByName(scorer.answer(uploads, "upload_bytes"))
 
 
 def answer_named_files(requests: DataFrame, files: DataFrame, scorer: Scorer) -> DataFrame:
-    """``answer_requests`` for just those that name a file. Paths must match ``file_path`` exactly."""
+    """``answer_requests`` for just those that name a file. Paths must match ``file_path`` exactly.
+
+    If few files are wanted, they are picked out and scored where they lie, and no file's bytes are shuffled.
+    """
     named = requests.where(F.isnotnull("resolved_path")).select(*_REQUEST)
     named = named.withColumn("salt", F.pmod(F.xxhash64("request_id"), F.lit(_N_SALTS)))
     wanted = named.where(scorer.knows()).groupBy("resolved_path", "model_id").agg(F.collect_set("salt").alias("salts"))
-    found = wanted.join(files.select(F.col("file_path").alias("resolved_path"), "npy_bytes"), "resolved_path")
-    answers = scorer.predict(decode_contexts(found).drop("dims")).withColumn("salt", F.explode("salts"))
+    # There are no more pairs of file and salt than requests.
+    wanted = broadcast_if_few(wanted, named.count())
+    found = files.select(F.col("file_path").alias("resolved_path"), "npy_bytes").join(wanted, "resolved_path")
+    answers = scorer.answer(found).withColumn("salt", F.explode("salts")).drop("salts")
 
-    unanswered = F.when(~scorer.knows(), "unknown_model").otherwise("not_found")
+    key, unanswered = ["resolved_path", "model_id", "salt"], F.when(scorer.knows(), "not_found").otherwise(UNKNOWN_MODEL)
     error = F.when(F.isnull("predicted_cgm"), F.coalesce("error", unanswered))
-    joined = named.distinct().join(answers, ["resolved_path", "model_id", "salt"], "left")
-    return joined.select(*_REQUEST, error.alias("error"), "predicted_cgm")
+    return named.distinct().join(answers, key, "left").select(*_REQUEST, error.alias("error"), "predicted_cgm")
 
 
 def forecast_by_length(files: DataFrame, scorer: Scorer) -> DataFrame:
     """Forecast each file with the model whose context length it has. No two models may share a length."""
-    by_length = {spec.shape.context_len: model_id for model_id, spec in scorer.specs.items()}
-    if not by_length or len(by_length) < len(scorer.specs):
-        raise ValueError(f"exactly one model per context length is needed, not {sorted(scorer.specs)}")
-    models = F.create_map([F.lit(item) for pair in by_length.items() for item in pair])
-    contexts = decode_contexts(files.select("file_path", "npy_bytes"))
-    contexts = contexts.select("file_path", F.try_element_at(models, F.size("x")).alias("model_id"), "error", "x")
-    return scorer.score(validate_contexts(contexts, F.when(F.isnotnull("model_id"), F.size("x"))))
+    return scorer.answer_by_length(files.select("file_path", "npy_bytes"))

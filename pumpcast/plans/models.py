@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.cluster import output_folder
-from pumpcast.operators.evaluation import align_forecasts
+from pumpcast.jobs.alerts import replay_warnings
+from pumpcast.operators.evaluation import HIGH_GLUCOSE, LOW_GLUCOSE, align_forecasts
 from pumpcast.operators.model_checks import check_models, model_checksums
 from pumpcast.operators.model_reports import backtest, evaluate_models, time_inference
-from pumpcast.operators.scoring import Scorer, score_windows
+from pumpcast.operators.scoring import COSTLY_PARAMETERS, Scorer, score_windows
+from pumpcast.operators.serving import DEFAULT_MODEL
 from pumpcast.operators.windows import cut_windows
 from pumpcast.sources.catalog import read_log, read_table, spread
 from pumpcast.sources.datasets import select_windows
@@ -30,20 +32,21 @@ def publish_models(spark: SparkSession, data_dir: str, output: str | None = None
     return model_checksums(saved.settings, saved.weights)
 
 
-def score_sinusoidal(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_sinusoidal(spark: SparkSession, data_dir: str, precision: str = "float64") -> DataFrame:
     """Forecast every archived five-hour window with the model that adds sine and cosine positions."""
-    return _by_step(_score_archive(spark, data_dir, "baseline_5hr", None, "window_id"))
+    return _by_step(_score_archive(spark, data_dir, "baseline_5hr", None, precision, "window_id"))
 
 
-def score_rotary(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_rotary(spark: SparkSession, data_dir: str, precision: str = "float64") -> DataFrame:
     """Forecast every archived five-hour window with the model that rotates queries and keys by position."""
-    return _by_step(_score_archive(spark, data_dir, "rope_5hr", None, "window_id"))
+    return _by_step(_score_archive(spark, data_dir, "rope_5hr", None, precision, "window_id"))
 
 
-def score_full_size_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_full_size_model(spark: SparkSession, data_dir: str, output: str | None = None,
+                          precision: str = "float64") -> DataFrame:
     """Forecast the five-hour test set with the model of 3.1 million parameters, and store the forecasts as JSON."""
     output = output_folder(spark, output)
-    write_forecasts(_score_archive(spark, data_dir, "baseline_5hr_full", "test", "window_id", "y"), output)
+    write_forecasts(_score_archive(spark, data_dir, "baseline_5hr_full", "test", precision, "window_id", "y"), output)
     return _by_step(read_forecasts(spark, output), "actual_cgm")
 
 
@@ -63,10 +66,20 @@ def backtest_device_log(spark: SparkSession, data_dir: str, model_id: str = "rop
     return backtest(cut_windows(read_log(spark, data_dir), model.spec.shape), model)
 
 
-def _score_archive(spark: SparkSession, data_dir: str, model_id: str, split: str | None, *keep: str) -> DataFrame:
+def replay_event_warnings(spark: SparkSession, data_dir: str, output: str | None = None, model_id: str = DEFAULT_MODEL,
+                          low: float = LOW_GLUCOSE, high: float = HIGH_GLUCOSE) -> DataFrame:
+    """Warn at every reading of the log of low or high glucose within the hour, and count events, warnings and hits."""
+    model = ModelStore.from_tables(spark, data_dir).load(model_id)
+    return replay_warnings(read_log(spark, data_dir), model, output_folder(spark, output), low, high)
+
+
+def _score_archive(spark: SparkSession, data_dir: str, model_id: str, split: str | None, precision: str,
+                   *keep: str) -> DataFrame:
     model = ModelStore.from_tables(spark, data_dir).load(model_id)
     windows = select_windows(read_table(spark, data_dir, "window_archive"), split, model.spec.shape.context_len)
-    return score_windows(spread(windows.select("x", *keep)), model)
+    windows = windows.select("x", *keep)
+    is_dealt_anyway = model.spec.architecture.n_parameters >= COSTLY_PARAMETERS
+    return score_windows(windows if is_dealt_anyway else spread(windows), model, precision)
 
 
 def _by_step(forecasts: DataFrame, *more: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Answering forecast requests in batches. Answers are stored as JSON, and refusals with their reason."""
+"""Answering forecast requests in batches. Answers are stored as JSON, and refusals with their reason.
+
+Only released models answer: those of the standard tables or, given ``models``, those that were saved to that folder.
+"""
 
 from __future__ import annotations
 
@@ -22,52 +25,56 @@ def decode_context_files(spark: SparkSession, data_dir: str, context_len: int =
     return validate_contexts(decode_contexts(files), context_len)
 
 
-def predict_context_files(spark: SparkSession, data_dir: str, output: str | None = None,
-                          model_id: str = DEFAULT_MODEL) -> DataFrame:
+def predict_context_files(spark: SparkSession, data_dir: str, output: str | None = None, model_id: str = DEFAULT_MODEL,
+                          models: str | None = None, precision: str = "float64") -> DataFrame:
     """Forecast every stored context file with one model, whether or not a request has named it."""
-    contexts = decode_contexts(read_table(spark, data_dir, "context_files").select("file_path", "npy_bytes"))
-    return _deliver(predict(contexts.drop("dims"), ModelStore.from_tables(spark, data_dir).load(model_id)), output)
+    files = read_table(spark, data_dir, "context_files").select("file_path", "npy_bytes")
+    return _deliver(predict(files, ModelStore.for_serving(spark, data_dir, models).load(model_id), precision), output)
 
 
-def serve_path_requests(spark: SparkSession, data_dir: str, output: str | None = None,
-                        model_id: str = DEFAULT_MODEL) -> DataFrame:
+def serve_path_requests(spark: SparkSession, data_dir: str, output: str | None = None, model_id: str = DEFAULT_MODEL,
+                        models: str | None = None, precision: str = "float64") -> DataFrame:
     """Answer every request that names a context file, all with one model."""
-    answers = answer_named_files(*_endpoint(spark, data_dir, "path", model_id))
+    requests = _requests(spark, data_dir, "path", model_id).withColumn("upload_bytes", F.lit(None).cast("binary"))
+    answers = answer_named_files(resolve_requests(requests), *_service(spark, data_dir, models, [model_id], precision))
     return _deliver(answers.select("request_id", "resolved_path", "error", "predicted_cgm"), output)
 
 
-def serve_upload_requests(spark: SparkSession, data_dir: str, output: str | None = None,
-                          model_id: str = DEFAULT_MODEL) -> DataFrame:
+def serve_upload_requests(spark: SparkSession, data_dir: str, output: str | None = None, model_id: str = DEFAULT_MODEL,
+                          models: str | None = None, precision: str = "float64") -> DataFrame:
     """Answer every request that uploads a context, all with one model. No upload means the default context."""
-    answers = answer_requests(*_endpoint(spark, data_dir, "upload", model_id))
+    requests = resolve_requests(_requests(spark, data_dir, "upload", model_id))
+    answers = answer_requests(requests, *_service(spark, data_dir, models, [model_id], precision))
     used_default = F.isnotnull("resolved_path").alias("used_default")
     return _deliver(answers.select("request_id", used_default, "error", "predicted_cgm"), output)
 
 
-def serve_requested_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def serve_requested_model(spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None,
+                          precision: str = "float64", default_model: str = DEFAULT_MODEL) -> DataFrame:
     """Answer every request with the released model that it asks for, at that model's context length."""
-    scorer = Scorer(spark, ModelStore.from_tables(spark, data_dir).released().load_groups())
-    requests = resolve_requests(read_table(spark, data_dir, "forecast_requests"))
-    answers = answer_requests(requests, read_table(spark, data_dir, "context_files"), scorer)
+    requests = resolve_requests(read_table(spark, data_dir, "forecast_requests"), default_model=default_model)
+    answers = answer_requests(requests, *_service(spark, data_dir, models, None, precision))
     return _deliver(answers.select("request_id", "model_id", "error", "predicted_cgm"), output)
 
 
 def forecast_latest_context(spark: SparkSession, data_dir: str, output: str | None = None,
-                            model_id: str = DEFAULT_MODEL) -> DataFrame:
+                            model_id: str = DEFAULT_MODEL, models: str | None = None) -> DataFrame:
     """Forecast every patient's next hour from their most recent readings in the pump log."""
-    model = ModelStore.from_tables(spark, data_dir).load(model_id)
+    model = ModelStore.for_serving(spark, data_dir, models).load(model_id)
     context_len = model.spec.shape.context_len
     recent = recent_readings(to_readings(read_log(spark, data_dir)), context_len)
     return _deliver(score_windows(latest_contexts(recent, context_len).drop("recent"), model), output)
 
 
-def _endpoint(spark: SparkSession, data_dir: str, endpoint: str, model_id: str) -> tuple[DataFrame, DataFrame, Scorer]:
+def _requests(spark: SparkSession, data_dir: str, endpoint: str, model_id: str) -> DataFrame:
     requests = read_table(spark, data_dir, "forecast_requests").where(F.col("endpoint") == endpoint)
-    return (
-        resolve_requests(requests.withColumn("model_id", F.lit(model_id))),
-        read_table(spark, data_dir, "context_files"),
-        Scorer(spark, ModelStore.from_tables(spark, data_dir).load_groups([model_id])),
-    )
+    return requests.withColumn("model_id", F.lit(model_id))
+
+
+def _service(spark: SparkSession, data_dir: str, models: str | None, model_ids: list[str] | None,
+             precision: str) -> tuple[DataFrame, Scorer]:
+    groups = ModelStore.for_serving(spark, data_dir, models).load_groups(model_ids)
+    return read_table(spark, data_dir, "context_files"), Scorer(spark, groups, precision)
 
 
 def _deliver(answers: DataFrame, output: str | None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Backfills: each replays a stored table through a streaming job and returns what the job has stored."""
+"""Each query replays a stored table through a streaming job and returns what the job has stored.
+
+Run again into the same ``output``, it takes in just what the table has gained since.
+"""
 
 from __future__ import annotations
 
@@ -46,9 +49,9 @@ def stream_live_forecasts(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_forecast_requests(spark: SparkSession, data_dir: str, output: str | None = None,
-                             model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """Answer requests of both kinds as they arrive, once each and all with one model."""
-    scorer = Scorer(spark, ModelStore.from_tables(spark, data_dir).load_groups([model_id]))
+                             model_id: str = DEFAULT_MODEL, models: str | None = None) -> DataFrame:
+    """Answer requests of both kinds as they arrive, once each and all with one released model."""
+    scorer = Scorer(spark, ModelStore.for_serving(spark, data_dir, models).load_groups([model_id]))
     job = RequestAnswers(spark, output_folder(spark, output), read_table(spark, data_dir, "context_files"), scorer)
     requests = _replay(job, data_dir, "forecast_requests")
     answers = job.catch_up(requests.withColumn("model_id", F.lit(model_id)))

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pumpcast.arrow import to_lists
 from pumpcast.cluster import ship_package
 from pumpcast.domain import CHANNELS
-from pumpcast.sources.files import file_stream
-from pumpcast.sources.literals import small_frame
+from pumpcast.sources.files import file_stream, listed_files
 
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.npy", "recursiveFileLookup": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,13 +24,21 @@ _MAX_DIM = np.iinfo(np.int32).max
 def read_context_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` and ``npy_bytes`` of the ``.npy`` files below a folder."""
     files = _as_context_files(spark.read.load(path, "binaryFile", **_FOLDER_OPTIONS))
-    # Spark lists files of zero bytes but gives no row for them, and they are owed an error row like any bad file.
-    listing = ({"file_path": unquote(uri).replace(":///", ":/", 1), "npy_bytes": b""} for uri in files.inputFiles())
-    return files.unionByName(small_frame(spark, listing, files.schema).join(files, "file_path", "left_anti"))
+    return files.unionByName(unread_files(listed_files(files), files))
+
+
+def unread_files(uris: DataFrame, read: DataFrame) -> DataFrame:
+    """The listed files that are not among those ``read``, without content.
+
+    Spark lists files of zero bytes but gives no row for them, and they are owed an error row like any bad file.
+    """
+    path = F.url_decode(F.replace(F.regexp_replace("uri", r"\A([^:/]+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+    listed = uris.toDF("uri").select(path.alias("file_path"), F.lit(b"").alias("npy_bytes"))
+    return listed.join(read, "file_path", "left_anti")
 
 
 def stream_context_files(spark: SparkSession, path: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``read_context_files`` as a stream, which does not see files of zero bytes."""
+    """``read_context_files`` as a stream. Files of zero bytes are left to the job, ``WatchedFolder``."""
     reader = file_stream(spark, files_per_batch).options(**_FOLDER_OPTIONS)
     return _as_context_files(reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA))
 
@@ -52,7 +59,7 @@ def decode_contexts(files: DataFrame, column: str = "npy_bytes") -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = [_read_array(content) for content in batch[column].to_pylist()]
+            arrays = [read_array(content) for content in batch[column].to_pylist()]
             dims = pa.array([None if array is None else array.shape for array in arrays], pa.list_(pa.int32()))
             errors = pa.array(["unreadable" if array is None else None for array in arrays], pa.string())
             decoded = batch.append_column("dims", dims).append_column("error", errors)
@@ -61,7 +68,8 @@ def decode_contexts(files: DataFrame, column: str = "npy_bytes") -> DataFrame:
     return files.mapInArrow(decode, StructType([*files.drop(column).schema, *added]))
 
 
-def _read_array(content: bytes | None) -> np.ndarray | None:
+def read_array(content: bytes | None) -> np.ndarray | None:
+    """The integers or floats of a complete ``.npy`` file, or else None."""
     try:
         array = np.lib.format.read_array(io.BytesIO(content), allow_pickle=False)
     except Exception:

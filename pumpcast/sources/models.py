@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,11 @@ class ModelStore:
         weights = saved.where(F.isnotnull("tensor_name")).select("model_id", *tensor)
         return cls(saved.where(F.isnull("tensor_name")).drop(*tensor), weights)
 
+    @classmethod
+    def for_serving(cls, spark: SparkSession, data_dir: str, path: str | None = None) -> ModelStore:
+        """The released models saved to ``path`` or, without one, those of the standard tables."""
+        return (cls.open(spark, path) if path else cls.from_tables(spark, data_dir)).released()
+
     def released(self) -> ModelStore:
         return ModelStore(self.settings.where("is_released"), self.weights)
 
@@ -83,7 +89,7 @@ class ModelStore:
         sizes = [math.prod(dims) for spec in specs for dims in spec.architecture.shapes.values()]
         cells = F.when(F.size("cells") <= max(sizes), F.col("cells")).alias("cells")
         chosen = self.weights.where(F.col("model_id").isin([spec.model_id for spec in specs]))
-        table = chosen.select("model_id", "tensor_name", "dims", cells).limit(len(sizes) + 1).toArrow()
+        table = chosen.select("model_id", "tensor_name", "dims", cells).coalesce(1).limit(len(sizes) + 1).toArrow()
         tensors = {spec.model_id: {} for spec in specs}
         for row, values in zip(table.drop_columns("cells").to_pylist(), table["cells"]):
             flat = values.values.to_numpy(zero_copy_only=False) if values.is_valid else np.empty(0)
@@ -91,19 +97,41 @@ class ModelStore:
         return [_assemble(spec, tensors[spec.model_id]) for spec in specs]
 
 
+def share_models(spark: SparkSession, models: Sequence) -> Broadcast:
+    """Broadcast some models, or anything else that has a model's ``spec``, after a check of their size."""
+    if sum(model.spec.architecture.n_parameters for model in models) > MAX_GROUP_PARAMETERS:
+        raise ValueError(f"more than {MAX_GROUP_PARAMETERS} weights are too many to be copied to every task")
+    return spark.sparkContext.broadcast(models)
+
+
 def save_model(spark: SparkSession, model: Forecaster, path: str) -> None:
     """Save settings, transforms and weights as one unit under the model's id. It is not marked as released."""
-    tensors = model.spec.architecture.unpack(model.weights.astype(np.float32))
-    model_id, rows = model.spec.model_id, [model.spec.to_row() | {"is_released": False}]
-    for name, tensor in tensors.items():
-        rows.append({"model_id": model_id, "tensor_name": name, "dims": tensor.shape, "cells": tensor.ravel()})
-    _saved_table(spark, path).upsert(small_frame(spark, rows, _SAVED_SCHEMA).coalesce(1))
+    _save(spark, model, path, is_released=False)
+
+
+def release_model(spark: SparkSession, path: str, model_id: str, releases: str | None = None) -> None:
+    """Mark a saved model as fit for serving, at ``path`` or as a copy in ``releases``.
+
+    A model with a missing, misshaped or non-finite tensor, or with an unusable scaler, is refused.
+    """
+    model = load_model(spark, path, model_id)
+    if not model.spec.transforms.is_sound:
+        raise ValueError(f"model {model_id!r} has damaged scalers or components")
+    _save(spark, model, releases or path, is_released=True)
 
 
 def load_model(spark: SparkSession, path: str, model_id: str) -> Forecaster:
     return ModelStore.open(spark, path).load(model_id)
 
 
+def _save(spark: SparkSession, model: Forecaster, path: str, is_released: bool) -> None:
+    tensors = model.spec.architecture.unpack(model.weights.astype(np.float32))
+    model_id, rows = model.spec.model_id, [model.spec.to_row() | {"is_released": is_released}]
+    for name, tensor in tensors.items():
+        rows.append({"model_id": model_id, "tensor_name": name, "dims": tensor.shape, "cells": tensor.ravel()})
+    _saved_table(spark, path).upsert(small_frame(spark, rows, _SAVED_SCHEMA).coalesce(1))
+
+
 def _saved_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, key=["model_id"], partition_by=["model_id"])
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pumpcast.cluster import cached
 from pumpcast.operators.scoring import Scorer
 from pumpcast.operators.serving import answer_requests, forecast_by_length, resolve_requests
+from pumpcast.sources.contexts import unread_files
 from pumpcast.sources.forecasts import read_forecasts, write_forecasts
 from pumpcast.streaming.base import StreamJob, for_each_new
+from pumpcast.streaming.lookups import BucketedLookup
 
 
 class RequestAnswers(StreamJob):
@@ -16,7 +19,8 @@ class RequestAnswers(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, files: DataFrame, scorer: Scorer) -> None:
         super().__init__(spark, output)
-        self._files, self._scorer, self._path = files, scorer, f"{output}/answers"
+        self._scorer, self._path = scorer, f"{output}/answers"
+        self._files = BucketedLookup(files.select("file_path", "npy_bytes"), "file_path", f"{output}/contexts")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_new(resolve_requests(stream), "request_id", self._answer)
@@ -25,7 +29,8 @@ class RequestAnswers(StreamJob):
         return read_forecasts(self.spark, self._path)
 
     def _answer(self, requests: DataFrame, load_id: str) -> None:
-        write_forecasts(answer_requests(requests, self._files, self._scorer), self._path, load_id)
+        files = self._files.rows_for(requests, "resolved_path")
+        write_forecasts(answer_requests(requests, files, self._scorer), self._path, load_id)
 
 
 class FolderForecasts(StreamJob):
@@ -41,3 +46,23 @@ class FolderForecasts(StreamJob):
     def result(self) -> DataFrame:
         schema = "file_path string, model_id string, error string, predicted_cgm array<double>"
         return self.spark.read.json(self._path, schema)
+
+
+class WatchedFolder(FolderForecasts):
+    """``FolderForecasts`` for ``stream_context_files``. Files of zero bytes get their error row as well.
+
+    Spark gives no row for such a file, but does name it in the checkpoint's list of each batch's files.
+    """
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return forecast_by_length(stream, self._scorer).writeStream.foreachBatch(self._store)
+
+    def result(self) -> DataFrame:
+        return read_forecasts(self.spark, self._path)
+
+    def _store(self, forecasts: DataFrame, batch_id: int) -> None:
+        lists = f"{self.output}/checkpoint/sources/0/{{{batch_id},{batch_id}.compact}}"
+        listed = forecasts.sparkSession.read.json(lists, "path string, batchId bigint").where(f"batchId = {batch_id}")
+        with cached(forecasts):
+            refused = forecast_by_length(unread_files(listed.select("path"), forecasts), self._scorer)
+            write_forecasts(forecasts.unionByName(refused), self._path, str(batch_id))

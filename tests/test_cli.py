@@ -3,13 +3,14 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from pumpcast.cli import parse_args
 from pumpcast.sources.exports import EXPORT_HEADER
 from pumpcast.sources.forecasts import read_forecasts
 from tests.builders import MIDNIGHT, device_time, npy, random_steps
 from tests.compare import assert_same_rows, rows
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture
@@ -54,11 +55,22 @@ def test_from_an_export_file_to_served_forecasts(spark, run, steps, tmp_path):
     (tmp_path / "contexts").mkdir()
     (tmp_path / "contexts/good.npy").write_bytes(npy(steps[:18]))
     (tmp_path / "contexts/long.npy").write_bytes(npy(steps))
+    (tmp_path / "contexts/a+b 100%.npy").touch()
     run("predict @/contexts @/runs/first/model tuned @/answers")
     run("watch @/contexts @/runs/first/model tuned @/watched")
     answers = read_forecasts(spark, f"{tmp_path}/answers")
-    assert rows(answers.selectExpr("error", "array_size(predicted_cgm) as n")) == [(None, 6), ("bad_shape", None)]
-    assert_same_rows(spark.read.json(f"{tmp_path}/watched/forecasts", answers.schema), answers)
+    outcomes = rows(answers.selectExpr("error", "array_size(predicted_cgm) as n"))
+    assert outcomes == [(None, 6), ("bad_shape", None), ("unreadable", None)]
+    assert_same_rows(read_forecasts(spark, f"{tmp_path}/watched/forecasts").select(answers.columns), answers)
+
+    upload = {"endpoint": "upload", "upload_bytes": npy(steps[:18])}
+    requests = [upload | {"request_id": 1}, upload | {"request_id": 2, "model_id": "first"}]
+    write_tables(tmp_path, {"forecast_requests": requests, "context_files": []})
+    run("release @/runs/first/model tuned")
+    run("serve @/forecast_requests.parquet @/context_files.parquet @/runs/first/model tuned @/served --precision float32")
+    served, unreleased = read_forecasts(spark, f"{tmp_path}/served").orderBy("request_id").collect()
+    assert served.predicted_cgm == pytest.approx(answers.where("error is null").first().predicted_cgm, abs=1e-2)
+    assert unreleased.error == "unknown_model"
 
 
 def test_a_study_of_chosen_variants(run, steps):
@@ -70,6 +82,9 @@ def test_following_a_folder_of_exports(spark, run, steps, tmp_path):
     for _ in range(2):
         run("follow @/*.txt @/followed")
     assert spark.read.parquet(f"{tmp_path}/followed/readings").count() == len(steps)
+    (tmp_path / "swapped.txt").write_text(EXPORT_HEADER.replace("CGMVal|BasalDelivPrev", "BasalDelivPrev|CGMVal"))
+    with pytest.raises(StreamingQueryException, match="expected the export header"):
+        run("follow @/*.txt @/followed")
 
 
 def test_a_named_query(run, odd_dir):

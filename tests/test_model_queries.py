@@ -8,6 +8,7 @@ import pytest
 from pumpcast.plans import models, serving, streams
 from pumpcast.plans.datasets_sql import BUILD_DATASET
 from pumpcast.plans.ingest_sql import EXPORT_ORDERED_READINGS
+from pumpcast.sources.tables import StoredTable
 from tests import brute_force
 from tests.brute_force import answers, archived, forecast, read_rows, released_models
 from tests.compare import assert_matches, run_sql
@@ -63,6 +64,34 @@ def test_backtest(spark, data_dir):
     assert_matches(models.backtest_device_log(spark, data_dir), expected)
 
 
+def test_warnings_at_every_reading(spark, odd_dir, tmp_path, small_tasks, monkeypatch):
+    monkeypatch.setattr("pumpcast.jobs.alerts.STRETCH_CASES", 50)
+    by_patient = defaultdict(list)
+    for reading in run_sql(EXPORT_ORDERED_READINGS, odd_dir).sort_by("row_no").to_pylist():
+        by_patient[reading["ptid"]].append(reading)
+    cases = []
+    for ptid, readings in by_patient.items():
+        steps = [[reading[name] for name in ("glucose", "basal", "meal", "bolus")] for reading in readings]
+        for start in range(len(steps) - 71):
+            if None not in (glucose := [step[0] for step in steps[start : start + 72]]):
+                values = forecast(released_models(odd_dir)["iob_5hr"], steps[start : start + 60])
+                cases.append((ptid, readings[start + 59]["ts"], glucose[59], glucose[60:], values))
+    # Limits that about half of the forecasts cross, in a gap between them.
+    low, high = (np.sort([extreme(case[-1]) for case in cases])[500:-500] for extreme in (min, max))
+    low, high = (values[np.diff(values).argmax() :][:2].mean().item() for values in (low, high))
+
+    counts, warnings = [], []
+    for kind, lies_beyond in {"low": low.__gt__, "high": high.__lt__}.items():
+        for ptid in by_patient:
+            own = [case for case in cases if case[0] == ptid and not lies_beyond(case[2])]
+            events, warned = (np.array([any(map(lies_beyond, case[i])) for case in own], bool) for i in (3, 4))
+            sums = {"n_events": events.sum(), "n_warnings": warned.sum(), "n_hits": (events & warned).sum()}
+            counts.append({"ptid": ptid, "event_kind": kind, "n_cases": len(own)} | sums)
+            warnings += [{"ptid": ptid, "ts": own[i][1], "event_kind": kind} for i in np.flatnonzero(warned)]
+    assert_matches(models.replay_event_warnings(spark, odd_dir, str(tmp_path), "iob_5hr", low, high), counts)
+    assert_matches(StoredTable(spark, str(tmp_path)).read(), warnings)
+
+
 def test_decoding_and_forecasting_context_files(spark, data_dir):
     expected = []
     for file in read_rows(data_dir, "context_files"):

@@ -10,7 +10,7 @@ from pumpcast.operators.evaluation import attach_truth, latest_forecasts
 from pumpcast.operators.recent import recent_readings
 from pumpcast.operators.scoring import score_windows
 from pumpcast.operators.windows import cut_windows
-from pumpcast.plans import cohort, datasets, evaluation
+from pumpcast.plans import cohort, datasets, evaluation, history, serving
 from pumpcast.sources.catalog import read_table, spread
 from tests.builders import random_model
 from tests.compare import plan_of
@@ -66,6 +66,19 @@ def test_scoring_shuffles_only_for_a_costly_model(spark, odd_dir):
     assert shuffles(plan_of(score_windows(spread(windows), costly))) == ["RoundRobinPartitioning"]
 
 
+def test_requests_enter_python_once_per_branch(spark, odd_dir, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(serving, "_deliver", lambda answers, output: plan_of(answers))
+    by_path, by_upload = serving.serve_path_requests(spark, odd_dir), serving.serve_upload_requests(spark, odd_dir)
+    assert (by_path.count("MapInArrow"), by_upload.count("MapInArrow")) == (1, 2)
+    assert "upload_bytes" not in by_path and "BroadcastHashJoin" in by_path
+
+
+def test_ordinary_runs_are_replayed_with_one_shuffle_and_no_join(spark, odd_dir):
+    plan = plan_of(history.select_best_epoch(spark, odd_dir))
+    assert shuffles(plan) == ["hashpartitioning"] and "Join" not in plan
+
+
 def test_only_narrow_scans_are_spread(spark):
     assert shuffles(plan_of(spread(spark.range(0, 100, numPartitions=1)))) == ["RoundRobinPartitioning"]
     assert shuffles(plan_of(spread(spark.range(0, 100, numPartitions=50)))) == []
