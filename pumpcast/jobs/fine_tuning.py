@@ -25,8 +25,14 @@ def fine_tune(windows: DataFrame, model: Forecaster, path: str, model_id: str, n
     """
     if model_id == model.spec.model_id:
         raise ValueError(f"the tuned model needs a name of its own, not {model_id!r}")
-    spark, spec = windows.sparkSession, replace(model.spec, model_id=model_id)
-    state, losses = AdamState.start(model.weights.astype(np.float64)), []
+    weights, losses = tune_weights(windows, model, n_updates, rate)
+    save_model(windows.sparkSession, Forecaster(replace(model.spec, model_id=model_id), weights), path)
+    return small_frame(windows.sparkSession, losses, "update_no int, train_mae double, val_mae double")
+
+
+def tune_weights(windows: DataFrame, model: Forecaster, n_updates: int, rate: float) -> tuple[np.ndarray, list[dict]]:
+    """The weights after the updates, and the losses on the way."""
+    spec, state, losses = model.spec, AdamState.start(model.weights.astype(np.float64)), []
     fitting = select_windows(windows, context_len=spec.shape.context_len).where("split_name in ('train', 'val')")
     with cached(to_examples(fitting)) as examples:
         for update_no in range(n_updates + 1):
@@ -34,5 +40,4 @@ def fine_tune(windows: DataFrame, model: Forecaster, path: str, model_id: str, n
             losses.append({"update_no": update_no, "train_mae": train_mae, "val_mae": val_mae})
             if update_no < n_updates:
                 state.update(gradient, rate)
-    save_model(spark, Forecaster(spec, state.weights), path)
-    return small_frame(spark, losses, "update_no int, train_mae double, val_mae double")
+    return state.weights, losses

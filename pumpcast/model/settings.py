@@ -37,9 +37,9 @@ VARIANTS = {
 class TrainingSettings:
     """Sizes and schedule of a run. The defaults give the full model of 3.1 million parameters.
 
-    ``max_shards`` is how many copies of the model train side by side; by default one per core of the cluster.
-    A small dataset gets fewer, about one per ``shard_windows``. Their weights are averaged after about
-    ``sync_batches`` mini-batches each, and at the end of every epoch.
+    ``n_shards`` copies of the model train side by side, a task each, and are averaged after about ``sync_batches``
+    mini-batches each and at the end of every epoch. Like the batch size, both shape the model, so neither follows
+    the cluster or the data: raise ``n_shards`` to use more cores on a large dataset.
     """
 
     d_model: int = 256
@@ -51,13 +51,12 @@ class TrainingSettings:
     max_epochs: int = 100
     patience: int = STOP_PATIENCE
     seed: int = 42
-    max_shards: int | None = None
-    shard_windows: int = 256
+    n_shards: int = 8
     sync_batches: int = 256
 
     def __post_init__(self) -> None:
-        counts = [self.batch_size, self.max_epochs, self.patience, self.shard_windows, self.sync_batches]
-        if min(counts) < 1 or self.learning_rate <= 0 or (self.max_shards is not None and self.max_shards < 1):
+        counts = [self.batch_size, self.max_epochs, self.patience, self.n_shards, self.sync_batches]
+        if min(counts) < 1 or self.learning_rate <= 0:
             raise ValueError(f"counts and the learning rate must be positive: {self}")
 
     def architecture(self, variant: Variant) -> Architecture:
@@ -65,7 +64,7 @@ class TrainingSettings:
         return Architecture(variant.n_inputs, variant.position_kind, *sizes)
 
 
-# A small model that learns within a few epochs on CPU cores, for comparing variants quickly.
+# A small model that converges quickly on CPU cores, for comparing variants.
 COMPACT = TrainingSettings(
-    d_model=16, n_heads=2, n_layers=1, d_ff=32, batch_size=16, learning_rate=1e-2, max_epochs=5, sync_batches=1024
+    d_model=16, n_heads=2, n_layers=1, d_ff=32, batch_size=16, learning_rate=1e-2, max_epochs=40, n_shards=4
 )

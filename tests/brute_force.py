@@ -125,6 +125,7 @@ def answers(data_dir: str, model_id: str | None = None) -> list[dict]:
             "resolved_path": path,
             "used_default": request["upload_bytes"] is None,
             "error": error,
+            "context": None if error else decode(content),
             "predicted_cgm": None if error else forecast(model, decode(content)),
         }
     return list(results.values())

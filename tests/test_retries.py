@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from pumpcast.jobs.datasets import build_dataset
 from pumpcast.model.optimizer import AdamState
-from pumpcast.operators.training import EpochPlan, Trainee, to_examples, train_epoch
+from pumpcast.operators.training import EpochPlan, Trainee, deal, to_examples, train_epoch
 from pumpcast.plans.datasets_sql import BUILD_DATASET
 from pumpcast.sources.catalog import read_log
 from pumpcast.sources.datasets import read_dataset
@@ -35,5 +35,5 @@ def test_training_with_dropout(spark):
     examples, model = to_examples(table(spark, "window_archive", window_rows({"train": 40}))), random_model()
     team = [Trainee(model.spec, AdamState.start(model.weights), dropout=0.2, rate=1e-3)]
     plan = EpochPlan(n_shards=2, n_syncs=1, batch_size=8, seed=1)
-    [steady], [retried] = (train_epoch(frame, team, plan, 1) for frame in (examples, flaky(examples)))
+    [steady], [retried] = (train_epoch(deal(frame, plan), team, plan, 1) for frame in (examples, flaky(examples)))
     np.testing.assert_array_equal(retried.state.weights, steady.state.weights)

@@ -6,16 +6,19 @@ import numpy as np
 import pytest
 
 from pumpcast.cluster import shared_folder
+from pumpcast.jobs.patient_models import load_patient_model, tune_per_patient
 from pumpcast.jobs.study import run_study
 from pumpcast.jobs.training import fit_forecasters, train_model, training_data
+from pumpcast.model.forecaster import Forecaster
 from pumpcast.model.optimizer import AdamState
-from pumpcast.model.settings import COMPACT, VARIANTS, Variant
-from pumpcast.operators.batches import shuffle_key
-from pumpcast.operators.training import EpochPlan, Trainee, to_examples, train_epoch
+from pumpcast.model.settings import COMPACT, VARIANTS, TrainingSettings, Variant
+from pumpcast.operators.training import EpochPlan, Trainee, deal, to_examples, train_epoch
 from pumpcast.plans import training as queries
 from pumpcast.plans.datasets_sql import BUILD_STUDY_DATASETS
+from pumpcast.sources.catalog import read_table
 from pumpcast.sources.files import Folder
-from pumpcast.sources.models import ModelStore, load_model
+from pumpcast.sources.models import ModelStore, load_model, release_model, save_model
+from pumpcast.sources.reports import read_report
 from pumpcast.sources.runs import RunFolder
 from pumpcast.sources.transforms import load_transforms
 from tests import brute_force
@@ -23,14 +26,13 @@ from tests.builders import MIDNIGHT, log_rows, random_model, random_steps, table
 from tests.compare import assert_matches, rows, run_sql
 from tests.odd_tables import write_tables
 
-TINY = replace(COMPACT, d_model=8, d_ff=8, batch_size=8, max_epochs=3, shard_windows=32)
+TINY = replace(COMPACT, d_model=8, d_ff=8, batch_size=8, max_epochs=3, n_shards=3)
 BASELINE = VARIANTS["baseline"]
 
 
 @pytest.fixture(scope="module")
 def small_data(spark):
-    with training_data(table(spark, "window_archive", window_rows({"train": 70, "val": 9, "test": 4}))) as data:
-        yield data
+    return training_data(table(spark, "window_archive", window_rows({"train": 70, "val": 9, "test": 4})))
 
 
 def errors_of(plain_model, windows):
@@ -38,6 +40,10 @@ def errors_of(plain_model, windows):
     return brute_force.errors([window["y"] for window in windows], forecasts)
 
 
+def as_plain(model):
+    return model.spec.to_row() | model.spec.architecture.unpack(model.weights)
+
+
 def serial_pass(spec, state, windows, batch_size, rate):
     """Ordinary mini-batch training over the windows in their given order."""
     state, total_loss = state.copy(), 0.0
@@ -56,10 +62,13 @@ def test_an_epoch_averages_ordinary_training_of_each_shard(spark, n_shards):
     start = AdamState.start(model.weights)
     plan = EpochPlan(n_shards, n_syncs=1, batch_size=16, seed=5)
     team = [Trainee(model.spec, start, dropout=0.0, rate=1e-3)]
-    [trained] = train_epoch(to_examples(windows), team, plan, epoch_no=2)
+    dealt = deal(to_examples(windows), plan)
+    [trained] = train_epoch(dealt, team, plan, epoch_no=2)
 
-    dealt = windows.withColumn("draw", shuffle_key(5, 2)).orderBy("draw").collect()
-    shards = [[window for window in dealt if window.draw % n_shards == shard] for shard in range(n_shards)]
+    by_id, members, shards = {window.window_id: window for window in windows.collect()}, dealt.collect(), []
+    for shard in range(n_shards):
+        ids = [member.window_id for member in members if member.shard == shard]
+        shards.append([by_id[i] for i in np.random.default_rng([5, 2, 0, shard, 1]).permutation(ids)])
     states, losses = zip(*(serial_pass(model.spec, start, shard, 16, 1e-3) for shard in shards))
     averaged = np.average([state.weights for state in states], axis=0, weights=[len(shard) for shard in shards])
     assert trained.n_seen == 130
@@ -67,13 +76,15 @@ def test_an_epoch_averages_ordinary_training_of_each_shard(spark, n_shards):
     np.testing.assert_allclose(trained.state.weights, averaged, atol=1e-6)
 
 
-def test_a_long_epoch_is_averaged_several_times_whatever_the_partitioning(spark):
+def test_a_long_epoch_is_averaged_several_times_whatever_the_partitioning(spark, monkeypatch):
     examples, model = to_examples(table(spark, "window_archive", window_rows({"train": 90}))), random_model()
-    plan = EpochPlan.for_size(90, replace(TINY, max_shards=2, sync_batches=2), n_cores=100)
+    plan = EpochPlan.for_size(90, replace(TINY, n_shards=2, sync_batches=2))
     assert (plan.n_shards, plan.n_syncs) == (2, 3)
     team = [Trainee(model.spec, AdamState.start(model.weights), dropout=0.2, rate=1e-3)]
-    [first], [second] = (train_epoch(layout, team, plan, 1) for layout in (examples, examples.repartition(7)))
-    assert first.n_seen == 90
+    [first] = train_epoch(deal(examples, plan), team, plan, 1)
+    monkeypatch.setattr("pumpcast.operators.vectors.MAX_FETCH_BYTES", 0)
+    [second] = train_epoch(deal(examples.repartition(7), plan), team, plan, 1)
+    assert first.n_seen == 90 and (plan.buckets(1) != plan.buckets(2)).any()
     np.testing.assert_allclose(first.state.weights, second.state.weights, atol=1e-6)
     assert not any(Folder(spark, shared_folder(spark)).names("scratch-*"))
 
@@ -99,6 +110,81 @@ def test_trained_models_beat_a_constant_on_held_out_windows(spark, data_root, qu
     assert np.abs(actual - predicted).mean() < 0.8 * np.abs(actual - np.mean([row["y"] for row in train])).mean()
 
 
+def test_eight_shards_learn_nearly_as_well_as_one(spark, data_root, tmp_path):
+    windows = read_table(spark, f"{data_root}/sf0.1", "window_archive").where("context_len = 30")
+    one, eight = (
+        train_model(windows, BASELINE, RunFolder(spark, str(tmp_path), f"on_{n}"), replace(COMPACT, n_shards=n))
+        for n in (1, 8)
+    )
+    assert eight.mae < 1.1 * one.mae
+
+
+def test_the_cluster_does_not_shape_the_model_and_a_changed_dataset_is_refused(spark, tmp_path, set_conf, monkeypatch):
+    archive, weights = window_rows({"train": 90, "val": 9, "test": 2}), []
+    for n_cores in (2, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        set_conf("spark.sql.shuffle.partitions", str(n_cores))
+        run = RunFolder(spark, str(tmp_path), f"on_{n_cores}")
+        train_model(table(spark, "window_archive", archive).repartition(n_cores), VARIANTS["rope_iob_pca"], run, TINY)
+        weights.append(load_model(spark, run.model_path, run.name).weights)
+    np.testing.assert_array_equal(*weights)
+    archive[-1]["y"][0] += 1
+    with pytest.raises(ValueError, match="was started with"):
+        train_model(table(spark, "window_archive", archive), VARIANTS["rope_iob_pca"], run, TINY)
+
+
+def test_training_at_full_size(spark, odd_dir):
+    history = rows(queries.train_full_size_model(spark, odd_dir, settings=TrainingSettings(max_epochs=2, n_shards=2)))
+    assert [row[:4] for row in history] == [(epoch_no, 3_160_577, 9, 3) for epoch_no in (1, 2)]
+    _, val_maes, rates, are_best, seconds = zip(*(row[4:] for row in history))
+    assert are_best == tuple(mae == min(val_maes) for mae in val_maes) and rates == (1e-4, 1e-4) and min(seconds) > 0
+
+
+def test_a_newly_trained_release_answers_the_requests(spark, odd_dir, tmp_path):
+    result = queries.train_release_serve(spark, odd_dir, str(tmp_path), TINY)
+    plain = as_plain(ModelStore.open(spark, f"{tmp_path}/releases").released().load("trained_5hr"))
+    test = brute_force.archived(odd_dir, 60, "test")
+    expected = [("test", window["window_id"], None, window["x"]) for window in test]
+    for answer in brute_force.answers(odd_dir, "baseline_5hr"):
+        expected.append(("request", answer["request_id"], answer["error"], answer["context"]))
+    assert_matches(result, [
+        {"source_kind": kind, "source_id": number, "error": error}
+        | {"predicted_cgm": None if error else brute_force.forecast(plain, x)}
+        for kind, number, error, x in expected
+    ])
+    assert_matches(read_report(spark, str(tmp_path)), [{"n_windows": len(test)} | errors_of(plain, test)])
+
+
+def test_a_damaged_model_is_not_released(spark, tmp_path):
+    model = random_model("weights")
+    flat = replace(model.spec, model_id="scalers", transforms=replace(model.spec.transforms, y_scale=0.0))
+    for damaged in (Forecaster(model.spec, model.weights * np.nan), Forecaster(flat, model.weights)):
+        save_model(spark, damaged, str(tmp_path))
+        with pytest.raises(ValueError, match="damaged"):
+            release_model(spark, str(tmp_path), damaged.spec.model_id)
+    assert ModelStore.open(spark, str(tmp_path)).released().settings.count() == 0
+
+
+def test_every_patient_is_tuned_on_their_own_windows(spark, tmp_path, small_tasks):
+    """The patient without an id has enough windows to be divided among tasks, and the last has no train windows."""
+    sizes = {None: {"train": 310, "val": 2}, 1: {"train": 4, "val": 1, "test": 2}, 2: {"train": 1}, 3: {"test": 2}}
+    own = {ptid: window_rows(n, first_id=1000 * seed, seed=seed) for seed, (ptid, n) in enumerate(sizes.items())}
+    archive = table(spark, "window_archive", [row | {"ptid": ptid} for ptid in own for row in own[ptid]])
+    shared, expected = random_model(), []
+    for ptid, windows in own.items():
+        train, held_out = windows[: sizes[ptid].get("train", 0)], windows[sizes[ptid].get("train", 0) :]
+        state = AdamState.start(shared.weights.astype(float))
+        for _ in range(3):
+            state, _ = serial_pass(shared.spec, state, train, 1000, 1e-2)
+        tuned = as_plain(Forecaster(shared.spec, state.weights))
+        cases = {"train": (tuned, train), "personal": (tuned, held_out), "shared": (as_plain(shared), held_out)}
+        errors = {f"{name}_mae": errors_of(*case)["mae"] for name, case in cases.items()}
+        expected.append({"ptid": ptid, "n_train": len(train), "n_held_out": len(held_out)} | errors)
+    assert_matches(tune_per_patient(archive, shared, str(tmp_path), n_updates=3, rate=1e-2), expected, 1e-3)
+    reloaded = load_patient_model(spark, str(tmp_path), 3)
+    assert reloaded.spec == shared.spec and (reloaded.weights == shared.weights).all()
+
+
 def test_a_run_stores_all_its_parts_and_ignores_test_windows(spark, tmp_path):
     fitting = window_rows({"train": 40, "val": 8})
     reports, models = [], []
@@ -110,7 +196,7 @@ def test_a_run_stores_all_its_parts_and_ignores_test_windows(spark, tmp_path):
     np.testing.assert_array_equal(models[0].weights, models[1].weights)
 
     model, report, history = models[1], reports[1], rows(run.history.read(), "val_mae", "epoch_no", "epoch_seconds")
-    plain = model.spec.to_row() | model.spec.architecture.unpack(model.weights)
+    plain = as_plain(model)
     assert load_transforms(spark, run.transforms_path, "iob") == {30: model.spec.transforms}
     assert (report.epochs_run, report.best_epoch, report.n_parameters) == (3, history[0][1], len(model.weights))
     assert report.mean_epoch_seconds == pytest.approx(np.mean([seconds for _, _, seconds in history]))
@@ -121,7 +207,7 @@ def test_a_run_stores_all_its_parts_and_ignores_test_windows(spark, tmp_path):
 def test_validation_loss_cuts_the_rate_stops_the_run_and_picks_the_weights(spark, tmp_path, small_data, monkeypatch):
     scripted, weights_seen = iter([1, 0.8, 0.7, 0.7, 0.75, 0.72, 0.71, 0.9, float("nan"), 0.7, 0.1]), []
 
-    def scripted_losses(examples, models):
+    def scripted_losses(examples, models, plan):
         weights_seen.append(models[0].weights)
         return 9, [next(scripted)]
 
@@ -205,6 +291,13 @@ def test_the_study_lists_every_variant_on_every_dataset(spark, odd_dir):
             assert row[7:] == (None,) * 6
 
 
+def test_every_run_of_the_study_beats_a_constant_and_some_stop_early(spark, data_root):
+    results = queries.run_experiments(spark, f"{data_root}/sf0.1").collect()
+    assert len(results) == 15 and all(row.mae <= 0.9 * row.constant_mae for row in results)
+    assert all(row.epochs_run == min(COMPACT.max_epochs, row.best_epoch + 7) for row in results)
+    assert any(row.epochs_run < COMPACT.max_epochs for row in results)
+
+
 def test_the_study_learns_from_a_log_and_a_restart_redoes_nothing(spark, tmp_path):
     rng = np.random.default_rng(0)
     days = [log_rows(random_steps(rng, 24)[:, 0], 7, MIDNIGHT + timedelta(day), 24 * day) for day in range(200)]
