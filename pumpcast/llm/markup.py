@@ -33,14 +33,14 @@ _MAX_DEPTH = 512
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <[!?][^>]*>?
-      | <(script|style|title|textarea|noscript|noframes|iframe|template)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+      | <(script|style|title|textarea|noscript|noframes|iframe|template)(?=[\s/>])[^>]*>?(.*?)(?:</\1\s*>|\Z)
       | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*'|))*)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 @dataclass(eq=False, slots=True)
@@ -65,7 +65,7 @@ class Block:
 
 
 class Page:
-    """``elements`` and ``blocks`` in page order, and ``tokens``: a number for each block and block-level tag.
+    """Its ``title``, ``elements`` and ``blocks``, and ``tokens``: a number for each block and block-level tag.
 
     A token stands for its content in its role, so the same tag or text in another place is another token. Those of
     texts are odd and those of tags even. Missing end tags are supplied and stray ones ignored.
@@ -73,22 +73,22 @@ class Page:
 
     def __init__(self, html: str | None) -> None:
         self.elements, self.blocks, self.tokens = [Element("body", None, 0)], [], [0]
-        self._open, self._pieces = self.elements.copy(), []
+        self.title, self._open, self._pieces = "", self.elements.copy(), []
         html, done = html or "", 0
         for found in _MARKUP.finditer(html):
             start, end = found.span()
             if start > done:
                 self._add_text(html[done:start])
             done = end
-            if found[3]:
-                self._add_tag(found[3].lower(), bool(found[2]), found[4])
+            if found[4]:
+                self._add_tag(found[4].lower(), bool(found[3]), found[5])
+            elif not self.title and (found[1] or "").lower() == "title":
+                self.title = " ".join(_decoded(found[2]).split())
         self._add_text(html[done:])
         self._close_from(0)
 
     def _add_text(self, text: str) -> None:
-        if "&" in text:
-            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-        self._pieces.append((self._open[-1], text))
+        self._pieces.append((self._open[-1], _decoded(text)))
 
     def _add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         is_block = tag in _BLOCKS
@@ -141,6 +141,10 @@ class Page:
             self.tokens.append(self.blocks[-1].token)
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=1024)
 def _describe(attributes: str) -> tuple[str, bool, bool]:
     """An element's class, id and ARIA role without serial numbers, whether it is hidden, and whether it links."""

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Container, Iterator
 from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
 from pumpcast.llm.markup import DIVISIONS, HEADINGS, Element, Page
@@ -22,6 +23,12 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
     search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Captions that open furniture, with or without a count.
+_CAPTION = re.compile(
+    r"[\s\d]*(?:(?:reader |user )?comments|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement"
+    r"|sponsored|share this|kommentare|anzeige|comentarios|publicidad|commentaires|publicité)[\s\d():]*",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
 _MENU_LINK_SHARE = 0.8
@@ -39,8 +46,8 @@ class Slot(NamedTuple):
 def main_text(page: Page, template: Container[int]) -> str:
     """The article's blocks, one to a line. ``template`` holds the tokens that belong to the host's template."""
     blocks = _blocks_outside_furniture(page, template)
-    slots = [block for block in blocks if not block.is_fixed and block.weight]
-    region = _main_region(blocks, slots or blocks)
+    slots = [block for block in blocks if not block.is_fixed and block.weight] or blocks
+    region = _main_region(blocks, slots, _headline(slots, page.title)) if slots else []
     fixed, varying = [b for b in region if b.is_fixed], [b for b in region if not b.is_fixed]
     # If the host's pages share most of the article itself, they are copies of it, and all of it stays.
     if len(fixed) < len(varying) or _weight(fixed) < _weight(varying):
@@ -70,21 +77,8 @@ def _furniture(page: Page) -> set[Element]:
             linked[element.parent] += linked[element]
             links[element.parent] += links.get(element, 0) + (element.tag == "a")
 
-    # Whatever holds the declared content is a wrapper, even if it is a form, has a telling name or was never closed.
-    wrappers, headlines = {page.elements[0]}, set()
-    for element in page.elements:
-        if element.tag == "main":
-            wrappers.update(_lineage(element))
-        elif element.tag == "h1":
-            for holder in _lineage(element):
-                if holder.tag in ("aside", "nav", "footer"):
-                    break
-                if holder.tag in ("article", "main") or (holder.parent and 2 * size[holder] > size[None]):
-                    wrappers.update(_lineage(holder))
-                    headlines.add(element)
-                    break
-
-    furniture, headers = set(), set()
+    wrappers, headlines = _wrappers_and_headlines(page, size)
+    furniture, headers = set(_captioned(page)) - wrappers, set()
     for element in page.elements:
         if element in wrappers:
             continue
@@ -97,6 +91,33 @@ def _furniture(page: Page) -> set[Element]:
     return furniture | headers
 
 
+def _wrappers_and_headlines(page: Page, size: Counter) -> tuple[set[Element], set[Element]]:
+    """Whatever holds the declared content is no furniture, even if it is a form, has a telling name or never ends."""
+    body = page.elements[0]
+    wrappers, headlines = {body}, set()
+    for element in page.elements:
+        if element.tag == "main":
+            wrappers.update(_lineage(element))
+        elif element.tag == "h1":
+            for holder in _lineage(element):
+                if holder.tag in ("aside", "nav", "footer", "body"):
+                    break
+                if holder.tag in ("article", "main") or 2 * size[holder] > size[body]:
+                    wrappers.update(_lineage(holder))
+                    headlines.add(element)
+                    break
+    return wrappers, headlines
+
+
+def _captioned(page: Page) -> Iterator[Element]:
+    """The containers whose first words call them furniture."""
+    begun = set()
+    for block in page.blocks:
+        if _CAPTION.fullmatch(block.pieces[0][1]) and len(block.pieces) == 1 and _container(block.element) not in begun:
+            yield _container(block.element)
+        begun.update(takewhile(lambda element: element not in begun, _lineage(block.element)))
+
+
 @lru_cache(maxsize=1024)
 def _kind(tag: str, names: str) -> tuple[bool, bool]:
     """Whether an element is furniture, and whether it is a header, of which only an article's headline counts."""
@@ -104,31 +125,43 @@ def _kind(tag: str, names: str) -> tuple[bool, bool]:
     return tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS), tag == "header" or "header" in words
 
 
-def _main_region(blocks: list[Slot], slots: list[Slot]) -> list[Slot]:
-    """The blocks of the container whose slots weigh most, and those between the headline and it."""
-    if not slots:
-        return []
-    homes = {slot.element: _container(slot.element) for slot in slots}
+def _main_region(blocks: list[Slot], slots: list[Slot], headline: Slot | None) -> list[Slot]:
+    """The blocks of the container whose slots weigh most, and the headline with what introduces the text."""
+    homes = {block.element: _container(block.element) for block in blocks}
+    n_blocks = Counter(homes[block.element] for block in blocks)
+
+    def group_of(home: Element) -> int | Element:
+        """Containers in one role continue each other, unless nothing names them and they are more than paragraphs."""
+        is_anonymous = home.tag in ("div", "td") and not home.names
+        return home if is_anonymous and n_blocks[home] > 1 else home.role
+
     weights = Counter()
     for slot in slots:
-        weights[homes[slot.element].role] += slot.weight
-    headline = next((i for i, slot in enumerate(slots) if slot.element.tag == "h1"), None)
-    declared = [home for home in homes.values() if home.tag == "article"]
-    if headline is not None and homes[slots[headline].element] in declared:
-        chosen = {homes[slots[headline].element]}
+        weights[group_of(homes[slot.element])] += slot.weight
+    if headline and homes[headline.element].tag == "article":
+        chosen = {homes[headline.element]}
     else:
-        following = slots[headline + 1 : headline + 2] if headline is not None else []
-        for role in {home.role for home in [homes[slot.element] for slot in following] or declared}:
-            weights[role] *= _HEADLINE_FAVOUR
+        following = [homes[slot.element] for slot in slots[slots.index(headline) + 1 :][:1]] if headline else []
+        for group in set(map(group_of, following or [home for home in n_blocks if home.tag == "article"])):
+            weights[group] *= _HEADLINE_FAVOUR
         best = max(weights, key=weights.get)
-        chosen = {home for home in homes.values() if home.role == best}
+        chosen = {home for home in n_blocks if group_of(home) == best}
 
     if any(home.parent is None for home in chosen):
-        inside = [i for i, block in enumerate(blocks) if _container(block.element) in chosen]
+        inside = [i for i, block in enumerate(blocks) if homes[block.element] in chosen]
     else:
         inside = [i for i, block in enumerate(blocks) if not chosen.isdisjoint(_lineage(block.element))]
-    first = inside[0] if headline is None else min(inside[0], blocks.index(slots[headline]))
-    return blocks[first : inside[-1] + 1]
+    before = blocks[blocks.index(headline) : inside[0]] if headline else []
+    lead = [block for block in before if homes[block.element] is homes[headline.element]]
+    return lead + blocks[inside[0] : inside[-1] + 1]
+
+
+def _headline(slots: list[Slot], title: str) -> Slot | None:
+    """The longest heading that the page's title repeats, or else the first of the top level."""
+    headings = [slot for slot in slots if slot.element.tag in HEADINGS]
+    repeated = [slot for slot in headings if slot.text in title and 3 * len(slot.text) > len(title)]
+    first = next((slot for slot in headings if slot.element.tag == "h1"), None)
+    return max(repeated, key=lambda slot: len(slot.text), default=first)
 
 
 def _container(element: Element) -> Element:

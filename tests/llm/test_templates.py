@@ -32,12 +32,15 @@ LINKS = '<ul><li><a href="/a">First page</a><li><a href="/b">Second page</a></ul
         f"<table><tr><td class=l>{LINKS}<td class=m>{STORY}<td class=r>{TWO}</table>",
         f"<div class=t><h1>Title</h1></div><div class=b><div class=p>{ONE}</div><div class=p>{TWO}</div></div>",
         f"<nav>{LINKS}<article>{STORY}",
+        f"<div><h1>Site</h1></div><div><p>{TWO}<p>More</div><div>{STORY}</div><div><p>{OTHER}<p>{OTHER}</div>",
+        f"<div>{STORY}<div><h3>Comments (2)</h3><p>{OTHER}<p>{OTHER}</div></div>",
+        f"<div class=a><p>{OTHER}<p>{OTHER}</div><div class=b>{STORY.replace('h1', 'h2')}</div>",
         f"<article><p>{OTHER}</article><article>{STORY}<p hidden>{OTHER}<p style='display: none'>x</article>",
         f'<script>var t = "<p>x</p>";</script><style>p {{}}</style><!-- <p>x</p> --><div title="a > b">{STORY}</div>',
     ],
 )
 def test_the_article_is_found_in_many_layouts(markup):
-    assert main_text(Page(f"<!DOCTYPE html><html><head><title>T</title></head><body>{markup}"), ()) == STORY_TEXT
+    assert main_text(Page(f"<!DOCTYPE html><html><head><title>Title | Site</title></head><body>{markup}"), ()) == STORY_TEXT
 
 
 @pytest.mark.parametrize(
