@@ -24,7 +24,7 @@ RECIPE = replace(queries.RECIPE, max_epochs=1)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the classifier rejects. It learns from the folder's labelled documents; without any, all stay."""
+    """Drop the rows that the classifier rejects. It learns from the folder's labels; without any, all stay."""
     model = queries.quality_model(spark, sf_dir, queries.read_corpus_table(spark, sf_dir, "documents"))
     score = unused_name(docs, "_score")
     return score_quality(docs, model, score).where(F.col(score) >= ACCEPTED_SCORE).drop(score)
@@ -52,8 +52,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as an empty one, and give each piece its place in a sequence."""
-    return queries.packing_manifest(docs)
+    """Tokenise every row, a null text as an empty one, and return each piece's ids and place in a sequence."""
+    return queries.packed_pieces(docs, keep_ids=True)
 
 
 STAGES = [

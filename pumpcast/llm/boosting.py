@@ -92,9 +92,9 @@ def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
 def _best_splits(bins: np.ndarray, node: np.ndarray, width: int, gradient: np.ndarray, curvature: np.ndarray,
                  settings: Boosting) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each node of a level: the best feature, the last bin that goes left, and whether the split is worth it."""
-    cells = bins + node * settings.n_bins
+    cells, n_cells = bins + node * settings.n_bins, width * settings.n_bins
     left_g, left_h = (
-        np.stack([np.bincount(cell, weights, width * settings.n_bins).reshape(width, -1) for cell in cells], 1).cumsum(2)
+        np.stack([np.bincount(cell, weights, n_cells).reshape(width, -1) for cell in cells], 1).cumsum(2)
         for weights in (gradient, curvature)
     )
     g, h = left_g[:, :, -1:], left_h[:, :, -1:]

@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each step is an aggregate and a salted join, so a node may have any number of neighbours.
     """
-    edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = checkpoint(edges)
+    links = links.where(F.col("a") != F.col("b"))
+    edges = checkpoint(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
     while not _are_stars(edges):
         lifted = _with_lowest_neighbour(edges, "low").select("high", F.coalesce("lowest", "low").alias("low"))
         edges = checkpoint(lifted.distinct())

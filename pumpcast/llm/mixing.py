@@ -29,7 +29,8 @@ class Recipe:
 
     A node that is not named has ``default_weight``, and one of weight zero gets nothing. ``domains`` assigns sources
     to domains; all others are in ``default_domain``. The budget is ``tokens`` or, without that, the share
-    ``token_share`` of the corpus. No source is read more than ``max_epochs`` times.
+    ``token_share`` of the corpus. No source is read more than ``max_epochs`` times. A recipe becomes part of the
+    query plan, which suits up to some thousands of named nodes.
     """
 
     weights: Mapping[tuple[str, ...], float] = field(default_factory=dict)

@@ -105,7 +105,7 @@ def _exact_lengths(pattern: tuple[int, ...], stock: np.ndarray) -> list[int]:
 
 
 def pack_residuals(layouts: list[Layout], stock: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Best fit decreasing on counts: the longest piece goes where it leaves least room, in a new sequence if none has."""
+    """Best fit decreasing on counts: the longest piece goes where it leaves least room, or in a new sequence."""
     by_room: dict[int, list[Layout]] = {}
     rooms: list[int] = []
 

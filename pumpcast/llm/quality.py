@@ -66,7 +66,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 50_0
     def measure(texts: pa.Array) -> pa.Array:
         return to_lists(text_statistics(texts).ravel(), np.full(len(texts), len(STATISTICS)))
 
-    measured = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "label", measure("text").alias("x"))
+    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
+    measured = labelled.select("doc_id", "label", measure("text").alias("x"))
     rows = measured.groupBy("doc_id", "label").agg(F.min("x").alias("x")).toArrow().sort_by("doc_id")
     return fit_forest(to_tensor(rows["x"].combine_chunks(), len(STATISTICS)), rows["label"].to_numpy(), settings)
 

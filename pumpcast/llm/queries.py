@@ -80,8 +80,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being of good quality, and the label that it predicts."""
     docs = read_corpus_table(spark, data_dir, "documents")
     scored = score_quality(docs, quality_model(spark, data_dir, docs))
-    predicted = (F.col("score") >= ACCEPTED_SCORE).cast("int")
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +112,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "epoch", domain_of(RECIPE).alias("domain"), "lang", "source", "n_tokens")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids. The folder defaults to TOKENIZER_DIR."""
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Where each piece of ``docs`` goes, with a checksum of its ids. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids") if keep_ids else packed
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents, tokenised and packed into sequences of 4,096 tokens: a row per piece."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)

@@ -1,7 +1,7 @@
 """Near-duplicate detection with 64-bit SimHash fingerprints and pivot distance tables.
 
-By the triangle inequality, two fingerprints within ``d`` bits of each other are equally far from any reference
-fingerprint, give or take ``d``. Each task tabulates its fingerprints' distances to the references, discards the pairs
+By the triangle inequality, two fingerprints within ``d`` bits of each other are equally far from any third one,
+a pivot, give or take ``d``. Each task tabulates its fingerprints' distances to the pivots, discards the pairs
 whose rows differ by more than ``d`` in some column, and verifies the survivors.
 
 Such tables thin pairs out, but cannot divide them among tasks: one column rules out less than half. So fingerprints
@@ -87,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return kept.union(rows.groupBy("doc_id").agg(F.max_by("row", "text").alias("row")).select("row.*"))
 
 
-def link_fingerprints(printed: DataFrame, max_distance: int, n_references: int = 32, part_rows: int = 2048) -> DataFrame:
+def link_fingerprints(printed: DataFrame, max_distance: int, n_pivots: int = 32, part_rows: int = 2048) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``. The last two arguments shape only the work.
 
     Equal fingerprints are merged first. A bucket of more than ``part_rows`` is cut into parts that meet two at a
@@ -100,11 +100,11 @@ def link_fingerprints(printed: DataFrame, max_distance: int, n_references: int =
     printed = checkpoint(printed)
     named = printed.where(F.col("doc_id").isNotNull())
     distinct = checkpoint(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")))
-    references = np.random.default_rng(_HASH_SEED).integers(2**64, size=n_references, dtype=np.uint64)
+    pivots = np.random.default_rng(_HASH_SEED).integers(2**64, size=n_pivots, dtype=np.uint64)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_cells(batches):
-            yield _spanning_links(*(column.to_numpy() for column in rows.columns), references, max_distance)
+            yield _spanning_links(*(column.to_numpy() for column in rows.columns), pivots, max_distance)
 
     cells = _cells(distinct.drop("n"), block_masks(distinct.count(), max_distance), part_rows)
     links = cells.repartition(shuffle_partitions(spark), "cell").sortWithinPartitions("cell").mapInArrow(link, _LINKS)
@@ -158,14 +158,14 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def _spanning_links(cells: np.ndarray, prints: np.ndarray, nodes: np.ndarray, references: np.ndarray,
+def _spanning_links(cells: np.ndarray, prints: np.ndarray, nodes: np.ndarray, pivots: np.ndarray,
                     max_distance: int) -> pa.RecordBatch:
     prints = prints.view(np.uint64)
     # Sorting by the first column of the table leaves each row a short run of partners in its cell.
-    place = 128 * np.unique(cells, return_inverse=True)[1] + np.bitwise_count(prints ^ references[0])
+    place = 128 * np.unique(cells, return_inverse=True)[1] + np.bitwise_count(prints ^ pivots[0])
     order = np.argsort(place, kind="stable")
     place, prints, nodes = place[order], prints[order], nodes[order]
-    table = np.bitwise_count(prints ^ references[1:, None]).view(np.int8)
+    table = np.bitwise_count(prints ^ pivots[1:, None]).view(np.int8)
     rows = np.arange(len(nodes))
     n_partners = np.searchsorted(place, place + max_distance, side="right") - rows - 1
 

@@ -52,7 +52,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     read = checkpoint(hosted.select("host", F.xxhash64("url", "html").alias("page"), tokenize("html").alias("tokens")))
     candidates = _frequent_classes(read, min_pages, min_share)
     placed = (
-        look_up(read, F.col("host"), candidates, "classes", spread=F.col("page"), extra_bytes=_bytes(F.flatten("value")))
+        look_up(read, F.col("host"), candidates, "classes", F.col("page"), _bytes(F.flatten("value")))
         .where(F.col("classes").isNotNull())
         .select("host", F.inline(place("tokens", "classes")))
     )

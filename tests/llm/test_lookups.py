@@ -11,7 +11,7 @@ from tests.llm.corpus import frame
 def looked_up(spark):
     """A third of the rows have one key and another third none. Their other columns have the working columns' names."""
     key = "case id % 3 when 0 then 2 when 1 then null else id end"
-    skewed = spark.range(0, 3000, numPartitions=3).selectExpr("id", f"{key} as key", "1 as _key", "2 as value", "3 _PART")
+    skewed = spark.range(0, 3000, numPartitions=3).selectExpr("id", f"{key} as key", "1 _key", "2 value", "3 _PART")
     return look_up(skewed, F.col("key"), spark.range(100).selectExpr("id as key", "-id as value"), "found", F.col("id"))
 
 

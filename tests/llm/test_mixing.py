@@ -58,7 +58,8 @@ def test_each_leaf_gives_the_prefix_of_its_epochs(spark, no_broadcasts):
     rng = random.Random(0)
     leaves = [("en", "hot")] * 30 + [("en", "small"), (None, "hot"), ("en", None), (None, None)]
     table = [(n, None, *rng.choice(leaves), rng.randrange(40)) for n in range(700)]
-    table += [*table[:20], (None, None, "en", "small", 5), (900, None, "xx", "void", None), (901, None, "en", "hot", -4)]
+    table += [*table[:20], (None, None, "en", "small", 5)]
+    table += [(900, None, "xx", "void", None), (901, None, "en", "hot", -4)]
     docs = frame(spark, DOCUMENTS, table).withColumns({"domain": F.lit(1), "_plan": F.lit(2), "key": F.lit(3)})
     recipe = Recipe(tokens=9001, max_epochs=2.5, seed=7)
     budgets = {(row.lang, row.source): row.budget for row in leaf_budgets(docs, recipe, F.col("n_chars")).collect()}

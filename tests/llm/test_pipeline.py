@@ -43,6 +43,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_pat
     assert all(row in cut for row in mixed)
     assert 0.7 < sum(len(words(row["text"])) for row in mixed) / sum(len(words(row["text"])) for row in cut) <= 0.8
     assert sorted(row["doc_id"] for row in packed if row["piece"] == 0) == sorted({row["doc_id"] for row in mixed})
+    assert all(len(row["ids"]) == 4 * row["length"] for row in packed)
 
 
 def test_no_documents(spark, sample_dir, tmp_path):

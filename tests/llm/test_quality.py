@@ -32,7 +32,8 @@ def test_trees_learn_an_interaction_and_the_arrays_traverse_like_a_tree():
     def leaf_value(row, root, node=0):
         if node >= 2**forest.depth - 1:
             return forest.value[root + node]
-        return leaf_value(row, root, 2 * node + 1 + int(row[forest.feature[root + node]] > forest.threshold[root + node]))
+        goes_right = row[forest.feature[root + node]] > forest.threshold[root + node]
+        return leaf_value(row, root, 2 * node + 1 + int(goes_right))
 
     margins = np.array([forest.base + sum(leaf_value(row, 31 * tree) for tree in range(30)) for row in x[:20]])
     np.testing.assert_allclose(forest.probability(x[:20]), 1 / (1 + np.exp(-margins)))

@@ -91,7 +91,8 @@ def test_validators_headers_and_odd_records(spark):
     )
     assert all(row.payload == (BODY if row.status == "resolved" else None) for row in found)
     assert next(row.headers for row in found if row.record_id == "merged") == [
-        ("last-modified", "Mon"), ("content-type", "image/x-é"), ("content-length", "9"), ("etag", '"1"'), ("vary", "c, d")
+        ("last-modified", "Mon"), ("content-type", "image/x-é"), ("content-length", "9"),
+        ("etag", '"1"'), ("vary", "c, d"),
     ]
 
 

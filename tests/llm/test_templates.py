@@ -17,6 +17,7 @@ SCHEMA = "page_id bigint, url string, html string"
 ONE, TWO, OTHER = prose(1, 30), prose(2, 25), prose(3, 60)
 STORY, STORY_TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title\n{ONE}\n{TWO}"
 LINKS = '<ul><li><a href="/a">First page</a><li><a href="/b">Second page</a></ul>'
+FRAGMENTS = '<p> </p> <div> </div> <article> <h1> <a\thref> </a> <nav> <td> <li> < <!-- x comments &# "'.split(" ")
 
 
 @pytest.mark.parametrize(
@@ -27,7 +28,7 @@ LINKS = '<ul><li><a href="/a">First page</a><li><a href="/b">Second page</a></ul
         f'<div class="cookie-notice">{OTHER}</div><div id="c">{STORY}</div><div id="comments"><p>{OTHER}</div>',
         f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3><p>{OTHER}<p>{OTHER}</div>",
         f'<article>{STORY}<section class="comments"><article><p>{OTHER}</article></section></article>',
-        f"<article><header><h1>Title</h1><p>By someone</header><p>{ONE}<div class=ad>Buy</div><p>{TWO}{LINKS}</article>",
+        f"<article><header><h1>Title</h1><p>By me</header><p>{ONE}<div class=ad>Buy</div><p>{TWO}{LINKS}</article>",
         f'<form><div class="has-sidebar"><article>{STORY}<form><label>Mail</label></form></article></div></form>',
         f"<table><tr><td class=l>{LINKS}<td class=m>{STORY}<td class=r>{TWO}</table>",
         f"<div class=t><h1>Title</h1></div><div class=b><div class=p>{ONE}</div><div class=p>{TWO}</div></div>",
@@ -40,7 +41,8 @@ LINKS = '<ul><li><a href="/a">First page</a><li><a href="/b">Second page</a></ul
     ],
 )
 def test_the_article_is_found_in_many_layouts(markup):
-    assert main_text(Page(f"<!DOCTYPE html><html><head><title>Title | Site</title></head><body>{markup}"), ()) == STORY_TEXT
+    page = Page(f"<!DOCTYPE html><html><head><title>Title | Site</title></head><body>{markup}")
+    assert main_text(page, ()) == STORY_TEXT
 
 
 @pytest.mark.parametrize(
@@ -61,7 +63,7 @@ def test_blocks_references_and_white_space(markup, text):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <h1> <a\thref> </a> <nav> <td> <li> < <!-- x &# \"".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     assert "\n\n" not in main_text(Page("".join(parts)), ())
 

@@ -44,7 +44,8 @@ def test_odd_urls_and_odd_rules(spark):
         "example.com/en/": ("", "", None, "block"),
         None: ("", "", None, "block"),
     }
-    odd = [("ORG", None, "allow"), ("org", "", "block"), (None, "/", "allow"), ("", "", "allow"), ("com", "/E", "maybe")]
+    odd = [("ORG", None, "allow"), ("org", "", "block")]
+    odd += [(None, "/", "allow"), ("", "", "allow"), ("com", "/E", "maybe")]
     index = build_url_index(frame(spark, RULES, [*URL_RULES, *URL_RULES, *odd]))
     pages = frame(spark, PAGES, enumerate(cases)).withColumns({"_decision": F.lit(1), "host": F.lit(2)})
     result = judge_urls(pages, index, default="block").drop("url")
