@@ -76,5 +76,5 @@ def _stretches(log: DataFrame, case_length: int) -> DataFrame:
         .repartition(shuffle_partitions(log.sparkSession), "ptid", "stretch")
         .groupBy("ptid", "stretch")
         .agg(collect_in_order("place", F.struct("ts", "step")).alias("readings"))
-        .select(F.col("ptid").cast("bigint"), F.col("readings.ts").alias("times"), F.col("readings.step").alias("steps"))
+        .selectExpr("cast(ptid as bigint) as ptid", "readings.ts as times", "readings.step as steps")
     )

@@ -56,7 +56,8 @@ def answer_named_files(requests: DataFrame, files: DataFrame, scorer: Scorer) ->
     found = files.select(F.col("file_path").alias("resolved_path"), "npy_bytes").join(wanted, "resolved_path")
     answers = scorer.answer(found).withColumn("salt", F.explode("salts")).drop("salts")
 
-    key, unanswered = ["resolved_path", "model_id", "salt"], F.when(scorer.knows(), "not_found").otherwise(UNKNOWN_MODEL)
+    key = ["resolved_path", "model_id", "salt"]
+    unanswered = F.when(scorer.knows(), "not_found").otherwise(UNKNOWN_MODEL)
     error = F.when(F.isnull("predicted_cgm"), F.coalesce("error", unanswered))
     return named.distinct().join(answers, key, "left").select(*_REQUEST, error.alias("error"), "predicted_cgm")
 

@@ -67,7 +67,8 @@ def test_from_an_export_file_to_served_forecasts(spark, run, steps, tmp_path):
     requests = [upload | {"request_id": 1}, upload | {"request_id": 2, "model_id": "first"}]
     write_tables(tmp_path, {"forecast_requests": requests, "context_files": []})
     run("release @/runs/first/model tuned")
-    run("serve @/forecast_requests.parquet @/context_files.parquet @/runs/first/model tuned @/served --precision float32")
+    tables = "@/forecast_requests.parquet @/context_files.parquet"
+    run(f"serve {tables} @/runs/first/model tuned @/served --precision float32")
     served, unreleased = read_forecasts(spark, f"{tmp_path}/served").orderBy("request_id").collect()
     assert served.predicted_cgm == pytest.approx(answers.where("error is null").first().predicted_cgm, abs=1e-2)
     assert unreleased.error == "unknown_model"

@@ -23,12 +23,14 @@ def tables(spark, tmp_path_factory):
     In a second sweep, rope forecasts window 2 too high by 10 throughout. Patient 1 has a regular day of
     84 readings with two doses, and patient 2 one with a repeated time, an hour's gap and a missing glucose value.
     """
-    windows = [row | {"y": ACTUAL, "x": [[100.0, 0, 0, 0]] * 30, "ptid": 9} for row in window_rows({"train": 2, "val": 1})]
+    content = {"y": ACTUAL, "x": [[100.0, 0, 0, 0]] * 30, "ptid": 9}
+    windows = [row | content for row in window_rows({"train": 2, "val": 1})]
     windows[2]["last_ts"] += timedelta(days=1)
     runs = [(1, 1, "baseline"), (2, 1, "iob"), (3, 1, "pca"), (4, 2, "rope"), (5, 2, "iob")]
     off = [110.0, 180.0, 55.0, 150.0] * 3
-    forecasts = [(1, 1, [0.0] * 12), (1, 1, off), (1, 1, off[1:]), (2, 1, ACTUAL), (3, 1, off), (99, 1, off), (1, 99, off)]
-    forecasts.append((4, 2, [value + 10 for value in ACTUAL]))
+    forecasts = [(1, 1, [0.0] * 12), (1, 1, off), (1, 1, off[1:]), (2, 1, ACTUAL), (3, 1, off)]
+    forecasts += [(99, 1, off), (1, 99, off), (4, 2, [value + 10 for value in ACTUAL])]
+    forecasts = [(forecast_id, *row) for forecast_id, row in enumerate(forecasts)]
     epochs = [(1, 1, 1.0, 2.0, 3.0), (2, 1, 0.5, 1.0, 3.0), (5, 1, 1.5, 3.0, 5.0), (5, 2, 1.0, math.nan, 4.0)]
     batches = [("train", 0, 64, 1.0), ("train", 1, 16, 2.0), ("train", 1, 16, 2.0)]
 
@@ -45,9 +47,7 @@ def tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("worked"), {
         "window_archive": windows,
         "training_runs": named("run_id sweep_id variant_name", runs, context_len=30),
-        "forecast_log": named(
-            "forecast_id run_id window_id predicted_cgm", [(n, *row) for n, row in enumerate(forecasts)], scored_at=MIDNIGHT
-        ),
+        "forecast_log": named("forecast_id run_id window_id predicted_cgm", forecasts, scored_at=MIDNIGHT),
         "epoch_log": named("run_id epoch_no train_mae val_mae epoch_seconds", epochs * 2),
         "batch_losses": named("phase batch_no batch_size loss", batches, run_id=1, epoch_no=1),
         "device_log": regular + uneven,
@@ -60,8 +60,8 @@ HIGH = (10, 10, 125 / 12)
 EXAMPLES = [
     (evaluation.forecast_metrics, "true", "run_id n_windows mae rmse ape",
      [(1, 1, *OFF), (2, 1, *EXACT), (3, 1, *OFF), (4, 1, *HIGH), (5, 0, None, None, None)]),
-    (evaluation.errors_by_horizon, "variant_name = 'baseline' and minutes_ahead < 20", "minutes_ahead mae persistence_mae",
-     [(5, 10, 0), (10, 20, 100), (15, 5, 50)]),
+    (evaluation.errors_by_horizon, "variant_name = 'baseline' and minutes_ahead < 20",
+     "minutes_ahead mae persistence_mae", [(5, 10, 0), (10, 20, 100), (15, 5, 50)]),
     (evaluation.errors_by_patient, "variant_name = 'pca'", "ptid n_archive_windows n_forecasts mae rmse ape",
      [(9, 3, 1, *OFF)]),
     (evaluation.errors_by_glucose_range, "variant_name = 'baseline'", "glucose_range n_steps mae bias",
