@@ -16,7 +16,7 @@ from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -28,6 +28,7 @@ from pumpcast.llm.texts import Words, as_bytes, portions, ranges
 _HASH_SEED = 42
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 _TYPICAL_BUCKET = 128
+_MAX_PARTS, _MAX_DEPTH = 16, 4
 _PAIRS_AT_ONCE = 2**19
 _LINKS_PER_TASK = 500_000
 _LINKS = "a bigint, b bigint"
@@ -90,8 +91,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 def link_fingerprints(printed: DataFrame, max_distance: int, n_pivots: int = 32, part_rows: int = 2048) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``. The last two arguments shape only the work.
 
-    Equal fingerprints are merged first. A bucket of more than ``part_rows`` is cut into parts that meet two at a
-    time, and a task reports a spanning forest of the links it finds rather than all of them.
+    Equal fingerprints are merged first. A bucket that a flood of near copies fills is divided again, by the bits in
+    which they differ. One that is still over ``part_rows`` is cut into parts that meet two at a time. A task reports
+    a spanning forest of the links that it finds rather than all of them.
     """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be between 0 and 31")
@@ -106,7 +108,8 @@ def link_fingerprints(printed: DataFrame, max_distance: int, n_pivots: int = 32,
         for rows in _whole_cells(batches):
             yield _spanning_links(*(column.to_numpy() for column in rows.columns), pivots, max_distance)
 
-    cells = _cells(distinct.drop("n"), block_masks(distinct.count(), max_distance), part_rows)
+    masks = F.lit(block_masks(distinct.count(), max_distance)).cast("array<bigint>")
+    cells = _cells(_in_buckets(distinct.withColumn("bucket", F.lit(0)), masks), max_distance, part_rows)
     links = cells.repartition(shuffle_partitions(spark), "cell").sortWithinPartitions("cell").mapInArrow(link, _LINKS)
     links = checkpoint(links)
     merged = links.coalesce(1 + links.count() // _LINKS_PER_TASK).mapInArrow(_merge_links, _LINKS)
@@ -130,17 +133,44 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _cells(distinct: DataFrame, masks: list[int], part_rows: int) -> DataFrame:
-    """Groups of bounded size, in one of which any two close fingerprints meet."""
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks))
-    routed = distinct.withColumn("bucket", F.explode(buckets))
+def _in_buckets(rows: DataFrame, masks: Column) -> DataFrame:
+    """Each row once for every mask, in a part of its ``bucket`` whose fingerprints are equal under that mask."""
+    buckets = F.transform(masks, lambda mask: F.xxhash64("bucket", mask, mask.bitwiseAND(F.col("fingerprint"))))
+    return rows.select(F.explode(buckets).alias("bucket"), "fingerprint", "node")
+
+
+def _cells(routed: DataFrame, max_distance: int, part_rows: int, depth: int = 0) -> DataFrame:
+    """Groups of bounded size, in one of which any two close fingerprints of a bucket meet."""
     sizes = routed.groupBy(F.col("bucket").alias("key")).agg(F.ceil(F.count("*") / part_rows).alias("value"))
-    routed = look_up(routed, F.col("bucket"), sizes.where(F.col("value") > 1), "parts", spread=F.col("fingerprint"))
-    parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    other = F.pmod(own + F.col("step"), parts)
+    large = checkpoint(sizes.where(F.col("value") > 1))
+    most_parts = large.agg(F.max("value")).first()[0]
+    if most_parts is None:
+        return routed.withColumnRenamed("bucket", "cell")
+    sized = look_up(routed, F.col("bucket"), large, "parts", spread=F.col("fingerprint")).fillna(1, "parts")
+    if most_parts <= _MAX_PARTS or depth == _MAX_DEPTH:
+        return _paired_parts(sized)
+
+    crowded = checkpoint(sized.where(F.col("parts") > _MAX_PARTS))
+    masks = _masks_of_varying_bits(crowded, max_distance + 1)
+    masked = look_up(crowded, F.col("bucket"), masks, "masks", F.col("fingerprint"), 8 * F.size("value"))
+    narrower = _cells(_in_buckets(masked, F.col("masks")), max_distance, part_rows, depth + 1)
+    return _paired_parts(sized.where(F.col("parts") <= _MAX_PARTS)).union(narrower)
+
+
+def _masks_of_varying_bits(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """For each bucket, disjoint masks among which the bits that divide it most evenly are dealt in turn."""
+    unevenness = ", ".join(f"struct(abs(sum(2 * getbit(fingerprint, {bit}) - 1)), {bit} as bit)" for bit in range(64))
+    ranked = rows.groupBy("bucket").agg(F.expr(f"sort_array(array({unevenness})).bit as bits"))
+    mask = f"aggregate(filter(bits, (bit, n) -> n % {n_blocks} = block), 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    return ranked.selectExpr("bucket as key", f"transform(sequence(0, {n_blocks - 1}), block -> {mask}) as value")
+
+
+def _paired_parts(sized: DataFrame) -> DataFrame:
+    """A cell for every two parts of a bucket."""
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
+    other = F.pmod(own + F.col("step"), F.col("parts"))
     cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    paired = routed.withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(parts - 1, F.lit(1)))))
+    paired = sized.withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(F.col("parts") - 1, F.lit(1)))))
     return paired.select(cell.alias("cell"), "fingerprint", "node")
 
 

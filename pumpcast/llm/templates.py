@@ -76,7 +76,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Add ``text``: the page's article, a block to a line, with references decoded and white space collapsed.
+    """Add ``text``: the page's article, a block to a line, with entities decoded and white space collapsed.
 
     ``templates`` are deduced from the pages themselves unless they are given. Every row is returned. Null or empty
     ``html`` gives an empty text, and a page without a host or a template is judged by its own markup alone.

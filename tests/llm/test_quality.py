@@ -1,3 +1,5 @@
+"""The prose and the junk in these tests are made up."""
+
 import zlib
 
 import numpy as np

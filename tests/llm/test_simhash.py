@@ -36,6 +36,7 @@ def test_close_fingerprints_share_a_bucket_at_every_size(n_fingerprints, n_masks
 
 def test_no_link_is_lost_in_crowded_buckets_or_between_tasks(spark, monkeypatch):
     monkeypatch.setattr("pumpcast.llm.simhash._LINKS_PER_TASK", 400)
+    monkeypatch.setattr("pumpcast.llm.simhash._MAX_PARTS", 4)
     rng, centre = random.Random(1), 0x9E3779B97F4A7C15
     prints = [flipped(rng, centre, rng.randint(0, 6)) for _ in range(500)] + [rng.getrandbits(64) for _ in range(200)]
     for step in [4] * 20 + [5] + [4] * 20:

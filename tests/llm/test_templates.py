@@ -1,3 +1,5 @@
+"""All pages here are made up, and many are malformed on purpose."""
+
 import html
 import re
 

@@ -1,3 +1,5 @@
+"""All URLs here are made up, and some are malformed on purpose."""
+
 import random
 import re
 
