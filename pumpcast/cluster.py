@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import io
 import tempfile
 import threading
@@ -26,14 +27,17 @@ _SHIPPED_TO = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset; it then gets a temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pumpcast-"))
+            context.setCheckpointDir(configured or _folder_until_exit())
         return context.getCheckpointDir()
 
 
@@ -90,3 +94,9 @@ def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_o
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
+
+
+def _folder_until_exit() -> str:
+    made = tempfile.TemporaryDirectory(prefix="pumpcast-", ignore_cleanup_errors=True)
+    atexit.register(made.cleanup)
+    return made.name
