@@ -313,3 +313,5 @@ def test_the_study_learns_from_a_log_and_a_restart_redoes_nothing(spark, tmp_pat
     assert result.mae < 0.5 * result.constant_mae
     assert run_study(*arguments).collect() == [result]
     assert files() == written
+    with pytest.raises(ValueError, match="was started with"):
+        run_study(log.where("recid >= 24"), *arguments[1:])
