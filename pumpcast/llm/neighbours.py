@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pumpcast.llm.texts import bounds
 _NORM_RATIO = 1.25
 _SAMPLE_PER_PIVOT = 4
 _FIRST_WAVE = 8
+_QUERIES_AT_ONCE = 512
 _SHARD_SCHEMA = """shard bigint, ids array<bigint>, vectors array<double>, file_starts array<bigint>,
     members array<int>, positions array<smallint>"""
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -58,7 +60,7 @@ class InvertedFiles:
         return cls(starts, members.astype(np.int32), positions.astype(np.int16))
 
     def footrule(self, other: InvertedFiles, prefix: int) -> np.ndarray:
-        """The summed differences in position between each own vector and each other; absent pivots are at ``prefix``."""
+        """Summed differences in position between each own vector and each other; absent pivots are at ``prefix``."""
         height, width = len(self.members) // prefix, len(other.members) // prefix
         distance = np.full(height * width, prefix * (prefix + 1), np.int32)
         rows = self.members.astype(np.int64) * width
@@ -119,7 +121,7 @@ def build_index(vectors: DataFrame, n_pivots: int = 1024, prefix: int = 64, shar
 
 
 def search(index: PermutationIndex, queries: DataFrame, k: int, exclude_self: bool = True, tolerance: float = 0.05,
-           block_rows: int = 1024) -> DataFrame:
+           block_rows: int = 16_384) -> DataFrame:
     """The ``k`` nearest found for each row of ``queries``: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the exact inner product, and ties go to the smaller id. Candidates are reranked in waves of
@@ -146,7 +148,10 @@ def search(index: PermutationIndex, queries: DataFrame, k: int, exclude_self: bo
         )
         values, query_ids = values.reshape(len(ids), -1), block["vec_id"].to_numpy()
         asked = to_tensor(block["vector"].combine_chunks(), pivots.shape[1])
-        distances = InvertedFiles.of(asked, pivots, prefix).footrule(InvertedFiles(*files), prefix)
+        distances = chain.from_iterable(
+            InvertedFiles.of(asked[at : at + _QUERIES_AT_ONCE], pivots, prefix).footrule(InvertedFiles(*files), prefix)
+            for at in range(0, len(asked), _QUERIES_AT_ONCE)
+        )
         found = []
         for query_id, query, distance in zip(query_ids, asked, distances):
             order = np.argsort(distance.astype(np.min_scalar_type(prefix * (prefix + 1))), kind="stable")
