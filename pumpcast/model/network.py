@@ -69,7 +69,7 @@ class Network:
         self.chunk_size = max(8, _CHUNK_CELLS // (n_steps * widest))
 
     def forecast(self, inputs: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._encode(chunk)[0] for chunk in self._in_chunks(inputs)])
+        return np.concatenate([self._encode(chunk, for_training=False)[0] for chunk in self._in_chunks(inputs)])
 
     def loss_and_gradient(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
         """Mean absolute error of a batch of any size, and its gradient, which the next call overwrites."""
@@ -83,7 +83,7 @@ class Network:
     def _in_chunks(self, batch):
         return np.array_split(batch, math.ceil(len(batch) / self.chunk_size))
 
-    def _encode(self, inputs):
+    def _encode(self, inputs, for_training=True):
         gain = math.sqrt(self._size.d_model)
         h, embed_back = self._linear("embed", np.moveaxis(inputs, 2, 0).astype(self._dtype, order="C"))
         h, drop_back = (h * gain, None) if self._turn else self._drop(h * gain + self._positions)
@@ -93,7 +93,10 @@ class Network:
             n_out = self._horizon if n == self._size.n_layers - 1 else h.shape[2]
             h, attention_back = self._add_and_norm(f"layers.{n}.norm1", h, *self._attention(f"layers.{n}", h, n_out))
             h, feed_back = self._add_and_norm(f"layers.{n}.norm2", h, *self._feed_forward(f"layers.{n}", h))
-            chain += [attention_back, feed_back]
+            if for_training:
+                chain += [attention_back, feed_back]
+            # These hold the layer's activations, whose memory the next layer can otherwise reuse.
+            del attention_back, feed_back
         forecast, head_back = self._linear("head", h)
 
         def back(g):
