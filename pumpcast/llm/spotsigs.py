@@ -23,6 +23,7 @@ _COMMON_WORDS = {
     "fr": "au avec dans de des du en est et la le les par pas pour que qui sur un une",
 }
 ANCHORS = frozenset(" ".join(_COMMON_WORDS.values()).split())
+NEAR_COPY = 0.8
 
 # Chinese and Japanese set no spaces, so there each character is a word.
 _UNSPACED = r"぀-ヿ㐀-鿿"
@@ -95,7 +96,7 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", name: str = "sign
     return docs.withColumn(name, spot_signatures(F.col(text)))
 
 
-def match_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def match_documents(docs: DataFrame, threshold: float = NEAR_COPY) -> DataFrame:
     """For every row its ``doc_id`` and ``class_id``, the smallest id reached by links of ``threshold`` or more.
 
     Equal sets are merged first, empty ones too. Two others meet only if they share one of their rarest signatures
