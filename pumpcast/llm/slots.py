@@ -30,7 +30,7 @@ _CAPTION = re.compile(
     re.IGNORECASE,
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAME = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
+_STATE_NAME = re.compile(r"(?<!\S)\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
 _MENU_LINK_SHARE = 0.8
 # How many times as heavy the text that follows the headline counts.
 _HEADLINE_FAVOUR = 5
@@ -46,7 +46,9 @@ class Slot(NamedTuple):
 def main_text(page: Page, template: Container[int]) -> str:
     """The article's blocks, one to a line. ``template`` holds the tokens that belong to the host's template."""
     blocks = _blocks_outside_furniture(page, template)
-    slots = [block for block in blocks if not block.is_fixed and block.weight] or blocks
+    slots = [block for block in blocks if not block.is_fixed and block.weight]
+    if not slots or _is_copied_article(blocks, slots, page.title):
+        slots = blocks
     region = _main_region(blocks, slots, _headline(slots, page.title)) if slots else []
     fixed, varying = [b for b in region if b.is_fixed], [b for b in region if not b.is_fixed]
     # If the host's pages share most of the article itself, they are copies of it, and all of it stays.
@@ -156,6 +158,15 @@ def _main_region(blocks: list[Slot], slots: list[Slot], headline: Slot | None) -
     return lead + blocks[inside[0] : inside[-1] + 1]
 
 
+def _is_copied_article(blocks: list[Slot], slots: list[Slot], title: str) -> bool:
+    """Whether so many of a host's pages are copies of this one that its article has become part of the template."""
+    headline = _headline(blocks, title)
+    if headline is None or not headline.is_fixed:
+        return False
+    home = _container(headline.element)
+    return home.tag == "article" or _weight([b for b in blocks if _container(b.element) is home]) > _weight(slots)
+
+
 def _headline(slots: list[Slot], title: str) -> Slot | None:
     """The longest heading that the page's title repeats, or else the first of the top level."""
     headings = [slot for slot in slots if slot.element.tag in HEADINGS]

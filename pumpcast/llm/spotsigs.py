@@ -26,7 +26,7 @@ ANCHORS = frozenset(" ".join(_COMMON_WORDS.values()).split())
 NEAR_COPY = 0.8
 
 # Chinese and Japanese set no spaces, so there each character is a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}]"
 _ROUNDING = 1e-9
 

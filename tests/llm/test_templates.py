@@ -70,6 +70,12 @@ def test_no_markup_is_too_broken(parts):
     assert "\n\n" not in main_text(Page("".join(parts)), ())
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_that_most_of_a_host_copies_is_not_lost_to_the_template(tag):
+    page = Page(f"<div class=z>Offer of the day</div><{tag}>{STORY}</{tag}>")
+    assert main_text(page, {block.token for block in page.blocks[1:]}) == STORY_TEXT
+
+
 def test_classes_must_be_ordered_and_nested():
     outer, inner, crossing, unordered = [2, 4, 6], [10, 12], [20, 22], [30, 32]
     tokens = [2, 4, 10, 99, 12, 10, 12, 20, 6, 22, 30, 32, 32, 30]
