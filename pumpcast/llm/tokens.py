@@ -27,7 +27,8 @@ _PUNCTUATION = b"!#$%&)*,.:;?"
 _IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION))
 # In UTF-8, no combining mark begins with a smaller byte.
 _FIRST_MARK_BYTE = 0xCC
-_PROBE = "It's  12.5%\tOF\n\nthe Ünits , J̌ ́x " + " ".join(f"We'll{chr(c)}'s a{chr(c)}b" for c in _PUNCTUATION)
+_PROBE = "It's  12.5%\tOF\n\nthe Ünits , J\u030c \u0301x "
+_PROBE += " ".join(f"We'll{chr(c)}'s a{chr(c)}b" for c in _PUNCTUATION)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -59,6 +60,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
                     "ids": pa.array(pieces, pa.binary()),
                 })
                 done += len(load)
+        # The worker lives on, and would keep the room of the word tables from whatever it runs next.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
     return texts.mapInArrow(tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
