@@ -29,6 +29,8 @@ _IMPLIED_ENDS = {
 }
 # Browsers, too, stop nesting elements at this depth. The text is kept.
 _MAX_DEPTH = 512
+# The most characters of a caption or byline.
+LABEL_LENGTH = 60
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -38,7 +40,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+(?![\da-zA-Z])")
+_COUNT = re.compile(r"\d+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -53,22 +56,28 @@ class Element:
     names: str = ""
     hidden: bool = False
     in_link: bool = False
+    n_blocks_before: int = 0
 
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """A run of text between block-level tags, in ``pieces`` by innermost element."""
+    """A run of text between block-level tags, in ``pieces`` by innermost element.
+
+    A short one that opens a division has a second token, ``label``, which is the same whatever numbers it holds.
+    """
 
     element: Element
     pieces: list[tuple[Element, str]]
     token: int
+    label: int | None
 
 
 class Page:
     """Its ``title``, ``elements`` and ``blocks``, and ``tokens``: a number for each block and block-level tag.
 
     A token stands for its content in its role, so the same tag or text in another place is another token. Those of
-    texts are odd and those of tags even. Missing end tags are supplied and stray ones ignored.
+    texts are odd and those of tags multiples of four. A label tells its division from others in the same role, so it
+    counts as a tag and has one of the other even numbers. Missing end tags are supplied and stray ones ignored.
     """
 
     def __init__(self, html: str | None) -> None:
@@ -108,7 +117,8 @@ class Page:
         parent = self._open[-1]
         names, hidden, is_link = _describe(attributes)
         role = xxh3_64_intdigest(f"<{tag} {names}".encode(), parent.role) >> 3
-        element = Element(tag, parent, role, names, hidden, parent.in_link or (is_link and tag == "a"))
+        in_link = parent.in_link or (is_link and tag == "a")
+        element = Element(tag, parent, role, names, hidden, in_link, len(self.blocks))
         self.elements.append(element)
         self._open.append(element)
         if is_block:
@@ -137,8 +147,19 @@ class Page:
             element = self._open[-1]
             while element.tag in _INLINE:
                 element = element.parent
-            self.blocks.append(Block(element, pieces, xxh3_64_intdigest(text.encode(), element.role) >> 1 | 1))
-            self.tokens.append(self.blocks[-1].token)
+            token, label = xxh3_64_intdigest(text.encode(), element.role) >> 1 | 1, None
+            if len(text) <= LABEL_LENGTH and self._opens_division(element):
+                label = 4 * (xxh3_64_intdigest(_COUNT.sub("0", text).encode(), element.role) >> 3) + 2
+                self.tokens.append(label)
+            self.blocks.append(Block(element, pieces, token, label))
+            self.tokens.append(token)
+
+    def _opens_division(self, element: Element) -> bool:
+        while element.parent is not None and element.n_blocks_before == len(self.blocks):
+            if element.tag in DIVISIONS:
+                return True
+            element = element.parent
+        return False
 
 
 def _decoded(text: str) -> str:

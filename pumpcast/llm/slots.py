@@ -1,7 +1,8 @@
 """Telling which of a page's slots hold its article. Runs inside tasks.
 
 A template accounts for what a host's pages share. What remains also varies in menus, adverts and comments, so those
-slots are known by their place: by the markup around them, by their links, and by lying outside the main container.
+slots are known by their place: by the template's label on their box, by the markup around them, by their links, and
+by lying outside the main container.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import lru_cache
 from itertools import takewhile
 from typing import NamedTuple
 
-from pumpcast.llm.markup import DIVISIONS, HEADINGS, Element, Page
+from pumpcast.llm.markup import DIVISIONS, HEADINGS, LABEL_LENGTH, Element, Page
 
 # Tags, and words of classes, ids and ARIA roles, that mark page furniture.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
@@ -29,11 +30,14 @@ _CAPTION = re.compile(
     r"|sponsored|share this|kommentare|anzeige|comentarios|publicidad|commentaires|publicité)[\s\d():]*",
     re.IGNORECASE,
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Letters after a digit belong to a generated name, such as css-3ad9, and are no word.
+_NAME_WORD = re.compile(r"\d[\da-z]*|[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?<!\S)\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
 _MENU_LINK_SHARE = 0.8
 # How many times as heavy the text that follows the headline counts.
 _HEADLINE_FAVOUR = 5
+# The most blocks of an advert or notice, with its label.
+_INSET_BLOCKS = 4
 
 
 class Slot(NamedTuple):
@@ -41,6 +45,7 @@ class Slot(NamedTuple):
     text: str
     weight: int
     is_fixed: bool
+    is_label: bool
 
 
 def main_text(page: Page, template: Container[int]) -> str:
@@ -49,6 +54,9 @@ def main_text(page: Page, template: Container[int]) -> str:
     slots = [block for block in blocks if not block.is_fixed and block.weight]
     if not slots or _is_copied_article(blocks, slots, page.title):
         slots = blocks
+    elif any(block.is_label for block in blocks):
+        blocks = _outside_labelled_boxes(blocks, _headline(slots, page.title))
+        slots = [block for block in blocks if not block.is_fixed and block.weight]
     region = _main_region(blocks, slots, _headline(slots, page.title)) if slots else []
     fixed, varying = [b for b in region if b.is_fixed], [b for b in region if not b.is_fixed]
     # If the host's pages share most of the article itself, they are copies of it, and all of it stays.
@@ -63,10 +71,59 @@ def _blocks_outside_furniture(page: Page, template: Container[int]) -> list[Slot
         pieces = [(element, text) for element, text in block.pieces if element not in furniture]
         if text := " ".join("".join([text for _, text in pieces]).split()):
             weight = max(0, len(text) - sum([len(piece) for element, piece in pieces if element.in_link]))
-            blocks.append(Slot(block.element, text, weight, block.token in template))
+            blocks.append(Slot(block.element, text, weight, block.token in template, block.label in template))
     return blocks
 
 
+def _outside_labelled_boxes(blocks: list[Slot], headline: Slot | None) -> list[Slot]:
+    """Without the boxes that the template labels and fills with comments, teasers or an advert.
+
+    A heading of the template over running text, such as "Method", opens a section of the article, which stays. So
+    does a box that holds the headline, and so do boxes that hold all of the page's own text.
+    """
+    for is_furniture in (_lists_records, _is_inset):
+        weights, dropped = Counter(), set()
+        for block in filter(_is_running_text, blocks):
+            weights.update(dict.fromkeys(_lineage(block.element), block.weight))
+        for box, span in _labelled_boxes(blocks):
+            content = blocks[span.start : span.stop]
+            if headline not in content and is_furniture(box, content, weights):
+                dropped.update(span)
+        kept = [block for i, block in enumerate(blocks) if i not in dropped]
+        blocks = kept if any(map(_is_running_text, kept)) else blocks
+    return blocks
+
+
+def _labelled_boxes(blocks: list[Slot]) -> Iterator[tuple[Element, range]]:
+    """The smallest element that each label opens and shares with other blocks, and the positions of all its blocks."""
+    for start, label in enumerate(blocks[:-1]):
+        if not label.is_label:
+            continue
+        box = _common_holder(label, blocks[start + 1])
+        if box.parent is not None and (start == 0 or box not in _lineage(blocks[start - 1].element)):
+            outside = (i for i in range(start, len(blocks)) if box not in _lineage(blocks[i].element))
+            yield box, range(start, next(outside, len(blocks)))
+
+
+def _lists_records(box: Element, content: list[Slot], weights: Counter) -> bool:
+    """Whether the label is followed by an entry that has a byline or link of its own above its text."""
+    if len(content) < 3 or content[1].weight > LABEL_LENGTH:
+        return False
+    entry = _common_holder(content[1], content[2])
+    is_byline = content[1].element.role != content[2].element.role and content[1].element.tag not in HEADINGS
+    return entry is not box and (entry.tag in DIVISIONS or entry.tag == "li") and (is_byline or not content[1].weight)
+
+
+def _is_inset(box: Element, content: list[Slot], weights: Counter) -> bool:
+    """Whether a few lines under a label that is no heading interrupt a text that outweighs them."""
+    is_small = len(content) <= _INSET_BLOCKS and 2 * weights[box] < weights[_container(box.parent)]
+    return is_small and content[0].element.tag not in HEADINGS and box.tag in DIVISIONS
+
+
+def _is_running_text(block: Slot) -> bool:
+    return block.weight > 0 and not block.is_fixed and block.element.tag not in HEADINGS
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements whose text is no part of an article."""
     size, linked, links = Counter(), Counter(), Counter()
@@ -148,6 +205,9 @@ def _main_region(blocks: list[Slot], slots: list[Slot], headline: Slot | None) -
             weights[group] *= _HEADLINE_FAVOUR
         best = max(weights, key=weights.get)
         chosen = {home for home in n_blocks if group_of(home) == best}
+        # Sections that outweigh the opening paragraphs around them are still parts of the same text.
+        around = {holder for home in chosen for holder in _lineage(home) if holder.parent is not None}
+        chosen |= around.intersection(following)
 
     if any(home.parent is None for home in chosen):
         inside = [i for i, block in enumerate(blocks) if homes[block.element] in chosen]
@@ -187,6 +247,11 @@ def _container(element: Element) -> Element:
     return element
 
 
+def _common_holder(a: Slot, b: Slot) -> Element:
+    holders = set(_lineage(a.element))
+    return next(element for element in _lineage(b.element) if element in holders)
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element

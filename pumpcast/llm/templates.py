@@ -88,8 +88,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     def extract(html: pa.Array, fixed: pa.Array) -> pa.Array:
         return pa.array(map(main_text, map(Page, _each(html)), map(set, map(_numbers, fixed))), pa.string())
 
-    texts = F.filter(F.flatten("classes.tokens"), lambda token: token % 2 == 1)
-    table, fixed = templates.select(F.col("host").alias("key"), texts.alias("value")), unused_name(pages, "_fixed")
+    wording = F.filter(F.flatten("classes.tokens"), lambda token: token % 4 != 0)
+    table, fixed = templates.select(F.col("host").alias("key"), wording.alias("value")), unused_name(pages, "_fixed")
     table = table.where(F.size("value") > 0)
     matched = look_up(pages, url_host(F.col("url")), table, fixed, F.struct("url", "html"), _bytes(F.col("value")))
     return matched.withColumn("text", extract("html", fixed)).drop(fixed)

@@ -14,6 +14,7 @@ from pumpcast.llm.queries import page_texts
 from pumpcast.llm.slots import main_text
 from pumpcast.llm.templates import deduce_templates, extract_main_text, place_classes
 from tests.llm.corpus import frame, prose, read_sample
+from tests.llm.sites import STYLES, site
 
 SCHEMA = "page_id bigint, url string, html string"
 ONE, TWO, OTHER = prose(1, 30), prose(2, 25), prose(3, 60)
@@ -35,6 +36,7 @@ FRAGMENTS = '<p> </p> <div> </div> <article> <h1> <a\thref> </a> <nav> <td> <li>
         f"<table><tr><td class=l>{LINKS}<td class=m>{STORY}<td class=r>{TWO}</table>",
         f"<div class=t><h1>Title</h1></div><div class=b><div class=p>{ONE}</div><div class=p>{TWO}</div></div>",
         f"<nav>{LINKS}<article>{STORY}",
+        f"<div><h1>Title</h1><div class=css-3ad9><p>{ONE}<p>{TWO}</div></div>",
         f"<div><h1>Site</h1></div><div><p>{TWO}<p>More</div><div>{STORY}</div><div><p>{OTHER}<p>{OTHER}</div>",
         f"<div>{STORY}<div><h3>Comments (2)</h3><p>{OTHER}<p>{OTHER}</div></div>",
         f"<div class=a><p>{OTHER}<p>{OTHER}</div><div class=b>{STORY.replace('h1', 'h2')}</div>",
@@ -113,6 +115,32 @@ def test_a_template_removes_what_markup_alone_cannot(spark, no_broadcasts):
     assert result == [(n, 1, 2, "\n".join(expected)) for n, (_, _, expected) in enumerate(cases)]
 
 
+def test_labels_of_the_template_tell_comments_teasers_and_adverts_from_the_article(spark):
+    hosts = [(style, seed) for style in STYLES for seed in range(100, 110)]
+    cases = [(f"https://{style}{seed}.test/", *page) for style, seed in hosts for page in site(style, seed)]
+    pages = frame(spark, SCHEMA, [(n, url, markup) for n, (url, markup, _) in enumerate(cases)])
+    found = dict(extract_main_text(pages).select("page_id", "text").collect())
+    assert all(set(article.split("\n")) <= set(found[n].split("\n")) for n, (_, _, article) in enumerate(cases))
+    assert sum(found[n] == article for n, (_, _, article) in enumerate(cases)) >= 0.98 * len(cases)
+    assert sum(main_text(Page(markup), ()) == article for _, markup, article in cases) < 0.8 * len(cases)
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<p>{OTHER}<div><h2>Method</h2><p>{ONE}<p>{TWO}</div>",
+        f"<p>{OTHER}<div><h2>You need</h2><ul><li>salt<li>{ONE}<li>{TWO}</ul></div>",
+        f"<p>{OTHER}<div><h2>Method</h2><div><h3>First</h3><p>{ONE}</div><div><h3>Then</h3><p>{TWO}</div></div>",
+        f"<p>By me<div><p>Listen to this<p>{ONE}<p>{TWO}</div>",
+        f"<p>{TWO}{f'<div class=part><p>{ONE}<p>{OTHER}</div>' * 4}",
+    ],
+    ids=["section", "list", "subsections", "labelled_body", "light_opening"],
+)
+def test_parts_of_the_article_stay_even_under_a_label(body):
+    page = Page(f"<div class=k><h1>Title</h1>{body}</div>")
+    assert {"Title", ONE, TWO} <= set(main_text(page, {block.label for block in page.blocks} - {None}).split("\n"))
+
+
 def test_the_sample_pages(spark, sample_dir):
     expected = []
     for page in read_sample(sample_dir, "pages"):
