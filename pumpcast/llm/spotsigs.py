@@ -6,7 +6,9 @@ lists around it. Documents are alike by the Jaccard similarity of their sets of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pumpcast.cluster import checkpoint
 from pumpcast.llm.components import connected_components
 from pumpcast.llm.lookups import look_up, look_up_by_shuffle
+from pumpcast.operators.joins import union_all
 
 # The commonest function words of each language.
 _COMMON_WORDS = {
@@ -29,6 +32,9 @@ NEAR_COPY = 0.8
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}]"
 _ROUNDING = 1e-9
+# A bucket of more sets gets another leader, as long as the last leaders spared this share of the pairs in such buckets.
+_CROWDED_SETS = 32
+_WORTHWHILE_SHARE = 0.1
 
 
 def spot_signatures(text: Column, anchors: Collection[str] = ANCHORS, chain: int = 2, distance: int = 1) -> Column:
@@ -100,8 +106,8 @@ def match_documents(docs: DataFrame, threshold: float = NEAR_COPY) -> DataFrame:
     """For every row its ``doc_id`` and ``class_id``, the smallest id reached by links of ``threshold`` or more.
 
     Equal sets are merged first, empty ones too. Two others meet only if they share one of their rarest signatures
-    and a length partition. Where many meet, each is compared with the one of smallest id, and only those that stay
-    outside its class are compared with the rest; so a flood of near copies is never paired with itself.
+    and a length partition. Where many meet, they are first compared with leaders, which gather floods of near copies
+    and set them apart. Only the sets outside the largest class of a group are then compared with its other sets.
     Repeated rows are each returned, and a row with a null id links nothing and has no class.
     """
     if not 0 < threshold <= 1:
@@ -115,20 +121,10 @@ def match_documents(docs: DataFrame, threshold: float = NEAR_COPY) -> DataFrame:
         .agg(F.min("doc_id").alias("node"), F.first("signatures").alias("signatures"))
     )
 
-    postings = checkpoint(_postings(sets, threshold))
-    leaders = postings.groupBy(F.col("bucket").alias("key")).agg(F.min("node").alias("value"), F.count("*").alias("n"))
-    led = look_up(postings, F.col("bucket"), leaders.where(F.col("n") > 1), "leader", spread=F.col("node"))
-    led = checkpoint(led.where(F.col("leader").isNotNull()))
-    first_classes = connected_components(_verified(led.select("node", "leader"), sets, threshold))
-
-    for end in ("node", "leader"):
-        led = look_up(led, F.col(end), first_classes.toDF("key", "value"), "root", spread=F.struct("bucket", "node"))
-        led = checkpoint(led.withColumn(f"{end}_class", F.coalesce("root", end)).drop("root"))
-    outsiders = led.where(F.col("node_class") != F.col("leader_class"))
-    others = outsiders.select(F.col("bucket").alias("key"), F.struct("node", "node_class").alias("value"))
-    met = look_up_by_shuffle(led, F.col("bucket"), others, "other", spread=F.col("node"))
-    rest = met.where(F.col("node_class") != F.col("other.node_class")).select("node", "other.node")
-    classes = connected_components(first_classes.toDF("a", "b").union(_verified(rest, sets, threshold)))
+    links, cells = _gather_around_leaders(_postings(sets, threshold), sets, threshold)
+    first_classes = connected_components(links)
+    rest = _compared(_pairs_across_classes(cells, first_classes), sets, threshold).select("a", "b")
+    classes = connected_components(first_classes.toDF("a", "b").union(rest))
 
     by_digest = sets.join(classes, "node", "left").select("digest", F.coalesce("root", "node")).toDF("key", "value")
     matched = look_up(signed.drop("signatures"), F.col("digest"), by_digest, "class_id", spread=F.col("doc_id"))
@@ -148,13 +144,61 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     return shared.select("node", F.explode(F.array(*buckets)).alias("bucket"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _gather_around_leaders(postings: DataFrame, sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links to leaders, and rows of ``cell`` and ``node`` such that the ends of any other link share a cell.
+
+    Jaccard distance is a metric. So the sets that link to a leader can link only to those within twice the greatest
+    distance of it: together these form a cell, and the former leave the bucket. What is left at the end is a cell too.
+    """
+    reach, linked = 2 * threshold - 1 - _ROUNDING, F.col("likeness") >= threshold
+    waiting, links, cells, n_pairs = checkpoint(postings), [], [], math.inf
+    for turn in count():
+        # A leader that is drawn by lot most likely belongs to the largest flood.
+        drawn = F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("value")
+        leaders = waiting.groupBy(F.col("bucket").alias("key")).agg(drawn, F.count("*").alias("n"))
+        leaders = leaders.where(F.col("n") > (_CROWDED_SETS if turn else 1))
+        n_before = n_pairs
+        n_pairs = leaders.where(F.col("n") > _CROWDED_SETS).agg(F.sum(F.col("n") ** 2)).first()[0] or 0
+        if turn and not 0 < n_pairs <= (1 - _WORTHWHILE_SHARE) * n_before:
+            break
+        led = look_up(waiting, F.col("bucket"), leaders, "leader", spread=F.col("node"))
+        near = _compared(led.select("node", "leader"), sets, reach)
+        near = near.select(F.array("a", "b").alias("key"), F.col("likeness").alias("value"))
+        ends = F.when(F.col("leader").isNotNull(), F.array(F.greatest("node", "leader"), F.least("node", "leader")))
+        measured = look_up(led, ends, near, "likeness", spread=F.col("bucket"))
+        value = F.when(F.col("node") == F.col("leader"), 1.0).otherwise(F.coalesce("likeness", F.lit(-1.0)))
+        measured = checkpoint(measured.withColumn("likeness", value))
+        links.append(measured.where(linked).select("node", "leader"))
+        cell = F.xxhash64(F.lit(turn), "bucket").alias("bucket")
+        cells.append(measured.where(F.col("likeness") >= reach).select(cell, "node"))
+        waiting = measured.where(~linked).select("bucket", "node")
+    return union_all(links).toDF("a", "b"), union_all([*cells, waiting]).toDF("cell", "node")
+
+
+def _pairs_across_classes(cells: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sets that share a cell but not yet a class. Those of the cell's largest class never meet each other."""
+    members = look_up(cells, F.col("node"), classes.toDF("key", "value"), "root", spread=F.col("cell"))
+    members = checkpoint(members.withColumn("root", F.coalesce("root", "node")))
+    sizes = members.groupBy(F.col("cell").alias("key"), "root").count()
+    largest = sizes.groupBy("key").agg(F.max_by("root", "count").alias("value"), F.count("*").alias("n"))
+    members = look_up(members, F.col("cell"), largest.where(F.col("n") > 1), "largest", spread=F.col("node"))
+    members = checkpoint(members.where(F.col("largest").isNotNull()))
+    outsiders = members.where(F.col("root") != F.col("largest"))
+    outsiders = outsiders.select(F.col("cell").alias("key"), F.struct("node", "root").alias("value"))
+    met = look_up_by_shuffle(members, F.col("cell"), outsiders, "other", spread=F.col("node"))
+    return met.where(F.col("root") != F.col("other.root")).select("node", "other.node")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs whose ``likeness`` reaches the threshold, with the larger id as ``a``."""
     pairs = pairs.toDF("a", "b").where(F.col("a") != F.col("b"))
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     table = sets.select("node", "signatures").toDF("key", "value")
     for end in ("a", "b"):
         pairs = look_up_by_shuffle(checkpoint(pairs), F.col(end), table, f"set_{end}", spread=F.struct("a", "b"))
-    return pairs.where(likeness(F.col("set_a"), F.col("set_b"), threshold) > 0).select("a", "b")
+    # A generator keeps Spark from intersecting the sets once for the filter and again for the column.
+    reached = F.filter(F.array(likeness(F.col("set_a"), F.col("set_b"), threshold)), lambda value: value >= threshold)
+    return pairs.select("a", "b", F.explode(reached).alias("likeness"))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -3,6 +3,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pumpcast.llm import spotsigs
 from pumpcast.llm.spotsigs import ANCHORS, fingerprint_documents, likeness, match_documents, spot_signatures
 from tests.compare import plan_of, rows
 from tests.llm.corpus import classes, documents, frame, prose, read_sample
@@ -63,5 +64,20 @@ def test_classes_against_all_pairs(spark, data_root):
     assert rows(result) == [(None, None), *sorted((doc_id, expected[doc_id]) for doc_id, _ in pairs)]
 
 
+def test_floods_that_share_a_bucket_are_paired_neither_with_themselves_nor_with_each_other(spark, monkeypatch):
+    bases = [prose(seed, 150) for seed in (1, 2)]
+    pairs = [(0, prose(3, 150)), *((n, f"{bases[n % 2]} {prose(10 + n, 6)}") for n in range(1, 401))]
+    n_pairs, compared = [], spotsigs._compared
+
+    def counted(candidates, *settings):
+        n_pairs.append(candidates.count())
+        return compared(candidates, *settings)
+
+    monkeypatch.setattr(spotsigs, "_postings", lambda sets, threshold: sets.select("node", F.lit(0).alias("bucket")))
+    monkeypatch.setattr(spotsigs, "_compared", counted)
+    assert rows(match_documents(documents(spark, pairs))) == [(0, 0), *((n, 2 - n % 2) for n in range(1, 401))]
+    assert sum(n_pairs) < 3 * len(pairs)
+
+
 def test_no_documents(spark):
     assert match_documents(documents(spark, [])).collect() == []
