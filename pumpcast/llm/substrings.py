@@ -72,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, keep_spaci
     n_buckets = max(math.ceil(n_chunks / 3), shuffle_partitions(spark))
 
     def chunks():
-        return plain.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(n_chunks))).groupBy("chunk")
+        return plain.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks))).groupBy("chunk")
 
     repeated, half = None, 0
     for length in window_lengths(window_words, first_words):

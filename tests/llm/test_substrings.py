@@ -39,6 +39,14 @@ def test_texts_of_few_different_words_and_odd_rows(spark, window, first_words):
     assert Counter(row[:2] for row in result.collect()) == expected
 
 
+def test_rows_that_share_an_id_are_dealt_over_the_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = documents(spark, [(None, f"{prose(0, 20)} {n}") for n in range(400)])
+    result = remove_repeated_passages(docs, chunk_bytes=1000)
+    per_task = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("n_removed")).collect()
+    assert all(n_rows < 200 and n_removed == 0 for _, n_rows, n_removed in per_task)
+
+
 def test_spacing_spans_and_other_columns_are_kept(spark):
     pairs = [(1, " a b  c\na b c "), (2, "x\ty a\nb c\nz\n\nw a b c\n"), (3, None), (4, "a b c")]
     others = {"chunk": F.array(F.lit(7)), "n_words": F.lit("old"), "c0": F.create_map(F.lit("k"), F.lit(1))}
