@@ -1,7 +1,7 @@
 """Pairing forecasts with the glucose that was measured, and the error reports built on the pairs.
 
-Runs and windows both grow with the data, so neither is broadcast by force. Each lookup is a plain equi-join on a
-unique key: Spark broadcasts a side that turns out small, and otherwise splits the partition of a hot key.
+Runs and windows both grow with the data, so neither is broadcast by force. Each lookup is an equi-join on a unique
+key, salted if a run or a window holds too many of the rows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pumpcast.domain import HORIZON, READING_MINUTES
 from pumpcast.functions.arrays import all_finite, glucose_series, last_glucose
 from pumpcast.functions.metrics import error_measures, persistence_mae, residual, window_mae
+from pumpcast.operators.hot_keys import salted_join
 from pumpcast.operators.joins import broadcast_if_small, join_on
 from pumpcast.operators.quantiles import estimate_percentiles
 
@@ -38,28 +39,38 @@ def latest_forecasts(forecast_log: DataFrame) -> DataFrame:
     return latest.select(*FORECAST_KEY, "newest.*")
 
 
-def attach_truth(forecasts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Add the window's ``ptid``, ``y`` and ``last_glucose``; forecasts of unknown windows are dropped."""
+def attach_truth(forecasts: DataFrame, windows: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Add the window's ``ptid``, ``y`` and ``last_glucose``; forecasts of unknown windows are dropped.
+
+    Given the ``log`` that the forecasts come from, hot windows are found there, without computing the forecasts twice.
+    """
     truth = windows.select("window_id", "ptid", "y", last_glucose("x").alias("last_glucose"))
-    return forecasts.join(truth, "window_id")
+    return salted_join(forecasts, truth, "window_id", ["run_id"], source=log)
 
 
-def attach_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the run's ``sweep_id``, ``variant_name`` and ``context_len``; rows of unknown runs are dropped."""
-    return rows.join(runs.select("run_id", "sweep_id", *STUDY_CELL), "run_id")
+def attach_runs(rows: DataFrame, runs: DataFrame, spread: Sequence[str] = (),
+                log: DataFrame | None = None) -> DataFrame:
+    """Add the run's ``sweep_id``, ``variant_name`` and ``context_len``; rows of unknown runs are dropped.
+
+    If a run can have very many rows, ``spread`` names the columns in which they differ, and ``log`` their source.
+    """
+    runs = runs.select("run_id", "sweep_id", *STUDY_CELL)
+    return salted_join(rows, runs, "run_id", spread, source=log) if spread else rows.join(runs, "run_id")
 
 
 def match_forecasts(forecast_log: DataFrame, windows: DataFrame, runs: DataFrame) -> DataFrame:
     """The forecasts that count in reports: the latest usable one per known run and known window."""
-    return attach_runs(attach_truth(latest_forecasts(forecast_log), windows), runs)
+    forecasts = attach_truth(latest_forecasts(forecast_log), windows, forecast_log)
+    return attach_runs(forecasts, runs, ["window_id"], forecast_log)
 
 
 def audit_forecasts(forecast_log: DataFrame, windows: DataFrame, runs: DataFrame) -> DataFrame:
     """One row: how many distinct forecasts were logged, and how many are lost, by the first reason that applies."""
     logged = forecast_log.select("forecast_id", *FORECAST_KEY, is_usable().alias("usable")).distinct()
-    looked_up = logged.join(runs.select("run_id", F.lit(True).alias("has_run")), "run_id", "left")
-    looked_up = looked_up.join(windows.select("window_id", F.lit(True).alias("has_window")), "window_id", "left")
-    return looked_up.selectExpr(
+    for table, key, mark in ((runs, "run_id", "has_run"), (windows, "window_id", "has_window")):
+        known = table.select(key, F.lit(True).alias(mark))
+        logged = salted_join(logged, known, key, ["forecast_id"], "left", forecast_log)
+    return logged.selectExpr(
         "count(*) as n_forecasts",
         "count_if(not usable) as n_unusable",
         "count_if(usable and has_run is null) as n_unknown_run",

@@ -48,13 +48,14 @@ def summarise_runs(history: DataFrame) -> DataFrame:
 
 def epoch_times(epoch_log: DataFrame, runs: DataFrame) -> DataFrame:
     """``epoch_seconds`` per variant and context length, pooled over all their runs."""
-    epochs = attach_runs(distinct_epochs(epoch_log), runs)
+    epochs = attach_runs(distinct_epochs(epoch_log), runs, ["epoch_no"], epoch_log)
     return epochs.groupBy(*STUDY_CELL).agg(mean_epoch_time().alias("epoch_seconds"))
 
 
 def mean_loss_curves(epoch_log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per variant, context length and epoch: the losses of the runs whose two losses are finite there."""
-    epochs = attach_runs(distinct_epochs(epoch_log.where(is_finite("train_mae") & is_finite("val_mae"))), runs)
+    finite = distinct_epochs(epoch_log.where(is_finite("train_mae") & is_finite("val_mae")))
+    epochs = attach_runs(finite, runs, ["epoch_no"], epoch_log)
     return epochs.groupBy(*STUDY_CELL, "epoch_no").agg(
         F.count("*").alias("n_runs"),
         F.avg("train_mae").alias("mean_train_mae"),

@@ -8,17 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpcast.cluster import checkpoint, shuffle_partitions
+from pumpcast.operators.hot_keys import SMALL_GROUP_ROWS, hot_groups
 from pumpcast.operators.joins import broadcast_if_small, join_on
 from pumpcast.sources.literals import small_frame
 
-# No group of up to this many rows is ever divided among tasks.
-SMALL_GROUP_SETTING = "spark.pumpcast.smallGroupRows"
-SMALL_GROUP_ROWS = 100_000
-
 _MAX_LISTED_KEYS = 100
 
 Step = Callable[[DataFrame], DataFrame]
@@ -46,16 +43,9 @@ def number_divided(ordinary: DataFrame, hot: DataFrame | None, keys: Sequence[st
 
 def divide_by_group_size(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None,
                          small_rows: int = SMALL_GROUP_ROWS) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups or None if there are no hot groups.
-
-    A group is hot if it is not small and would fill more than half of an average shuffle partition. So there are
-    fewer hot groups than twice the number of partitions, and their keys can be broadcast.
-    """
-    spark, whole = rows.sparkSession, Observation()
-    most_groups, small = 2 * shuffle_partitions(spark), int(spark.conf.get(SMALL_GROUP_SETTING, str(small_rows)))
-    sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).observe(whole, F.sum("count").alias("n_rows"))
-    largest = sizes.where(F.col("count") > small).orderBy(F.desc("count")).limit(most_groups).collect()
-    found = [group.asDict() for group in largest if group["count"] > whole.get["n_rows"] // most_groups]
+    """The rows of ordinary groups, and those of ``hot_groups`` or None if there are no hot groups."""
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    spark, found = rows.sparkSession, hot_groups(sizes, small_rows)
     if not found:
         return rows, None
 

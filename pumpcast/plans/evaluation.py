@@ -55,7 +55,7 @@ def align_forecasts(spark: SparkSession, data_dir: str, output: str | None = Non
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give MAE, RMSE and percentage error for every past run."""
     log, windows, runs = _tables(spark, data_dir)
-    forecasts = evaluation.attach_truth(evaluation.latest_forecasts(log), windows)
+    forecasts = evaluation.attach_truth(evaluation.latest_forecasts(log), windows, log)
     return evaluation.with_errors(runs.select("run_id", *STUDY_CELL), forecasts, "run_id")
 
 

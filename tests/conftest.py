@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pumpcast.operators.numbering import SMALL_GROUP_SETTING
+from pumpcast.operators.hot_keys import SMALL_GROUP_SETTING
 from pumpcast.session import build_session
 from tests.odd_tables import write_odd_tables
 
