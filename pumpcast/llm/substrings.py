@@ -5,7 +5,8 @@ alone are extended to twice their length, and so on until the full length is rea
 
 Documents are shuffled once, into chunks of a few megabytes. At each level a chunk sends the hashes of its candidates
 to buckets, packed into one row per bucket, and the buckets answer with the positions of the repeated ones. A chunk
-asks once for each distinct window, so even the most common phrase adds only one entry per chunk to its bucket.
+asks once for each distinct window, so even the most common phrase adds only one entry per chunk to its bucket. The
+rows of a larger corpus hold fewer windows each, one at the least, so they are made and read a whole column at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from pumpcast.arrow import to_lists
 from pumpcast.cluster import ship_package, shuffle_partitions
+from pumpcast.llm.runs import cut_runs, join_runs, pack_runs, unpack_runs
 from pumpcast.llm.texts import Words, as_bytes, bounds
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -103,14 +105,9 @@ class _Chunk:
 
     def marked(self, answers: pa.Table) -> np.ndarray:
         """For every word, whether the answers name the window that starts there."""
-        marked, following = np.zeros(len(self.words), bool), []
-        for positions, leaders in zip(answers["positions"].to_pylist(), answers["leaders"].to_pylist()):
-            if leaders is None:
-                marked[_unpack(positions)] = True
-            else:
-                following.append((_unpack(positions), _unpack(leaders)))
-        for positions, leaders in following:
-            marked[positions] = marked[leaders]
+        marked, following = np.zeros(len(self.words), bool), answers.filter(answers["leaders"].is_valid())
+        marked[unpack_runs(answers["positions"].filter(answers["leaders"].is_null()))] = True
+        marked[unpack_runs(following["positions"])] = marked[unpack_runs(following["leaders"])]
         return marked
 
     def without(self, windows: np.ndarray, length: int, keep_spacing: bool) -> pa.Table:
@@ -181,51 +178,55 @@ class _Level:
         doc_ids, own = chunk.doc_ids[chunk.words.text_of[windows]], np.arange(len(windows))
         leader = _least_per_key(keys, own)[0]
 
-        settled, messages = leader != own, []
+        def send(buckets: np.ndarray | list[int], chosen: np.ndarray, sizes: np.ndarray | list[int], **more) -> None:
+            sender, positions = np.full(len(sizes), chunk.number), pack_runs(windows[chosen], sizes)
+            messages.append(_messages(bucket=buckets, chunk=sender, positions=positions, **more))
+
+        settled, messages, home = leader != own, [], [chunk.number % self.n_buckets]
         if self.is_last:
             following = settled & (doc_ids[leader] == doc_ids)
             settled &= ~following
-            if following.any():
-                messages.append({"positions": _pack(windows[following]), "leaders": _pack(windows[leader[following]])})
+            if n := following.sum():
+                send(home, following, [n], leaders=pack_runs(windows[leader[following]], [n]))
         else:
             settled[leader[settled]] = True
-        if settled.any():
-            messages.append({"positions": _pack(windows[settled])})
+        if n := settled.sum():
+            send(home, settled, [n])
 
         asked = np.flatnonzero(leader == own)
         buckets = (routes[asked] % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
         order = np.argsort(buckets, kind="stable")
-        for group in np.split(asked[order], np.flatnonzero(np.diff(buckets[order])) + 1):
-            messages.append({
-                "bucket": int(routes[group[0]]) % self.n_buckets,
-                "positions": _pack(windows[group]),
-                "keys": keys[group].astype("<u8" if self.is_last else "<u4").tobytes(),
-                "doc_ids": _pack(doc_ids[group]) if self.is_last else None,
-            })
-        sender = {"chunk": chunk.number, "bucket": chunk.number % self.n_buckets}
-        return pa.Table.from_pylist([sender | message for message in messages], _MESSAGE_SCHEMA)
+        asked, buckets = asked[order], buckets[order].astype(np.int64)
+        starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        sizes = np.diff(starts, append=len(asked))
+        short_keys = cut_runs(keys[asked].astype("<u8" if self.is_last else "<u4"), sizes)
+        owners = {"doc_ids": pack_runs(doc_ids[asked], sizes)} if self.is_last else {}
+        send(buckets[starts], asked, sizes, keys=short_keys, **owners)
+        return pa.concat_tables(messages)
+
+
+def _messages(**columns) -> pa.Table:
+    """The columns that are not given are null."""
+    absent = {field.name: pa.nulls(len(columns["positions"]), field.type) for field in _MESSAGE_SCHEMA}
+    return pa.table(absent | columns, _MESSAGE_SCHEMA)
 
 
 def _answer(messages: pa.Table) -> pa.Table:
     """Settle the questions of one bucket, and pass on what the chunks have settled themselves."""
     settled = messages.filter(messages["keys"].is_null()).cast(_MESSAGE_SCHEMA)
-    questions = messages.filter(messages["keys"].is_valid()).to_pylist()
-    if not questions:
+    questions = messages.filter(messages["keys"].is_valid())
+    if not len(questions):
         return settled
-    is_last = questions[0]["doc_ids"] is not None
-    keys = [np.frombuffer(question["keys"], "<u8" if is_last else "<u4") for question in questions]
-    edges, keys = bounds(list(map(len, keys))), np.concatenate(keys)
+    is_last = questions["doc_ids"][0].is_valid
+    keys, sizes = join_runs(questions["keys"], "<u8" if is_last else "<u4")
     if is_last:
-        doc_ids = np.concatenate([_unpack(question["doc_ids"]) for question in questions])
+        doc_ids = unpack_runs(questions["doc_ids"])
         repeated = _least_per_key(keys, doc_ids)[0] < doc_ids
     else:
         repeated = _least_per_key(keys, keys)[1]
-    answers = [
-        {"chunk": question["chunk"], "positions": _pack(_unpack(question["positions"])[found])}
-        for question, found in zip(questions, np.split(repeated, edges[1:-1]))
-        if found.any()
-    ]
-    return pa.concat_tables([settled, pa.Table.from_pylist(answers, _MESSAGE_SCHEMA)])
+    n_found = np.add.reduceat(repeated, bounds(sizes)[:-1], dtype=np.int64)
+    positions = pack_runs(unpack_runs(questions["positions"])[repeated], n_found[n_found > 0])
+    return pa.concat_tables([settled, _messages(chunk=questions["chunk"].filter(n_found > 0), positions=positions)])
 
 
 def _least_per_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,14 +240,3 @@ def _least_per_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
     least[order] = np.repeat(np.minimum.reduceat(values[order], starts), np.diff(starts, append=len(order)))
     shared[order] = True
     return least, shared
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Differences, lowest bytes first: the shuffle's compression then leaves about a byte of each ascending number."""
-    steps = numbers.astype("<i8")
-    steps[1:] -= numbers[:-1]
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").cumsum()
