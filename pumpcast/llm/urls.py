@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DEFAULT_PORTS = {"http": 80, "https": 443}
+_ESCAPE = r"%\p{XDigit}{2}"
+# The escapes of letters, digits and -._~, which mean the same unescaped.
+_NEEDLESS_ESCAPE = r"(?i)\A%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def url_host(url: Column) -> Column:
@@ -25,10 +28,35 @@ def canonical_url(url: Column) -> Column:
     """One spelling for those that name the same resource. Null unless the URL has a scheme and a host.
 
     Scheme and host are lower-cased and an empty path becomes ``/``. Enclosing angle brackets, the default port and
-    the fragment go. Path and query stay as they are, since a server may tell any two of them apart.
+    the fragment go, as do needless escapes and dot segments (RFC 3986, section 6.2.2). Otherwise path and query stay
+    as they are, since a server may tell any two of them apart.
     """
     pattern = r"^[\s<]*([A-Za-z][A-Za-z0-9+.-]*)://([^/?#>\s]+)/?([^#>]*)"
     scheme, host = (F.lower(F.regexp_extract(url, pattern, group)) for group in (1, 2))
     ports = "|".join(f"(?<=^{name}://)(.*):{port}$" for name, port in _DEFAULT_PORTS.items())
     origin = F.regexp_replace(F.concat(scheme, F.lit("://"), host), ports, "$1$2")
-    return F.when(url.rlike(pattern), F.concat(origin, F.lit("/"), F.rtrim(F.regexp_extract(url, pattern, 3))))
+    target = F.rtrim(F.regexp_extract(url, pattern, 3))
+    path, query = (_with_plain_escapes(F.regexp_extract(target, r"(?s)([^?]*)(.*)", group)) for group in (1, 2))
+    target = F.when(url.rlike(r"%|/\."), F.concat(_without_dot_segments(path), query)).otherwise(target)
+    return F.when(url.rlike(pattern), F.concat(origin, F.lit("/"), target))
+
+
+def _with_plain_escapes(text: Column) -> Column:
+    """Needless escapes are decoded, and the others written in upper case."""
+
+    def plain(part: Column) -> Column:
+        decoded = F.unhex(F.substring(part, 2, 2)).cast("string")
+        return F.when(part.rlike(_NEEDLESS_ESCAPE), decoded).when(part.rlike(_ESCAPE), F.upper(part)).otherwise(part)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})|(?<={_ESCAPE})"), plain), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """For a path without its leading slash."""
+
+    def walk(kept: Column, segment: Column) -> Column:
+        above = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", above).when(segment == ".", kept).otherwise(F.concat(kept, F.array(segment)))
+
+    segments = F.split(F.regexp_replace(path, r"(?<![^/])\.\.?\z", "$0/"), "/")
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/")

@@ -42,6 +42,9 @@ def test_canonical_urls(spark):
         "https://site.test:80?q": "https://site.test:80/?q",
         "http://site.test:8080//a": "http://site.test:8080//a",
         "site.test/a": None,
+        "http://site.test/%7euser/%41%2fb%c3%a9%?q=%7A%3d%zz": "http://site.test/~user/A%2Fb%C3%A9%?q=z%3D%zz",
+        "http://site.test/a/./b/../c//.d/%2E%2E?p=/../x": "http://site.test/a/c//?p=/../x",
+        "http://site.test/../../a../.": "http://site.test/a../",
         None: None,
     }
     urls = frame(spark, "url string", zip(cases))
