@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from pumpcast.cluster import checkpoint, shared_folder, ship_package
+from pumpcast.cluster import checkpoint, output_folder, ship_package
 from pumpcast.llm.lookups import unused_name
 from pumpcast.llm.texts import as_bytes
 from pumpcast.llm.urls import url_host, url_path
@@ -33,6 +33,7 @@ VERDICTS = ("allow", "block")
 _SEED = 42
 # Appended to a host, it gives the entry that says the host has rules. No host or path of a URL holds this character.
 _HAS_RULES = "?"
+_SHARD = pa.schema({"digest": pa.int64(), "entry": pa.large_binary(), "verdict": pa.int8()})
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class UrlIndex:
             if not len(asked) or not name:
                 continue
             with pa.memory_map(SparkFiles.get(name)) as mapped:
-                shard = pa.ipc.open_file(mapped).get_batch(0)
+                shard = pa.ipc.open_stream(mapped).read_next_batch()
                 digests, verdicts = shard["digest"].to_numpy(), shard["verdict"].to_numpy()
                 at, end = (np.searchsorted(digests, keys[asked], side) for side in ("left", "right"))
                 while (pending := at < end).any():
@@ -97,8 +98,8 @@ def build_url_index(rules: DataFrame, shard_bytes: int = 2**26, max_bytes: int =
 
     A null path is empty and fits every path. Rules without a host, with another verdict than allow or block, or that
     no URL could fit are ignored. If a rule is given with both verdicts, it blocks. Shards of about ``shard_bytes``
-    are built in tasks and handed on one at a time; more than ``max_bytes``, the room they may take on each
-    executor's disk, is an error. Fewer ``digest_bits`` only make collisions more frequent.
+    are sorted and written by tasks, side by side; more than ``max_bytes``, the room they may take on each
+    machine's disk, is an error. Fewer ``digest_bits`` only make collisions more frequent.
     """
     spark = rules.sparkSession
     ship_package(spark)
@@ -114,34 +115,48 @@ def build_url_index(rules: DataFrame, shard_bytes: int = 2**26, max_bytes: int =
     ).first()
     if n_bytes > max_bytes:
         raise ValueError(f"the rules would take {n_bytes} bytes on every executor's disk; max_bytes is {max_bytes}")
-    files = [""] * math.ceil(n_bytes / shard_bytes)
-    if not files:
+    if not n_bytes:
         return UrlIndex((), 0, (), mask)
 
-    def lay_out(key: tuple, entries: pa.Table) -> pa.Table:
-        schema = pa.schema({"digest": pa.int64(), "entry": pa.large_binary(), "verdict": pa.int8()})
-        content = pa.BufferOutputStream()
-        with pa.ipc.new_file(content, schema) as writer:
-            writer.write_table(entries.select(schema.names).cast(schema).sort_by("digest").combine_chunks())
-        return pa.table({"shard": [key[0].as_py()], "content": [content.getvalue().to_pybytes()]})
-
     both = F.array(F.concat("host", "path"), F.concat("host", F.lit(_HAS_RULES)))
-    shards = (
+    entries = (
         rules.select(F.explode(both).alias("entry"), "verdict")
         .groupBy("entry")
         .agg(F.max("verdict").alias("verdict"))
-        .withColumn("digest", F.xxhash64("entry").bitwiseAND(F.lit(mask)))
-        .withColumn("shard", F.pmod("digest", F.lit(len(files))))
-        .repartition(len(files), "shard")
-        .groupBy("shard")
-        .applyInArrow(lay_out, "shard bigint, content binary")
+        .select(F.xxhash64("entry").bitwiseAND(F.lit(mask)).alias("digest"), "entry", "verdict")
+    )
+    return UrlIndex(_publish_shards(entries, math.ceil(n_bytes / shard_bytes)), max_labels, tuple(path_lengths), mask)
+
+
+def _publish_shards(entries: DataFrame, n_shards: int) -> tuple[str, ...]:
+    """Let a task write each shard to shared storage for the executors to fetch. An empty shard has an empty name."""
+    spark = entries.sparkSession
+    folder = output_folder(spark)
+    shards = (
+        entries.withColumn("shard", F.pmod("digest", F.lit(n_shards)).cast("int"))
+        .repartitionById(n_shards, "shard")
+        .sortWithinPartitions("digest")
+        .mapInArrow(_lay_out, "shard int, content binary")
     )
-    folder, prefix = Folder(spark, shared_folder(spark)), f"url-rules-{uuid.uuid4().hex}"
-    for number, content in shards.toLocalIterator():
-        files[number] = f"{prefix}-{number}.arrow"
-        folder.write(files[number], content)
-        spark.sparkContext.addFile(f"{folder.path}/{files[number]}")
-    return UrlIndex(tuple(files), max_labels, tuple(path_lengths), mask)
+    # Only the text writer stores a value's bytes unframed. The line break that it adds lies past the stream's end.
+    as_text = shards.withColumn("content", F.col("content").cast("string"))
+    as_text.write.partitionBy("shard").text(folder, compression="none")
+    files = []
+    for number in range(n_shards):
+        own = Folder(spark, f"{folder}/shard={number}")
+        files.append(next(own.names("part-*"), ""))
+        if files[-1]:
+            spark.sparkContext.addFile(f"{own.path}/{files[-1]}")
+    return tuple(files)
+
+
+def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's sorted entries as an Arrow stream of one batch, which can be mapped without copying."""
+    if batches := list(filter(len, batches)):
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, _SHARD) as writer:
+            writer.write_batch(pa.concat_batches([batch.select(_SHARD.names).cast(_SHARD) for batch in batches]))
+        yield pa.record_batch({"shard": batches[0]["shard"][:1], "content": [content.getvalue().to_pybytes()]})
 
 
 def judge_urls(pages: DataFrame, index: UrlIndex, default: str = "allow") -> DataFrame:

@@ -69,6 +69,15 @@ def test_colliding_digests_in_several_shards_change_no_verdict(spark):
     assert sorted(result.collect()) == [(n, url, *judged(url, rules)) for n, url in enumerate(urls)]
 
 
+def test_empty_shards_and_a_session_that_compresses_its_output(spark, set_conf):
+    set_conf("mapreduce.output.fileoutputformat.compress", "true")
+    urls = [f"http://{host}/{lang}/" for host in ("www.example.com", "a.net", "b.org") for lang in ("en", "es", "fr")]
+    index = build_url_index(frame(spark, RULES, URL_RULES), shard_bytes=20)
+    assert "" in index.files
+    result = judge_urls(frame(spark, PAGES, enumerate(urls)), index)
+    assert sorted(result.collect()) == [(n, url, *judged(url, URL_RULES)) for n, url in enumerate(urls)]
+
+
 def test_no_rules_and_too_many(spark):
     pages = frame(spark, PAGES, [(1, "http://a.b/")])
     assert judge_urls(pages, build_url_index(frame(spark, RULES, []))).first()[-2:] == (None, "allow")
