@@ -58,14 +58,21 @@ def divide_by_group_size(rows: DataFrame, keys: Sequence[str], sizes: DataFrame
     return join_on(rows, hot, keys, "left_anti"), join_on(candidates, hot, keys, "left_semi")
 
 
+def with_stable_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Add unique ids that a retried task gives out again, in whatever order its rows arrive. Nothing is shuffled."""
+    settled = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    return settled.withColumn(name, F.monotonically_increasing_id())
+
+
 def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Like ``number_rows``, for groups known to be huge. Without ``keys`` the result is sorted by the number.
 
     A range shuffle cuts the sorted rows into even slices. A row's number is its position in its slice plus the
-    rows of its group in earlier slices. Both kinds of id are checkpointed, so a lost task cannot change them.
+    rows of its group in earlier slices. The slices are checkpointed, so a lost task cannot change them. ``rows`` is
+    computed twice, the first time to find the ranges.
     """
-    # An id of its own lets a flood of identical rows span many slices. Finding the ranges also reads the rows twice.
-    distinguished = checkpoint(rows.withColumn("_tie_break", F.monotonically_increasing_id()))
+    # An id of its own lets a flood of identical rows span many slices.
+    distinguished = with_stable_ids(rows, "_tie_break")
     sliced = checkpoint(
         distinguished.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_tie_break")
         .sortWithinPartitions(*keys, *order)

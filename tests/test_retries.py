@@ -5,6 +5,7 @@ from pyspark import TaskContext
 
 from pumpcast.jobs.datasets import build_dataset
 from pumpcast.model.optimizer import AdamState
+from pumpcast.operators.numbering import with_stable_ids
 from pumpcast.operators.training import EpochPlan, Trainee, deal, to_examples, train_epoch
 from pumpcast.plans.datasets_sql import BUILD_DATASET
 from pumpcast.sources.catalog import read_log
@@ -31,6 +32,12 @@ def test_building_a_dataset_with_a_hot_day(spark, odd_dir, tmp_path, small_tasks
     assert_same_rows(read_dataset(spark, str(tmp_path)).select(expected.column_names), expected)
 
 
+def test_the_ids_that_break_ties_ahead_of_a_sort(spark):
+    tied = spark.range(0, 400, numPartitions=2).selectExpr("id % 2 as key", "nullif(id % 90, 0) as value")
+    steady, retried = (with_stable_ids(frame, "id").orderBy("key", "id").collect() for frame in (tied, flaky(tied)))
+    assert retried == steady and len({row.id for row in steady}) == 400
+
+
 def test_training_with_dropout(spark):
     examples, model = to_examples(table(spark, "window_archive", window_rows({"train": 40}))), random_model()
     team = [Trainee(model.spec, AdamState.start(model.weights), dropout=0.2, rate=1e-3)]
