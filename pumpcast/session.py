@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,13 @@ DEFAULTS = {
     # Recording the call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over loopback TCP, every Python task waits some tens of milliseconds for its worker. Clusters are left alone, as their
+# temporary folders may have paths that are too long for a socket.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"} if sys.platform == "linux" else {}
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("pumpcast").config(map={**DEFAULTS, **(config or {})})
+    local = LOCAL_DEFAULTS if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("pumpcast").config(map={**DEFAULTS, **local, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
