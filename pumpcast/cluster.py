@@ -96,6 +96,24 @@ def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_o
         return [future.result() for future in futures]
 
 
+@contextmanager
+def writing_behind(spark: SparkSession) -> Iterator[Callable[[Iterable[Callable[[], object]]], None]]:
+    """A function that starts some writes and returns, so that the cluster need not idle while they last.
+
+    Each call first waits for the writes of the one before, and so does the end of the block. Both raise their errors.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        pending = pool.submit(lambda: None)
+
+        def start(writes: Iterable[Callable[[], object]]) -> None:
+            nonlocal pending
+            pending.result()
+            pending = pool.submit(inheritable_thread_target(spark)(run_concurrently), spark, writes)
+
+        yield start
+        pending.result()
+
+
 def _folder_until_exit() -> str:
     made = tempfile.TemporaryDirectory(prefix="pumpcast-", ignore_cleanup_errors=True)
     atexit.register(made.cleanup)

@@ -122,7 +122,7 @@ class StoredTable:
         commit = _Commit(int(newest.rpartition("=")[2]) + 1, mode, load_id or "")
         if isinstance(rows, pa.Table):
             content, schema = io.BytesIO(), from_arrow_schema(rows.schema, prefer_timestamp_ntz=True)
-            pq.write_table(rows, content)
+            pq.write_table(rows, content, use_dictionary=False)
             Folder(self._spark, self._folder(commit)).write("part-00000.parquet", content.getvalue())
         else:
             schema = rows.schema
