@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpcast.cluster import checkpoint, shuffle_partitions
@@ -33,19 +33,21 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str, spread: C
     table = checkpoint(table)
     row_bytes = F.lit(_ROW_BYTES) if extra_bytes is None else _ROW_BYTES + F.coalesce(extra_bytes, F.lit(0))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    if size > int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+    if size > _broadcast_bytes(rows):
         return look_up_by_shuffle(rows, key, table, name, spread)
     theirs, value = unused_name(rows, "_key"), unused_name(rows, "_value")
     small = F.broadcast(table.select(F.col("key").alias(theirs), F.col("value").alias(value)))
     return rows.join(small, key == F.col(theirs), "left").withColumn(name, F.col(value)).drop(theirs, value)
 
 
-def look_up_by_shuffle(rows: DataFrame, key: Column, table: DataFrame, name: str, spread: Column) -> DataFrame:
+def look_up_by_shuffle(rows: DataFrame, key: Column, table: DataFrame, name: str, spread: Column,
+                       only_least: bool = False) -> DataFrame:
     """``look_up`` as a salted left join. ``rows`` is computed three times, though twice for its keys alone.
 
     The rows of a key that would fill more than half a shuffle partition are dealt by the hash of ``spread`` into
     as many parts as it takes, and the table's rows for that key are copied to each. There are fewer such keys than
-    twice the number of partitions, so their list can be broadcast.
+    twice the number of partitions, so their list can be broadcast. A key with several values gives a row for each or,
+    with ``only_least``, for the least, which is picked within the join's own shuffle.
     """
     theirs, value, parts, part = (unused_name(rows, f"_{word}") for word in ("key", "value", "parts", "part"))
     most_parts = 2 * shuffle_partitions(rows.sparkSession)
@@ -58,6 +60,9 @@ def look_up_by_shuffle(rows: DataFrame, key: Column, table: DataFrame, name: str
         F.col("value").alias(value),
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col(parts), F.lit(1)) - 1)).alias(part),
     )
+    if only_least:
+        is_least = F.row_number().over(Window.partitionBy(theirs, part).orderBy(value)) == 1
+        copied = copied.withColumn("is_least", is_least).where("is_least").drop("is_least")
     # Null keys match nothing, so they can go anywhere.
     own_part = F.pmod(F.xxhash64(spread), F.coalesce(F.col(parts), F.when(key.isNull(), most_parts), F.lit(1)))
     return (
@@ -67,3 +72,21 @@ def look_up_by_shuffle(rows: DataFrame, key: Column, table: DataFrame, name: str
         .withColumn(name, F.col(value))
         .drop(theirs, value, parts, part)
     )
+
+
+def thin_out(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is also one in ``wanted``, and some others, without shuffling the table.
+
+    Each wanted key sets one bit of a filter that is no larger than a lookup table may be. The more keys share it, the
+    more other rows get through: at the default size, about 6% of them for a million keys.
+    """
+    n_words, hashed = max(1, _broadcast_bytes(table) // _ROW_BYTES), F.xxhash64("key")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(n_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    place, bits = unused_name(table, "_word"), unused_name(table, "_bits")
+    words = wanted.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits))
+    return table.join(F.broadcast(words), (word == F.col(place)) & (bit.bitwiseAND(F.col(bits)) != 0), "left_semi")
+
+
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpcast.cluster import checkpoint, shuffle_partitions
-from pumpcast.llm.lookups import look_up_by_shuffle
+from pumpcast.llm.lookups import look_up_by_shuffle, thin_out
 from pumpcast.llm.urls import canonical_url
 
 # The headers that a 304 may update. None of them describes the stored bytes or a single connection.
@@ -75,7 +75,8 @@ def resolve_revisits(records: DataFrame, refreshed: Collection[str] = REFRESHED_
     - ``no_response``: there is no earlier full response;
     - ``malformed``: the revisit has no usable URL or date.
 
-    Repeated records count once, and other columns are ignored. Only the payloads that are needed are copied.
+    Repeated records count once, and other columns are ignored. Payloads are thinned out to about those that are needed,
+    and then shuffled once.
     """
     is_revisit = (F.col("warc_type") == "revisit") & F.coalesce(
         F.col("profile").endswith("/server-not-modified"), F.col("http_status") == 304
@@ -120,10 +121,10 @@ def resolve_revisits(records: DataFrame, refreshed: Collection[str] = REFRESHED_
         )
     )
 
-    payloads = _select_where(records, is_response, F.struct(F.col("record_id").alias("key"), "payload"))
-    first = F.row_number().over(Window.partitionBy("key").orderBy("payload")) == 1
-    payloads = payloads.withColumn("first", first).where("first").select("key", F.col("payload").alias("value"))
-    return look_up_by_shuffle(judged, F.when(resolved, F.col("response_id")), payloads, "payload", F.col("record_id"))
+    needed = F.when(resolved, F.col("response_id"))
+    payloads = _select_where(records, is_response, F.struct("record_id", "payload")).toDF("key", "value")
+    payloads = thin_out(payloads, judged.select(needed.alias("key")))
+    return look_up_by_shuffle(judged, needed, payloads, "payload", F.col("record_id"), only_least=True)
 
 
 def _with_latest_response(captures: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pumpcast.llm.components import connected_components
-from pumpcast.llm.lookups import look_up
+from pumpcast.llm.lookups import BROADCAST_SETTING, look_up, look_up_by_shuffle, thin_out
 from tests.compare import plan_of, rows
 from tests.llm.corpus import frame
 
@@ -34,6 +35,23 @@ def test_a_large_table_is_joined_without_a_hot_task(spark, no_broadcasts, set_co
     assert max(n for _, n in result.groupBy(F.spark_partition_id()).count().collect()) < 700
 
 
+def test_the_least_value_of_a_key_costs_no_shuffle_of_its_own(spark, no_broadcasts):
+    skewed = spark.range(900).selectExpr("id", "if(id % 3 = 0, 1, id) as key")
+    table = spark.range(600).selectExpr("id % 4 as key", "id % 12 as value")
+    result = look_up_by_shuffle(skewed, F.col("key"), table, "found", F.col("id"), only_least=True)
+    assert plan_of(result).count("Exchange hashpartitioning") == 2
+    assert rows(result) == [(i, key, key if key < 4 else None) for i in range(900) for key in [i if i % 3 else 1]]
+
+
+@pytest.mark.parametrize(("filter_bytes", "most_kept"), [(2**24, 505), (2**13, 1200), (0, 10_000)])
+def test_thinning_out_loses_no_wanted_row(spark, set_conf, filter_bytes, most_kept):
+    set_conf(BROADCAST_SETTING, str(filter_bytes))
+    table = spark.range(10_000).selectExpr("string(id) as key", "id as _word")
+    kept = thin_out(table, table.where("_word % 20 = 0")).collect()
+    assert set(map(tuple, kept)) >= {(str(i), i) for i in range(0, 10_000, 20)}
+    assert len(kept) <= most_kept
+
+
 def test_components_of_a_path_a_star_and_loops(spark):
     path = random.Random(0).sample(range(-3, 9), 12)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 400)), (20, 20), (31, 30), (30, 31), (None, 5)]
