@@ -99,7 +99,7 @@ def _sized(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
 
 
 def _allocate(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Top-down over the table of leaves. At each level, a node is spoken for by the first of its leaves."""
+    """Top-down over the table of leaves. The children of one node, a row each, are sorted in one task."""
     leaves = sized.groupBy(*LEVELS).agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
     weights = [_weight(recipe, depth) for depth in range(1, len(LEVELS) + 1)]
     supply = F.when(F.least(*weights) > 0, F.floor(F.col("n_tokens") * float(recipe.max_epochs))).otherwise(0)

@@ -8,7 +8,6 @@ never shuffled. A digest that is found is confirmed against the stored text, so
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
