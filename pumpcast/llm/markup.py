@@ -63,7 +63,8 @@ class Element:
 class Block:
     """A run of text between block-level tags, in ``pieces`` by innermost element.
 
-    A short one that opens a division has a second token, ``label``, which is the same whatever numbers it holds.
+    A short one that opens a division has a second token, ``label``, which is the same whatever numbers it holds. A
+    headline has none, or else the text that versions of its article share would pass for a part of the template.
     """
 
     element: Element
@@ -82,7 +83,7 @@ class Page:
 
     def __init__(self, html: str | None) -> None:
         self.elements, self.blocks, self.tokens = [Element("body", None, 0)], [], [0]
-        self.title, self._open, self._pieces = "", self.elements.copy(), []
+        self.title, self._open, self._pieces, self._first_h1 = "", self.elements.copy(), [], None
         html, done = html or "", 0
         for found in _MARKUP.finditer(html):
             start, end = found.span()
@@ -121,6 +122,8 @@ class Page:
         element = Element(tag, parent, role, names, hidden, in_link, len(self.blocks))
         self.elements.append(element)
         self._open.append(element)
+        if tag == "h1" and self._first_h1 is None:
+            self._first_h1 = element
         if is_block:
             self.tokens.append(4 * role)
 
@@ -148,7 +151,7 @@ class Page:
             while element.tag in _INLINE:
                 element = element.parent
             token, label = xxh3_64_intdigest(text.encode(), element.role) >> 1 | 1, None
-            if len(text) <= LABEL_LENGTH and self._opens_division(element):
+            if len(text) <= LABEL_LENGTH and self._opens_division(element) and not self._is_headline(element, text):
                 label = 4 * (xxh3_64_intdigest(_COUNT.sub("0", text).encode(), element.role) >> 3) + 2
                 self.tokens.append(label)
             self.blocks.append(Block(element, pieces, token, label))
@@ -161,6 +164,14 @@ class Page:
             element = element.parent
         return False
 
+    def _is_headline(self, element: Element, text: str) -> bool:
+        return element is self._first_h1 or (element.tag in HEADINGS and is_title(" ".join(text.split()), self.title))
+
+
+def is_title(heading: str, title: str) -> bool:
+    """Whether a page's title repeats a heading, and has not much else to say."""
+    return heading in title and 3 * len(heading) > len(title)
+
 
 def _decoded(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

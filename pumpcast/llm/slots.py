@@ -14,7 +14,7 @@ from functools import lru_cache
 from itertools import takewhile
 from typing import NamedTuple
 
-from pumpcast.llm.markup import DIVISIONS, HEADINGS, LABEL_LENGTH, Element, Page
+from pumpcast.llm.markup import DIVISIONS, HEADINGS, LABEL_LENGTH, Element, Page, is_title
 
 # Tags, and words of classes, ids and ARIA roles, that mark page furniture.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
@@ -52,15 +52,16 @@ def main_text(page: Page, template: Container[int]) -> str:
     """The article's blocks, one to a line. ``template`` holds the tokens that belong to the host's template."""
     blocks = _blocks_outside_furniture(page, template)
     slots = [block for block in blocks if not block.is_fixed and block.weight]
-    if not slots or _is_copied_article(blocks, slots, page.title):
+    is_copy = _is_copied_article(blocks, slots, page.title)
+    if not slots or is_copy:
         slots = blocks
     elif any(block.is_label for block in blocks):
         blocks = _outside_labelled_boxes(blocks, _headline(slots, page.title))
         slots = [block for block in blocks if not block.is_fixed and block.weight]
     region = _main_region(blocks, slots, _headline(slots, page.title)) if slots else []
     fixed, varying = [b for b in region if b.is_fixed], [b for b in region if not b.is_fixed]
-    # If the host's pages share most of the article itself, they are copies of it, and all of it stays.
-    if len(fixed) < len(varying) or _weight(fixed) < _weight(varying):
+    # If the host's pages share the article's headline or most of its text, they are copies of it, and all of it stays.
+    if not is_copy and (len(fixed) < len(varying) or _weight(fixed) < _weight(varying)):
         region = [block for block in region if not block.is_fixed or block.element.tag == "h1"]
     return "\n".join([block.text for block in region])
 
@@ -224,13 +225,19 @@ def _is_copied_article(blocks: list[Slot], slots: list[Slot], title: str) -> boo
     if headline is None or not headline.is_fixed:
         return False
     home = _container(headline.element)
-    return home.tag == "article" or _weight([b for b in blocks if _container(b.element) is home]) > _weight(slots)
+    if home.tag == "article":
+        return True
+    inside = [block for block in blocks if _container(block.element) is home]
+    # Above a heading of the page's own, with no text between them, stands the name of the site.
+    opening = next((block for block in inside if not block.is_fixed or block.weight > LABEL_LENGTH), headline)
+    names_site = not opening.is_fixed and opening.element.tag in HEADINGS and not is_title(headline.text, title)
+    return not names_site and _weight(inside) > _weight(slots)
 
 
 def _headline(slots: list[Slot], title: str) -> Slot | None:
     """The longest heading that the page's title repeats, or else the first of the top level."""
     headings = [slot for slot in slots if slot.element.tag in HEADINGS]
-    repeated = [slot for slot in headings if slot.text in title and 3 * len(slot.text) > len(title)]
+    repeated = [slot for slot in headings if is_title(slot.text, title)]
     first = next((slot for slot in headings if slot.element.tag == "h1"), None)
     return max(repeated, key=lambda slot: len(slot.text), default=first)
 

@@ -78,6 +78,37 @@ def test_an_article_that_most_of_a_host_copies_is_not_lost_to_the_template(tag):
     assert main_text(page, {block.token for block in page.blocks[1:]}) == STORY_TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_edited_versions_of_an_article_keep_the_paragraphs_that_they_share(spark, tag):
+    notice, cases = "<p>Printed from our pages with kind permission</p>", []
+
+    def add(host, headline, lines, heading="h1", opening="p", ending=""):
+        body = f"<{opening}>{lines[0]}</{opening}>{''.join(f'<p>{line}</p>' for line in lines[1:])}{ending}"
+        markup = f"<title>{headline}</title><{tag}><{heading}>{headline}</{heading}>{body}</{tag}>"
+        cases.append((f"https://{host}.test/{len(cases)}", markup, "\n".join([headline, *lines])))
+
+    def add_host(host, n_versions, n_others, headline="Storm", opening="p", **layout):
+        for n in [*range(n_versions)] * 2:
+            lines = [ONE, prose(10 + n, 40), TWO, prose(20 + n, 40), prose(30 + n, 40)]
+            add(host, headline.format(n), lines, opening=opening, **layout)
+        for n in range(n_others):
+            add(host, prose(40 + n, 4), [prose(100 + 10 * n + i, 30) for i in range(2 + n % 3)], **layout)
+
+    add_host("two", 2, 8, ending=notice)
+    add_host("three", 3, 12, heading="h2", ending=notice)
+    add_host("numbered", 2, 8, headline="Storm closes {} roads", ending=notice)
+    add_host("quoting", 2, 8, opening="blockquote")
+    add_host("nothing-else", 3, 0)
+    pages = frame(spark, SCHEMA, [(n, url, markup) for n, (url, markup, _) in enumerate(cases)])
+    found = dict(extract_main_text(pages).select("url", "text").collect())
+    assert [url for url, _, article in cases if found[url] != article] == []
+
+
+def test_the_name_of_a_site_above_a_page_of_its_own_is_no_sign_of_a_copy():
+    page = Page(f"<h1>Site</h1>{STORY.replace('h1', 'h2')}<p>All rights reserved")
+    assert main_text(page, {page.blocks[0].token, page.blocks[-1].token}).endswith(STORY_TEXT)
+
+
 def test_classes_must_be_ordered_and_nested():
     outer, inner, crossing, unordered = [2, 4, 6], [10, 12], [20, 22], [30, 32]
     tokens = [2, 4, 10, 99, 12, 10, 12, 20, 6, 22, 30, 32, 32, 30]
