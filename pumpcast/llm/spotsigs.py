@@ -27,6 +27,8 @@ _COMMON_WORDS = {
 }
 ANCHORS = frozenset(" ".join(_COMMON_WORDS.values()).split())
 NEAR_COPY = 0.8
+# Prose in the languages above seldom runs for so many words without an anchor.
+LONG_STRETCH = 16
 
 # Chinese and Japanese set no spaces, so there each character is a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
@@ -41,25 +43,43 @@ def spot_signatures(text: Column, anchors: Collection[str] = ANCHORS, chain: int
     """The sorted set of 64-bit signatures of a text, ignoring case and punctuation.
 
     A signature is an anchor with the ``chain`` content words after it, taking every ``distance``-th; near the end it
-    has fewer. In a text without anchors every word begins a chain, so that texts of any language differ. Marks
-    without any word give one signature, and a blank or null text gives none.
+    has fewer. In a stretch without anchors that has ``LONG_STRETCH`` words or half of the text's, every word begins a
+    chain within the stretch, so that lists and passages of any language count. Marks without any word give one
+    signature, and a blank or null text gives none.
     """
     anchors = sorted(anchors)
 
     def chained(head: Column, content: Column, after: Column) -> Column:
         return F.xxhash64(head, *(F.get(content, after + (link * distance - 1)) for link in range(1, chain + 1)))
 
-    def of_words(words: Column) -> Column:
-        spots = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(anchors), at)))
+    def at_anchors(words: Column, spots: Column) -> Column:
         return _let(
             F.filter(words, lambda word: ~word.isin(anchors)),
             # The n-th anchor, if it is word number ``at``, has ``at - n`` content words before it.
-            lambda content: F.when(
-                F.size(content) < F.size(words), F.transform(spots, lambda at, n: chained(words[at], content, at - n))
-            )
-            .when(F.size(words) > 0, F.transform(words, lambda word, at: chained(word, words, at + 1)))
+            lambda content: F.transform(spots, lambda at, n: chained(words[at], content, at - n)),
+        )
+
+    def at_every_word(stretch: Column) -> Column:
+        return F.transform(stretch, lambda word, at: chained(word, stretch, at + 1))
+
+    def between_anchors(words: Column, spots: Column) -> Column:
+        def long_stretch(end: Column, n: Column) -> Column:
+            start = F.coalesce(F.get(spots, n - 1) + 1, F.lit(0))
+            length = end - start
+            return F.when((length >= LONG_STRETCH) | (2 * length >= F.size(words)), F.slice(words, start + 1, length))
+
+        stretches = F.array_compact(F.transform(F.array_append(spots, F.size(words)), long_stretch))
+        return F.flatten(F.transform(stretches, at_every_word))
+
+    def of_words(words: Column) -> Column:
+        signatures = _let(
+            F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(anchors), at))),
+            lambda spots: F.concat(at_anchors(words, spots), between_anchors(words, spots)),
+        )
+        return (
+            F.when(F.size(words) > 0, signatures)
             .when(text.rlike(r"\S"), F.array(F.xxhash64(text)))
-            .otherwise(F.array()),
+            .otherwise(F.array())
         )
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)

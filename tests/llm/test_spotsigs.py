@@ -1,4 +1,5 @@
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ def chains(text: str | None) -> set[tuple]:
             found.add((word, *following))
         else:
             following = (word, *following[:1])
-    return found or {tuple(own[i : i + 3]) for i in range(len(own))}
+    for stretch in (list(run) for is_anchor, run in groupby(own, ANCHORS.__contains__) if not is_anchor):
+        if len(stretch) >= min(spotsigs.LONG_STRETCH, len(own) / 2):
+            found.update(tuple(stretch[i : i + 3]) for i in range(len(stretch)))
+    return found
 
 
 def jaccard(a: set, b: set) -> float:
@@ -38,6 +42,24 @@ def test_signatures_are_anchors_with_the_content_words_after_them(spark):
     assert all(spark.range(1).select(*(found == expected for found, expected in cases)).first())
 
 
+def test_an_anchor_does_not_discard_the_long_stretches_around_it(spark):
+    def listed(name, n_words):
+        return " ".join(f"{name}{n}" for n in range(n_words))
+
+    story = f"{prose(0, 60)} "
+    cases = [
+        (f"{listed('x', 40)} the end", listed("x", 40), 40 / 41),
+        (f"{listed('x', 40)} the end", f"{listed('y', 40)} the end", 1 / 81),
+        (f"{listed('x', 20)} of {listed('y', 20)} of {listed('z', 20)}", listed("y", 20), 20 / 62),
+        ("好天气 the end", "好天气", 3 / 4),
+        (story + listed("x", 16), story + listed("x", 2), 20 / 36),
+        (story + listed("x", 15), story + listed("x", 2), 1),
+    ]
+    pairs = frame(spark, "a string, b string, expected double", [(a, b, float(value)) for a, b, value in cases])
+    found, expected = zip(*pairs.select(likeness(*map(spot_signatures, (pairs.a, pairs.b))), "expected").collect())
+    assert found == pytest.approx(expected)
+
+
 def test_likeness_is_jaccard_and_pruning_drops_only_what_is_below_the_threshold(spark):
     base = prose(0, 300)
     texts = [base, base.upper(), base[:1500], base[:800], base + prose(1, 60), prose(2, 300), "the " * 20_000, "", None]
