@@ -6,6 +6,7 @@ chunk is told the little that it needs to know about the earlier ones. Epochs wi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
@@ -61,7 +62,7 @@ def _with_best_so_far(epochs: DataFrame, key: list[str]) -> DataFrame:
 
 def _across_chunks(epochs: DataFrame) -> DataFrame:
     """``_with_best_so_far`` for whole runs, from that for each of their chunks."""
-    before = Window.partitionBy("run_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = _earlier_chunks()
     local = _with_best_so_far(epochs, _CHUNK_KEY)
     shifted_best = F.col("best").withField("place", F.col("best.place") + F.col("n_before"))
     carried = (
@@ -94,17 +95,30 @@ def replay_plateaus(epoch_log: DataFrame, rule: Plateau | None = None) -> DataFr
 
 
 def _states_at_chunk_starts(epochs: DataFrame, rule: Plateau) -> DataFrame:
-    """The rule's state at the ``start`` of each chunk, from just the epochs that could be gains.
+    """The rule's state at the ``start`` of each chunk, from just the epochs that could be gains."""
+    chunks = _possible_gains(epochs)
+    schema = StructType([*chunks.select(_CHUNK_KEY).schema, *StructType.fromDDL("start array<double>")])
+    return chunks.repartition("run_id").sortWithinPartitions(_CHUNK_KEY).mapInArrow(partial(_skim, rule), schema)
+
 
-    A loss that is not negative can only gain if it is the lowest so far; all other epochs need only be counted.
+def _possible_gains(epochs: DataFrame) -> DataFrame:
+    """Per chunk: ``n_epochs``, and as ``lows`` the place and loss of those that could be gains.
+
+    A loss that is not negative can only gain if it is the lowest of its run so far; all other epochs need only be
+    counted. The window over a run sees one number per chunk, so the lows are thinned before they are gathered.
     """
     finite = F.when(is_finite("val_mae"), F.struct("val_mae", "epoch_no"))
-    may_gain = (finite == F.min(finite).over(_so_far(_CHUNK_KEY))) | (F.col("val_mae") < 0)
+    may_gain = (finite == F.min(finite).over(_so_far(_CHUNK_KEY))) | (finite["val_mae"] < 0)
     marked = epochs.withColumns({"place": F.count("*").over(_so_far(_CHUNK_KEY)), "may_gain": may_gain})
     lows = F.sort_array(F.collect_list(F.when(F.col("may_gain"), F.struct("place", "val_mae"))))
     chunks = marked.groupBy(_CHUNK_KEY).agg(F.count("*").alias("n_epochs"), lows.alias("lows"))
-    schema = StructType([*chunks.select(_CHUNK_KEY).schema, *StructType.fromDDL("start array<double>")])
-    return chunks.repartition("run_id").sortWithinPartitions(_CHUNK_KEY).mapInArrow(partial(_skim, rule), schema)
+    carried = (
+        epochs.groupBy(_CHUNK_KEY).agg(F.min(finite["val_mae"]).alias("lowest"))
+        .select(*_CHUNK_KEY, F.min("lowest").over(_earlier_chunks()).alias("lowest_before"))
+    )
+    bound = F.greatest(F.coalesce("lowest_before", F.lit(math.inf)), F.lit(0.0))
+    kept = F.filter("lows", lambda low: low["val_mae"] < bound)
+    return chunks.join(carried, _CHUNK_KEY).select(*_CHUNK_KEY, "n_epochs", kept.alias("lows"))
 
 
 def _skim(rule: Plateau, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,3 +159,7 @@ def _in_chunks(epoch_log: DataFrame) -> DataFrame:
 
 def _so_far(key: list[str]) -> WindowSpec:
     return Window.partitionBy(key).orderBy("epoch_no").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _earlier_chunks() -> WindowSpec:
+    return Window.partitionBy("run_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)

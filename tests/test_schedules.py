@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from pumpcast.operators import schedules
 from pumpcast.operators.schedules import replay_plateaus, select_best_epoch
 from pumpcast.plans import history, history_sql
 from tests.builders import table
@@ -35,3 +36,20 @@ def test_long_runs_give_the_same_results_in_chunks(spark, tmp_path, small_tasks,
     assert "Union" in plan_of(schedule)
     assert_same_rows(schedule, run_sql(history_sql.PLATEAU_SCHEDULE, data_dir), tolerance=1e-15)
     assert_same_rows(history.select_best_epoch(spark, data_dir), run_sql(history_sql.SELECT_BEST_EPOCH, data_dir))
+
+
+def test_losses_above_the_lowest_of_earlier_chunks_are_not_gathered(spark, tmp_path, small_tasks, monkeypatch):
+    n_gathered, skim = spark.sparkContext.accumulator(0), schedules._skim
+
+    def counted(rule, batches):
+        batches = list(batches)
+        n_gathered.add(sum(len(batch["lows"].flatten()) for batch in batches))
+        return skim(rule, batches)
+
+    monkeypatch.setattr(schedules, "CHUNK_EPOCHS", 5)
+    monkeypatch.setattr(schedules, "_skim", counted)
+    losses = [*[math.nan] * 7, -math.inf, 1.0, *[None] * 10, *np.linspace(3, 2, 310), 1.0, 0.5]
+    data_dir = write_tables(tmp_path, {"epoch_log": epochs(1, losses)})
+    expected = run_sql(history_sql.PLATEAU_SCHEDULE, data_dir)
+    assert_same_rows(history.plateau_schedule(spark, data_dir), expected, tolerance=1e-15)
+    assert n_gathered.value == 2
