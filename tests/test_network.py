@@ -62,6 +62,19 @@ def test_gradient_equals_finite_differences(kind, dropout):
     np.testing.assert_allclose(evaluate(weights)[1], slopes, atol=1e-7)
 
 
+@pytest.mark.parametrize("kind", POSITION_KINDS)
+def test_earlier_batches_leave_no_trace(kind):
+    architecture, rng = Architecture(3, kind, 6, 2, 2, 5), np.random.default_rng(5)
+    weights = noisy_weights(architecture)
+    used = Network(architecture, weights, 5, 2)
+    for n_windows in (3, 3, 1, 3):
+        inputs, targets = rng.normal(size=(n_windows, 5, 3)), rng.normal(size=(n_windows, 2))
+        fresh = Network(architecture, weights.copy(), 5, 2)
+        np.testing.assert_equal(used.loss_and_gradient(inputs, targets), fresh.loss_and_gradient(inputs, targets))
+        np.testing.assert_array_equal(used.forecast(inputs), fresh.forecast(inputs))
+        weights += rng.normal(0, 0.1, len(weights))
+
+
 def test_dropout_follows_its_seed():
     architecture, inputs = Architecture(3, "sinusoidal", 6, 2, 1, 5), np.ones((2, 5, 3))
     weights = noisy_weights(architecture)

@@ -1,3 +1,4 @@
+import threading
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -13,6 +14,7 @@ from pumpcast.model.forecaster import Forecaster
 from pumpcast.model.optimizer import AdamState
 from pumpcast.model.settings import COMPACT, VARIANTS, TrainingSettings, Variant
 from pumpcast.operators.training import EpochPlan, Trainee, deal, to_examples, train_epoch
+from pumpcast.operators.vectors import sum_over_partitions
 from pumpcast.plans import training as queries
 from pumpcast.plans.datasets_sql import BUILD_STUDY_DATASETS
 from pumpcast.sources.catalog import read_table
@@ -89,6 +91,25 @@ def test_a_long_epoch_is_averaged_several_times_whatever_the_partitioning(spark,
     assert not any(Folder(spark, shared_folder(spark)).names("scratch-*"))
 
 
+def test_variants_train_side_by_side_on_spare_cores_and_end_the_same(spark, monkeypatch):
+    plan = EpochPlan(n_shards=2, n_syncs=2, batch_size=8, seed=1)
+    dealt = deal(to_examples(table(spark, "window_archive", window_rows({"train": 60}))), plan)
+    models = [random_model(name, name) for name in ("baseline", "pca", "rope")]
+    team = [Trainee(model.spec, AdamState.start(model.weights), dropout=0.2, rate=1e-3) for model in models]
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    in_turn, both_under_way = train_epoch(dealt, team, plan, 1), threading.Barrier(2)
+
+    def sum_beside_another(*arguments):
+        both_under_way.wait(timeout=20)
+        return sum_over_partitions(*arguments)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr("pumpcast.operators.training.sum_over_partitions", sum_beside_another)
+    for trained, expected in zip(train_epoch(dealt, team, plan, 1), in_turn, strict=True):
+        assert (trained.spec, trained.n_seen) == (expected.spec, 60)
+        np.testing.assert_array_equal(trained.state.weights, expected.state.weights)
+
+
 @pytest.mark.parametrize(
     ("query", "context_len"),
     [
