@@ -15,6 +15,7 @@ from pumpcast.cluster import checkpoint, ship_package, shuffle_partitions
 from pumpcast.domain import CHANNELS
 from pumpcast.functions.arrays import collect_in_order
 from pumpcast.model.forecaster import Forecaster
+from pumpcast.model.sliding import SlidingForecaster
 from pumpcast.operators.cleaning import reading_order, to_readings
 from pumpcast.operators.numbering import number_rows
 from pumpcast.sources.models import share_models
@@ -40,7 +41,7 @@ def replay_warnings(log: DataFrame, model: Forecaster, output: str, low: float,
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [own] = shared.value
-        spec, network = own.spec, own.spec.network(own.weights.astype(np.float32))
+        spec, forecaster = own.spec, SlidingForecaster(own)
         now, glucose = spec.shape.context_len - 1, CHANNELS.index("glucose")
         for batch in batches:
             for row in range(len(batch)):
@@ -48,10 +49,7 @@ def replay_warnings(log: DataFrame, model: Forecaster, output: str, low: float,
                 padded = np.pad(steps, [(0, spec.shape.length), (0, 0)], constant_values=np.nan)
                 runs = sliding_window_view(padded, spec.shape.length, axis=0).swapaxes(1, 2)
                 starts = np.flatnonzero(~np.isnan(runs[..., glucose]).any(axis=1))
-                actual, predicted = runs[starts, now:, glucose], np.empty((0, spec.shape.horizon))
-                if len(starts):
-                    inputs = spec.transforms.inputs(runs[starts, : now + 1])
-                    predicted = spec.transforms.unscale_targets(network.forecast(inputs))
+                actual, predicted = runs[starts, now:, glucose], forecaster.forecast(steps, starts)
                 in_range, foreseen = (np.stack([values < low, values > high]) for values in (actual, predicted))
                 cases = ~in_range[..., 0]
                 events, warnings = cases & in_range[..., 1:].any(axis=2), cases & foreseen.any(axis=2)
