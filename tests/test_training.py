@@ -13,7 +13,7 @@ from pumpcast.jobs.training import fit_forecasters, train_model, training_data
 from pumpcast.model.forecaster import Forecaster
 from pumpcast.model.optimizer import AdamState
 from pumpcast.model.settings import COMPACT, VARIANTS, TrainingSettings, Variant
-from pumpcast.operators.training import EpochPlan, Trainee, deal, to_examples, train_epoch
+from pumpcast.operators.training import EpochPlan, Trainee, deal, pack, to_examples, train_epoch
 from pumpcast.operators.vectors import sum_over_partitions
 from pumpcast.plans import training as queries
 from pumpcast.plans.datasets_sql import BUILD_STUDY_DATASETS
@@ -131,6 +131,28 @@ def test_trained_models_beat_a_constant_on_held_out_windows(spark, data_root, qu
     assert np.abs(actual - predicted).mean() < 0.8 * np.abs(actual - np.mean([row["y"] for row in train])).mean()
 
 
+def test_passes_read_a_few_blocks_and_broadcast_no_small_model(spark, tmp_path, small_data, monkeypatch):
+    n_rows = []
+
+    def counting_epoch(dealt, *arguments):
+        n_rows.append(dealt.count())
+        return train_epoch(dealt, *arguments)
+
+    monkeypatch.setattr("pumpcast.jobs.training.train_epoch", counting_epoch)
+    monkeypatch.delattr("pumpcast.operators.training.share_models")
+    [run] = fit_forecasters(small_data, {RunFolder(spark, str(tmp_path), "run"): VARIANTS["rope"]}, TINY).values()
+    assert [epoch.n_train for epoch in run.epochs] == [70] * 3 and max(n_rows) <= 4 * TINY.n_shards
+
+
+def test_the_size_of_the_blocks_does_not_shape_the_model(spark, small_data, set_conf):
+    model, plan, weights = random_model(), EpochPlan(n_shards=2, n_syncs=2, batch_size=8, seed=1), []
+    team = [Trainee(model.spec, AdamState.start(model.weights), dropout=0.2, rate=1e-3)]
+    for n_records in ("3", "1000"):
+        set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", n_records)
+        weights.append(train_epoch(pack(deal(small_data.train, plan)), team, plan, 1)[0].state.weights)
+    np.testing.assert_array_equal(*weights)
+
+
 def test_eight_shards_learn_nearly_as_well_as_one(spark, data_root, tmp_path):
     windows = read_table(spark, f"{data_root}/sf0.1", "window_archive").where("context_len = 30")
     one, eight = (
