@@ -63,7 +63,7 @@ def assign_window_steps(spark: SparkSession, data_dir: str, shape: WindowShape =
     def label(numbered: DataFrame) -> DataFrame:
         return windows.label_steps(windows.assign_windows(numbered, shape), shape)
 
-    steps = windows.number_log(read_log(spark, data_dir), label)
+    steps = windows.number_log(read_log(spark, data_dir), label, blocks_of=shape)
     return steps.select(*DAY_KEY, "reading_no", "recid", "ts", "window_no", "step_no", "step_role")
 
 

@@ -3,7 +3,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pumpcast.operators.numbering import divide_by_group_size, number_across_tasks, number_rows
+from pumpcast.plans.datasets import assign_window_steps
+from tests.builders import log_rows
 from tests.compare import assert_same_rows, plan_of
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture
@@ -54,3 +57,15 @@ def test_no_rows(skewed):
     nothing = skewed.where("key = 1000")
     assert number_rows(nothing, ["key"], ["value"], "n").collect() == []
     assert number_across_tasks(nothing, [], ["value"], "n").collect() == []
+
+
+def test_more_readings_make_more_tasks_and_not_larger_ones(spark, tmp_path, small_tasks, set_conf):
+    ordinary = [row for ptid in range(80) for row in log_rows([100.0] * 75, ptid, first_recid=100 * ptid)]
+    crowded = log_rows([100.0] * 6000, None, first_recid=10_000, minutes=0)
+    data_dir = write_tables(tmp_path, {"device_log": ordinary + crowded})
+    expected = assign_window_steps(spark, data_dir)
+    set_conf("spark.pumpcast.taskRows", "300")
+    steps = assign_window_steps(spark, data_dir)
+    assert plan_of(steps).count("Exchange hashpartitioning") == 2
+    assert max(steps.rdd.glom().map(len).collect()) < 1200
+    assert_same_rows(steps, expected)
