@@ -3,6 +3,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from pumpcast.cluster import shared_folder
 from pumpcast.domain import WINDOW_KEY, InsulinAction, WindowShape
 from pumpcast.jobs.datasets import build_dataset, build_study_datasets
 from pumpcast.jobs.window_store import WindowStore
@@ -10,9 +11,10 @@ from pumpcast.operators import windows
 from pumpcast.operators.insulin import insulin_on_board
 from pumpcast.operators.splits import split_sizes, split_summary, split_windows
 from pumpcast.sources.datasets import read_dataset
+from pumpcast.sources.files import Folder
 from pumpcast.sources.tables import KeyedTable
 from tests.builders import MIDNIGHT, log_rows, table
-from tests.compare import rows
+from tests.compare import plan_of, rows
 
 SHORT = WindowShape(context_len=3, horizon=2)
 ONE_TO_TWELVE = [float(n) for n in range(1, 13)]
@@ -133,3 +135,17 @@ def test_late_readings_shift_and_void_only_their_own_day(spark, tmp_path, monkey
     store.apply(late, "b")
     assert outline(store.windows().where("ptid is null and last_load = 'b'")) == [(1, [5, 6, 7], [8, 9])]
     assert outline(store.windows().where("last_load = 'a'")) == BOTH
+
+
+def test_each_length_is_split_without_the_plan_that_cut_all_lengths(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def watched_split(frame):
+        plans.append(plan_of(frame))
+        return split_windows(frame)
+
+    monkeypatch.setattr("pumpcast.jobs.datasets.split_windows", watched_split)
+    built = build_study_datasets(table(spark, "device_log", log_rows(ONE_TO_TWELVE)), str(tmp_path), [2, 4], horizon=2)
+    assert {length: dataset.count() for length, dataset in built.items()} == {2: 3, 4: 2}
+    assert len(plans) == 2 and not any("Union" in plan or "Exchange" in plan for plan in plans)
+    assert not any(Folder(spark, shared_folder(spark)).names("scratch-*"))
