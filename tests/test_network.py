@@ -75,6 +75,31 @@ def test_earlier_batches_leave_no_trace(kind):
         weights += rng.normal(0, 0.1, len(weights))
 
 
+@pytest.mark.parametrize("kind", POSITION_KINDS)
+def test_sharp_attention_keeps_subnormal_numbers_out_of_the_linear_layers(kind, monkeypatch):
+    architecture, rng, matmul = Architecture(3, kind, 16, 2, 1, 32), np.random.default_rng(6), np.matmul
+    weights = noisy_weights(architecture).astype(np.float32)
+    inputs, targets = rng.normal(size=(16, 30, 3)) * np.geomspace(1, 40, 16)[:, None, None], rng.normal(size=(16, 12))
+
+    def train_step():
+        counts = []
+
+        def counting_matmul(left, right, out):
+            if out.ndim == 2:
+                counts.extend(np.count_nonzero(x[np.abs(x) < np.finfo(x.dtype).smallest_normal]) for x in (left, right))
+            return matmul(left, right, out)
+
+        monkeypatch.setattr(np, "matmul", counting_matmul)
+        return Network(architecture, weights, 30, 12, dropout=0.2).loss_and_gradient(inputs, targets), sum(counts)
+
+    result, n_subnormal = train_step()
+    assert n_subnormal == 0
+    monkeypatch.setattr("pumpcast.model.network._Pass._flush", lambda self, x: x)
+    unrounded, n_subnormal = train_step()
+    assert n_subnormal > 0
+    np.testing.assert_equal(result, unrounded)
+
+
 def test_dropout_follows_its_seed():
     architecture, inputs = Architecture(3, "sinusoidal", 6, 2, 1, 5), np.ones((2, 5, 3))
     weights = noisy_weights(architecture)
