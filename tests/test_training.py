@@ -13,7 +13,7 @@ from pumpcast.jobs.training import fit_forecasters, train_model, training_data
 from pumpcast.model.forecaster import Forecaster
 from pumpcast.model.optimizer import AdamState
 from pumpcast.model.settings import COMPACT, VARIANTS, TrainingSettings, Variant
-from pumpcast.operators.training import EpochPlan, Trainee, deal, pack, to_examples, train_epoch
+from pumpcast.operators.training import EpochPlan, Trainee, deal, mean_losses, pack, to_examples, train_epoch
 from pumpcast.operators.vectors import sum_over_partitions
 from pumpcast.plans import training as queries
 from pumpcast.plans.datasets_sql import BUILD_STUDY_DATASETS
@@ -144,6 +144,20 @@ def test_passes_read_a_few_blocks_and_broadcast_no_small_model(spark, tmp_path,
     assert [epoch.n_train for epoch in run.epochs] == [70] * 3 and max(n_rows) <= 4 * TINY.n_shards
 
 
+def test_validation_reads_a_cached_block_per_shard(spark, tmp_path, small_data, monkeypatch):
+    n_rows = []
+
+    def counting_losses(dealt, *arguments):
+        assert dealt.is_cached
+        n_rows.append(dealt.count())
+        return mean_losses(dealt, *arguments)
+
+    monkeypatch.setattr("pumpcast.jobs.training.mean_losses", counting_losses)
+    runs = {RunFolder(spark, str(tmp_path), "run"): VARIANTS["rope_iob_pca"]}
+    [run] = fit_forecasters(small_data, runs, TINY).values()
+    assert [epoch.n_val for epoch in run.epochs] == [9] * 3 and max(n_rows) <= TINY.n_shards
+
+
 def test_the_size_of_the_blocks_does_not_shape_the_model(spark, small_data, set_conf):
     model, plan, weights = random_model(), EpochPlan(n_shards=2, n_syncs=2, batch_size=8, seed=1), []
     team = [Trainee(model.spec, AdamState.start(model.weights), dropout=0.2, rate=1e-3)]
